@@ -1,0 +1,74 @@
+"""Building blocks for measures.
+
+Quantities and money are summed as decimals, so results do not depend on the order of rows,
+and become doubles only in the final projection. Nothing here depends on ANSI mode.
+"""
+
+from collections.abc import Iterable
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+SO_FAR = "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
+ALL_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
+
+
+def named(**expressions: str) -> list[Column]:
+    """One column per keyword, for ``agg`` and ``select``."""
+    return [F.expr(f"{expression} AS {name}") for name, expression in expressions.items()]
+
+
+def quoted(name: str) -> str:
+    """A column name that came from a file, made safe for use in an expression."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def all_present(columns: Iterable[str]) -> str:
+    """True where none of the columns is null."""
+    return "(" + " AND ".join(f"{column} IS NOT NULL" for column in columns) + ")"
+
+
+def only_if(condition: str, value: str) -> str:
+    """The value where the condition holds, else null."""
+    return f"IF({condition}, {value}, NULL)"
+
+
+def total(value: str, where: str | None = None) -> str:
+    """A sum that is 0 rather than null when there is nothing to add."""
+    return f"coalesce(sum({only_if(where, value) if where else value}), 0)"
+
+
+def ratio(top: str, bottom: str) -> str:
+    """A quotient as a double; null if the divisor is 0."""
+    return f"try_divide(double({top}), double({bottom}))"
+
+
+def positive_ratio(top: str, bottom: str) -> str:
+    """A quotient as a double; null unless the divisor is above 0."""
+    return only_if(f"({bottom}) > 0", ratio(top, bottom))
+
+
+def over(partition: Iterable[str], order: str = "", frame: str = "") -> str:
+    """The ``OVER`` clause of a window function."""
+    ordering = f"ORDER BY {order}" if order else ""
+    return f"OVER (PARTITION BY {', '.join(partition)} {ordering} {frame})"
+
+
+def latest(value: str, *recency: str) -> str:
+    """Aggregate: the greatest non-null value among the most recent rows, null if they have none.
+
+    Nulls sort first inside a struct, so they lose against a value of the same moment but are
+    never filled from an older one.
+    """
+    return f"max(struct({', '.join(recency)}, {value} AS value)).value"
+
+
+def report(rows: DataFrame, *columns: str) -> DataFrame:
+    """The final projection of a result: the given expressions, with decimals as doubles."""
+    chosen = rows.selectExpr(*columns) if columns else rows
+    return chosen.selectExpr(
+        *(
+            f"double({name}) AS {name}" if kind.startswith("decimal") else name
+            for name, kind in chosen.dtypes
+        )
+    )

@@ -8,7 +8,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 Query = Callable[[SparkSession, str], DataFrame]
 
-PACKAGES = ("fact", "plans", "landing", "quality", "sales", "stock", "products", "streaming")
+PACKAGES = (
+    "fact",
+    "plans",
+    "landing",
+    "quality",
+    "sales",
+    "stock",
+    "products",
+    "models",
+    "streaming",
+)
 
 
 def named_queries() -> dict[str, Query]:

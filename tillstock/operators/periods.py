@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from tillstock.functions.expressions import over
 from tillstock.schemas import WEEK
 
 
@@ -39,6 +40,25 @@ def numbered_weeks(calendar: DataFrame) -> DataFrame:
     return weeks.selectExpr("posexplode(weeks) AS (week_no, week)").select("week_no", "week.*")
 
 
+def fill_missing_weeks(rows: DataFrame, key: Sequence[str], through: int | None = None) -> DataFrame:
+    """Give each key a row for every ``week_no`` from its first to its last, or to ``through``.
+
+    All other columns are measures, and are 0 in the added rows.
+    """
+    end = "week_no" if through is None else through
+    following = f"coalesce(lead(week_no) {over(key, 'week_no')}, {end} + 1)"
+    measures = [name for name in rows.columns if name not in (*key, "week_no")]
+    return (
+        rows.selectExpr("*", f"{following} - week_no AS weeks_to_next")
+        .selectExpr("*", "explode(sequence(0, weeks_to_next - 1)) AS step")
+        .selectExpr(
+            *key,
+            "week_no + step AS week_no",
+            *(f"IF(step = 0, {name}, 0) AS {name}" for name in measures),
+        )
+    )
+
+
 def with_next(rows: DataFrame, night: str) -> DataFrame:
     """The distinct values of a column with one value per night, each beside the following one.
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillstock.fact.weekly import day_entries, fact_from_entries, weekly_fact
 from tillstock.plans.unload import extract
-from tillstock.schemas import CALENDAR, SALE_COLUMNS, STOCK_COLUMNS, WEEK, with_text_keys
+from tillstock.schemas import CALENDAR, SALE_COLUMNS, STOCK_COLUMNS, WEEK, ddl, with_text_keys
 from tillstock.session import run_together
 from tillstock.sources.csv_files import read_csv, typed
 from tillstock.sources.dated import DatedOutput, DimensionOutput, FactOutput, stamp
@@ -21,6 +21,8 @@ OUTPUTS = ("fact", *DIMENSIONS)
 
 FactLayout = Callable[[DataFrame, DataFrame, DataFrame], DataFrame]
 
+_WEEKS = {column: CALENDAR[column] for column in ("cal_dt", *WEEK)}
+
 
 def outputs_under(
     spark: SparkSession, fact_folder: str, dimension_folder: str
@@ -47,11 +49,10 @@ class LandedFiles:
         """The fact in the given layout, or a dimension exactly as it was delivered."""
         if name in DIMENSIONS:
             return self._text(name)
-        weeks = {column: CALENDAR[column] for column in ("cal_dt", *WEEK)}
         return layout(
             self._typed("sales", SALE_COLUMNS),
             self._typed("inventory", STOCK_COLUMNS),
-            self._typed("calendar", weeks),
+            self._typed("calendar", _WEEKS),
         )
 
     def _text(self, name: str) -> DataFrame:
@@ -75,6 +76,22 @@ def publish_from_files(
     run_together(files.spark, [partial(publish, name) for name in outputs])
 
 
+def publish_from_tables(
+    spark: SparkSession,
+    sales_path: str,
+    inventory_path: str,
+    calendar_path: str,
+    fact_folder: str,
+    run_date: date,
+) -> DataFrame:
+    """Publish the fact of all rows in three Parquet tables, and return it as published."""
+    inputs = ((sales_path, SALE_COLUMNS), (inventory_path, STOCK_COLUMNS), (calendar_path, _WEEKS))
+    fact = weekly_fact(*(spark.read.schema(ddl(columns)).parquet(path) for path, columns in inputs))
+    output = FactOutput(spark, fact_folder)
+    output.write(fact, stamp(run_date))
+    return spark.read.schema(fact.schema).parquet(output.folder(stamp(run_date)))
+
+
 def backfill(
     warehouse: Warehouse, outputs: Mapping[str, DatedOutput], run_dates: Sequence[date]
 ) -> None:

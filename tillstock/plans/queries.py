@@ -7,7 +7,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 
 from tillstock.defaults import LOAD_CUTOFFS, RUN_DATE
-from tillstock.fact import as_coded, weekly
+from tillstock.fact import as_coded
 from tillstock.functions.expressions import report
 from tillstock.landing.folder import night_paths
 from tillstock.plans import published
@@ -15,7 +15,13 @@ from tillstock.plans.catch_up import catch_up, nightly_facts
 from tillstock.plans.incremental import IncrementalFact
 from tillstock.plans.merges import CurrentInventory, ProductDimension
 from tillstock.plans.nightly import Night
-from tillstock.plans.publish import LandedFiles, backfill, outputs_under, publish_from_files
+from tillstock.plans.publish import (
+    LandedFiles,
+    backfill,
+    outputs_under,
+    publish_from_files,
+    publish_from_tables,
+)
 from tillstock.plans.unload import extract, unload, unload_report
 from tillstock.schemas import FACT_KEY, INVENTORY, SALES
 from tillstock.sources.csv_files import read_csv, typed
@@ -72,11 +78,8 @@ def dim_calendar(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE)
 
 def weekly_fact(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """Build and publish the weekly fact: thirteen metrics, one row per week, store and product."""
-    tables = Warehouse(spark, data_dir)
-    output = FactOutput(spark, scratch_folder(spark, "fact"))
-    fact = weekly.weekly_fact(tables.sales, tables.inventory, tables.calendar)
-    output.write(fact, stamp(run_date))
-    return output.read(stamp(run_date)).drop("run_date")
+    paths = map(Warehouse(spark, data_dir).path, ("pos_sales", "store_inventory", "fiscal_calendar"))
+    return publish_from_tables(spark, *paths, scratch_folder(spark, "fact"), run_date)
 
 
 def weekly_fact_as_coded(

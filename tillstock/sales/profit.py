@@ -3,7 +3,12 @@
 from pyspark.sql import DataFrame
 
 from tillstock.functions.expressions import named, over, positive_ratio, ratio, report, total
-from tillstock.operators.periods import numbered_weeks, on_listed_dates, with_periods
+from tillstock.operators.periods import (
+    fill_missing_weeks,
+    numbered_weeks,
+    on_listed_dates,
+    with_periods,
+)
 from tillstock.operators.rollups import totals_by_level
 from tillstock.schemas import MONTH, SHELF, WEEK
 
@@ -87,12 +92,7 @@ def store_weekly_trend(sales: DataFrame, calendar: DataFrame) -> DataFrame:
     )
     in_order = over(["store_key"], "week_no")
     last_four = over(["store_key"], "week_no", "ROWS 3 PRECEDING")
-    series = (
-        sold.selectExpr("*", f"coalesce(lead(week_no) {in_order} - week_no, 1) AS weeks_to_next")
-        .selectExpr("*", "explode(sequence(0, weeks_to_next - 1)) AS step")
-        .selectExpr("store_key", "week_no + step AS week_no", "IF(step = 0, revenue, 0) AS revenue")
-        .join(weeks, "week_no")
-    )
+    series = fill_missing_weeks(sold.drop(*WEEK), ["store_key"]).join(weeks, "week_no")
     return report(
         series.selectExpr("*", f"lag(revenue) {in_order} AS prev_revenue"),
         "store_key",

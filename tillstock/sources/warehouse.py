@@ -17,10 +17,13 @@ class Warehouse:
     spark: SparkSession
     folder: str
 
+    def path(self, name: str) -> str:
+        return f"{self.folder}/{name}.parquet"
+
     def table(self, name: str, columns: Mapping[str, str] | None = None) -> DataFrame:
         """A table with the given columns, or with whatever columns it has."""
         reader = self.spark.read.schema(schemas.ddl(columns)) if columns else self.spark.read
-        return reader.parquet(f"{self.folder}/{name}.parquet")
+        return reader.parquet(self.path(name))
 
     @property
     def sales(self) -> DataFrame:

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillstock.functions.expressions import latest, named, report
 from tillstock.sales.profit import EXPENSES, REVENUE
 from tillstock.schemas import SHELF
+from tillstock.sources.scratch import write_table
 from tillstock.sources.stored_table import StoredTable
 from tillstock.streaming.job import StreamJob
 
@@ -23,14 +24,11 @@ class _UpsertedAggregate(StreamJob):
         self._table = StoredTable(spark, f"{folder}/table", self.partition_by)
 
     def store(self, changes: DataFrame, batch: int) -> None:
-        changes.persist()
-        try:
-            # This runs for a repeated batch too: the state moves on only if its rows are read.
-            touched = self._table.partitions_of(changes)
-            if not self._table.has_batch(batch):
-                self._table.upsert(changes, self.key, touched, batch=batch)
-        finally:
-            changes.unpersist()
+        # Written out so that the stateful plan runs exactly once. That goes for a repeated batch
+        # too, because the state moves on only if the batch's rows are read.
+        changes = write_table(changes, f"{self.folder}/last_changes")
+        if not self._table.has_batch(batch):
+            self._table.upsert(changes, self.key, batch=batch)
 
     def read(self) -> DataFrame:
         return report(self._table.read())

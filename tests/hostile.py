@@ -4,37 +4,14 @@ All of it is made up for the tests, including the deliberately corrupted file co
 """
 
 import random
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from datetime import date, datetime, time, timedelta
-from decimal import Decimal
 from pathlib import Path
 
-import pyarrow as pa
-import pyarrow.parquet as pq
-
+from tests.tables import calendar_rows, write_warehouse
 from tillstock import schemas
 from tillstock.landing.folder import NIGHTLY_TABLES
 
-TABLES = {
-    "pos_sales": schemas.SALES,
-    "store_inventory": schemas.INVENTORY,
-    "fiscal_calendar": schemas.CALENDAR,
-    "stores": schemas.STORES,
-    "products": schemas.PRODUCTS,
-    "product_snapshots": schemas.PRODUCT_SNAPSHOTS,
-    "landing_objects": schemas.LANDING_OBJECTS,
-    "landing_lines": schemas.LANDING_LINES,
-}
-
-_ARROW_TYPES = {
-    "bigint": pa.int64(),
-    "int": pa.int32(),
-    "string": pa.string(),
-    "date": pa.date32(),
-    "timestamp_ntz": pa.timestamp("us"),
-    schemas.MEASURE: pa.decimal128(18, 2),
-}
-
 DAYS = [date(2020, 11, 16) + timedelta(offset) for offset in range(82)]
 UNLISTED_DAYS = {date(2020, 12, 9), date(2020, 12, 27), *DAYS[-5:]}
 AWKWARD_TEXTS = [None, "", " padded ", 'say "hi", twice', "two\nlines\r\n", "\\N", "a\\", "größe", "007"]
@@ -48,39 +25,6 @@ _DIRTY_FIELDS = {
 }
 
 
-def arrow_table(rows: Sequence[Mapping], columns: Mapping[str, str]) -> pa.Table:
-    """Rows as a typed table. Columns left out are null, and measures may be plain numbers."""
-
-    def value(row: Mapping, name: str) -> object:
-        given = row.get(name)
-        is_measure = given is not None and columns[name] == schemas.MEASURE
-        return round(Decimal(str(given)), 2) if is_measure else given
-
-    return pa.table(
-        {
-            name: pa.array([value(row, name) for row in rows], _ARROW_TYPES[kind])
-            for name, kind in columns.items()
-        }
-    )
-
-
-def write_warehouse(folder: Path, **tables: Sequence[Mapping]) -> str:
-    """Write all eight tables; those not given are empty."""
-    folder.mkdir(parents=True, exist_ok=True)
-    for name, columns in TABLES.items():
-        pq.write_table(arrow_table(tables.get(name, []), columns), folder / f"{name}.parquet")
-    return str(folder)
-
-
-def calendar_rows(days: Sequence[date]) -> list[dict]:
-    rows = []
-    for day in days:
-        year, week, weekday = day.isocalendar()
-        month = date.fromisocalendar(year, week, 4).month
-        rows.append(dict(zip(schemas.CALENDAR, (day, year, week, (month + 2) // 3, month, weekday))))
-    return rows
-
-
 def write_hostile_warehouse(folder: Path, seed: int = 7) -> str:
     dice = random.Random(seed)
     return write_warehouse(

@@ -10,7 +10,6 @@ from zoneinfo import ZoneInfo
 from pyspark.sql import SparkSession
 
 from tillstock.catalog import Query, named_queries
-from tillstock.fact.as_coded import weekly_fact_as_coded
 from tillstock.fact.weekly import weekly_fact
 from tillstock.landing import arrivals, audit
 from tillstock.landing.folder import NIGHTLY_TABLES, list_objects, read_lines
@@ -28,7 +27,7 @@ from tillstock.streaming.aggregates import RollingRevenue, StockPosition
 from tillstock.streaming.lines import LowStockAlerts, SalesDedup
 from tillstock.streaming.weekly import WeeklyFact, WeeklySales
 
-LAYOUTS = {"one-row": weekly_fact, "as-coded": weekly_fact_as_coded}
+LAYOUTS = {"one-row": weekly_fact, "as-coded": publish.as_coded_layout}
 WEEKLY_STREAMS = {"weekly-fact": WeeklyFact, "weekly-sales": WeeklySales}
 OTHER_STREAMS = {
     "stock-position": StockPosition,
@@ -91,7 +90,7 @@ def _audit_landing(spark: SparkSession, args: Namespace) -> None:
 def _build_fact(spark: SparkSession, args: Namespace) -> None:
     """Publish the weekly fact and the three dimensions from five CSV files."""
     paths = {table: getattr(args, table) for table in NIGHTLY_TABLES}
-    files = publish.LandedFiles(spark, paths, args.numeric_keys, args.null_text)
+    files = publish.LandedFiles(spark, paths, args.own_unload, args.null_text)
     outputs = publish.outputs_under(spark, args.fact_folder, args.dimension_folder)
     publish.publish_from_files(files, outputs, args.run_date, LAYOUTS[args.layout])
 
@@ -128,8 +127,9 @@ def _catch_up(spark: SparkSession, args: Namespace) -> None:
 
 def _refresh_fact(spark: SparkSession, args: Namespace) -> None:
     """Merge the rows loaded since the last refresh into a stored weekly fact."""
-    fact = IncrementalFact(spark, args.folder)
-    fact.load_until(Warehouse(spark, args.warehouse), args.loaded_before)
+    tables = Warehouse(spark, args.warehouse)
+    fact = IncrementalFact(spark, args.folder, tables.calendar)
+    fact.load_until(tables.sales, tables.inventory, args.loaded_before)
 
 
 def _merge_inventory(spark: SparkSession, args: Namespace) -> None:
@@ -146,7 +146,7 @@ def _screen_sales(spark: SparkSession, args: Namespace) -> None:
     """Split the sales into a clean table and a quarantine."""
     tables = Warehouse(spark, args.warehouse)
     screened = screen_sales(tables.sales, tables.calendar, tables.stores, tables.products)
-    split_sales(screened, args.clean, args.quarantine).groupBy("reasons").count().show()
+    split_sales(screened, args.folder).groupBy("reasons").count().show()
 
 
 def _stream(spark: SparkSession, args: Namespace) -> None:
@@ -195,7 +195,7 @@ def _parser() -> ArgumentParser:
     folders = ("fact-folder", "dimension-folder")
     options = command("build-fact", _build_fact, *NIGHTLY_TABLES, *folders, dated=True)
     options.add_argument("--layout", choices=LAYOUTS, default="one-row")
-    options.add_argument("--numeric-keys", action="store_true", help="do not keep keys as text")
+    options.add_argument("--own-unload", action="store_true", help="the files come from 'unload'")
     options.add_argument("--null-text", default="", help="how the files spell null")
 
     inputs = ("sales", "inventory", "calendar")
@@ -214,7 +214,7 @@ def _parser() -> ArgumentParser:
     )
     command("merge-inventory", _merge_inventory, "delivery", "folder")
     command("merge-products", _merge_products, "delivery", "folder")
-    command("screen-sales", _screen_sales, "warehouse", "clean", "quarantine")
+    command("screen-sales", _screen_sales, "warehouse", "folder")
 
     options = command("stream", _stream, "folder")
     options.add_argument("name", choices=[*WEEKLY_STREAMS, *OTHER_STREAMS])

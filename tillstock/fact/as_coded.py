@@ -4,88 +4,99 @@ Several of its metrics have more than one value per week and shelf, one for each
 row, and the layout holds a row for every combination of them. Summing it therefore overstates
 sales; new reports should read ``tillstock.fact.weekly``.
 
-No metric is joined to another. Each week and shelf is summed up once, with a list per metric,
-and its n-th row picks the n-th combination from those lists.
+The rows are multiplied only at the very end. Until then each week and shelf is a single row with
+a list per metric, and its n-th copy picks the n-th combination from those lists.
 """
 
-from pyspark.sql import DataFrame
+import math
 
-from tillstock.fact.metrics import AVERAGE_PRICE, WEEKLY_COST, percent_of_week, weeks_of_supply
-from tillstock.fact.pairs import week_summaries
-from tillstock.functions.expressions import all_present, named, only_if, report, total
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tillstock.fact import metrics, pairs
+from tillstock.functions.measures import at_least, total
 from tillstock.operators.repeat import repeat_rows
 from tillstock.schemas import FACT_KEY, WEEK
 
-# What a row picks independently: the name of the pick, the list it comes from, and its length.
+# What a row picks independently of its other picks, and the list that it picks from.
 _PICKS = {
-    "inventory_on_hand_qty": ("on_hands", "closing_rows"),
-    "inventory_on_order_qty": ("on_orders", "closing_rows"),
-    "low": ("lows", "size(lows)"),
-    "impact_cell": ("cells", "size(cells)"),
-    "paired_flag": ("paired_flags", "size(paired_flags)"),
-    "instance_low": ("lows", "size(lows)"),
-    "instances_cell": ("cells", "size(cells)"),
-    "weeks_on_hand_supply": ("supplies", "closing_levels"),
+    "held": "closing_rows",
+    "ordered": "closing_rows",
+    "low_stock_flg": "low_flags",
+    "impact_cell": "cells",
+    "paired": "no_stock_impacts",
+    "low_stock_instance": "low_flags",
+    "instances_cell": "cells",
+    "weeks_on_hand_supply": "supplies",
 }
 
 
-def _choices(length: str) -> str:
-    """An empty list still offers one choice: null."""
-    return f"greatest({length}, 1L)"
+def _choices(**known_lengths: Column) -> dict[str, Column]:
+    """The number of choices in each list. An empty or absent list still offers one: null."""
+    lengths = {values: F.array_size(values) for values in _PICKS.values()} | known_lengths
+    return {values: at_least(length, 1).cast("bigint") for values, length in lengths.items()}
 
 
-_COMBINATIONS = " * ".join(_choices(length) for _, length in _PICKS.values())
+def _combinations(choices: dict[str, Column]) -> Column:
+    return math.prod(choices[values] for values in _PICKS.values())
 
 
-def _per_closing_row(value: str) -> str:
-    return f"flatten(transform(closing, one -> array_repeat(double(one.{value}), int(one.copies))))"
+def _nth_combination(choices: dict[str, Column]) -> dict[str, Column]:
+    """Read ``copy_no`` as a number with one digit per pick, each being a place in its list."""
+    picks, rest = {}, F.col("copy_no")
+    for name, values in _PICKS.items():
+        picks[name] = F.get(values, (rest % choices[values]).cast("int"))
+        rest = F.call_function("div", rest, choices[values])
+    return picks
 
 
-def _nth_combination() -> list[str]:
-    """Read ``copy_no`` as a number with one digit per list, each digit being a place in it."""
-    picks, rest = [], "copy_no"
-    for name, (values, length) in _PICKS.items():
-        picks.append(f"get({values}, int(({rest}) % {_choices(length)})) AS {name}")
-        rest = f"{rest} DIV {_choices(length)}"
-    return picks
+def _with_all_lists(sales: DataFrame, inventory: DataFrame, calendar: DataFrame) -> DataFrame:
+    closing = (
+        metrics.end_of_week_stock(inventory, calendar)
+        .groupBy(*FACT_KEY)
+        .agg(F.sort_array(F.collect_list(F.struct(*metrics.STOCK_LEVELS))).alias("closing_rows"))
+    )
+    low_amounts = (
+        pairs.potential_low_stock_impact(sales, inventory, calendar)
+        .where("low_stock_flg = 1")
+        .select(*FACT_KEY, F.col("potential_low_stock_impact").alias("low_amt"))
+    )
+    on_hands = F.col("closing_rows.inventory_on_hand_qty")
+
+    def supply(level: Column) -> Column:
+        sharing = F.size(F.filter(on_hands, lambda other: other.eqNullSafe(level)))
+        return metrics.weeks_of_supply(level, sharing)
+
+    return (
+        pairs.week_summaries(sales, inventory, calendar)
+        .join(closing, list(FACT_KEY), "left")
+        .join(low_amounts, list(FACT_KEY), "left")
+        .withColumn("supplies", F.transform(F.array_distinct(on_hands), supply))
+    )
 
 
 def weekly_fact_as_coded(sales: DataFrame, inventory: DataFrame, calendar: DataFrame) -> DataFrame:
     """The fact with several rows per key. A key that holds a null has only its two sales totals."""
-    matchable = all_present(FACT_KEY)
-    supply = weeks_of_supply("level", "size(filter(on_hands, other -> other <=> level))")
-    weeks = week_summaries(sales, inventory, calendar).selectExpr(
-        *FACT_KEY,
-        "double(sales_qty) AS total_sales_qty",
-        "double(sales_amt) AS total_sales_amt",
-        f"{only_if(matchable, AVERAGE_PRICE)} AS avg_sales_price",
-        f"double({only_if(matchable, WEEKLY_COST)}) AS total_weekly_cost",
-        f"{percent_of_week('flagged_rows')} AS store_in_stock_percent",
-        f"{_per_closing_row('qty')} AS on_hands",
-        f"{_per_closing_row('on_order')} AS on_orders",
-        f"transform(array_distinct(on_hands), level -> {supply}) AS supplies",
-        "lows",
-        "cells",
-        "paired_flags",
-        "closing_rows",
-        "closing_levels",
-        f"{_COMBINATIONS} AS copies",
-    )
-    picked = repeat_rows(weeks, "copies", FACT_KEY).selectExpr("*", *_nth_combination())
-    return picked.selectExpr(
+    choices = _choices()
+    weeks = _with_all_lists(sales, inventory, calendar).withColumn("copies", _combinations(choices))
+    picked = repeat_rows(weeks, "copies", FACT_KEY).withColumns(_nth_combination(choices))
+    has_whole_key = F.expr(" AND ".join(f"{name} IS NOT NULL" for name in FACT_KEY))
+    low = F.col("low_stock_flg")
+    low_impact = F.when(low.isNotNull(), pairs.impact_of(low, F.col("low_amt")))
+    return metrics.with_sales_metrics(picked).select(
         *FACT_KEY,
         "total_sales_qty",
         "total_sales_amt",
-        "avg_sales_price",
-        "inventory_on_hand_qty",
-        "inventory_on_order_qty",
-        "total_weekly_cost",
-        "store_in_stock_percent",
-        "low.low_stock_flg",
-        "low.potential_low_stock_impact",
+        F.when(has_whole_key, F.col("avg_sales_price")).alias("avg_sales_price"),
+        "held.inventory_on_hand_qty",
+        "ordered.inventory_on_order_qty",
+        F.when(has_whole_key, F.col("total_weekly_cost")).alias("total_weekly_cost"),
+        metrics.percent_of_week("flag_sum").alias("store_in_stock_percent"),
+        low,
+        low_impact.alias("potential_low_stock_impact"),
         "impact_cell.total_low_stock_impact",
-        "paired_flag.no_stock_impact",
-        "bigint(instance_low.low_stock_flg) AS low_stock_instance",
+        "paired.no_stock_impact",
+        F.col("low_stock_instance").cast("bigint"),
         "instances_cell.no_stock_instances",
         "weeks_on_hand_supply",
     )
@@ -94,16 +105,23 @@ def weekly_fact_as_coded(sales: DataFrame, inventory: DataFrame, calendar: DataF
 def fact_reconciliation(sales: DataFrame, inventory: DataFrame, calendar: DataFrame) -> DataFrame:
     """Per week and store: the revenue in the sales, and what summing the as-coded rows gives.
 
-    The number of rows per key follows from the lengths of its lists, so none has to be made.
+    The number of rows per key follows from the lengths of its lists, so no row has to be made,
+    and the closing rows are only counted.
     """
-    weeks = week_summaries(sales, inventory, calendar).selectExpr("*", f"{_COMBINATIONS} AS copies")
-    return report(
-        weeks.groupBy(*WEEK, "store_key").agg(
-            *named(
-                source_keys="count(*)",
-                fact_rows="sum(copies)",
-                source_amt=total("sales_amt"),
-                fact_amt=total("sales_amt * copies"),
-            )
+    closing = (
+        metrics.closing_levels(inventory, calendar)
+        .groupBy(*FACT_KEY)
+        .agg(F.sum("sharing").alias("ties"), F.count("*").alias("levels"))
+    )
+    copies = _combinations(_choices(closing_rows=F.col("ties"), supplies=F.col("levels")))
+    return (
+        pairs.week_summaries(sales, inventory, calendar)
+        .join(closing, list(FACT_KEY), "left")
+        .groupBy(*WEEK, "store_key")
+        .agg(
+            F.count("*").alias("source_keys"),
+            F.sum(copies).alias("fact_rows"),
+            total("sales_amt").alias("source_amt"),
+            total(F.col("sales_amt") * copies).alias("fact_amt"),
         )
     )

@@ -1,32 +1,43 @@
 """The weekly metrics that need only one of the two feeds, or only their weekly totals."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from tillstock.functions.expressions import named, over, ratio, report
-from tillstock.operators.periods import on_listed_dates, with_periods
-from tillstock.operators.repeat import repeat_rows
-from tillstock.schemas import FACT_KEY, SALE_COLUMNS, STOCK_COLUMNS, WEEK
+from tillstock.functions.measures import as_double, exact, exact_sum, ratio, with_doubles
+from tillstock.operators.periods import with_periods
+from tillstock.schemas import FACT_KEY, SALE_COLUMNS, SHELF_DAY, STOCK_COLUMNS, WEEK
 
-# Sums keep the name of their column, so the same aggregates also add up partial sums.
-SALES_SUMS = {
-    name: f"sum({name})" for name in ("sales_qty", "sales_amt", "sales_cost", "ship_cost")
-}
+# The columns of the two feeds that the metrics are made of.
+SALES_MEASURES = ("sales_qty", "sales_amt", "sales_cost", "ship_cost")
+STOCK_LEVELS = ("inventory_on_hand_qty", "inventory_on_order_qty")
+STOCK_MEASURES = (*STOCK_LEVELS, "out_of_stock_flg")
 
-AVERAGE_PRICE = ratio("sales_amt", "sales_qty")
-# Null for a store that never sends shipping costs: an unknown cost is not a cost of 0.
-WEEKLY_COST = "sales_cost + ship_cost"
+SALES_METRICS = ("total_sales_qty", "total_sales_amt", "avg_sales_price", "total_weekly_cost")
 
-SALES_METRICS = (
-    "sales_qty AS total_sales_qty",
-    "sales_amt AS total_sales_amt",
-    f"{AVERAGE_PRICE} AS avg_sales_price",
-    f"{WEEKLY_COST} AS total_weekly_cost",
-)
+DAYS_PER_WEEK = 7
 
 
-def percent_of_week(days: str) -> str:
+def sales_sums() -> list[Column]:
+    """Aggregates that keep the name of their measure, so they also add up partial sums."""
+    return [exact_sum(name).alias(name) for name in SALES_MEASURES]
+
+
+def with_sales_metrics(sums: DataFrame) -> DataFrame:
+    """Add the ``SALES_METRICS`` to rows of ``sales_sums``."""
+    return sums.withColumns(
+        {
+            "total_sales_qty": F.col("sales_qty"),
+            "total_sales_amt": F.col("sales_amt"),
+            "avg_sales_price": ratio("sales_amt", "sales_qty"),
+            # Null for a store that never sends shipping costs: an unknown cost is not 0.
+            "total_weekly_cost": exact(F.col("sales_cost") + F.col("ship_cost")),
+        }
+    )
+
+
+def percent_of_week(days: Column | str) -> Column:
     """Days as a percentage of seven, however many days the week has data for."""
-    return f"100 * double({days}) / 7"
+    return 100 * as_double(days) / DAYS_PER_WEEK
 
 
 def _with_week_after(columns: list[str], date_column: str) -> list[str]:
@@ -37,37 +48,41 @@ def _with_week_after(columns: list[str], date_column: str) -> list[str]:
 def sales_enriched(sales: DataFrame, calendar: DataFrame) -> DataFrame:
     """Every sale line with its fiscal year and week."""
     columns = _with_week_after(list(SALE_COLUMNS), "trans_dt")
-    return report(with_periods(sales, calendar, "trans_dt"), *columns)
+    return with_doubles(with_periods(sales, calendar, "trans_dt").select(*columns))
 
 
 def inventory_enriched(inventory: DataFrame, calendar: DataFrame) -> DataFrame:
     """Every stock row with its fiscal year and week."""
     columns = _with_week_after(list(STOCK_COLUMNS), "cal_dt")
-    return report(with_periods(inventory, calendar), *columns)
+    return with_doubles(with_periods(inventory, calendar).select(*columns))
 
 
 def weekly_sums(sales: DataFrame, calendar: DataFrame) -> DataFrame:
-    """Exact ``SALES_SUMS`` per week and shelf. Null weeks and keys form groups of their own."""
-    return with_periods(sales, calendar, "trans_dt").groupBy(*FACT_KEY).agg(*named(**SALES_SUMS))
+    """``sales_sums`` per week and shelf. Null weeks and keys form groups of their own."""
+    return with_periods(sales, calendar, "trans_dt").groupBy(*FACT_KEY).agg(*sales_sums())
 
 
 def weekly_sales(sales: DataFrame, calendar: DataFrame) -> DataFrame:
     """Quantity, amount, average price and cost per week and shelf."""
-    return report(weekly_sums(sales, calendar), *FACT_KEY, *SALES_METRICS)
+    return with_sales_metrics(weekly_sums(sales, calendar)).select(*FACT_KEY, *SALES_METRICS)
 
 
-def _closing_rows(weekly_inventory: DataFrame, *values: str) -> DataFrame:
-    """The distinct ``values`` on each week's latest stock date, and how many rows have them."""
-    counted = weekly_inventory.groupBy(*FACT_KEY, "cal_dt", *values).agg(*named(copies="count(*)"))
-    ranked = counted.selectExpr("*", f"rank() {over(FACT_KEY, 'cal_dt DESC')} AS recency")
-    return ranked.where("recency = 1").drop("recency")
+def end_of_week_stock(inventory: DataFrame, calendar: DataFrame) -> DataFrame:
+    """All stock rows on the latest date that a shelf was counted in each week, ties included.
 
+    The dates are aggregated and joined back. Spark can split that join where a shelf has very
+    many ties, which a ranking window would put into one task.
+    """
+    weeks = with_periods(inventory, calendar).groupBy(*FACT_KEY)
+    last_dates = weeks.agg(F.max("cal_dt").alias("cal_dt"))
+    closing = inventory.join(last_dates, list(SHELF_DAY))
+    return with_doubles(closing.select(*FACT_KEY, "cal_dt", *STOCK_LEVELS))
 
-def end_of_week_stock(inventory: DataFrame, calendar: DataFrame) -> DataFrame:
-    """All stock rows on the latest date that a shelf was counted in each week, ties included."""
-    values = ("inventory_on_hand_qty", "inventory_on_order_qty")
-    closing = _closing_rows(with_periods(inventory, calendar), *values)
-    return report(repeat_rows(closing, "copies", FACT_KEY), *FACT_KEY, "cal_dt", *values)
+
+def closing_levels(inventory: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Each distinct stock on hand among a week's closing rows, and the rows ``sharing`` it."""
+    levels = end_of_week_stock(inventory, calendar).groupBy(*FACT_KEY, "inventory_on_hand_qty")
+    return levels.agg(F.count("*").alias("sharing"))
 
 
 def store_in_stock_percent(inventory: DataFrame, calendar: DataFrame) -> DataFrame:
@@ -75,21 +90,21 @@ def store_in_stock_percent(inventory: DataFrame, calendar: DataFrame) -> DataFra
     return (
         with_periods(inventory, calendar)
         .groupBy(*FACT_KEY)
-        .agg(*named(store_in_stock_percent=percent_of_week("sum(out_of_stock_flg)")))
+        .agg(percent_of_week(F.sum("out_of_stock_flg")).alias("store_in_stock_percent"))
     )
 
 
-def weeks_of_supply(on_hand: str, closing_rows: str) -> str:
-    """Closing stock over the week's quantity, which counts once per closing row with that stock."""
-    return ratio(on_hand, f"{closing_rows} * double(sales_qty)")
+def weeks_of_supply(on_hand: Column, sharing: Column) -> Column:
+    """Closing stock over the week's ``sales_qty``, which counts once per row sharing that stock."""
+    return ratio(on_hand, sharing * F.col("sales_qty"))
 
 
 def weeks_on_hand_supply(sales: DataFrame, inventory: DataFrame, calendar: DataFrame) -> DataFrame:
     """How many weeks each distinct closing stock would last at the week's rate of sale."""
-    closing = _closing_rows(on_listed_dates(inventory, calendar), "inventory_on_hand_qty")
-    return report(
-        closing.join(weekly_sums(sales, calendar), list(FACT_KEY)),
-        *FACT_KEY,
-        "inventory_on_hand_qty",
-        f"{weeks_of_supply('inventory_on_hand_qty', 'copies')} AS weeks_on_hand_supply",
+    on_hand = F.col("inventory_on_hand_qty")
+    supply = weeks_of_supply(on_hand, F.col("sharing"))
+    return (
+        closing_levels(inventory, calendar)
+        .join(weekly_sums(sales, calendar), list(FACT_KEY))
+        .select(*FACT_KEY, on_hand, supply.alias("weeks_on_hand_supply"))
     )

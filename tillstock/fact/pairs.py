@@ -1,146 +1,187 @@
 """Metrics over *pairs*: a sale line and a stock row of the same shelf and day.
 
-A pair is *low* if the stock on hand is below the quantity sold. Repeats on either side each
-form pairs of their own, so a join would be quadratic on a busy shelf. The pairs are therefore
-counted but never formed: both sides are reduced to their distinct quantities and sorted
-together, and a running sum tells each sold quantity how many stock rows lie below it.
+A pair is *low* if the stock on hand is below the quantity sold, and *ample* otherwise, also when
+either is null. Repeats on either side each form pairs of their own, so a join would be quadratic
+on a busy shelf. The pairs are therefore counted but never formed:
+
+* Which kinds of pair a week has follows from each day's least and greatest quantities.
+* The amount of the low pairs comes from sorting a day's distinct quantities together, so that a
+  running sum tells each quantity sold how many stock rows lie below it.
 """
 
-from pyspark.sql import DataFrame
-
-from tillstock.fact.metrics import SALES_SUMS
-from tillstock.functions.expressions import (
-    ALL_ROWS,
-    SO_FAR,
-    all_present,
-    named,
-    only_if,
-    over,
-    report,
-    total,
-)
-from tillstock.operators.periods import with_periods
+import math
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from tillstock.fact.metrics import SALES_MEASURES, sales_sums
+from tillstock.functions.measures import as_double, at_least, at_most, exact, exact_sum
+from tillstock.operators.periods import on_listed_dates
 from tillstock.operators.shelf_days import both_feeds
-from tillstock.schemas import FACT_KEY
+from tillstock.operators.week_grid import WeekGrid, on_any_day, sum_of_days
+from tillstock.schemas import FACT_KEY, SHELF, SHELF_DAY
 
 
-def week_summaries(sales: DataFrame, inventory: DataFrame, calendar: DataFrame) -> DataFrame:
-    """One row per week and shelf with sales: its sums, and a short list for each pair metric.
+def impact_of(flag: Column, amount: Column) -> Column:
+    """The amount under flag 1, and 0 under any other."""
+    return F.when(flag == 1, amount).otherwise(0.0)
 
-    * ``lows``: per distinct low flag of the pairs, the potential impact.
-    * ``cells``: per low flag and distinct out-of-stock flag of the week, the total impact.
-    * ``paired_flags``: per distinct out-of-stock flag of the pairs, the no-stock impact.
-    * ``closing``: the distinct rows of the latest stock date, with their number of copies.
 
-    The lists are sorted, so a task that is run again gives exactly the same rows. Spark computes
-    only those that the caller selects.
-    """
-    weeks = _sum_up_weeks(_compare_within_days(_distinct_quantities(sales, inventory, calendar)))
-    low_flags = "array_compact(array(IF(has_ample_pair, 0, NULL), IF(has_low_pair, 1, NULL)))"
-    return weeks.where("has_sales").selectExpr(
-        *FACT_KEY,
-        *SALES_SUMS,
-        "flagged_rows",
-        "closing",
-        "closing_rows",
-        "closing_levels",
-        f"""transform({low_flags}, low -> named_struct(
-                'low_stock_flg', low,
-                'potential_low_stock_impact', IF(low = 1, double(low_amt), 0D)
-            )) AS lows""",
-        f"""flatten(transform({low_flags}, low -> transform(flags, stock -> named_struct(
-                'low_stock_flg', low,
-                'out_of_stock_flg', stock.flag,
-                'total_low_stock_impact', (low + double(stock.flag)) * stock.stock_rows,
-                'no_stock_instances', size({low_flags}) * double(distinct_flag_sum)
-            )))) AS cells""",
-        """transform(filter(flags, stock -> stock.is_paired), stock -> named_struct(
-                'out_of_stock_flg', stock.flag,
-                'no_stock_impact', IF(stock.flag = 1, double(stock.paired_amt), 0D)
-            )) AS paired_flags""",
-    )
+def _low_flags(is_ample: Column, is_low: Column) -> Column:
+    """Aggregate: the distinct low flags of a week's pairs, 0 for ample and 1 for low."""
+    return F.array_compact(F.array(F.when(F.bool_or(is_ample), 0), F.when(F.bool_or(is_low), 1)))
+
 
+def _flag_weeks(sales: DataFrame, inventory: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Per sold week, shelf and out-of-stock flag: the rows so flagged and the pairs they form.
 
-def _distinct_quantities(sales: DataFrame, inventory: DataFrame, calendar: DataFrame) -> DataFrame:
-    """Per shelf and day, one row for each quantity sold and each distinct stock row."""
-    matchable = all_present(FACT_KEY)
-    rows = with_periods(both_feeds(sales, inventory), calendar).where(f"NOT is_stock OR {matchable}")
-    distinct_values = named(
-        qty=only_if(matchable, "IF(is_stock, inventory_on_hand_qty, sales_qty)"),
-        flag="out_of_stock_flg",
-        on_order="inventory_on_order_qty",
+    A week without stock rows has one row, in which ``stock_rows`` is null.
+    """
+    grid = WeekGrid(calendar)
+    qty, on_hand = as_double("sales_qty"), as_double("inventory_on_hand_qty")
+    # A null makes any pair ample, so it counts as the smallest sale and as the highest stock.
+    sold = (
+        grid.place(sales, "trans_dt")
+        .groupBy(*FACT_KEY)
+        .agg(
+            *sales_sums(),
+            grid.per_day(F.sum, as_double("sales_amt")).alias("amounts"),
+            grid.per_day(F.min, at_least(qty, -math.inf)).alias("smallest_sales"),
+            grid.per_day(F.max, qty).alias("largest_sales"),
+        )
     )
-    return rows.groupBy(*FACT_KEY, "cal_dt", "is_stock", *distinct_values).agg(
-        *named(copies="count(*)", priced_lines="count(sales_amt)", **SALES_SUMS)
+    stocked = (
+        grid.place_listed(inventory)
+        .groupBy(*FACT_KEY, "out_of_stock_flg")
+        .agg(
+            F.count("*").alias("stock_rows"),
+            grid.per_day(F.count, F.lit(1)).alias("row_counts"),
+            grid.per_day(F.min, on_hand).alias("lowest_stocks"),
+            grid.per_day(F.max, at_most(on_hand, math.inf)).alias("highest_stocks"),
+        )
+    )
+    paired_amt = sum_of_days("row_counts", "amounts", lambda rows, amount: _if_any(rows) * amount)
+    return sold.join(stocked, list(FACT_KEY), "left").withColumns(
+        {
+            "has_low": on_any_day("lowest_stocks", "largest_sales", lambda held, sale: held < sale),
+            "has_ample": on_any_day(
+                "highest_stocks", "smallest_sales", lambda held, sale: held >= sale
+            ),
+            "has_pairs": on_any_day(
+                "row_counts", "smallest_sales", lambda rows, sale: (rows > 0) & sale.isNotNull()
+            ),
+            "no_stock_impact": impact_of(F.col("out_of_stock_flg"), exact(paired_amt)),
+        }
     )
 
 
-def _compare_within_days(quantities: DataFrame) -> DataFrame:
-    # At equal quantities the sale comes first, so only stock strictly below it precedes it.
-    day, rising = (*FACT_KEY, "cal_dt"), "qty NULLS FIRST, is_stock"
-    below, whole_day = over(day, rising, SO_FAR), over(day, rising, ALL_ROWS)
-    return quantities.repartition(*FACT_KEY).selectExpr(
-        "*",
-        f"sum(IF(is_stock AND qty IS NOT NULL, copies, 0)) {below} AS rows_below",
-        f"sum({only_if('is_stock', 'qty * copies')}) {below} AS on_hand_below",
-        f"sum(IF(is_stock, copies, 0)) {whole_day} AS day_stock_rows",
-        f"max(NOT is_stock) {whole_day} AS day_has_sales",
-        f"sum(sales_amt) {whole_day} AS day_amt",
-        f"NOT lag(struct(qty, is_stock)) {over(day, rising)} <=> struct(qty, is_stock) AS new_level",
-        f"is_stock AND cal_dt = max({only_if('is_stock', 'cal_dt')}) {over(FACT_KEY)} AS is_closing",
-    )
+def _if_any(count: Column) -> Column:
+    return F.when(count > 0, count)
+
 
+def week_summaries(sales: DataFrame, inventory: DataFrame, calendar: DataFrame) -> DataFrame:
+    """One row per week and shelf with sales: its sums, its ``flag_sum``, and three short lists.
+
+    * ``low_flags``: the distinct low flags of its pairs.
+    * ``cells``: the total impact of each low flag with each out-of-stock flag of the week.
+    * ``no_stock_impacts``: one for each distinct out-of-stock flag of its pairs.
 
-def _sum_up_weeks(compared: DataFrame) -> DataFrame:
-    """Aggregate by out-of-stock flag and then by week; the rows are already in the right task."""
-    by_flag = compared.groupBy(*FACT_KEY, "flag").agg(
-        *named(
-            **SALES_SUMS,
-            has_sales="max(NOT is_stock)",
-            has_low_pair="max(NOT is_stock AND rows_below > 0)",
-            has_ample_pair="max(NOT is_stock AND rows_below < day_stock_rows)",
-            low_amt="sum(sales_amt * rows_below - priced_lines * on_hand_below)",
-            stock_rows=total("copies", where="is_stock"),
-            is_paired="max(is_stock AND day_has_sales)",
-            paired_amt=f"sum({only_if('flag = 1', 'day_amt * copies')})",
-            closing=f"collect_list({only_if('is_closing', 'struct(qty, on_order, copies)')})",
-            closing_rows=total("copies", where="is_closing"),
-            closing_levels="count_if(is_closing AND new_level)",
+    The lists are sorted, so a task that is run again gives exactly the same rows.
+    """
+    flag, stock_rows = F.col("out_of_stock_flg"), F.col("stock_rows")
+
+    def sorted_list(where: Column, *fields: Column | str) -> Column:
+        return F.sort_array(F.collect_list(F.when(where, F.struct(*fields))))
+
+    weeks = (
+        _flag_weeks(sales, inventory, calendar)
+        .groupBy(*FACT_KEY)
+        .agg(
+            *(F.max(name).alias(name) for name in SALES_MEASURES),
+            F.sum(flag * stock_rows).alias("flag_sum"),
+            F.sum(as_double(flag)).alias("distinct_flag_sum"),
+            _low_flags(F.col("has_ample"), F.col("has_low")).alias("low_flags"),
+            sorted_list(stock_rows > 0, flag, stock_rows).alias("stock_flags"),
+            sorted_list(F.col("has_pairs"), "no_stock_impact").alias("no_stock_impacts"),
         )
     )
-    flag_summary = only_if("stock_rows > 0", "struct(flag, stock_rows, is_paired, paired_amt)")
-    return by_flag.groupBy(*FACT_KEY).agg(
-        *named(
-            **SALES_SUMS,
-            has_sales="max(has_sales)",
-            has_low_pair="max(has_low_pair)",
-            has_ample_pair="max(has_ample_pair)",
-            low_amt="sum(low_amt)",
-            flagged_rows="sum(flag * stock_rows)",
-            distinct_flag_sum="sum(flag)",
-            flags=f"sort_array(collect_list({flag_summary}))",
-            closing="sort_array(flatten(collect_list(closing)))",
-            closing_rows="sum(closing_rows)",
-            closing_levels="sum(closing_levels)",
+
+    def cell(low: Column, stock: Column) -> Column:
+        impact = (low + as_double(stock.out_of_stock_flg)) * stock.stock_rows
+        return F.struct(
+            low.alias("low_stock_flg"),
+            stock.out_of_stock_flg.alias("out_of_stock_flg"),
+            impact.alias("total_low_stock_impact"),
+            (F.size("low_flags") * F.col("distinct_flag_sum")).alias("no_stock_instances"),
         )
-    )
 
+    def cells_of(low: Column) -> Column:
+        return F.transform("stock_flags", lambda stock: cell(low, stock))
 
-def potential_low_stock_impact(
-    sales: DataFrame, inventory: DataFrame, calendar: DataFrame
-) -> DataFrame:
-    """Per week, shelf and low flag: the low pairs' amount less their stock on hand."""
-    lows = week_summaries(sales, inventory, calendar).selectExpr(*FACT_KEY, "inline(lows)")
-    return report(lows, "*", "bigint(low_stock_flg) AS low_stock_instance")
+    cells = F.flatten(F.transform("low_flags", cells_of))
+    return weeks.withColumn("cells", cells).drop("stock_flags", "distinct_flag_sum")
 
 
 def total_low_stock_impact(
     sales: DataFrame, inventory: DataFrame, calendar: DataFrame
 ) -> DataFrame:
     """Per week, shelf and combination of the two flags: their sum over the week's stock rows."""
-    return week_summaries(sales, inventory, calendar).selectExpr(*FACT_KEY, "inline(cells)")
+    return week_summaries(sales, inventory, calendar).select(*FACT_KEY, F.inline("cells"))
 
 
 def no_stock_impact(sales: DataFrame, inventory: DataFrame, calendar: DataFrame) -> DataFrame:
     """Per week, shelf and out-of-stock flag: the amount sold while flagged as sold out."""
-    return week_summaries(sales, inventory, calendar).selectExpr(*FACT_KEY, "inline(paired_flags)")
+    paired = _flag_weeks(sales, inventory, calendar).where("has_pairs")
+    return paired.select(*FACT_KEY, "out_of_stock_flg", "no_stock_impact")
+
+
+def potential_low_stock_impact(
+    sales: DataFrame, inventory: DataFrame, calendar: DataFrame
+) -> DataFrame:
+    """Per week, shelf and low flag: the low pairs' amount less their stock on hand."""
+    rows_below = F.col("rows_below")
+    low_amt = F.col("sales_amt") * rows_below - F.col("priced_lines") * F.col("on_hand_below")
+    weeks = (
+        on_listed_dates(_quantities_against_stock(sales, inventory), calendar)
+        .groupBy(*FACT_KEY)
+        .agg(
+            _low_flags(rows_below < F.col("stock_rows"), rows_below > 0).alias("low_flags"),
+            exact_sum(low_amt).alias("low_amt"),
+        )
+    )
+    flag = F.col("low_stock_flg")
+    return weeks.withColumn("low_stock_flg", F.explode("low_flags")).select(
+        *FACT_KEY,
+        flag,
+        impact_of(flag, F.col("low_amt")).alias("potential_low_stock_impact"),
+        flag.cast("bigint").alias("low_stock_instance"),
+    )
+
+
+def _quantities_against_stock(sales: DataFrame, inventory: DataFrame) -> DataFrame:
+    """Per shelf, day and quantity sold: the day's stock rows, and those below that quantity."""
+    is_stock, qty, copies = F.col("is_stock"), F.col("qty"), F.col("copies")
+    quantities = (
+        both_feeds(sales, inventory)
+        .dropna(subset=SHELF_DAY)
+        .withColumn("qty", F.coalesce("sales_qty", "inventory_on_hand_qty"))
+        .groupBy(*SHELF_DAY, qty, is_stock)
+        .agg(
+            F.count_if(is_stock).alias("copies"),
+            F.count("sales_amt").alias("priced_lines"),
+            exact_sum("sales_amt").alias("sales_amt"),
+        )
+    )
+    # At equal quantities the sale comes first, so only stock strictly below it precedes it.
+    rising = Window.partitionBy(*SHELF_DAY).orderBy(qty.asc_nulls_first(), is_stock)
+    below = rising.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole_day = rising.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    # Partitioned by shelf, the rows can go on to be summed per week without another shuffle.
+    compared = quantities.repartition(*SHELF).withColumns(
+        {
+            "rows_below": F.sum(F.when(qty.isNotNull(), copies).otherwise(0)).over(below),
+            "on_hand_below": F.sum(F.when(is_stock, as_double(qty) * copies)).over(below),
+            "stock_rows": F.sum(copies).over(whole_day),
+        }
+    )
+    return compared.where(~is_stock)

@@ -1,105 +1,102 @@
 """The weekly fact with one row per week and shelf, and its thirteen metrics.
 
-It is built in two shuffles and without a join of the feeds:
+Each feed is read once:
 
-1. Both feeds are reduced to *entries*: per shelf and day, one entry for each distinct quantity
-   sold and one for the stock. A hot shelf collapses on the map side.
-2. The entries of a shelf and week meet in one task, which compares each quantity with the day's
-   stock and adds up the week.
+1. Stock is reduced, on the map side, to one row per shelf and week that holds each day's count.
+2. Every sale line looks up its day in that row, since a line is low by its own quantity.
+3. The lines are added up, again on the map side.
 
-Entries of different loads can be merged, which is what the incremental and streaming jobs store.
+The stock side of the join has one row per key, so repeats and recounts multiply nothing. The join
+names the week by its first date and the sum by its number. As the sum does not rely on the join's
+partitioning, adaptive execution is free to split a hot shelf's lines over many tasks.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from tillstock.fact.metrics import AVERAGE_PRICE, SALES_SUMS, WEEKLY_COST, percent_of_week
-from tillstock.functions.expressions import all_present, named, only_if, over, ratio, report, total
-from tillstock.operators.periods import with_periods
-from tillstock.operators.shelf_days import both_feeds
-from tillstock.schemas import FACT_KEY
+from tillstock.fact.metrics import (
+    SALES_MEASURES,
+    STOCK_LEVELS,
+    STOCK_MEASURES,
+    percent_of_week,
+    sales_sums,
+    with_sales_metrics,
+)
+from tillstock.functions.measures import ratio, total, with_doubles
+from tillstock.operators.week_grid import PLACE, WeekGrid, days_with
+from tillstock.schemas import FACT_KEY, SHELF
 
-_STOCK_VALUES = ("inventory_on_hand_qty", "inventory_on_order_qty", "out_of_stock_flg")
+SHELF_WEEK = ("prod_key", "store_key", "week_start")
 
 
 def weekly_fact(
     sales: DataFrame, inventory: DataFrame, calendar: DataFrame, scope: Sequence[str] = ()
 ) -> DataFrame:
-    """One row per week and shelf with sales.
+    """One row per week and shelf with sales. Stock metrics are null for a week without stock rows.
 
     ``scope`` names further columns of both feeds, such as the night of delivery, whose values
     each get a fact of their own.
     """
-    return fact_from_entries(day_entries(sales, inventory, calendar, scope), scope)
-
-
-def day_entries(
-    sales: DataFrame, inventory: DataFrame, calendar: DataFrame, scope: Sequence[str] = ()
-) -> DataFrame:
-    """Reduce the feeds to entries. Stock that can match no sale, for a null in its key, is left."""
-    matchable = all_present(FACT_KEY)
-    rows = with_periods(both_feeds(sales, inventory), calendar).where(f"NOT is_stock OR {matchable}")
-    single_entries = rows.selectExpr(
+    grid = WeekGrid(calendar)
+    key = [*SHELF_WEEK, *scope]
+    stock = stock_counts(inventory, grid, scope).groupBy(*key).agg(*stock_week(grid))
+    return add_up_lines(sale_lines(sales, grid, scope).join(stock, key, "left"), grid, scope)
+
+
+def sale_lines(sales: DataFrame, grid: WeekGrid, scope: Sequence[str] = ()) -> DataFrame:
+    """What the fact needs of every sale line."""
+    placed = grid.place(sales, "trans_dt")
+    return with_doubles(placed.select(*scope, *SHELF, *PLACE, *SALES_MEASURES))
+
+
+def stock_counts(inventory: DataFrame, grid: WeekGrid, scope: Sequence[str] = ()) -> DataFrame:
+    """What the fact needs of the stock rows that can match a sale."""
+    placed = grid.place_listed(inventory.dropna(subset=SHELF))
+    return with_doubles(placed.select(*scope, *SHELF, *PLACE, *STOCK_MEASURES))
+
+
+def stock_week(grid: WeekGrid) -> list[Column]:
+    """Aggregates of a week's ``stock_counts``. A recounted day keeps its greatest values."""
+    on_hand, on_order, flags = (grid.per_day(F.max, F.col(name)) for name in STOCK_MEASURES)
+    last_day = F.max("day_no")
+    return [
+        on_hand.alias("on_hand_by_day"),
+        flags.alias("flag_by_day"),
+        F.get(on_hand, last_day).alias("inventory_on_hand_qty"),
+        F.get(on_order, last_day).alias("inventory_on_order_qty"),
+        F.when(last_day.isNotNull(), days_with(flags, 1)).cast("bigint").alias("out_days"),
+    ]
+
+
+def add_up_lines(lines: DataFrame, grid: WeekGrid, scope: Sequence[str] = ()) -> DataFrame:
+    """The fact rows of ``sale_lines`` that have been joined with their ``stock_week``."""
+    on_hand = F.get("on_hand_by_day", "day_no")
+    is_low = on_hand < F.col("sales_qty")
+    is_out = F.get("flag_by_day", "day_no") == 1
+    weeks = lines.groupBy(*scope, *FACT_KEY).agg(
+        *sales_sums(),
+        *(F.max(name).alias(name) for name in (*STOCK_LEVELS, "out_days")),
+        days_with(grid.per_day(F.bool_or, is_low), True).cast("bigint").alias("low_days"),
+        total(F.col("sales_amt") - on_hand, where=is_low).alias("low_amt"),
+        total("sales_amt", where=is_out).alias("out_amt"),
+    )
+    out_days, low_days = F.col("out_days"), F.col("low_days")
+    has_stock = out_days.isNotNull()
+    return with_sales_metrics(weeks).select(
         *scope,
         *FACT_KEY,
-        "cal_dt",
-        f"{only_if(matchable, 'sales_qty')} AS line_qty",
-        "NOT is_stock AS has_sales",
-        "is_stock AS has_stock",
-        "IF(sales_amt IS NULL, 0, 1) AS priced_lines",
-        *SALES_SUMS,
-        *_STOCK_VALUES,
-    )
-    return merge_entries(single_entries, scope)
-
-
-def merge_entries(entries: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
-    """Combine entries of the same day and quantity: sales add up, stock keeps its greatest values."""
-    greatest = {name: f"max({name})" for name in ("has_sales", "has_stock", *_STOCK_VALUES)}
-    return entries.groupBy(*scope, *FACT_KEY, "cal_dt", "line_qty").agg(
-        *named(priced_lines="sum(priced_lines)", **SALES_SUMS, **greatest)
-    )
-
-
-def fact_from_entries(entries: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
-    """The fact rows of merged entries. Stock metrics are null for a week without stock days."""
-    key = (*scope, *FACT_KEY)
-    same_day = over([*key, "cal_dt"])
-    compared = entries.repartition(*key).selectExpr(
-        "*",
-        f"max(inventory_on_hand_qty) {same_day} AS day_on_hand",
-        f"max(out_of_stock_flg) {same_day} AS day_flag",
-        f"max(line_qty) {same_day} AS day_largest_qty",
-    )
-    stock_date = only_if("has_stock", "cal_dt")
-    weeks = compared.groupBy(*key).agg(
-        *named(
-            **SALES_SUMS,
-            has_sales="max(has_sales)",
-            has_stock="max(has_stock)",
-            on_hand=f"max_by(inventory_on_hand_qty, {stock_date})",
-            on_order=f"max_by(inventory_on_order_qty, {stock_date})",
-            out_days="count_if(out_of_stock_flg = 1)",
-            low_days="count_if(inventory_on_hand_qty < day_largest_qty)",
-            out_amt=total("sales_amt", where="day_flag = 1"),
-            low_amt=total("sales_amt - priced_lines * day_on_hand", where="day_on_hand < line_qty"),
-        )
-    )
-    return report(
-        weeks.where("has_sales"),
-        *key,
-        "sales_qty AS total_sales_qty",
-        "sales_amt AS total_sales_amt",
-        f"{AVERAGE_PRICE} AS avg_sales_price",
-        "on_hand AS inventory_on_hand_qty",
-        "on_order AS inventory_on_order_qty",
-        f"{WEEKLY_COST} AS total_weekly_cost",
-        f"{only_if('has_stock', percent_of_week('out_days'))} AS out_of_stock_pct",
-        f"{only_if('has_stock', 'out_days + low_days')} AS total_low_stock_impact",
-        f"{only_if('has_stock', 'low_amt')} AS potential_low_stock_impact",
-        f"{only_if('has_stock', 'out_amt')} AS no_stock_impact",
-        f"{only_if('has_stock', 'low_days')} AS low_stock_instances",
-        f"{only_if('has_stock', 'out_days')} AS no_stock_instances",
-        f"{ratio('on_hand', 'sales_qty')} AS weeks_on_hand_supply",
+        "total_sales_qty",
+        "total_sales_amt",
+        "avg_sales_price",
+        *STOCK_LEVELS,
+        "total_weekly_cost",
+        percent_of_week(out_days).alias("out_of_stock_pct"),
+        (out_days + low_days).alias("total_low_stock_impact"),
+        F.when(has_stock, F.col("low_amt")).alias("potential_low_stock_impact"),
+        F.when(has_stock, F.col("out_amt")).alias("no_stock_impact"),
+        F.when(has_stock, low_days).alias("low_stock_instances"),
+        out_days.alias("no_stock_instances"),
+        ratio("inventory_on_hand_qty", "sales_qty").alias("weeks_on_hand_supply"),
     )

@@ -1 +1 @@
-"""Column expressions, written as Spark SQL text. None of them leaves the JVM."""
+"""Column expressions, all made of Spark's built-in functions."""

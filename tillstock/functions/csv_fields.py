@@ -1,32 +1,32 @@
 """Fields of CSV lines whose width and column order are only known from the data."""
 
-NULL_MARKER = r"\N"
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+# The ways in which a delivered field says null.
+_BLANKS = ("", '""', r"\N", r'"\N"')
 
 # A comma and the field after it. A quote that is never closed takes the rest of the line.
 _FIELD = r',((?:[^,"]++|"[^"]*+"?)*+)'
 
 
-def split_fields(line: str) -> str:
+def split_fields(line: Column) -> Column:
     """The raw fields of a line, split at the commas outside double quotes."""
-    return (
-        f"""IF(contains({line}, '"'), """
-        f"regexp_extract_all(concat(',', {line}), r'{_FIELD}', 1), split({line}, ','))"
-    )
+    around_quotes = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD))
+    return F.when(line.contains('"'), around_quotes).otherwise(F.split(line, ","))
 
 
-def unquote(field: str) -> str:
+def unquote(field: Column) -> Column:
     """A raw field without its enclosing quotes, and with doubled inner quotes made single."""
-    enclosed = f"""startswith({field}, '"') AND endswith({field}, '"') AND length({field}) > 1"""
-    inside = f"substring({field}, 2, length({field}) - 2)"
-    return f"""IF({enclosed}, replace({inside}, '""', '"'), {field})"""
+    inside = F.substring(field, 2, F.length(field) - 2)
+    return F.when(field.like('"%"'), F.regexp_replace(inside, '""', '"')).otherwise(field)
 
 
-def field_value(field: str) -> str:
+def field_value(field: Column) -> Column:
     """The text of a raw field; null if it is empty or the null marker, quoted or not."""
-    blank = f"""{field} IN ('', '""', r'{NULL_MARKER}', r'"{NULL_MARKER}"')"""
-    return f"IF({blank}, NULL, {unquote(field)})"
+    return F.when(~field.isin(*_BLANKS), unquote(field))
 
 
-def header_names(line: str) -> str:
+def header_names(line: Column) -> Column:
     """The column names of a header line, unquoted and in lower case."""
-    return f"transform({split_fields(line)}, name -> lower({unquote('name')}))"
+    return F.transform(split_fields(line), lambda name: F.lower(unquote(name)))

@@ -1,10 +1,12 @@
 """Turn delivered text into typed values. Whatever cannot be read becomes null, never an error.
 
-Spark's own casts are too generous for this: they read ``2020`` as a date and ``1.5`` as a whole
-number. Each parser therefore checks the form first. Outer spaces are allowed.
+Spark's own casts do not suit text from outside: they take ``2020`` for a date, and refuse ``1.0``
+as a whole number. Each parser therefore checks the form first. Outer spaces are allowed.
 """
 
-from tillstock.functions.expressions import only_if
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
 from tillstock.schemas import MEASURE
 
 _MANTISSA = r"[+-]?(?:\d++(?:\.\d*+)?|\.\d++)"
@@ -15,44 +17,39 @@ _DIGITS = r"[+-]?\d++"
 _DATE = r"(?!0000)\d{4}-\d{1,2}-\d{1,2}"
 
 
-def _looks_like(text: str, pattern: str) -> str:
-    return rf"{text} RLIKE r'^ *+(?:{pattern}) *+\z'"
+def _looks_like(text: Column, pattern: str) -> Column:
+    return text.rlike(rf"^ *+(?:{pattern}) *+\z")
 
 
-def _significant_digits(numeral: str) -> str:
-    return rf"trim(BOTH '0' FROM regexp_replace({numeral}, r'[eE].*|\D', ''))"
+def _significant_digits(numeral: Column) -> Column:
+    return F.btrim(F.regexp_replace(numeral, r"[eE].*|\D", ""), F.lit("0"))
 
 
-def parse_measure(text: str) -> str:
+def parse_measure(text: Column) -> Column:
     """A decimal numeral of up to sixteen whole digits, rounded half away from zero to cents."""
-    ordinary = only_if(_looks_like(text, _NUMERAL), f"try_cast({text} AS {MEASURE})")
-    vanishing = only_if(_looks_like(text, _VANISHING), f"CAST(0 AS {MEASURE})")
-    return f"coalesce({ordinary}, {vanishing})"
+    ordinary = F.when(_looks_like(text, _NUMERAL), text.try_cast(MEASURE))
+    vanishing = F.when(_looks_like(text, _VANISHING), 0).cast(MEASURE)
+    return F.coalesce(ordinary, vanishing)
 
 
-def parse_whole(text: str, kind: str = "int") -> str:
+def parse_whole(text: Column, kind: str = "int") -> Column:
     """A numeral with a whole value: ``845.0`` and ``8.45e2`` are 845, ``845.001`` is null."""
-    cut = f"try_cast({parse_measure(text)} AS {kind})"
-    nothing_cut = f"{_significant_digits(text)} = {_significant_digits(f'string({cut})')}"
-    return (
-        f"CASE WHEN {_looks_like(text, _DIGITS)} THEN try_cast({text} AS {kind}) "
-        f"WHEN {nothing_cut} THEN {cut} END"
-    )
+    cut = parse_measure(text).try_cast(kind)
+    nothing_cut = _significant_digits(text) == _significant_digits(cut.cast("string"))
+    return F.when(_looks_like(text, _DIGITS), text.try_cast(kind)).when(nothing_cut, cut)
 
 
-def parse_date(text: str) -> str:
+def parse_date(text: Column) -> Column:
     """A real date written as YYYY-M-D, with or without zero padding."""
-    return only_if(_looks_like(text, _DATE), f"try_cast({text} AS date)")
+    return F.when(_looks_like(text, _DATE), text.try_cast("date"))
 
 
-def parse_as(text: str, kind: str) -> str:
+def parse_as(text: Column, kind: str) -> Column:
     """Read a text column as the given type. Text itself is passed on untrimmed."""
-    if kind == "string":
-        return text
     if kind == MEASURE:
         return parse_measure(text)
     if kind in ("int", "bigint"):
         return parse_whole(text, kind)
     if kind == "date":
         return parse_date(text)
-    return f"try_cast({text} AS {kind})"
+    return text.try_cast(kind)

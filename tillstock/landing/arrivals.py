@@ -2,17 +2,18 @@
 
 from datetime import time
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillstock.functions.expressions import named, only_if
 from tillstock.landing.folder import NIGHTLY_TABLES, file_name
+from tillstock.operators.periods import at_time
+from tillstock.sources.dated import stamp_of
 
 DEADLINE = time(3)
 
 
-def _due_name(table: str) -> str:
-    return f"format_string('{file_name(table, '%s')}', replace(string(check_dt), '-'))"
+def _due_name(table: str) -> Column:
+    return F.format_string(file_name(table, "%s"), stamp_of(F.col("check_dt")))
 
 
 def arrival_status(objects: DataFrame, deadline: time = DEADLINE) -> DataFrame:
@@ -20,22 +21,22 @@ def arrival_status(objects: DataFrame, deadline: time = DEADLINE) -> DataFrame:
 
     Only the exact name counts: another case, a folder prefix or a further ending does not.
     """
-    span = objects.selectExpr("date(min(modified_at)) AS first", "date(max(modified_at)) AS last")
-    due = span.selectExpr("explode(sequence(first, last)) AS check_dt").selectExpr(
-        "check_dt", f"explode(array({', '.join(map(_due_name, NIGHTLY_TABLES))})) AS object_key"
+    landed_dt = F.col("modified_at").cast("date")
+    due = (
+        objects.agg(F.sequence(F.min(landed_dt), F.max(landed_dt)).alias("nights"))
+        .select(F.explode("nights").alias("check_dt"))
+        .withColumn("object_key", F.explode(F.array(*map(_due_name, NIGHTLY_TABLES))))
     )
-    in_time = f"modified_at <= CAST(concat(check_dt, ' {deadline}') AS timestamp_ntz)"
-    missing = f"sort_array(collect_list({only_if('NOT arrived', 'object_key')}))"
+    in_time = F.col("modified_at") <= at_time(F.col("check_dt"), deadline)
+    arrived = in_time.eqNullSafe(True)
+    missing = F.sort_array(F.collect_list(F.when(~arrived, F.col("object_key"))))
     return (
         due.join(objects, "object_key", "left")
-        .selectExpr("*", f"({in_time}) IS TRUE AS arrived")
         .groupBy("check_dt")
         .agg(
-            *named(
-                files_arrived="int(count_if(arrived))",
-                missing_files=f"array_join({missing}, ',')",
-                ready="bool_and(arrived)",
-            )
+            F.count_if(arrived).cast("int").alias("files_arrived"),
+            F.array_join(missing, ",").alias("missing_files"),
+            F.bool_and(arrived).alias("ready"),
         )
     )
 
@@ -46,10 +47,8 @@ def hand_over(status: DataFrame, landing_folder: str, outbox: str) -> None:
     ``<outbox>/runs`` gets the five paths of each ready night by table name, and
     ``<outbox>/notices`` the missing files of every other night.
     """
-    paths = [
-        F.concat(F.lit(f"{landing_folder}/"), F.expr(_due_name(table))).alias(table)
-        for table in NIGHTLY_TABLES
-    ]
+    folder = F.lit(f"{landing_folder}/")
+    paths = [F.concat(folder, _due_name(table)).alias(table) for table in NIGHTLY_TABLES]
     runs = status.where("ready").select("check_dt", F.struct(*paths).alias("paths"))
     runs.write.json(f"{outbox}/runs", mode="overwrite")
     notices = status.where("NOT ready").select("check_dt", "missing_files")

@@ -2,24 +2,25 @@
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from tillstock.functions.csv_fields import split_fields
-from tillstock.functions.expressions import named
+from tillstock.functions.measures import or_zero
 from tillstock.functions.parsing import parse_as
-from tillstock.landing.records import FEED_COLUMNS, PIECE, headers, text_records
+from tillstock.landing.records import FEED_COLUMNS, PIECE, headers, is_file_of, text_records
 from tillstock.operators.joins import broadcast_if_small
 from tillstock.schemas import LANDING_LINES
 
 
-def _missing_columns(names: str) -> str:
+def _missing_columns(names: Column) -> Column:
     """The columns that the file's feed requires and ``names`` lacks, as sorted text."""
-    per_feed = " ".join(
-        f"WHEN startswith(file_name, '{feed}_') "
-        f"THEN array_join(array_except(split('{','.join(sorted(columns))}', ','), {names}), ',')"
-        for feed, columns in FEED_COLUMNS.items()
-    )
-    return f"CASE {per_feed} ELSE '' END"
+    by_feed = (F.when(is_file_of(feed), F.lit(sorted(FEED_COLUMNS[feed]))) for feed in FEED_COLUMNS)
+    return F.concat_ws(",", F.array_except(F.coalesce(*by_feed), names))
+
+
+def _is_misshapen() -> Column:
+    return F.col("shape").isin("short", "long")
 
 
 def line_shapes(lines: DataFrame) -> DataFrame:
@@ -27,39 +28,42 @@ def line_shapes(lines: DataFrame) -> DataFrame:
 
     A piece without a first line counts as having a header of no fields.
     """
-    expected = headers(lines).selectExpr(
-        *PIECE, "size(names) AS width", f"{_missing_columns('names')} AS lacking"
+    names, text = F.col("names"), F.col("line_text")
+    expected = headers(lines).select(
+        *PIECE, F.size(names).alias("width"), _missing_columns(names).alias("lacking")
     )
-    surplus = f"size({split_fields('line_text')}) - coalesce(width, 0)"
-    return lines.join(broadcast_if_small(expected), PIECE, "left").selectExpr(
-        *LANDING_LINES,
-        f"coalesce(lacking, {_missing_columns('array()')}) AS missing_columns",
-        f"""CASE WHEN line_no = 1 THEN 'header' WHEN line_text = '' THEN 'empty'
-            ELSE get(array('short', 'whole', 'long'), int(sign({surplus})) + 1) END AS shape""",
+    surplus = F.col("surplus")
+    shape = (
+        F.when(F.col("line_no") == 1, "header")
+        .when(text == "", "empty")
+        .when(surplus < 0, "short")
+        .when(surplus > 0, "long")
+        .otherwise("whole")
+    )
+    missing_columns = F.coalesce("lacking", _missing_columns(F.array()))
+    return (
+        lines.join(broadcast_if_small(expected), PIECE, "left")
+        .withColumn("surplus", F.size(split_fields(text)) - or_zero("width"))
+        .select(*LANDING_LINES, missing_columns.alias("missing_columns"), shape.alias("shape"))
     )
 
 
 def piece_audit(shapes: DataFrame) -> DataFrame:
     """Per piece: its empty, short and long lines, its missing columns, and whether it is sound."""
+    shape = F.col("shape")
+    faults = {f"{fault}_lines": shape == fault for fault in ("empty", "short", "long")}
     pieces = shapes.groupBy(*PIECE, "missing_columns").agg(
-        *named(
-            data_lines="count_if(line_no <> 1)",
-            empty_lines="count_if(shape = 'empty')",
-            short_lines="count_if(shape = 'short')",
-            long_lines="count_if(shape = 'long')",
-        )
-    )
-    return pieces.selectExpr(
-        "* EXCEPT (missing_columns)",
-        "missing_columns",
-        "missing_columns = '' AND short_lines + long_lines = 0 AS sound",
+        F.count_if(shape != "header").alias("data_lines"),
+        *(F.count_if(is_faulty).alias(name) for name, is_faulty in faults.items()),
+        ((F.col("missing_columns") == "") & ~F.bool_or(_is_misshapen())).alias("sound"),
     )
+    return pieces.select(*PIECE, "data_lines", *faults, "missing_columns", "sound")
 
 
 def quarantine_misshapen(shapes: DataFrame, folder: str) -> None:
-    """Keep the short and long lines, unchanged and with their position, for repair."""
-    misshapen = shapes.where("shape IN ('short', 'long')").select(*LANDING_LINES, "shape")
-    misshapen.write.parquet(folder, mode="overwrite")
+    """Keep the short and long lines for repair, unchanged, in ``<folder>/misshapen_lines``."""
+    misshapen = shapes.where(_is_misshapen()).select(*LANDING_LINES, "shape")
+    misshapen.write.parquet(f"{folder}/misshapen_lines", mode="overwrite")
 
 
 def value_audit(lines: DataFrame) -> DataFrame:
@@ -71,22 +75,15 @@ def value_audit(lines: DataFrame) -> DataFrame:
 
 
 def _value_audit(lines: DataFrame, feed: str) -> DataFrame:
-    tallies = ", ".join(
-        f"named_struct('column_name', '{name}', 'given', count({name}), "
-        f"'read_values', count({parse_as(name, kind)}))"
-        for name, kind in FEED_COLUMNS[feed].items()
-        if kind != "string"
-    )
-    return (
-        text_records(lines, feed)
-        .groupBy("file_name")
-        .agg(*named(records="count(*)", tallies=f"array({tallies})"))
-        .selectExpr("file_name", "records", "inline(tallies)")
-        .selectExpr(
-            "file_name",
-            "column_name",
-            "read_values",
-            "records - given AS blank_values",
-            "given - read_values AS unreadable_values",
+    def outcomes(name: str, kind: str) -> Column:
+        given, read = F.count(name), F.count(parse_as(F.col(name), kind))
+        return F.struct(
+            F.lit(name).alias("column_name"),
+            read.alias("read_values"),
+            (F.count("*") - given).alias("blank_values"),
+            (given - read).alias("unreadable_values"),
         )
-    )
+
+    typed = [outcomes(name, kind) for name, kind in FEED_COLUMNS[feed].items() if kind != "string"]
+    files = text_records(lines, feed).groupBy("file_name").agg(F.array(*typed).alias("columns"))
+    return files.select("file_name", F.inline("columns"))

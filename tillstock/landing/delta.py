@@ -1,10 +1,10 @@
 """What changed from one night's full-history file to the next."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tillstock.functions.expressions import named, total
 from tillstock.landing.records import FEED_COLUMNS, load_records, night_of
-from tillstock.operators.periods import with_next
+from tillstock.operators.periods import night_sequence
 
 _DATE_COLUMNS = {"sales": "trans_dt", "inventory": "cal_dt"}
 
@@ -15,20 +15,21 @@ def landed_delta(lines: DataFrame, feed: str) -> DataFrame:
     Files are compared as multisets of their loaded values. Every record is counted once under
     its own file and once under the next, so all nights are compared in a single aggregation.
     """
-    nightly = lines.where(f"{night_of(feed)} IS NOT NULL")
-    both_roles = "stack(2, IF(is_first, NULL, file_name), TRUE, next_file_name, FALSE)"
+    nightly = lines.where(night_of(feed).isNotNull())
+    own_file = F.when(~F.col("is_first"), F.col("file_name"))
+    both_roles = F.stack(F.lit(2), own_file, F.lit(True), "next_file_name", F.lit(False))
+    is_now = F.col("is_now")
     tallies = (
         load_records(nightly, feed)
-        .join(with_next(nightly, "file_name"), "file_name")
-        .selectExpr(*FEED_COLUMNS[feed], f"{both_roles} AS (file_name, is_now)")
-        .where("file_name IS NOT NULL")
+        .join(night_sequence(nightly, "file_name"), "file_name")
+        .select(*FEED_COLUMNS[feed], both_roles.alias("file_name", "is_now"))
+        .dropna(subset="file_name")
         .groupBy("file_name", *FEED_COLUMNS[feed])
-        .agg(*named(now="count_if(is_now)", before="count_if(NOT is_now)"))
+        .agg(F.count_if(is_now).alias("now"), F.count_if(~is_now).alias("before"))
     )
+    kept = F.least("now", "before")
     return tallies.groupBy("file_name", _DATE_COLUMNS[feed]).agg(
-        *named(
-            kept_rows=total("least(now, before)"),
-            added_rows=total("now - before", where="now > before"),
-            removed_rows=total("before - now", where="before > now"),
-        )
+        F.sum(kept).alias("kept_rows"),
+        F.sum(F.col("now") - kept).alias("added_rows"),
+        F.sum(F.col("before") - kept).alias("removed_rows"),
     )

@@ -6,15 +6,17 @@ pieces, each with a header of its own.
 
 from datetime import timezone, tzinfo
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
-from tillstock.functions.expressions import named, over
 from tillstock.schemas import LANDING_OBJECTS, ddl
 from tillstock.sources.filesystem import Location
 from tillstock.sources.scratch import stage
 
 NIGHTLY_TABLES = ("calendar", "inventory", "product", "sales", "store")
 
+_FEED_FILE_IN_PATH = r".*/((?:sales|inventory)_[^/]*\.csv)(?:/[^/]+)?$"
+
 
 def file_name(table: str, night: str) -> str:
     return f"{table}_{night}.csv"
@@ -52,21 +54,25 @@ def read_lines(spark: SparkSession, landing_folder: str) -> DataFrame:
     A large piece is read in many blocks. Lines are numbered within their block, and only the
     blocks' line counts are added up per piece, so no piece passes through a single task.
     """
-    read = spark.read.text(f"{landing_folder}/{{sales,inventory}}_*.csv").selectExpr(
-        "_metadata.file_path AS path",
-        "_metadata.file_block_start AS block",
-        "monotonically_increasing_id() AS serial",
-        "value AS line_text",
+    read = spark.read.text(f"{landing_folder}/{{sales,inventory}}_*.csv").select(
+        F.col("_metadata.file_path").alias("path"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("serial"),
+        F.col("value").alias("line_text"),
     )
     lines = stage(read, "raw_lines")
-    blocks = lines.groupBy("path", "block").agg(*named(first="min(serial)", lines="count(*)"))
-    numbering = blocks.selectExpr(
+    blocks = lines.groupBy("path", "block").agg(
+        F.max("serial").alias("last_serial"), F.count("*").alias("lines")
+    )
+    last_line_no = F.sum("lines").over(Window.partitionBy("path").orderBy("block"))
+    numbering = blocks.select(
         "path",
         "block",
-        f"sum(lines) {over(['path'], 'block')} - lines + 1 - first AS shift",
-        "xxhash64(path) AS piece_id",
-        r"regexp_extract(path, r'.*/((?:sales|inventory)_[^/]*\.csv)(?:/[^/]+)?$') AS file_name",
+        (last_line_no - F.col("last_serial")).alias("shift"),
+        F.xxhash64("path").alias("piece_id"),
+        F.regexp_extract("path", _FEED_FILE_IN_PATH, 1).alias("file_name"),
     )
-    return lines.join(stage(numbering, "blocks"), ["path", "block"]).selectExpr(
-        "piece_id", "int(serial + shift) AS line_no", "file_name", "line_text"
+    line_no = (F.col("serial") + F.col("shift")).cast("int")
+    return lines.join(stage(numbering, "blocks"), ["path", "block"]).select(
+        "piece_id", line_no.alias("line_no"), "file_name", "line_text"
     )

@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillstock.functions.expressions import report
+from tillstock.functions.measures import with_doubles
 from tillstock.landing import arrivals, audit, delta, records
-from tillstock.sources.scratch import scratch_folder, write_table
+from tillstock.sources.scratch import scratch_folder, stage
 from tillstock.sources.warehouse import Warehouse
 
 
@@ -12,27 +12,25 @@ def landing_arrival_check(
     spark: SparkSession, data_dir: str, landing_folder: str = "landing"
 ) -> DataFrame:
     """Whether each night's five files had landed by 03:00, and which had not."""
-    outbox = scratch_folder(spark, "arrivals")
-    status = arrivals.arrival_status(Warehouse(spark, data_dir).landing_objects)
-    status = write_table(status, f"{outbox}/status")
-    arrivals.hand_over(status, landing_folder, outbox)
+    status = stage(arrivals.arrival_status(Warehouse(spark, data_dir).landing_objects), "arrivals")
+    arrivals.hand_over(status, landing_folder, scratch_folder(spark, "outbox"))
     return status
 
 
 def load_sales_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed sale lines from raw files with shifting headers and dirty text."""
-    return report(records.load_records(Warehouse(spark, data_dir).landing_lines, "sales"))
+    return with_doubles(records.load_records(Warehouse(spark, data_dir).landing_lines, "sales"))
 
 
 def load_inventory_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed stock rows from raw files with shifting headers and dirty text."""
-    return report(records.load_records(Warehouse(spark, data_dir).landing_lines, "inventory"))
+    return with_doubles(records.load_records(Warehouse(spark, data_dir).landing_lines, "inventory"))
 
 
 def landing_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing columns and misshapen lines per landed piece; those lines go to a quarantine."""
     shapes = audit.line_shapes(Warehouse(spark, data_dir).landing_lines)
-    audit.quarantine_misshapen(shapes, f"{scratch_folder(spark, 'audit')}/quarantine")
+    audit.quarantine_misshapen(shapes, scratch_folder(spark, "audit"))
     return audit.piece_audit(shapes)
 
 

@@ -7,10 +7,10 @@ picks its fields by the positions of its own piece. Lines are never grouped by p
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from tillstock.functions.csv_fields import field_value, header_names, split_fields
-from tillstock.functions.expressions import only_if
 from tillstock.functions.parsing import parse_as
 from tillstock.operators.joins import broadcast_if_small
 from tillstock.schemas import SALE_COLUMNS, STOCK_COLUMNS, with_text_keys
@@ -26,12 +26,18 @@ _LINE = ("piece_id", "line_no", "file_name")
 
 def headers(lines: DataFrame) -> DataFrame:
     """Per piece, the ``names`` in its first line."""
-    return lines.where("line_no = 1").selectExpr(*PIECE, f"{header_names('line_text')} AS names")
+    names = header_names(F.col("line_text"))
+    return lines.where("line_no = 1").select(*PIECE, names.alias("names"))
 
 
-def night_of(feed: str) -> str:
+def is_file_of(feed: str) -> Column:
+    return F.col("file_name").startswith(f"{feed}_")
+
+
+def night_of(feed: str) -> Column:
     """The eight digits in a ``file_name`` of that feed; null for any other name."""
-    return only_if(rf"file_name RLIKE r'^{feed}_\d{{8}}\.csv\z'", "substring(file_name, -12, 8)")
+    name = F.col("file_name")
+    return F.when(name.rlike(rf"^{feed}_\d{{8}}\.csv\z"), name.substr(len(feed) + 2, 8))
 
 
 def text_records(lines: DataFrame, feed: str) -> DataFrame:
@@ -39,17 +45,21 @@ def text_records(lines: DataFrame, feed: str) -> DataFrame:
 
     Absent and blank fields are null, and surplus fields are ignored.
     """
-    columns = FEED_COLUMNS[feed]
-    feed_lines = lines.where(f"startswith(file_name, '{feed}_')")
-    positions = headers(feed_lines).selectExpr(
-        *PIECE, *(f"int(array_position(names, '{name}')) - 1 AS {name}_at" for name in columns)
+    columns = list(FEED_COLUMNS[feed])
+    feed_lines = lines.where(is_file_of(feed))
+    places = F.transform(F.lit(columns), lambda name: F.array_position("names", name) - 1)
+    layouts = headers(feed_lines).select(*PIECE, places.cast("array<int>").alias("places"))
+    # Behind a generator, the split is not copied into every filter that Spark pushes down.
+    fields = F.explode(F.array(split_fields(F.col("line_text"))))
+    values = (
+        field_value(F.get("fields", F.col("places")[number])).alias(name)
+        for number, name in enumerate(columns)
     )
     return (
         feed_lines.where("line_no > 1 AND line_text <> ''")
-        .join(broadcast_if_small(positions), PIECE, "left")
-        .selectExpr("*", f"{split_fields('line_text')} AS fields")
-        .selectExpr(*_LINE, *(f"get(fields, {name}_at) AS {name}" for name in columns))
-        .selectExpr(*_LINE, *(f"{field_value(name)} AS {name}" for name in columns))
+        .join(broadcast_if_small(layouts), PIECE, "left")
+        .withColumn("fields", fields)
+        .select(*_LINE, *values)
     )
 
 
@@ -58,5 +68,5 @@ def load_records(lines: DataFrame, feed: str) -> DataFrame:
 
     Keys stay text exactly as delivered.
     """
-    parsed = (f"{parse_as(name, kind)} AS {name}" for name, kind in FEED_COLUMNS[feed].items())
-    return text_records(lines, feed).selectExpr(*_LINE, *parsed)
+    parsed = {name: parse_as(F.col(name), kind) for name, kind in FEED_COLUMNS[feed].items()}
+    return text_records(lines, feed).withColumns(parsed)

@@ -1,16 +1,17 @@
 """Daily demand as the models see it."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
-from tillstock.functions.expressions import over, ratio
-from tillstock.operators.shelf_days import shelf_days
+from tillstock.functions.measures import at_least, exact_sum, or_zero, ratio
+from tillstock.operators.shelf_days import shelf_days, shelf_history
 from tillstock.schemas import SHELF
 
 # A day's purchases are believed up to this many times the shelf's usual size of a purchase.
 PLAUSIBLE_MULTIPLE = 5
 
 
-def demand_days(sales: DataFrame, inventory: DataFrame, **sales_measures: str) -> DataFrame:
+def demand_days(sales: DataFrame, inventory: DataFrame, **sales_measures: Column) -> DataFrame:
     """``shelf_days`` with ``day_no``, and ``demand``: units sold, with keying errors cut to size.
 
     The usual size is the geometric mean of the shelf's purchases so far, which a hundredfold
@@ -19,12 +20,12 @@ def demand_days(sales: DataFrame, inventory: DataFrame, **sales_measures: str) -
     days = shelf_days(
         sales.dropna(subset=[*SHELF, "trans_dt"]),
         inventory,
-        units="double(sum(sales_qty))",
-        purchases="count_if(sales_qty > 0)",
-        log_sizes="sum(ln(sales_qty))",
+        units=exact_sum("sales_qty"),
+        purchases=F.count_if(F.col("sales_qty") > 0),
+        log_sizes=F.sum(F.ln("sales_qty")),
         **sales_measures,
-    ).selectExpr("*", "unix_date(cal_dt) AS day_no")
-    so_far = over(SHELF, "day_no")
-    usual_size = f"exp({ratio(f'sum(log_sizes) {so_far}', f'sum(purchases) {so_far}')})"
-    plausible = f"coalesce({PLAUSIBLE_MULTIPLE} * purchases * {usual_size}, 0)"
-    return days.selectExpr("*", f"least(greatest(units, 0), {plausible}) AS demand")
+    ).withColumn("day_no", F.unix_date("cal_dt"))
+    so_far = shelf_history("day_no").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    usual_size = F.exp(ratio(F.sum("log_sizes").over(so_far), F.sum("purchases").over(so_far)))
+    plausible = or_zero(PLAUSIBLE_MULTIPLE * F.col("purchases") * usual_size)
+    return days.withColumn("demand", F.least(at_least("units", 0), plausible))

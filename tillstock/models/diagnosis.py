@@ -8,9 +8,10 @@ stores do not move the yardstick that they are measured with.
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
-from tillstock.functions.expressions import named, only_if, over, positive_ratio, total
+from tillstock.functions.measures import as_double, at_least, positive_ratio, tally, total
 from tillstock.operators.periods import on_listed_dates
 from tillstock.operators.shelf_days import shelf_days
 from tillstock.schemas import SHELF
@@ -59,49 +60,47 @@ def mismanaged_store_diagnosis(
     )
     categories = products.select("prod_key", "category_name")
     rates = _against_same_products(stage(shelves.join(categories, "prod_key", "left"), "symptoms"))
-    judged = rates.where(f"stock_days >= {MIN_STOCK_DAYS}").join(stores, "store_key")
+    judged = rates.where(F.col("stock_days") >= MIN_STOCK_DAYS).join(stores, "store_key")
     return _verdicts(_against_peers(judged))
 
 
+def _record(symptom: str, cases: Column, chances: Column) -> Column:
+    counts = as_double(cases).alias("cases"), as_double(chances).alias("chances")
+    return F.struct(*counts).alias(symptom)
+
+
 def _shelf_symptoms(sales: DataFrame, inventory: DataFrame) -> DataFrame:
-    """Per shelf and symptom: the ``<symptom>_cases`` seen, and the ``<symptom>_chances``."""
-    priced = "sales_amt > 0 AND sales_cost > 0"
+    """Per shelf, a column for each symptom with the ``cases`` seen and the ``chances`` of one."""
+    is_priced = (F.col("sales_amt") > 0) & (F.col("sales_cost") > 0)
     days = shelf_days(
         sales,
         inventory,
-        sold="sum(sales_qty)",
-        discounted="count_if(sales_qty > 0 AND discount > 0)",
-        revenue=total("sales_amt", where=priced),
-        cost=total("sales_cost", where=priced),
+        sold=total("sales_qty"),
+        discounted=F.count_if((F.col("sales_qty") > 0) & (F.col("discount") > 0)),
+        revenue=total("sales_amt", where=is_priced),
+        cost=total("sales_cost", where=is_priced),
     )
+    flag, residual, late = F.col("out_of_stock_flg"), F.col("residual"), F.col("days_late")
+    wasted, counted = at_least("waste_qty", 0), F.col("has_stock")
+    regular = F.col("promotion_flg") == 0
     on_shelf = (
         with_residual(days)
         .groupBy(*SHELF)
         .agg(
-            *named(
-                stock_days="count_if(has_stock)",
-                stockout_cases="count_if(out_of_stock_flg = 1)",
-                stockout_chances="count(out_of_stock_flg)",
-                waste_cases=total("greatest(waste_qty, 0)"),
-                waste_chances=total("greatest(waste_qty, 0) + greatest(sold, 0)", "has_stock"),
-                shrinkage_cases="count_if(residual < 0)",
-                shrinkage_chances="count(residual)",
-                off_promo_discount_cases=total("discounted", where="promotion_flg = 0"),
-                off_promo_discount_chances=total("line_count", where="promotion_flg = 0"),
-                goods_cost_cases="sum(cost)",
-                goods_cost_chances="sum(revenue)",
-            )
+            F.count_if(counted).alias("stock_days"),
+            _record("stockout", F.count_if(flag == 1), F.count(flag)),
+            _record("waste", total(wasted), total(wasted + at_least("sold", 0), counted)),
+            _record("shrinkage", F.count_if(residual < 0), F.count(residual)),
+            _record(
+                "off_promo_discount", tally("discounted", regular), tally("line_count", regular)
+            ),
+            _record("goods_cost", total("cost"), total("revenue")),
         )
     )
     deliveries = (
         delivery_delays(inventory)
         .groupBy(*SHELF)
-        .agg(
-            *named(
-                late_delivery_cases="count_if(days_late > 0)",
-                late_delivery_chances="count(days_late)",
-            )
-        )
+        .agg(_record("late_delivery", F.count_if(late > 0), F.count(late)))
     )
     return on_shelf.join(deliveries, list(SHELF), "left")
 
@@ -111,70 +110,76 @@ def _against_same_products(shelves: DataFrame) -> DataFrame:
 
     One average shelf of the category joins each product's record, for products few stores carry.
     """
-    stacked = ", ".join(
-        f"'{name}', '{symptom.wording}', {symptom.least_excess}D, "
-        f"double({name}_cases), double({name}_chances)"
-        for name, symptom in SYMPTOMS.items()
+    records = (
+        shelves.withColumn("category", F.coalesce(F.lower(F.trim("category_name")), F.lit("")))
+        .unpivot([*SHELF, "category"], list(SYMPTOMS), "symptom", "record")
+        .select("*", "record.*")
+        .where("chances > 0")
     )
-    records = shelves.selectExpr(
-        *SHELF,
-        "coalesce(lower(trim(category_name)), '') AS category",
-        f"stack({len(SYMPTOMS)}, {stacked}) AS (symptom, wording, least_excess, cases, chances)",
-    ).where("chances > 0")
     average_shelves = records.groupBy("category", "symptom").agg(
-        *named(average_cases="avg(cases)", average_chances="avg(chances)")
-    )
-    product = over(["prod_key", "symptom"])
-    rate_elsewhere = positive_ratio(
-        f"sum(cases) {product} - cases + average_cases",
-        f"sum(chances) {product} - chances + average_chances",
+        F.avg("cases").alias("average_cases"), F.avg("chances").alias("average_chances")
     )
+
+    def elsewhere(count: str) -> Column:
+        all_stores = F.sum(count).over(Window.partitionBy("prod_key", "symptom"))
+        return all_stores - F.col(count) + F.col(f"average_{count}")
+
+    expected = F.col("chances") * positive_ratio(elsewhere("cases"), elsewhere("chances"))
+    history = shelves.groupBy("store_key").agg(F.sum("stock_days").alias("stock_days"))
     return (
         records.join(average_shelves, ["category", "symptom"])
-        .selectExpr("*", f"chances * {rate_elsewhere} AS expected")
-        .groupBy("store_key", "symptom", "wording", "least_excess")
-        .agg(*named(cases="sum(cases)", expected="sum(expected)", chances="sum(chances)"))
-        .join(shelves.groupBy("store_key").agg(*named(stock_days="sum(stock_days)")), "store_key")
+        .withColumn("expected", expected)
+        .groupBy("store_key", "symptom")
+        .agg(*(F.sum(count).alias(count) for count in ("cases", "expected", "chances")))
+        .join(history, "store_key")
     )
 
 
+def _of_symptom(field: str) -> Column:
+    """That field of the row's ``Symptom``."""
+    values = [getattr(symptom, field) for symptom in SYMPTOMS.values()]
+    return F.map_from_arrays(F.lit(list(SYMPTOMS)), F.lit(values))[F.col("symptom")]
+
+
 def _against_peers(rates: DataFrame) -> DataFrame:
     """Score the log of cases over expected cases. These windows see one row per store."""
-    chain, same_type = over(["symptom"]), over(["symptom", "store_type"])
-    has_peers = f"store_type IS NOT NULL AND count(*) {same_type} >= {MIN_PEERS}"
-    deviation = f"{_MAD_TO_DEVIATION} * median(abs(level - usual)) {chain}"
+    chain, same_type = Window.partitionBy("symptom"), Window.partitionBy("symptom", "store_type")
+    cases, expected, chances = F.col("cases"), F.col("expected"), F.col("chances")
+    middle = F.median("level")
+    has_peers = F.count("store_type").over(same_type) >= MIN_PEERS
+    excess = F.col("level") - F.col("usual")
+    deviation = _MAD_TO_DEVIATION * F.median(F.abs(excess)).over(chain)
+    # The floor keeps a trifle from scoring high where all stores are alike.
+    floor = F.log1p(_of_symptom("least_excess")) / FINDING_SCORE
     return (
-        rates.selectExpr("*", "ln((cases + 1) / (expected + 1)) AS level")
-        .selectExpr(
-            "*", f"IF({has_peers}, median(level) {same_type}, median(level) {chain}) AS usual"
-        )
-        .selectExpr(
-            "*",
-            "100 * cases / chances AS actual_pct",
-            "100 * expected * exp(usual) / chances AS expected_pct",
-            # The floor keeps a trifle from scoring high where all stores are alike.
-            f"""(level - usual) / greatest({deviation}, ln(1 + least_excess) / {FINDING_SCORE})
-                AS score""",
+        rates.withColumn("level", F.ln((cases + 1) / (expected + 1)))
+        .withColumn("usual", F.when(has_peers, middle.over(same_type)).otherwise(middle.over(chain)))
+        .withColumns(
+            {
+                "actual_pct": 100 * cases / chances,
+                "expected_pct": 100 * expected * F.exp("usual") / chances,
+                "score": excess / F.greatest(deviation, floor),
+            }
         )
     )
 
 
 def _verdicts(scores: DataFrame) -> DataFrame:
-    is_finding = f"score >= {FINDING_SCORE}"
-    sentence = "format_string(wording || ' (similar stores: %.1f%%)', actual_pct, expected_pct)"
-    findings = f"collect_list({only_if(is_finding, f'struct(score, {sentence} AS sentence)')})"
-    severity = "sum(score) / sqrt(count(*))"
-    borne_out = f"bool_or({is_finding}) AND {severity} >= {MARKED_SEVERITY}"
-    figures = {
-        f"{name}_{figure}": f"max(IF(symptom = '{name}', {figure}, NULL))"
+    score = F.col("score")
+    is_finding = score >= FINDING_SCORE
+    wording = F.concat(_of_symptom("wording"), F.lit(" (similar stores: %.1f%%)"))
+    finding = F.struct(score, F.printf(wording, "actual_pct", "expected_pct").alias("sentence"))
+    worst_first = F.sort_array(F.collect_list(F.when(is_finding, finding)), asc=False)
+    severity = F.sum(score) / F.sqrt(F.count("*"))
+    borne_out = F.bool_or(is_finding) & (severity >= MARKED_SEVERITY)
+    figures = [
+        F.max(F.when(F.col("symptom") == name, F.col(figure))).alias(f"{name}_{figure}")
         for name in SYMPTOMS
         for figure in ("actual_pct", "expected_pct")
-    }
+    ]
     return scores.groupBy("store_key", "store_name", "store_type", "stock_days").agg(
-        *named(
-            is_mismanaged=f"({borne_out}) OR max(score) >= {GRAVE_SCORE}",
-            severity=severity,
-            findings=f"array_join(sort_array({findings}, FALSE).sentence, '; ')",
-            **figures,
-        )
+        (borne_out | (F.max(score) >= GRAVE_SCORE)).alias("is_mismanaged"),
+        severity.alias("severity"),
+        F.array_join(worst_first["sentence"], "; ").alias("findings"),
+        *figures,
     )

@@ -8,26 +8,33 @@ median, which is the forecast with the least absolute error.
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
-from tillstock.functions.expressions import named, over, report, total
+from tillstock.fact.metrics import DAYS_PER_WEEK
+from tillstock.functions.measures import at_least, or_zero, total
 from tillstock.models.demand import demand_days
-from tillstock.models.linear import fit
-from tillstock.operators.periods import fill_missing_weeks, numbered_weeks, with_periods
+from tillstock.models.linear import fitted_score
+from tillstock.operators.periods import (
+    fill_missing_weeks,
+    numbered_weeks,
+    on_listed_dates,
+    with_periods,
+)
+from tillstock.operators.shelf_days import shelf_history
 from tillstock.schemas import FACT_KEY, SHELF, WEEK
 from tillstock.sources.scratch import stage
 from tillstock.sources.warehouse import dated_through
 
-FEATURES = {
-    "last week": "root",
-    "last month": "month_root",
-    "last quarter": "quarter_root",
-    "fading surprise": "(root - quarter_root) / horizon",
-    "promotion": "quarter_root * promo_days / 7",
-    "promotion running on": "quarter_root * promo_days / 7 / horizon",
-    "stock-out": "quarter_root * out_days / 7",
-    "delisted": "IF(days_seen = 0, quarter_root, 0)",
-}
+
+def _features() -> list[Column]:
+    last_week, level, horizon = F.col("root"), F.col("quarter_root"), F.col("horizon")
+    fading_surprise = (last_week - level) / horizon
+    promotion = level * F.col("promo_days") / DAYS_PER_WEEK
+    stockout = level * F.col("out_days") / DAYS_PER_WEEK
+    delisted = F.when(F.col("days_seen") == 0, level).otherwise(0.0)
+    levels = [last_week, F.col("month_root"), level]
+    return [*levels, fading_surprise, promotion, promotion / horizon, stockout, delisted]
 
 
 def weekly_demand_forecast(
@@ -37,34 +44,40 @@ def weekly_demand_forecast(
 
     For judging it, ``actual_qty`` is what the week sold and ``naive_qty`` what the cut-off's did.
     """
-    history = stage(_weekly_history(sales, inventory, calendar, cutoff, weeks), "demand_history")
-    steps = history.selectExpr("*", f"explode(sequence(1, {weeks})) AS horizon").selectExpr(
-        "*", "later_roots[horizon - 1] AS outcome"
-    )
-    model = fit(steps.where("outcome IS NOT NULL"), "outcome", FEATURES, "gaussian")
-    forecasts = steps.where("week_no = 0 AND has_sold").selectExpr(
-        *SHELF,
-        "horizon",
-        f"pow(greatest({model.score if model else 'month_root'}, 0), 2) AS forecast_qty",
+    horizon = F.col("horizon")
+    steps = (
+        stage(_weekly_history(sales, inventory, calendar, cutoff, weeks), "demand_history")
+        .withColumn("horizon", F.explode(F.sequence(F.lit(1), F.lit(weeks))))
+        .withColumn("outcome", F.element_at("later_roots", horizon))
     )
+    score = fitted_score(steps.dropna(subset="outcome"), "outcome", _features(), "gaussian")
+    root = at_least("month_root" if score is None else score, 0)
 
-    coming = _weeks_from(calendar, cutoff, weeks)
-    recent = with_periods(sales, calendar, "trans_dt").join(coming, list(WEEK))
-    by_horizon = ", ".join(total("sales_qty", f"horizon = {ahead}") for ahead in range(weeks + 1))
-    outcomes = recent.groupBy(*SHELF).agg(*named(sold=f"array({by_horizon})"))
-    return report(
-        forecasts.join(coming, "horizon").join(outcomes, list(SHELF), "left"),
-        *FACT_KEY,
-        "forecast_qty",
-        "coalesce(sold[horizon], 0) AS actual_qty",
-        "coalesce(sold[0], 0) AS naive_qty",
+    coming = _weeks_from(calendar, cutoff).where(horizon <= weeks)
+    by_horizon = F.array(*(total("sales_qty", horizon == ahead) for ahead in range(weeks + 1)))
+    outcomes = (
+        on_listed_dates(sales, calendar, "trans_dt")
+        .join(coming, list(WEEK))
+        .groupBy(*SHELF)
+        .agg(by_horizon.alias("sold"))
+    )
+    return (
+        steps.where("week_no = 0 AND has_sold")
+        .join(coming, "horizon")
+        .join(outcomes, list(SHELF), "left")
+        .select(
+            *FACT_KEY,
+            (root * root).alias("forecast_qty"),
+            or_zero(F.get("sold", horizon)).alias("actual_qty"),
+            or_zero(F.get("sold", 0)).alias("naive_qty"),
+        )
     )
 
 
-def _weeks_from(calendar: DataFrame, cutoff: date, weeks: int) -> DataFrame:
+def _weeks_from(calendar: DataFrame, cutoff: date) -> DataFrame:
     """The cut-off's fiscal week as ``horizon`` 0, and those after it."""
-    ahead = calendar.where(f"cal_dt >= DATE '{cutoff}'")
-    return numbered_weeks(ahead).withColumnRenamed("week_no", "horizon").where(f"horizon <= {weeks}")
+    ahead = calendar.where(F.col("cal_dt") >= cutoff)
+    return numbered_weeks(ahead).withColumnRenamed("week_no", "horizon")
 
 
 def _weekly_history(
@@ -78,27 +91,26 @@ def _weekly_history(
     days = demand_days(
         dated_through(sales, "trans_dt", cutoff), dated_through(inventory, "cal_dt", cutoff)
     )
-    listed = "yr_num IS NOT NULL"
-    week_no = f"IF({listed}, -int(datediff(DATE '{cutoff}', cal_dt) DIV 7), 0)"
+    listed = F.isnotnull("yr_num")
+    weeks_back = (F.datediff(F.lit(cutoff), "cal_dt") / DAYS_PER_WEEK).cast("int")
     seen = (
         with_periods(days, calendar)
-        .groupBy(*SHELF, *named(week_no=week_no))
+        .groupBy(*SHELF, F.when(listed, -weeks_back).otherwise(0).alias("week_no"))
         .agg(
-            *named(
-                root=f"sqrt({total('demand', where=listed)})",
-                promo_days=f"count_if({listed} AND promotion_flg = 1)",
-                out_days=f"count_if({listed} AND out_of_stock_flg = 1)",
-                days_seen=f"count_if({listed})",
-                lines="sum(line_count)",
-            )
+            F.sqrt(total("demand", where=listed)).alias("root"),
+            F.count_if(listed & (F.col("promotion_flg") == 1)).alias("promo_days"),
+            F.count_if(listed & (F.col("out_of_stock_flg") == 1)).alias("out_days"),
+            F.count_if(listed).alias("days_seen"),
+            F.sum("line_count").alias("lines"),
         )
     )
-    in_order = over(SHELF, "week_no")
-    later_roots = ", ".join(f"lead(root, {ahead + 1}) {in_order}" for ahead in range(weeks))
-    return fill_missing_weeks(seen, SHELF, through=0).selectExpr(
-        "*",
-        f"sum(lines) {in_order} > 0 AS has_sold",
-        f"avg(root) {over(SHELF, 'week_no', 'ROWS 3 PRECEDING')} AS month_root",
-        f"avg(root) {over(SHELF, 'week_no', 'ROWS 12 PRECEDING')} AS quarter_root",
-        f"array({later_roots}) AS later_roots",
+    in_order = shelf_history("week_no")
+    later_roots = [F.lead("root", ahead).over(in_order) for ahead in range(1, weeks + 1)]
+    return fill_missing_weeks(seen, SHELF, through=0).withColumns(
+        {
+            "has_sold": F.sum("lines").over(in_order) > 0,
+            "month_root": F.avg("root").over(in_order.rowsBetween(-3, Window.currentRow)),
+            "quarter_root": F.avg("root").over(in_order.rowsBetween(-12, Window.currentRow)),
+            "later_roots": F.array(*later_roots),
+        }
     )

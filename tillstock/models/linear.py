@@ -1,46 +1,36 @@
 """Generalised linear models: fitted by MLlib, applied as a plain expression."""
 
-from collections.abc import Mapping
-from dataclasses import dataclass
+from collections.abc import Sequence
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GeneralizedLinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillstock.functions.measures import as_double
+
 # Just enough to keep the fit defined when features repeat each other or separate the outcomes.
 RIDGE = 1e-4
 
 
-@dataclass(frozen=True)
-class LinearModel:
-    """An intercept, and a weight for each feature expression."""
-
-    intercept: float
-    weights: Mapping[str, float]
-
-    @property
-    def score(self) -> str:
-        terms = (f"{weight!r}D * double({feature})" for feature, weight in self.weights.items())
-        return f"({' + '.join([f'{self.intercept!r}D', *terms])})"
-
-
-def fit(
-    examples: DataFrame, label: str, features: Mapping[str, str], family: str
-) -> LinearModel | None:
-    """Fit a ``gaussian`` or ``binomial`` model; None if the examples leave nothing to learn.
+def fitted_score(
+    examples: DataFrame, label: str, features: Sequence[Column], family: str
+) -> Column | None:
+    """Fit a ``gaussian`` or ``binomial`` model, and return its weighted sum of the features.
 
-    Each pass reduces the examples to one small matrix, and a handful of passes is enough.
+    Each pass reduces the examples to one small matrix, and a handful of passes is enough. The
+    result is None if the examples leave nothing to learn.
     """
-    values = F.expr(f"array({', '.join(f'double({feature})' for feature in features.values())})")
+    values = [as_double(feature) for feature in features]
     points = examples.select(
-        array_to_vector(values).alias("features"), F.expr(f"double({label}) AS label")
+        array_to_vector(F.array(*values)).alias("features"), as_double(label).alias("label")
     ).persist()
     try:
-        enough = f"count(*) > {len(features)} AND min(label) < max(label)"
-        if not points.selectExpr(enough).first()[0]:
+        enough = (F.count("*") > len(values)) & (F.min("label") < F.max("label"))
+        if not points.agg(enough).first()[0]:
             return None
-        fitted = GeneralizedLinearRegression(family=family, regParam=RIDGE, tol=1e-4).fit(points)
+        model = GeneralizedLinearRegression(family=family, regParam=RIDGE, tol=1e-4).fit(points)
     finally:
         points.unpersist()
-    return LinearModel(fitted.intercept, dict(zip(features.values(), map(float, fitted.coefficients))))
+    terms = (value * float(weight) for value, weight in zip(values, model.coefficients))
+    return sum(terms, F.lit(model.intercept))

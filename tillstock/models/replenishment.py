@@ -9,9 +9,10 @@ between holding and the cost of placing an order sets the size of an order.
 from dataclasses import dataclass
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from tillstock.functions.expressions import named, only_if, positive_ratio, report, total
+from tillstock.functions.measures import at_least, at_most, or_zero, positive_ratio, total
 from tillstock.models.demand import demand_days
 from tillstock.operators.periods import on_listed_dates
 from tillstock.schemas import SHELF
@@ -21,6 +22,8 @@ from tillstock.stock.movements import delivery_delays
 
 # A shelf's delivery times are blended with this many orders that are average for its store.
 PRIOR_ORDERS = 3
+# The service level of holding no safety stock at all.
+EVEN_ODDS = 0.5
 
 
 @dataclass(frozen=True)
@@ -50,22 +53,22 @@ def replenishment_plan(
     ``action`` is ``order_now``, ``order_later``, or why there is no order: ``covered`` through
     the horizon, ``no_demand``, ``retired``, or ``count_first`` if the last count is stale.
     """
-    known_stock = on_listed_dates(dated_through(inventory, "cal_dt", run_date), calendar, periods=())
+    known = on_listed_dates(dated_through(inventory, "cal_dt", run_date), calendar, periods=())
     shelves = (
         _recent_trading(sales, inventory, run_date, policy.history_days)
-        .join(_delivery_times(known_stock), list(SHELF), "left")
+        .join(_delivery_times(known), list(SHELF), "left")
         .join(products.select("prod_key", "list_price", "status_name"), "prod_key", "left")
         .fillna({"lead_days": float(DEFAULT_WAIT_DAYS), "lead_variance": 0.0})
     )
-    planned = _next_orders(_targets(shelves, policy), run_date, policy)
-    is_ordered = "action IN ('order_now', 'order_later')"
-    return report(
-        planned,
+    targets = _with_reorder_point(_with_service_level(shelves, policy))
+    is_ordered = F.col("action").isin("order_now", "order_later")
+    order_dt = F.date_add(F.lit(run_date), F.when(is_ordered, F.col("days_to_order")).cast("int"))
+    return _next_orders(targets, run_date, policy).select(
         *SHELF,
         "action",
-        f"DATE '{run_date}' + int({only_if(is_ordered, 'days_to_order')}) AS order_dt",
-        f"IF({is_ordered}, double(ceil(units_needed)), 0) AS order_qty",
-        "order_dt + int(round(lead_days)) AS expected_dt",
+        order_dt.alias("order_dt"),
+        F.when(is_ordered, F.ceil("units_needed")).otherwise(0.0).alias("order_qty"),
+        F.date_add(order_dt, F.round("lead_days").cast("int")).alias("expected_dt"),
         "stock_dt",
         "stock_position",
         "daily_demand",
@@ -81,32 +84,29 @@ def _recent_trading(
     sales: DataFrame, inventory: DataFrame, run_date: date, history_days: int
 ) -> DataFrame:
     """Demand is taken from stocked days, since an empty shelf shows less than was wanted."""
-    period = f"BETWEEN DATE '{run_date - timedelta(history_days - 1)}' AND DATE '{run_date}'"
-    priced = "sales_qty > 0 AND sales_amt > 0 AND sales_cost > 0"
+    first_day = run_date - timedelta(history_days - 1)
+    is_priced = (F.col("sales_qty") > 0) & (F.col("sales_amt") > 0) & (F.col("sales_cost") > 0)
     days = demand_days(
-        sales.where(f"trans_dt {period}"),
-        inventory.where(f"cal_dt {period}"),
-        priced_units=total("sales_qty", where=priced),
-        revenue=total("sales_amt", where=priced),
-        cost=total("sales_cost", where=priced),
+        sales.where(F.col("trans_dt").between(first_day, run_date)),
+        inventory.where(F.col("cal_dt").between(first_day, run_date)),
+        priced_units=total("sales_qty", where=is_priced),
+        revenue=total("sales_amt", where=is_priced),
+        cost=total("sales_cost", where=is_priced),
     )
-    wanted = only_if("out_of_stock_flg = 0", "demand")
-    counted_dt = only_if("inventory_on_hand_qty IS NOT NULL", "cal_dt")
-    wasted = total("greatest(waste_qty, 0)")
-    held = total("greatest(inventory_on_hand_qty, 0)")
+    wanted = F.when(F.col("out_of_stock_flg") == 0, F.col("demand"))
+    counted_dt = F.when(F.isnotnull("inventory_on_hand_qty"), F.col("cal_dt"))
+    wasted, held = total(at_least("waste_qty", 0)), total(at_least("inventory_on_hand_qty", 0))
     shelves = days.groupBy(*SHELF).agg(
-        *named(
-            stock_dt=f"max({counted_dt})",
-            on_hand=f"greatest(max_by(inventory_on_hand_qty, {counted_dt}), 0)",
-            on_order=f"greatest(max_by(inventory_on_order_qty, {counted_dt}), 0)",
-            daily_demand=f"greatest(avg({wanted}), avg(demand))",
-            demand_variance=f"greatest(var_pop({wanted}), var_pop(demand))",
-            daily_waste_rate=f"coalesce({positive_ratio(wasted, f'{held} + {wasted}')}, 0)",
-            sale_price=positive_ratio("sum(revenue)", "sum(priced_units)"),
-            sale_cost=positive_ratio("sum(cost)", "sum(priced_units)"),
-        )
+        F.max(counted_dt).alias("stock_dt"),
+        at_least(F.max_by("inventory_on_hand_qty", counted_dt), 0).alias("on_hand"),
+        at_least(F.max_by("inventory_on_order_qty", counted_dt), 0).alias("on_order"),
+        F.greatest(F.avg(wanted), F.avg("demand")).alias("daily_demand"),
+        F.greatest(F.var_pop(wanted), F.var_pop("demand")).alias("demand_variance"),
+        or_zero(positive_ratio(wasted, held + wasted)).alias("daily_waste_rate"),
+        positive_ratio(total("revenue"), total("priced_units")).alias("sale_price"),
+        positive_ratio(total("cost"), total("priced_units")).alias("sale_cost"),
     )
-    return shelves.where("stock_dt IS NOT NULL")
+    return shelves.dropna(subset="stock_dt")
 
 
 def _delivery_times(inventory: DataFrame) -> DataFrame:
@@ -115,61 +115,76 @@ def _delivery_times(inventory: DataFrame) -> DataFrame:
     A run with more than two promised dates is several orders back to back, and is left out.
     """
     orders = delivery_delays(inventory).where("arrived_dt IS NOT NULL AND promises <= 2")
-    waited = "double(datediff(arrived_dt, ordered_dt))"
-    shelves = orders.groupBy(*SHELF).agg(
-        *named(orders="count(*)", days=f"sum({waited})", squares=f"sum(pow({waited}, 2))")
+    waited = F.datediff("arrived_dt", "ordered_dt")
+    shelves = stage(
+        orders.groupBy(*SHELF).agg(
+            F.count("*").alias("orders"),
+            F.sum(waited).alias("days"),
+            F.sum(waited**2).alias("squares"),
+        ),
+        "delivery_times",
     )
     stores = shelves.groupBy("store_key").agg(
-        *named(store_days="sum(days) / sum(orders)", store_squares="sum(squares) / sum(orders)")
+        *((F.sum(name) / F.sum("orders")).alias(f"store_{name}") for name in ("days", "squares"))
     )
 
-    def blended(moment: str) -> str:
-        return f"({moment} + {PRIOR_ORDERS} * store_{moment}) / (orders + {PRIOR_ORDERS})"
+    def blended(moment: str) -> Column:
+        with_prior = F.col(moment) + PRIOR_ORDERS * F.col(f"store_{moment}")
+        return with_prior / (F.col("orders") + PRIOR_ORDERS)
 
-    return shelves.join(stores, "store_key").selectExpr(
+    return shelves.join(stores, "store_key").select(
         *SHELF,
-        f"{blended('days')} AS lead_days",
-        f"greatest({blended('squares')} - pow(lead_days, 2), 0) AS lead_variance",
+        blended("days").alias("lead_days"),
+        at_least(blended("squares") - blended("days") ** 2, 0).alias("lead_variance"),
     )
 
 
-def _targets(shelves: DataFrame, policy: Policy) -> DataFrame:
-    """Add the service level, the reorder point, and the days that one order should last."""
-    unit_cost = f"coalesce(sale_cost, {policy.assumed_cost_share}D * unit_price)"
-    best_cycle = f"sqrt({positive_ratio(f'2 * {policy.order_cost}', 'holding * daily_demand')})"
-    worth_it = positive_ratio("unit_margin", "unit_margin + holding * cycle_days")
-    ceiling = f"IF(status_name = 'phasing out', 0.5D, {policy.highest_service_level}D)"
+def _with_service_level(shelves: DataFrame, policy: Policy) -> DataFrame:
+    """Add the days that one order should last, and the chance of not running out before it."""
+    price = or_zero(F.coalesce("sale_price", "list_price"))
+    cost = F.coalesce("sale_cost", policy.assumed_cost_share * price)
+    margin = at_least(price - cost, 0)
+    daily_holding = cost * (policy.yearly_holding_rate / 365 + F.col("daily_waste_rate"))
+    holding_a_day = daily_holding * F.col("daily_demand")
+    cheapest = F.sqrt(positive_ratio(F.lit(2 * policy.order_cost), holding_a_day))
+    worth_it = positive_ratio(margin, margin + daily_holding * F.col("cycle_days"))
+    is_leaving = F.col("status_name") == "phasing out"
+    ceiling = F.when(is_leaving, EVEN_ODDS).otherwise(policy.highest_service_level)
+    cycle_days = at_least(at_most(cheapest, policy.longest_cycle_days), 1)
+    service_level = F.least(at_least(worth_it, EVEN_ODDS), ceiling)
+    return shelves.withColumn("cycle_days", cycle_days).withColumn("service_level", service_level)
+
+
+def _with_reorder_point(shelves: DataFrame) -> DataFrame:
+    level, demand = F.col("service_level"), F.col("daily_demand")
     # Tukey's approximation of the normal quantile, good to about 0.01 in this range.
-    quantile = "4.91 * (pow(service_level, 0.14) - pow(1 - service_level, 0.14))"
-    return shelves.selectExpr(
-        "*",
-        "coalesce(sale_price, double(list_price), 0) AS unit_price",
-        f"greatest(unit_price - {unit_cost}, 0) AS unit_margin",
-        f"{unit_cost} * ({policy.yearly_holding_rate}D / 365 + daily_waste_rate) AS holding",
-        f"greatest(least({best_cycle}, {policy.longest_cycle_days}), 1) AS cycle_days",
-        f"least(greatest({worth_it}, 0.5D), {ceiling}) AS service_level",
-        # Stock is looked at once a day, so it has to last a day longer than the delivery takes.
-        "lead_days + 1 AS exposed_days",
-        f"""{quantile} * sqrt(exposed_days * demand_variance + pow(daily_demand, 2) * lead_variance)
-            AS safety_stock""",
-        "daily_demand * exposed_days + safety_stock AS reorder_point",
+    quantile = 4.91 * (level**0.14 - (1 - level) ** 0.14)
+    # Stock is looked at once a day, so it has to last a day longer than the delivery takes.
+    exposed_days = F.col("lead_days") + 1
+    variance = exposed_days * F.col("demand_variance") + demand**2 * F.col("lead_variance")
+    safety_stock = quantile * F.sqrt(variance)
+    return shelves.withColumns(
+        {"safety_stock": safety_stock, "reorder_point": demand * exposed_days + safety_stock}
     )
 
 
 def _next_orders(targets: DataFrame, run_date: date, policy: Policy) -> DataFrame:
     """Run the stock down to the reorder point, and order one cycle's demand on top of it."""
-    days_above = positive_ratio("stock_position - reorder_point", "daily_demand")
-    return targets.selectExpr(
-        "*",
-        f"datediff(DATE '{run_date}', stock_dt) AS count_age",
-        "greatest(on_hand - daily_demand * count_age, 0) + on_order AS stock_position",
-        f"greatest(floor({days_above}), 0) AS days_to_order",
-        """reorder_point + daily_demand * (cycle_days + days_to_order) - stock_position
-            AS units_needed""",
-        f"""CASE WHEN status_name = 'retired' THEN 'retired'
-                 WHEN count_age >= {FRESH_DAYS} THEN 'count_first'
-                 WHEN daily_demand = 0 THEN 'no_demand'
-                 WHEN days_to_order = 0 THEN 'order_now'
-                 WHEN days_to_order <= {policy.horizon_days} THEN 'order_later'
-                 ELSE 'covered' END AS action""",
+    demand, days_to_order = F.col("daily_demand"), F.col("days_to_order")
+    count_age = F.datediff(F.lit(run_date), "stock_dt")
+    position = at_least(F.col("on_hand") - demand * count_age, 0) + F.col("on_order")
+    surplus = F.col("stock_position") - F.col("reorder_point")
+    action = (
+        F.when(F.col("status_name") == "retired", "retired")
+        .when(count_age >= FRESH_DAYS, "count_first")
+        .when(demand == 0, "no_demand")
+        .when(days_to_order == 0, "order_now")
+        .when(days_to_order <= policy.horizon_days, "order_later")
+        .otherwise("covered")
+    )
+    return (
+        targets.withColumn("stock_position", position)
+        .withColumn("days_to_order", at_least(F.floor(positive_ratio(surplus, demand)), 0))
+        .withColumn("units_needed", demand * (F.col("cycle_days") + days_to_order) - surplus)
+        .withColumn("action", action)
     )

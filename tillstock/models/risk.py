@@ -2,29 +2,31 @@
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
-from tillstock.functions.expressions import over
+from tillstock.functions.measures import at_least, at_most
 from tillstock.models.demand import demand_days
-from tillstock.models.linear import fit
-from tillstock.schemas import SHELF, SHELF_DAY
+from tillstock.models.linear import fitted_score
+from tillstock.operators.shelf_days import shelf_history
+from tillstock.schemas import SHELF_DAY
 from tillstock.sources.scratch import stage
 from tillstock.sources.warehouse import dated_through
 
 HORIZON_DAYS = 7
 
-FEATURES = {
-    "stock": "ln(1 + on_hand)",
-    "rate over four weeks": "ln(month_rate)",
-    "rate over one week": "ln(week_rate)",
-    "past stock-outs": "ln(out_share)",
-    "order open": "has_order",
-    "order overdue": "is_overdue",
-    "wait for delivery": "ln(wait_days)",
-    "promotion": "on_promotion",
-    "thin until delivery": "exp(-on_hand / (1 + month_rate * wait_days))",
-    "thin for the week": f"exp(-on_hand / (1 + month_rate * {HORIZON_DAYS}))",
-}
+
+def _features() -> list[Column]:
+    def thin_for(days: Column | int) -> Column:
+        return F.exp(-F.col("on_hand") / (1 + F.col("month_rate") * days))
+
+    return [
+        F.log1p("on_hand"),
+        *map(F.ln, ("month_rate", "week_rate", "out_share", "wait_days")),
+        *map(F.col, ("has_order", "is_overdue", "on_promotion")),
+        thin_for(F.col("wait_days")),
+        thin_for(HORIZON_DAYS),
+    ]
 
 
 def stockout_risk(
@@ -42,37 +44,37 @@ def stockout_risk(
     )
     stocked = stage(dated_through(_stocked_days(days), "cal_dt", last_day), "stocked_days")
     examples = dated_through(stocked, "cal_dt", cutoff - timedelta(HORIZON_DAYS))
-    model = fit(examples, "ran_out", FEATURES, "binomial")
-    risk = f"1 / (1 + exp(-{model.score}))" if model else "out_share"
-    return stocked.where(f"cal_dt > DATE '{cutoff}'").selectExpr(
-        *SHELF_DAY, f"{risk} AS risk", "ran_out"
-    )
+    score = fitted_score(examples, "ran_out", _features(), "binomial")
+    risk = F.col("out_share") if score is None else 1 / (1 + F.exp(-score))
+    return stocked.where(F.col("cal_dt") > cutoff).select(*SHELF_DAY, risk.alias("risk"), "ran_out")
 
 
-def _daily_rate(days: int) -> str:
+def _daily_rate(days: int) -> Column:
     """Demand per day over the last days, with a little added so that it is never 0."""
-    recent = over(SHELF, "day_no", f"RANGE {days - 1} PRECEDING")
-    return f"(sum(demand) {recent} + 0.25) / (day_no - min(day_no) {recent} + 2)"
+    recent = shelf_history("day_no").rangeBetween(1 - days, Window.currentRow)
+    days_seen = F.col("day_no") - F.min("day_no").over(recent) + 1
+    return (F.sum("demand").over(recent) + 0.25) / (days_seen + 1)
 
 
 def _stocked_days(days: DataFrame) -> DataFrame:
-    so_far = over(SHELF, "day_no")
-    ahead = over(SHELF, "day_no", f"RANGE BETWEEN 1 FOLLOWING AND {HORIZON_DAYS} FOLLOWING")
-    due_in = "datediff(next_delivery_dt, cal_dt)"
-    has_order = "inventory_on_order_qty > 0"
-    described = days.selectExpr(
+    so_far = shelf_history("day_no").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ahead = shelf_history("day_no").rangeBetween(1, HORIZON_DAYS)
+    flag = F.col("out_of_stock_flg")
+    out_days = F.count_if(flag == 1)
+    due_in = F.datediff("next_delivery_dt", "cal_dt")
+    has_order = F.col("inventory_on_order_qty") > 0
+    described = days.select(
         *SHELF_DAY,
-        "out_of_stock_flg",
-        f"double(greatest(last(inventory_on_hand_qty, TRUE) {so_far}, 0)) AS on_hand",
-        f"{_daily_rate(28)} AS month_rate",
-        f"{_daily_rate(7)} AS week_rate",
+        flag,
+        at_least(F.last("inventory_on_hand_qty", ignorenulls=True).over(so_far), 0).alias("on_hand"),
+        _daily_rate(28).alias("month_rate"),
+        _daily_rate(7).alias("week_rate"),
         # A new shelf starts as if it had been sold out for half a day in ten.
-        f"""(count_if(out_of_stock_flg = 1) {so_far} + 0.5D)
-            / (count(out_of_stock_flg) {so_far} + 10) AS out_share""",
-        f"({has_order}) IS TRUE AS has_order",
-        f"({has_order} AND {due_in} <= 0) IS TRUE AS is_overdue",
-        f"least(IF({has_order} AND {due_in} > 0, {due_in}, NULL), {HORIZON_DAYS}) AS wait_days",
-        "promotion_flg <=> 1 AS on_promotion",
-        f"count_if(out_of_stock_flg = 1) {ahead} > 0 AS ran_out",
+        ((out_days.over(so_far) + 0.5) / (F.count(flag).over(so_far) + 10)).alias("out_share"),
+        has_order.eqNullSafe(True).alias("has_order"),
+        (has_order & (due_in <= 0)).eqNullSafe(True).alias("is_overdue"),
+        at_most(F.when(has_order & (due_in > 0), due_in), HORIZON_DAYS).alias("wait_days"),
+        F.col("promotion_flg").eqNullSafe(1).alias("on_promotion"),
+        (out_days.over(ahead) > 0).alias("ran_out"),
     )
-    return described.where("out_of_stock_flg = 0")
+    return described.where(flag == 0)

@@ -5,8 +5,8 @@ from functools import partial
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tillstock.functions.expressions import named
 from tillstock.operators.periods import on_listed_dates
 from tillstock.session import run_together
 from tillstock.sources.scratch import stage_and_count
@@ -14,7 +14,7 @@ from tillstock.sources.scratch import stage_and_count
 # k-means can settle in a poor optimum, so the best of several starts is kept.
 SEEDS = (1, 2, 3)
 
-_SHARES = {f"share_{day}": f"count_if(day_of_wk_num = {day}) / count(*)" for day in range(1, 8)}
+_SHARES = {f"share_{weekday}": weekday for weekday in range(1, 8)}
 
 
 def product_demand_segments(
@@ -25,21 +25,24 @@ def product_demand_segments(
     Segments are numbered from the one that sells earliest in the week to the latest.
     """
     bought = sales.where("prod_key IS NOT NULL AND sales_qty > 0")
+    shares = [
+        (F.count_if(F.col("day_of_wk_num") == weekday) / F.count("*")).alias(name)
+        for name, weekday in _SHARES.items()
+    ]
     profiles, products = stage_and_count(
         on_listed_dates(bought, calendar, "trans_dt", ["day_of_wk_num"])
         .groupBy("prod_key")
-        .agg(*named(line_count="count(*)", **_SHARES))
-        .where(f"line_count >= {min_lines}"),
+        .agg(F.count("*").alias("line_count"), *shares)
+        .where(F.col("line_count") >= min_lines),
         "weekday_profiles",
     )
     if products < 2:
-        return profiles.selectExpr("*", "1 AS segment")
+        return profiles.withColumn("segment", F.lit(1))
 
     points = VectorAssembler(inputCols=list(_SHARES), outputCol="features").transform(profiles)
     starts = [partial(KMeans(k=segments, seed=seed, maxIter=50).fit, points) for seed in SEEDS]
     best = min(run_together(sales.sparkSession, starts), key=lambda fit: fit.summary.trainingCost)
     mean_weekday = [centre @ range(7) for centre in best.clusterCenters()]
-    clusters = ", ".join(map(str, sorted(range(len(mean_weekday)), key=mean_weekday.__getitem__)))
-    return best.transform(points).selectExpr(
-        *profiles.columns, f"int(array_position(array({clusters}), prediction)) AS segment"
-    )
+    clusters = sorted(range(len(mean_weekday)), key=mean_weekday.__getitem__)
+    segment = F.array_position(F.lit(clusters), F.col("prediction")).cast("int")
+    return best.transform(points).select(*profiles.columns, segment.alias("segment"))

@@ -1,8 +1,8 @@
 """Separate a store's own tendency to run out from that of the products it carries."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
-from tillstock.functions.expressions import named, over
 from tillstock.operators.joins import broadcast_if_small
 from tillstock.operators.shelf_days import stock_days
 from tillstock.schemas import SHELF
@@ -15,26 +15,27 @@ def store_stockout_effects(inventory: DataFrame, passes: int = 10) -> DataFrame:
     Shelves are shuffled by product once, and every pass reuses that shuffle: only the factors
     travel. Each pass mentions the previous one once, so the plan grows linearly.
     """
-    days = stock_days(inventory).where("out_of_stock_flg IN (0, 1)")
     shelves = stage(
-        days.groupBy(*SHELF).agg(*named(days="count(*)", outs="sum(out_of_stock_flg)")), "shelves"
+        stock_days(inventory)
+        .where("out_of_stock_flg IN (0, 1)")
+        .groupBy(*SHELF)
+        .agg(F.count("*").alias("days"), F.sum("out_of_stock_flg").alias("outs")),
+        "shelves",
     )
-    stores = shelves.select("store_key").distinct().selectExpr("*", "1D AS store_factor")
+    stores = shelves.select("store_key").distinct().withColumn("store_factor", F.lit(1.0))
     store_count = stores.count()
-    by_product, product = shelves.repartition("prod_key"), over(["prod_key"])
+
+    by_product, product = shelves.repartition("prod_key"), Window.partitionBy("prod_key")
+    rate = F.sum("outs").over(product) / F.sum(F.col("days") * F.col("store_factor")).over(product)
+    expected = F.sum(F.col("days") * F.col("rate"))
+    figures = [
+        F.sum("days").alias("stock_days"),
+        F.sum("outs").alias("out_days"),
+        expected.alias("expected_out_days"),
+        ((F.sum("outs") + 1) / (expected + 1)).alias("store_factor"),
+    ]
     for _ in range(passes):
         factors = broadcast_if_small(stores.select("store_key", "store_factor"), store_count)
-        stores = (
-            by_product.join(factors, "store_key")
-            .selectExpr("*", f"sum(outs) {product} / sum(days * store_factor) {product} AS rate")
-            .groupBy("store_key")
-            .agg(
-                *named(
-                    stock_days="sum(days)",
-                    out_days="sum(outs)",
-                    expected_out_days="sum(days * rate)",
-                    store_factor="(sum(outs) + 1) / (sum(days * rate) + 1)",
-                )
-            )
-        )
+        rated = by_product.join(factors, "store_key").withColumn("rate", rate)
+        stores = rated.groupBy("store_key").agg(*figures)
     return stores

@@ -10,8 +10,8 @@ held back from are added by lookup. Nothing is capped, and no basket has to fit
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tillstock.functions.expressions import named
 from tillstock.operators.ranking import top_per_group
 from tillstock.operators.repeat import spread
 from tillstock.sources.scratch import stage
@@ -19,7 +19,6 @@ from tillstock.sources.scratch import stage
 BLOCK_SIZE = 128
 
 _PAIR = ("item_a", "item_b")
-_MEMBER = ["basket", "item"]
 
 
 @dataclass(frozen=True)
@@ -37,19 +36,21 @@ class CoOccurrence:
 
 def co_occurrence(lines: DataFrame, min_shared: int, block_size: int = BLOCK_SIZE) -> CoOccurrence:
     """Count over ``lines`` of non-null ``(basket, item)``; repeated lines count once."""
-    sizes = lines.groupBy("basket").agg(*named(size="count(*)"))
-    baskets, oversized = sizes.selectExpr("count(*)", f"count_if(size > {block_size})").first()
+    sizes = _sizes(lines)
+    is_large = F.col("size") > block_size
+    baskets, oversized = sizes.agg(F.count("*"), F.count_if(is_large)).first()
     if oversized:
-        large = stage(sizes.where(f"size > {block_size}").select("basket"), "large_baskets")
+        large = stage(sizes.where(is_large).select("basket"), "large_baskets")
         counts = _count_with_large_baskets(lines, large, min_shared, block_size)
     else:
-        counts = _add_up(_meetings_in_small_baskets(lines))
+        counts = _count(_meetings_in_small_baskets(lines))
 
     # An item meets itself once per basket, so the diagonal holds the single counts.
-    counts = stage(counts.where(f"item_a = item_b OR shared >= {min_shared}"), "pair_counts")
-    items = counts.where("item_a = item_b").selectExpr("item_a AS item", "shared AS baskets")
+    is_single = F.col("item_a") == F.col("item_b")
+    counts = stage(counts.where(is_single | (F.col("shared") >= min_shared)), "pair_counts")
+    items = counts.where(is_single).select("item_a", "shared").toDF("item", "baskets")
     pairs = (
-        counts.where("item_a < item_b")
+        counts.where(~is_single)
         .join(items.toDF("item_a", "baskets_a"), "item_a")
         .join(items.toDF("item_b", "baskets_b"), "item_b")
         .select(*_PAIR, "shared", "baskets_a", "baskets_b")
@@ -57,14 +58,25 @@ def co_occurrence(lines: DataFrame, min_shared: int, block_size: int = BLOCK_SIZ
     return CoOccurrence(baskets, items, pairs)
 
 
-def _add_up(meetings: DataFrame) -> DataFrame:
-    return meetings.groupBy(*_PAIR).agg(*named(shared="sum(shared)"))
+def _sizes(lines: DataFrame) -> DataFrame:
+    return lines.groupBy("basket").agg(F.count("*").alias("size"))
+
+
+def _with_size(members: DataFrame) -> DataFrame:
+    return members.join(stage(_sizes(members), "basket_sizes"), "basket")
+
+
+def _count(meetings: DataFrame) -> DataFrame:
+    return meetings.groupBy(*_PAIR).agg(F.count("*").alias("shared"))
 
 
 def _meetings_in_small_baskets(lines: DataFrame) -> DataFrame:
-    baskets = lines.groupBy("basket").agg(*named(items="sort_array(collect_set(item))"))
-    return baskets.selectExpr("items", "posexplode(items) AS (place, item_a)").selectExpr(
-        "item_a", "explode(slice(items, place + 1, size(items))) AS item_b", "1L AS shared"
+    from_here_on = F.slice("items", F.col("place") + 1, F.size("items"))
+    return (
+        lines.groupBy("basket")
+        .agg(F.sort_array(F.collect_set("item")).alias("items"))
+        .select("items", F.posexplode("items").alias("place", "item_a"))
+        .select("item_a", F.explode(from_here_on).alias("item_b"))
     )
 
 
@@ -72,53 +84,49 @@ def _count_with_large_baskets(
     lines: DataFrame, large: DataFrame, min_shared: int, block_size: int
 ) -> DataFrame:
     members = stage(lines.join(large, "basket", "left_semi").distinct(), "large_members")
+    largest_first = [F.desc("size"), "basket"]
     held_back = stage(
-        top_per_group(_with_size(members), ["item"], "size DESC, basket", min_shared - 1),
-        "held_back",
+        top_per_group(_with_size(members), ["item"], largest_first, min_shared - 1), "held_back"
     )
-    remaining = stage(members.join(held_back, _MEMBER, "left_anti"), "remaining_members")
+    remaining = stage(members.join(held_back, ["basket", "item"], "left_anti"), "remaining")
     meetings = _meetings_in_small_baskets(lines.join(large, "basket", "left_anti"))
-    met = stage(_add_up(meetings.unionByName(_meetings_by_block(remaining, block_size))), "met")
-    singles = members.selectExpr("item AS item_a", "item AS item_b", "1L AS shared")
-    overlooked = _meetings_held_back(met.where("item_a < item_b"), held_back, members)
-    return _add_up(met.unionByName(singles).unionByName(overlooked))
-
+    met = stage(_count(meetings.unionByName(_meetings_by_block(remaining, block_size))), "met")
 
-def _with_size(members: DataFrame) -> DataFrame:
-    sizes = stage(members.groupBy("basket").agg(*named(size="count(*)")), "basket_sizes")
-    return members.join(sizes, "basket")
+    singles = members.select("item", "item").toDF(*_PAIR)
+    overlooked = _meetings_held_back(met.where("item_a < item_b"), held_back, members)
+    counts = met.unionByName(_count(singles.unionByName(overlooked)))
+    return counts.groupBy(*_PAIR).agg(F.sum("shared").alias("shared"))
 
 
 def _meetings_by_block(members: DataFrame, block_size: int) -> DataFrame:
     """Cut each basket into blocks, and let every two blocks meet in a task of their own."""
     blocks = (
         _with_size(members)
-        .selectExpr("*", f"ceil(size / {block_size}) AS blocks")
-        .selectExpr("*", "pmod(xxhash64(item), blocks) AS block")
+        .withColumn("blocks", F.ceil(F.col("size") / block_size))
+        .withColumn("block", F.pmod(F.xxhash64("item"), "blocks"))
         .groupBy("basket", "blocks", "block")
-        .agg(*named(items="collect_list(item)"))
+        .agg(F.collect_list("item").alias("items"))
     )
-    visits = blocks.selectExpr("*", "explode(sequence(block, blocks - 1)) AS other_block")
-    hosts = blocks.selectExpr("basket", "block AS other_block", "items AS other_items")
+    visits = blocks.withColumn("other_block", F.explode(F.sequence("block", F.col("blocks") - 1)))
+    hosts = blocks.select("basket", "block", "items").toDF("basket", "other_block", "other_items")
     return (
         spread(visits.join(hosts, ["basket", "other_block"]), "basket", "block", "other_block")
-        .selectExpr("block < other_block AS apart", "other_items", "explode(items) AS item")
-        .selectExpr("apart", "item", "explode(other_items) AS other")
-        .where("apart OR item < other")
-        .selectExpr(
-            "least(item, other) AS item_a", "greatest(item, other) AS item_b", "1L AS shared"
-        )
+        .withColumn("item", F.explode("items"))
+        .withColumn("other", F.explode("other_items"))
+        .where("block < other_block OR item < other")
+        .select(F.least("item", "other"), F.greatest("item", "other"))
+        .toDF(*_PAIR)
     )
 
 
 def _meetings_held_back(pairs: DataFrame, held_back: DataFrame, members: DataFrame) -> DataFrame:
     """One row per pair and basket that holds both items, if either was held back from it."""
-    skipped = held_back.groupBy("item").agg(*named(baskets="collect_list(basket)"))
+    skipped = held_back.groupBy("item").agg(F.collect_list("basket"))
     return (
         pairs.join(skipped.toDF("item_a", "skipped_a"), "item_a")
         .join(skipped.toDF("item_b", "skipped_b"), "item_b")
-        .selectExpr(*_PAIR, "explode(array_union(skipped_a, skipped_b)) AS basket")
-        .join(members.selectExpr("basket", "item AS item_a"), ["basket", "item_a"], "left_semi")
-        .join(members.selectExpr("basket", "item AS item_b"), ["basket", "item_b"], "left_semi")
-        .selectExpr(*_PAIR, "1L AS shared")
+        .select(*_PAIR, F.explode(F.array_union("skipped_a", "skipped_b")).alias("basket"))
+        .join(members.withColumnRenamed("item", "item_a"), ["basket", "item_a"], "left_semi")
+        .join(members.withColumnRenamed("item", "item_b"), ["basket", "item_b"], "left_semi")
+        .select(*_PAIR)
     )

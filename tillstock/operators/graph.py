@@ -5,8 +5,8 @@ most the pass in progress.
 """
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tillstock.functions.expressions import named
 from tillstock.sources.scratch import stage_and_count
 
 _JUMPS_PER_PASS = 3
@@ -21,18 +21,19 @@ def follow_chains(links: DataFrame) -> DataFrame:
     Each pass lets a node take over what its target already knows, which multiplies the distance
     covered. A pass that ends no further chain proves that all the open ones loop.
     """
-    known = links.selectExpr("node AS successor", "TRUE AS goes_on")
-    first_steps = links.join(known, "successor", "left").selectExpr(
+    known = links.select(F.col("node").alias("known"))
+    first_steps = links.join(known, F.col("successor") == F.col("known"), "left").select(
         "node",
-        "IF(goes_on, successor, node) AS target",
-        "IF(goes_on, 1L, 0L) AS hops",
-        "goes_on IS NULL AS ended",
+        F.coalesce("known", "node").alias("target"),
+        F.isnotnull("known").cast("bigint").alias("hops"),
+        F.isnull("known").alias("ended"),
     )
-    reach, still_open = stage_and_count(first_steps, "chains", "NOT ended")
+    is_open = ~F.col("ended")
+    reach, still_open = stage_and_count(first_steps, "chains", is_open)
     open_before = None
     while still_open not in (0, open_before):
         open_before = still_open
-        reach, still_open = stage_and_count(_jump_ahead(reach), "chains", "NOT ended")
+        reach, still_open = stage_and_count(_jump_ahead(reach), "chains", is_open)
     return reach
 
 
@@ -40,8 +41,10 @@ def _jump_ahead(reach: DataFrame) -> DataFrame:
     onward = reach.toDF("target", "next_target", "next_hops", "next_ended")
     moving = reach.where("NOT ended")
     for _ in range(_JUMPS_PER_PASS):
-        moving = moving.join(onward, "target").selectExpr(
-            "node", "next_target AS target", "hops + next_hops AS hops", "next_ended AS ended"
+        moving = (
+            moving.join(onward, "target")
+            .select("node", "next_target", F.col("hops") + F.col("next_hops"), "next_ended")
+            .toDF(*reach.columns)
         )
     return reach.where("ended").unionByName(moving)
 
@@ -55,25 +58,29 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     moved = True
     while moved:
-        edges, moved = stage_and_count(_small_star(_large_star(edges)), "components", "moved")
-    return edges.selectExpr("high AS node", "low AS component")
+        stars = _small_star(_large_star(edges))
+        edges, moved = stage_and_count(stars, "components", F.col("moved"))
+    return edges.select("high", "low").toDF("node", "component")
 
 
 def _lowest_neighbours(edges: DataFrame) -> DataFrame:
-    return edges.groupBy("high").agg(*named(lowest="min(low)"))
+    return edges.groupBy("high").agg(F.min("low").alias("lowest"))
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Hang each node's larger neighbours onto its lowest neighbour."""
     below = _lowest_neighbours(edges).withColumnRenamed("high", "low")
-    return edges.join(below, "low", "left").selectExpr(
-        "high", "coalesce(lowest, low) AS low", "lowest IS NOT NULL AS moved"
+    return edges.join(below, "low", "left").select(
+        "high", F.coalesce("lowest", "low").alias("low"), F.isnotnull("lowest").alias("moved")
     )
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Hang each node and its smaller neighbours onto the lowest of them."""
-    rehung = edges.join(_lowest_neighbours(edges), "high").selectExpr(
-        "IF(low = lowest, high, low) AS high", "lowest AS low", "moved OR low <> lowest AS moved"
+    stays = F.col("low") == F.col("lowest")
+    rehung = edges.join(_lowest_neighbours(edges), "high").select(
+        F.when(stays, F.col("high")).otherwise(F.col("low")).alias("high"),
+        F.col("lowest").alias("low"),
+        (F.col("moved") | ~stays).alias("moved"),
     )
-    return rehung.groupBy("high", "low").agg(*named(moved="bool_or(moved)"))
+    return rehung.groupBy("high", "low").agg(F.bool_or("moved").alias("moved"))

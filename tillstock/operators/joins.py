@@ -2,11 +2,9 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillstock.functions.expressions import SO_FAR, all_present, over
-
 BROADCAST_ROWS = 2_000_000
 
 
@@ -20,10 +18,11 @@ def broadcast_if_small(lookup: DataFrame, row_count: int | None = None) -> DataF
     return F.broadcast(lookup) if row_count <= BROADCAST_ROWS else lookup
 
 
-def matching(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The rows whose key occurs in ``others``, null being equal to null."""
-    same_key = F.expr(" AND ".join(f"kept.{name} <=> other.{name}" for name in key))
-    return rows.alias("kept").join(others.alias("other"), same_key, "left_semi")
+def null_safe_join(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> DataFrame:
+    """An inner join on equal key columns, null being equal to null."""
+    other_key = {name: f"other_{name}" for name in key}
+    same_key = [F.col(name).eqNullSafe(F.col(other)) for name, other in other_key.items()]
+    return rows.join(others.withColumnsRenamed(other_key), same_key).drop(*other_key.values())
 
 
 def as_of_join(rows: DataFrame, history: DataFrame, key: Sequence[str], moment: str) -> DataFrame:
@@ -33,14 +32,19 @@ def as_of_join(rows: DataFrame, history: DataFrame, key: Sequence[str], moment:
     linear where a range join would pair every row with all earlier ones. Reduce both sides to
     one row per key and moment first. Null keys and moments match nothing.
     """
-    values = ", ".join(name for name in history.columns if name not in (*key, moment))
-    states = history.where(all_present([*key, moment])).selectExpr(
-        *key, moment, f"struct({values}) AS state"
+    values = [name for name in history.columns if name not in (*key, moment)]
+    states = history.dropna(subset=[*key, moment]).select(
+        *key, moment, F.struct(*values).alias("state")
     )
-    timeline = rows.unionByName(states, allowMissingColumns=True).selectExpr(
-        "*", "state IS NULL AS is_asked"
+    so_far = (
+        Window.partitionBy(*key)
+        .orderBy(moment, "is_asked")
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    carried = timeline.selectExpr(
-        "*", f"last(state, TRUE) {over(key, f'{moment}, is_asked', SO_FAR)} AS found"
+    return (
+        rows.unionByName(states, allowMissingColumns=True)
+        .withColumn("is_asked", F.isnull("state"))
+        .withColumn("found", F.last("state", ignorenulls=True).over(so_far))
+        .where("is_asked")
+        .select(*rows.columns, "found.*")
     )
-    return carried.where("is_asked").select(*rows.columns, "found.*")

@@ -1,13 +1,18 @@
 """Fiscal periods, which always come from the calendar, and sequences of nights."""
 
 from collections.abc import Sequence
+from datetime import time
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
-from tillstock.functions.expressions import over
 from tillstock.schemas import WEEK
 
 
+def _days(calendar: DataFrame, date_column: str, periods: Sequence[str]) -> DataFrame:
+    return calendar.select("cal_dt", *periods).withColumnRenamed("cal_dt", date_column)
+
+
 def with_periods(
     rows: DataFrame,
     calendar: DataFrame,
@@ -19,8 +24,7 @@ def with_periods(
     The calendar has one row per day, far below Spark's broadcast threshold, so ``rows`` is not
     shuffled.
     """
-    days = calendar.selectExpr(f"cal_dt AS {date_column}", *periods)
-    return rows.join(days, date_column, "left")
+    return rows.join(_days(calendar, date_column, periods), date_column, "left")
 
 
 def on_listed_dates(
@@ -30,42 +34,57 @@ def on_listed_dates(
     periods: Sequence[str] = WEEK,
 ) -> DataFrame:
     """Add calendar columns, and keep only the rows whose date the calendar lists."""
-    days = calendar.selectExpr(f"cal_dt AS {date_column}", *periods)
-    return rows.join(days, date_column)
+    return rows.join(_days(calendar, date_column, periods), date_column)
+
+
+def at_time(day: Column, time_of_day: time) -> Column:
+    """That moment of a date, without a time zone."""
+    return F.concat(day.cast("string"), F.lit(f" {time_of_day}")).cast("timestamp_ntz")
 
 
 def numbered_weeks(calendar: DataFrame) -> DataFrame:
     """The calendar's weeks, numbered from 0 across years in ``week_no``."""
-    weeks = calendar.selectExpr("sort_array(collect_set(struct(yr_num, wk_num))) AS weeks")
-    return weeks.selectExpr("posexplode(weeks) AS (week_no, week)").select("week_no", "week.*")
+    weeks = calendar.agg(F.sort_array(F.collect_set(F.struct(*WEEK))).alias("weeks"))
+    return weeks.select(F.posexplode("weeks").alias("week_no", "week")).select("week_no", "week.*")
 
 
-def fill_missing_weeks(rows: DataFrame, key: Sequence[str], through: int | None = None) -> DataFrame:
+def fill_missing_weeks(
+    rows: DataFrame, key: Sequence[str], through: int | None = None
+) -> DataFrame:
     """Give each key a row for every ``week_no`` from its first to its last, or to ``through``.
 
     All other columns are measures, and are 0 in the added rows.
     """
-    end = "week_no" if through is None else through
-    following = f"coalesce(lead(week_no) {over(key, 'week_no')}, {end} + 1)"
+    week_no, step = F.col("week_no"), F.col("step")
+    last = week_no if through is None else F.lit(through)
+    following = F.lead(week_no).over(Window.partitionBy(*key).orderBy(week_no))
     measures = [name for name in rows.columns if name not in (*key, "week_no")]
     return (
-        rows.selectExpr("*", f"{following} - week_no AS weeks_to_next")
-        .selectExpr("*", "explode(sequence(0, weeks_to_next - 1)) AS step")
-        .selectExpr(
+        rows.withColumn("last_step", F.coalesce(following - 1, last) - week_no)
+        .withColumn("step", F.explode(F.sequence(F.lit(0), "last_step")))
+        .select(
             *key,
-            "week_no + step AS week_no",
-            *(f"IF(step = 0, {name}, 0) AS {name}" for name in measures),
+            (week_no + step).alias("week_no"),
+            *(F.when(step == 0, F.col(name)).otherwise(0).alias(name) for name in measures),
         )
     )
 
 
-def with_next(rows: DataFrame, night: str) -> DataFrame:
+def night_sequence(rows: DataFrame, night: str) -> DataFrame:
     """The distinct values of a column with one value per night, each beside the following one.
 
     The result has the columns ``<night>``, ``next_<night>`` and ``is_first``. It gains one row a
     day however large ``rows`` is, and comes from a single aggregate row, so Spark broadcasts it.
     """
-    nights = rows.select(night).distinct().selectExpr(f"sort_array(collect_list({night})) AS days")
-    return nights.selectExpr("days", f"posexplode(days) AS (place, {night})").selectExpr(
-        night, f"get(days, place + 1) AS next_{night}", "place = 0 AS is_first"
+    place = F.col("place")
+    return (
+        rows.select(night)
+        .distinct()
+        .agg(F.sort_array(F.collect_list(night)).alias("nights"))
+        .select("nights", F.posexplode("nights").alias("place", night))
+        .select(
+            night,
+            F.get("nights", place + 1).alias(f"next_{night}"),
+            (place == 0).alias("is_first"),
+        )
     )

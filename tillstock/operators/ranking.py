@@ -5,43 +5,45 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillstock.functions.expressions import named, over
 from tillstock.sources.scratch import stage
 
 
-def top_per_group(rows: DataFrame, group: Sequence[str], order: str, count: int) -> DataFrame:
+def top_per_group(
+    rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], count: int
+) -> DataFrame:
     """The first rows of each group, numbered in ``rank_no``.
 
     Spark applies the limit in every map task, so a hot group sends only a few rows from each.
     """
-    ranked = rows.selectExpr("*", f"row_number() {over(group, order)} AS rank_no")
-    return ranked.where(f"rank_no <= {count}")
+    rank_no = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
+    return rows.withColumn("rank_no", rank_no).where(F.col("rank_no") <= count)
 
 
-def running_totals(rows: DataFrame, order: Sequence[Column], **amounts: str) -> DataFrame:
-    """Add each keyword's running sum in a total ``order``, and its grand total as ``<name>_total``.
+def running_total(rows: DataFrame, order: Sequence[Column | str], amount: str) -> DataFrame:
+    """Add ``rank_no`` in a total ``order``, and the amount's ``running`` and ``grand_total``.
 
     Rows are cut into ranges of that order and summed within each. Only the one sum per range
-    meets in a single task, and is broadcast back to give every range its starting value.
+    meets in a single task, and is broadcast back to give every range its starting values. The
+    ranges are written out, because Spark would draw other bounds for each reader of them.
     """
-    cut = rows.repartitionByRange(*order).selectExpr("*", "spark_partition_id() AS range_no")
+    cut = rows.repartitionByRange(*order).withColumn("range_no", F.spark_partition_id())
     ranges = stage(cut, "ranges")
-    sums = ranges.groupBy("range_no").agg(
-        *named(**{name: f"sum({amount})" for name, amount in amounts.items()})
-    )
-    starts = sums.selectExpr(
+    sums = ranges.groupBy("range_no").agg(F.count("*").alias("size"), F.sum(amount).alias("sum"))
+    through_range = Window.orderBy("range_no")
+    starts = sums.select(
         "range_no",
-        *(f"sum({name}) OVER (ORDER BY range_no) - {name} AS {name}_start" for name in amounts),
-        *(f"sum({name}) OVER () AS {name}_total" for name in amounts),
+        (F.sum("size").over(through_range) - F.col("size")).alias("rows_before"),
+        (F.sum("sum").over(through_range) - F.col("sum")).alias("amount_before"),
+        F.sum("sum").over(Window.partitionBy()).alias("grand_total"),
+    )
+    so_far = (
+        Window.partitionBy("range_no")
+        .orderBy(*order)
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    in_range = Window.partitionBy("range_no").orderBy(*order)
-    so_far = in_range.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    running = {
-        name: F.col(f"{name}_start") + F.sum(F.expr(amount)).over(so_far)
-        for name, amount in amounts.items()
-    }
-    return (
-        ranges.join(F.broadcast(starts), "range_no")
-        .withColumns(running)
-        .drop("range_no", *(f"{name}_start" for name in amounts))
+    return ranges.join(F.broadcast(starts), "range_no").select(
+        *rows.columns,
+        (F.col("rows_before") + F.row_number().over(so_far)).alias("rank_no"),
+        (F.col("amount_before") + F.sum(amount).over(so_far)).alias("running"),
+        "grand_total",
     )

@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 COPIES_PER_CHUNK = 20_000
 
@@ -24,10 +25,11 @@ def repeat_rows(
     Copies are dealt out in chunks by ``key``, so a row with a billion copies is expanded by the
     whole cluster rather than by one task.
     """
-    chunks = rows.where(f"{copies} > 0").selectExpr(
-        "*", f"explode(sequence(0L, {copies} - 1, {chunk}L)) AS first_copy"
+    last_copy = F.col(copies).cast("bigint") - 1
+    chunks = rows.where(last_copy >= 0).withColumn(
+        "chunk_start", F.explode(F.sequence(F.lit(0), last_copy, F.lit(chunk)))
     )
-    return spread(chunks, *key, "first_copy").selectExpr(
-        *rows.columns,
-        f"explode(sequence(first_copy, least(first_copy + {chunk}, {copies}) - 1)) AS copy_no",
+    chunk_end = F.least(F.col("chunk_start") + (chunk - 1), last_copy)
+    return spread(chunks, *key, "chunk_start").select(
+        *rows.columns, F.explode(F.sequence("chunk_start", chunk_end)).alias("copy_no")
     )

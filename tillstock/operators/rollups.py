@@ -2,13 +2,12 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
-
-from tillstock.functions.expressions import named
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 
 def totals_by_level(
-    rows: DataFrame, label: str, levels: Mapping[str, Sequence[str]], **measures: str
+    rows: DataFrame, label: str, levels: Mapping[str, Sequence[str]], **measures: Column
 ) -> DataFrame:
     """Aggregate at each level, naming the level in the column ``label``.
 
@@ -17,10 +16,11 @@ def totals_by_level(
     """
     columns = list(dict.fromkeys(column for level in levels.values() for column in level))
 
-    def grouping_id(level: Sequence[str]) -> int:
-        return int("".join("0" if column in level else "1" for column in columns), 2)
+    def is_level(level: Sequence[str]) -> Column:
+        unused = "".join("0" if column in level else "1" for column in columns)
+        return F.grouping_id() == int(unused, 2)
 
-    names = " ".join(f"WHEN {grouping_id(level)} THEN '{name}'" for name, level in levels.items())
-    return rows.groupingSets([list(level) for level in levels.values()], *columns).agg(
-        *named(**{label: f"CASE grouping_id() {names} END"}, **measures)
-    )
+    level_name = F.coalesce(*(F.when(is_level(level), name) for name, level in levels.items()))
+    grouped = rows.groupingSets([list(level) for level in levels.values()], *columns)
+    named = [measure.alias(name) for name, measure in measures.items()]
+    return grouped.agg(level_name.alias(label), *named).select(label, *columns, *measures)

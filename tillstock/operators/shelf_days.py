@@ -4,45 +4,45 @@ Repeats and recounts collapse on the map side, so after this step no shelf has m
 there are dates, and windows over a shelf's history are safe however busy the shelf is.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import functions as F
 
-from tillstock.functions.expressions import all_present, named
-from tillstock.schemas import SALE_COLUMNS, SHELF_DAY, STOCK_COLUMNS, STOCK_VALUES
+from tillstock.functions.measures import with_doubles
+from tillstock.schemas import SHELF, SHELF_DAY, STOCK_VALUES
 
-_GREATEST_VALUES = {name: f"max({name})" for name in STOCK_VALUES}
+
+def shelf_history(order: str = "cal_dt") -> WindowSpec:
+    """Each shelf's rows in order of time."""
+    return Window.partitionBy(*SHELF).orderBy(order)
+
+
+def _greatest_values() -> list[Column]:
+    return [F.max(name).alias(name) for name in STOCK_VALUES]
 
 
 def stock_days(inventory: DataFrame) -> DataFrame:
     """Merge the stock rows of a shelf and date, keeping each column's greatest non-null value."""
-    return inventory.groupBy(*SHELF_DAY).agg(*named(**_GREATEST_VALUES))
+    return with_doubles(inventory).groupBy(*SHELF_DAY).agg(*_greatest_values())
 
 
 def both_feeds(sales: DataFrame, inventory: DataFrame) -> DataFrame:
-    """Sale lines and stock rows in one frame, dated by ``cal_dt`` and told apart by ``is_stock``."""
-    lines = sales.withColumnRenamed("trans_dt", "cal_dt").selectExpr("*", "FALSE AS is_stock")
-    counts = inventory.selectExpr("*", "TRUE AS is_stock")
+    """Sale lines and stock rows in one frame, dated by ``cal_dt``, told apart by ``is_stock``."""
+    lines = sales.withColumnRenamed("trans_dt", "cal_dt").withColumn("is_stock", F.lit(False))
+    counts = inventory.withColumn("is_stock", F.lit(True))
     return lines.unionByName(counts, allowMissingColumns=True)
 
 
-def split_feeds(feeds: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The sale lines and the stock rows that ``both_feeds`` put together."""
-    sales = feeds.where("NOT is_stock").withColumnRenamed("cal_dt", "trans_dt")
-    return sales.select(*SALE_COLUMNS), feeds.where("is_stock").select(*STOCK_COLUMNS)
-
-
-def shelf_days(sales: DataFrame, inventory: DataFrame, **sales_measures: str) -> DataFrame:
+def shelf_days(sales: DataFrame, inventory: DataFrame, **sales_measures: Column) -> DataFrame:
     """Each stock day beside that day's sales, which the keyword aggregates sum up.
 
     This is a full outer join done as one aggregation, so it takes a single shuffle and never
     multiplies repeated rows. ``has_stock`` and ``line_count`` tell which sides were there. Sales
     with a null key or date form days of their own, without stock.
     """
-    feeds = both_feeds(sales.select(*SALE_COLUMNS), inventory.where(all_present(SHELF_DAY)))
+    feeds = with_doubles(both_feeds(sales, inventory.dropna(subset=SHELF_DAY)))
     return feeds.groupBy(*SHELF_DAY).agg(
-        *named(
-            has_stock="bool_or(is_stock)",
-            line_count="count_if(NOT is_stock)",
-            **_GREATEST_VALUES,
-            **sales_measures,
-        )
+        F.bool_or("is_stock").alias("has_stock"),
+        F.count_if(~F.col("is_stock")).alias("line_count"),
+        *_greatest_values(),
+        *(measure.alias(name) for name, measure in sales_measures.items()),
     )

@@ -13,9 +13,9 @@ from tillstock.sources.dated import FactOutput
 
 def complete_nights(lines: DataFrame) -> list[str]:
     """The nights that have both a sales and an inventory file, oldest first."""
-    sales, inventory = (f"collect_set({night_of(feed)})" for feed in ("sales", "inventory"))
+    sales, inventory = (F.collect_set(night_of(feed)) for feed in ("sales", "inventory"))
     files = lines.select("file_name").distinct()
-    return files.selectExpr(f"sort_array(array_intersect({sales}, {inventory}))").first()[0]
+    return sorted(files.agg(F.array_intersect(sales, inventory)).first()[0])
 
 
 def nightly_facts(lines: DataFrame, calendar: DataFrame, nights: Sequence[str]) -> DataFrame:
@@ -23,7 +23,7 @@ def nightly_facts(lines: DataFrame, calendar: DataFrame, nights: Sequence[str])
 
     def records(feed: str) -> DataFrame:
         wanted = F.col("file_name").isin([file_name(feed, night) for night in nights])
-        return load_records(lines.where(wanted), feed).selectExpr("*", f"{night_of(feed)} AS run")
+        return load_records(lines.where(wanted), feed).withColumn("run", night_of(feed))
 
     return weekly_fact(records("sales"), records("inventory"), calendar, scope=["run"])
 

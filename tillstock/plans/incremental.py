@@ -1,7 +1,7 @@
 """A stored weekly fact that takes in new and late rows without a rebuild.
 
 The fact's own columns cannot be updated by adding to them: a late recount changes which of that
-day's sales were low. So each batch is appended to a ledger of day entries, and the keys that it
+day's sales were low. So each batch is appended to a ledger, without a shuffle, and the keys that it
 touches are worked out again from the ledger. Only the weeks it touches are read and rewritten.
 """
 
@@ -9,47 +9,49 @@ from datetime import datetime
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tillstock.fact.weekly import day_entries, fact_from_entries, merge_entries
-from tillstock.operators.joins import matching
-from tillstock.schemas import FACT_KEY
-from tillstock.sources.stored_table import BY_FISCAL_WEEK, StoredTable
-from tillstock.sources.warehouse import Warehouse, loaded_between
+from tillstock.fact.weekly import SHELF_WEEK, add_up_lines, sale_lines, stock_counts, stock_week
+from tillstock.operators.joins import null_safe_join
+from tillstock.operators.shelf_days import both_feeds
+from tillstock.operators.week_grid import WeekGrid
+from tillstock.schemas import FACT_KEY, STOCK_VALUES
+from tillstock.sources.stored_table import StoredTable, fiscal_week
+from tillstock.sources.warehouse import loaded_between
 
 
 class IncrementalFact:
-    """The ledger and the fact under one folder."""
+    """The ledger and the fact under one folder. A row keeps the week it was given on arrival."""
 
-    def __init__(self, spark: SparkSession, folder: str):
-        self._ledger = StoredTable(spark, f"{folder}/ledger", BY_FISCAL_WEEK)
-        self._fact = StoredTable(spark, f"{folder}/fact", BY_FISCAL_WEEK)
+    def __init__(self, spark: SparkSession, folder: str, calendar: DataFrame):
+        self._grid = WeekGrid(calendar)
+        self._ledger = StoredTable(spark, f"{folder}/ledger", fiscal_week())
+        self._fact = StoredTable(spark, f"{folder}/fact", fiscal_week())
 
     def read(self) -> DataFrame:
         """All columns of the weekly fact, and the ``last_batch`` that touched each key."""
         return self._fact.read()
 
-    def load_until(self, warehouse: Warehouse, end: datetime) -> None:
-        """Take in, as the next batch, what was loaded since the last one and before ``end``."""
+    def load_until(self, sales: DataFrame, inventory: DataFrame, end: datetime) -> None:
+        """Take in, as the next batch, the rows loaded since the last one and before ``end``."""
         mark = self._ledger.progress.get("loaded_before")
         start = datetime.fromisoformat(mark) if mark else None
         if start is not None and end <= start:
             self._follow_ledger()
             return
-        self.apply(
-            self._ledger.progress.get("batch", 0) + 1,
-            loaded_between(warehouse.sales, start, end),
-            loaded_between(warehouse.inventory, start, end),
-            warehouse.calendar,
-            loaded_before=end.isoformat(),
-        )
+        new_rows = (loaded_between(feed, start, end) for feed in (sales, inventory))
+        batch = self._ledger.progress.get("batch", 0) + 1
+        self.apply(self.entries(*new_rows), batch, loaded_before=end.isoformat())
+
+    def entries(self, sales: DataFrame, inventory: DataFrame) -> DataFrame:
+        """The ledger's rows for batches or streams of the two feeds."""
+        return both_feeds(sale_lines(sales, self._grid), stock_counts(inventory, self._grid))
 
-    def apply(
-        self, batch: int, sales: DataFrame, inventory: DataFrame, calendar: DataFrame, **notes: Any
-    ) -> None:
+    def apply(self, entries: DataFrame, batch: int, **notes: Any) -> None:
         """Take in a numbered batch. Numbers rise, and one that was seen before adds nothing."""
         self._follow_ledger()
         if not self._ledger.has_batch(batch):
-            self._ledger.append(day_entries(sales, inventory, calendar), batch=batch, **notes)
+            self._ledger.append(entries.withColumn("batch", F.lit(batch)), batch=batch, **notes)
             self._follow_ledger()
 
     def _follow_ledger(self) -> None:
@@ -58,7 +60,19 @@ class IncrementalFact:
         if batch is None or self._fact.has_batch(batch):
             return
         weeks = self._ledger.last_written_partitions()
-        touched_keys = self._ledger.last_written_rows().select(*FACT_KEY).distinct()
-        entries = merge_entries(matching(self._ledger.read(weeks), touched_keys, FACT_KEY))
-        changes = fact_from_entries(entries).selectExpr("*", f"int({batch}) AS last_batch")
+        changes = self._rows_touched_by(batch, self._ledger.read(weeks))
         self._fact.upsert(changes, FACT_KEY, touched=weeks, batch=batch)
+
+    def _rows_touched_by(self, batch: int, entries: DataFrame) -> DataFrame:
+        is_new = F.col("batch") == batch
+        lines = entries.where("NOT is_stock").drop(*STOCK_VALUES)
+        # New lines join the stock rows as bare keys, so one aggregation finds all touched keys.
+        touched = (
+            entries.where("is_stock")
+            .unionByName(lines.where(is_new).select(*SHELF_WEEK, "batch"), allowMissingColumns=True)
+            .groupBy(*SHELF_WEEK)
+            .agg(*stock_week(self._grid), F.bool_or(is_new).alias("is_touched"))
+            .where("is_touched")
+        )
+        rows = add_up_lines(null_safe_join(lines, touched, SHELF_WEEK), self._grid)
+        return rows.withColumn("last_batch", F.lit(batch))

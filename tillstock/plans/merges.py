@@ -1,20 +1,21 @@
 """Merges of deliveries into current tables. Neither the order nor a repeat changes the result."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tillstock.functions.expressions import latest, named, report
+from tillstock.functions.measures import latest, with_doubles
 from tillstock.schemas import INVENTORY, PRODUCT_VALUES, SHELF_DAY, STOCK_VALUES
-from tillstock.sources.stored_table import StoredTable, by_week_of
+from tillstock.sources.stored_table import StoredTable, week_of
 
 
 class CurrentInventory:
     """One row per day and shelf: the count that reached the warehouse last."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self._table = StoredTable(spark, folder, by_week_of("cal_dt"))
+        self._table = StoredTable(spark, folder, week_of("cal_dt"))
 
     def read(self) -> DataFrame:
-        return report(self._table.read(), *INVENTORY)
+        return with_doubles(self._table.read().select(*INVENTORY))
 
     def merge(self, delivery: DataFrame) -> None:
         """Insert new days and update recounted ones, rewriting only the weeks concerned."""
@@ -22,8 +23,8 @@ class CurrentInventory:
 
 
 def _latest_counts(rows: DataFrame) -> DataFrame:
-    winners = {name: latest(name, "loaded_at") for name in STOCK_VALUES}
-    return rows.groupBy(*SHELF_DAY).agg(*named(**winners, loaded_at="max(loaded_at)"))
+    winners = [latest(name, "loaded_at").alias(name) for name in STOCK_VALUES]
+    return rows.groupBy(*SHELF_DAY).agg(*winners, F.max("loaded_at").alias("loaded_at"))
 
 
 class ProductDimension:
@@ -33,7 +34,7 @@ class ProductDimension:
         self._table = StoredTable(spark, folder)
 
     def read(self) -> DataFrame:
-        return report(self._table.read())
+        return with_doubles(self._table.read())
 
     def merge(self, snapshots: DataFrame) -> None:
         """Take in the full copies of one or more nights.
@@ -41,27 +42,23 @@ class ProductDimension:
         A product is deleted on the first night that lacks it, so the table keeps the list of
         all nights merged so far: one date per delivery.
         """
-        delivered = snapshots.selectExpr("collect_set(string(snapshot_dt))").first()[0]
-        nights = sorted({*self._table.progress.get("nights", ()), *delivered})
-        sightings = snapshots.selectExpr(
-            "prod_key",
-            *PRODUCT_VALUES,
-            "snapshot_dt AS first_seen_dt",
-            "snapshot_dt AS last_seen_dt",
-            "date(NULL) AS deleted_dt",
+        night = F.col("snapshot_dt")
+        delivered = snapshots.agg(F.collect_set(night)).first()[0]
+        nights = sorted({*self._table.progress.get("nights", ()), *map(str, delivered)})
+        sightings = snapshots.select(
+            "prod_key", *PRODUCT_VALUES, night.alias("first_seen_dt"), night.alias("last_seen_dt")
         )
-        together = self._table.read(like=sightings).unionByName(sightings)
-        self._table.overwrite(_current_products(together, nights), nights=nights)
+        stored = self._table.read(like=sightings).drop("deleted_dt")
+        current = _current_products(stored.unionByName(sightings), nights)
+        self._table.overwrite(current, nights=nights)
 
 
 def _current_products(sightings: DataFrame, nights: list[str]) -> DataFrame:
-    dates = ", ".join(f"DATE '{night}'" for night in nights)
-    later_nights = f"filter(CAST(array({dates}) AS array<date>), night -> night > last_seen_dt)"
     products = sightings.groupBy("prod_key").agg(
-        *named(
-            **{name: f"max_by({name}, last_seen_dt)" for name in PRODUCT_VALUES},
-            first_seen_dt="min(first_seen_dt)",
-            last_seen_dt="max(last_seen_dt)",
-        )
+        *(F.max_by(name, "last_seen_dt").alias(name) for name in PRODUCT_VALUES),
+        F.min("first_seen_dt").alias("first_seen_dt"),
+        F.max("last_seen_dt").alias("last_seen_dt"),
     )
-    return products.selectExpr("*", f"get({later_nights}, 0) AS deleted_dt")
+    all_nights = F.lit(nights).cast("array<date>")
+    missed_nights = F.filter(all_nights, lambda night: night > F.col("last_seen_dt"))
+    return products.withColumn("deleted_dt", F.array_min(missed_nights))

@@ -7,6 +7,7 @@ therefore resumes at the step it had not finished, and a finished night starts f
 import json
 from dataclasses import dataclass
 from datetime import date
+from functools import partial
 
 from tillstock.landing.folder import missing_files, night_paths
 from tillstock.plans.publish import (
@@ -17,6 +18,7 @@ from tillstock.plans.publish import (
     publish_from_files,
 )
 from tillstock.plans.unload import unload
+from tillstock.session import run_together
 from tillstock.sources.dated import DatedOutput, stamp
 from tillstock.sources.filesystem import Location
 from tillstock.sources.warehouse import Warehouse
@@ -85,9 +87,9 @@ class Night:
     def _publish(self, *names: str) -> None:
         self._require_files()
         paths = night_paths(self.landing_folder, stamp(self.run_date))
-        files = LandedFiles(self.warehouse.spark, paths, numeric_keys=True)
+        files = LandedFiles(self.warehouse.spark, paths, own_unload=True)
         publish_from_files(files, {name: self.outputs[name] for name in names}, self.run_date)
 
     def _register(self) -> None:
-        for name, output in self.outputs.items():
-            output.register(self.tables[name])
+        actions = [partial(self.outputs[name].register, self.tables[name]) for name in OUTPUTS]
+        run_together(self.warehouse.spark, actions)

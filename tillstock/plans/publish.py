@@ -6,22 +6,37 @@ from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tillstock.fact.weekly import day_entries, fact_from_entries, weekly_fact
+from tillstock.fact.as_coded import weekly_fact_as_coded
+from tillstock.fact.as_of import facts_as_of
+from tillstock.fact.metrics import SALES_MEASURES, STOCK_MEASURES
+from tillstock.fact.weekly import weekly_fact
 from tillstock.plans.unload import extract
-from tillstock.schemas import CALENDAR, SALE_COLUMNS, STOCK_COLUMNS, WEEK, ddl, with_text_keys
+from tillstock.schemas import CALENDAR, INVENTORY, SALES, SHELF, WEEK, ddl, with_text_keys
 from tillstock.session import run_together
-from tillstock.sources.csv_files import read_csv, typed
-from tillstock.sources.dated import DatedOutput, DimensionOutput, FactOutput, stamp
+from tillstock.sources.csv_files import as_written, read_csv, typed
+from tillstock.sources.dated import DatedOutput, DimensionOutput, FactOutput, stamp, stamp_of
 from tillstock.sources.scratch import stage
-from tillstock.sources.warehouse import Warehouse, dated_through
+from tillstock.sources.warehouse import Warehouse
 
 DIMENSIONS = ("store", "product", "calendar")
 OUTPUTS = ("fact", *DIMENSIONS)
 
+# Makes a fact from the sales, the inventory and the calendar.
 FactLayout = Callable[[DataFrame, DataFrame, DataFrame], DataFrame]
 
-_WEEKS = {column: CALENDAR[column] for column in ("cal_dt", *WEEK)}
+_FACT_INPUTS = {
+    "sales": {name: SALES[name] for name in ("trans_dt", *SHELF, *SALES_MEASURES)},
+    "inventory": {name: INVENTORY[name] for name in ("cal_dt", *SHELF, *STOCK_MEASURES)},
+    "calendar": {name: CALENDAR[name] for name in ("cal_dt", *WEEK)},
+}
+
+
+def as_coded_layout(sales: DataFrame, inventory: DataFrame, calendar: DataFrame) -> DataFrame:
+    """The as-coded fact of CSV feeds. It reads each several times, so they are parsed first."""
+    parsing = [partial(stage, sales, "sales"), partial(stage, inventory, "inventory")]
+    return weekly_fact_as_coded(*run_together(sales.sparkSession, parsing), calendar)
 
 
 def outputs_under(
@@ -36,30 +51,29 @@ def outputs_under(
 class LandedFiles:
     """A night's five CSV files, by table name.
 
-    Keys stay text unless ``numeric_keys`` is set, because a cast would merge ``01`` with ``1``
-    and lose ``A1``. ``null_text`` is how the sender spells null, if not as an empty field.
+    Keys stay text, because a cast would merge ``01`` with ``1`` and lose ``A1``, and
+    ``null_text`` is how the sender spells null. Only this library's ``own_unload`` is read back
+    with the types of the warehouse.
     """
 
     spark: SparkSession
     paths: Mapping[str, str]
-    numeric_keys: bool = False
+    own_unload: bool = False
     null_text: str = ""
 
     def output_rows(self, name: str, layout: FactLayout) -> DataFrame:
         """The fact in the given layout, or a dimension exactly as it was delivered."""
         if name in DIMENSIONS:
             return self._text(name)
-        return layout(
-            self._typed("sales", SALE_COLUMNS),
-            self._typed("inventory", STOCK_COLUMNS),
-            self._typed("calendar", _WEEKS),
-        )
+        return layout(*(self._typed(table, columns) for table, columns in _FACT_INPUTS.items()))
 
     def _text(self, name: str) -> DataFrame:
         return read_csv(self.spark, self.paths[name], name in DIMENSIONS, self.null_text)
 
     def _typed(self, name: str, columns: Mapping[str, str]) -> DataFrame:
-        return typed(self._text(name), columns if self.numeric_keys else with_text_keys(columns))
+        if self.own_unload:
+            return typed(self._text(name), columns, as_written)
+        return typed(self._text(name), with_text_keys(columns))
 
 
 def publish_from_files(
@@ -85,7 +99,7 @@ def publish_from_tables(
     run_date: date,
 ) -> DataFrame:
     """Publish the fact of all rows in three Parquet tables, and return it as published."""
-    inputs = ((sales_path, SALE_COLUMNS), (inventory_path, STOCK_COLUMNS), (calendar_path, _WEEKS))
+    inputs = zip((sales_path, inventory_path, calendar_path), _FACT_INPUTS.values())
     fact = weekly_fact(*(spark.read.schema(ddl(columns)).parquet(path) for path, columns in inputs))
     output = FactOutput(spark, fact_folder)
     output.write(fact, stamp(run_date))
@@ -95,26 +109,17 @@ def publish_from_tables(
 def backfill(
     warehouse: Warehouse, outputs: Mapping[str, DatedOutput], run_dates: Sequence[date]
 ) -> None:
-    """Publish the given outputs straight from the warehouse, as of each run date.
+    """Publish the given outputs straight from the warehouse, as of each run date."""
+    runs = sorted({stamp(run_date) for run_date in run_dates})
 
-    The feeds are read and reduced once; each date's fact adds up the entries through that date.
-    """
-    entries = day_entries(
-        dated_through(warehouse.sales, "trans_dt", max(run_dates)),
-        dated_through(warehouse.inventory, "cal_dt", max(run_dates)),
-        warehouse.calendar,
-    )
-    if "fact" in outputs and len(run_dates) > 1:
-        entries = stage(entries, "entries")
-
-    def publish(name: str, run_date: date) -> None:
+    def publish(name: str) -> None:
         if name in DIMENSIONS:
-            rows = extract(warehouse, name, run_date)
+            rows = extract(warehouse, name)
+            for run in runs:
+                outputs[name].write(rows, run)
         else:
-            rows = fact_from_entries(dated_through(entries, "cal_dt", run_date))
-        outputs[name].write(rows, stamp(run_date))
+            facts = facts_as_of(warehouse.sales, warehouse.inventory, warehouse.calendar, run_dates)
+            stamped = facts.withColumn("run", stamp_of(F.col("run_date"))).drop("run_date")
+            outputs[name].write_runs(stamped, runs)
 
-    run_together(
-        warehouse.spark,
-        [partial(publish, name, day) for day in sorted(set(run_dates)) for name in outputs],
-    )
+    run_together(warehouse.spark, [partial(publish, name) for name in outputs])

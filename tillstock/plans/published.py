@@ -4,42 +4,42 @@ from collections.abc import Mapping
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tillstock.functions.expressions import named, report
+from tillstock.functions.measures import exact_sum
 from tillstock.schemas import WEEK
 from tillstock.sources.dated import DatedOutput
 
-
-def _exact_sum(column: str) -> str:
-    """The fact stores cents as doubles; as decimals they add up the same in any order."""
-    return f"sum(CAST({column} AS decimal(28, 2)))"
+_REPORTED_MEASURES = (
+    "total_sales_amt",
+    "total_weekly_cost",
+    "inventory_on_hand_qty",
+    "potential_low_stock_impact",
+    "no_stock_impact",
+)
 
 
 def totals_by_run(fact_table: DataFrame) -> DataFrame:
     """Rows, quantity and amount per run and week, from the table over all stored runs."""
-    runs = fact_table.withColumnRenamed("date", "run_date").groupBy("run_date", *WEEK)
-    return report(
-        runs.agg(
-            *named(
-                fact_rows="count(*)",
-                total_sales_qty=_exact_sum("total_sales_qty"),
-                total_sales_amt=_exact_sum("total_sales_amt"),
-            )
-        )
+    return fact_table.groupBy(F.col("date").alias("run_date"), *WEEK).agg(
+        F.count("*").alias("fact_rows"),
+        exact_sum("total_sales_qty").alias("total_sales_qty"),
+        exact_sum("total_sales_amt").alias("total_sales_amt"),
     )
 
 
 def run_summary(spark: SparkSession, tables: Mapping[str, str], run: str) -> DataFrame:
     """The rows of one run in each registered table, and the sales amount in the fact."""
+    run_date = F.lit(int(run))
 
     def measure(output: str) -> DataFrame:
-        amount = _exact_sum("total_sales_amt") if output == "fact" else "NULL"
-        rows = spark.table(tables[output]).where(f"date = {run}")
-        return rows.selectExpr(
-            f"'{output}' AS output_name",
-            f"{run} AS run_date",
-            "count(*) AS row_count",
-            f"double({amount}) AS total_sales_amt",
+        amount = exact_sum("total_sales_amt") if output == "fact" else F.lit(None).cast("double")
+        rows = spark.table(tables[output]).where(F.col("date") == run_date)
+        return rows.select(
+            F.lit(output).alias("output_name"),
+            run_date.alias("run_date"),
+            F.count("*").alias("row_count"),
+            amount.alias("total_sales_amt"),
         )
 
     return reduce(DataFrame.unionByName, map(measure, tables))
@@ -56,28 +56,18 @@ def region_category_report(outputs: Mapping[str, DatedOutput]) -> DataFrame:
     """Weekly sales, cost and stock impact by region and category, from the newest run."""
     run = newest_complete_run(outputs)
     fact = outputs["fact"].read(run)
-    key_types = dict(fact.dtypes)
 
     def lookup(dimension: str, key: str, name: str) -> DataFrame:
-        rows = outputs[dimension].read(run)
-        return rows.selectExpr(f"try_cast({key} AS {key_types[key]}) AS {key}", name)
-
-    measures = (
-        "total_sales_amt",
-        "total_weekly_cost",
-        "inventory_on_hand_qty",
-        "potential_low_stock_impact",
-        "no_stock_impact",
-    )
-    return report(
+        as_in_fact = F.col(key).try_cast(fact.schema[key].dataType)
+        return outputs[dimension].read(run).select(as_in_fact.alias(key), name)
+
+    return (
         fact.join(lookup("store", "store_key", "region_name"), "store_key", "left")
         .join(lookup("product", "prod_key", "category_name"), "prod_key", "left")
         .groupBy(*WEEK, "region_name", "category_name")
         .agg(
-            *named(
-                fact_rows="count(*)",
-                **{measure: _exact_sum(measure) for measure in measures},
-                no_stock_instances="sum(no_stock_instances)",
-            )
+            F.count("*").alias("fact_rows"),
+            *(exact_sum(name).alias(name) for name in _REPORTED_MEASURES),
+            F.sum("no_stock_instances").alias("no_stock_instances"),
         )
     )

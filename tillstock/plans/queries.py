@@ -1,14 +1,14 @@
 """Trial runs of the batch jobs: each runs in a scratch folder and returns what it stored."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date, datetime
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillstock.defaults import LOAD_CUTOFFS, RUN_DATE
-from tillstock.fact import as_coded
-from tillstock.functions.expressions import report
+from tillstock.functions.measures import with_doubles
 from tillstock.landing.folder import night_paths
 from tillstock.plans import published
 from tillstock.plans.catch_up import catch_up, nightly_facts
@@ -17,6 +17,7 @@ from tillstock.plans.merges import CurrentInventory, ProductDimension
 from tillstock.plans.nightly import Night
 from tillstock.plans.publish import (
     LandedFiles,
+    as_coded_layout,
     backfill,
     outputs_under,
     publish_from_files,
@@ -24,7 +25,7 @@ from tillstock.plans.publish import (
 )
 from tillstock.plans.unload import extract, unload, unload_report
 from tillstock.schemas import FACT_KEY, INVENTORY, SALES
-from tillstock.sources.csv_files import read_csv, typed
+from tillstock.sources.csv_files import as_written, read_csv, typed
 from tillstock.sources.dated import DimensionOutput, FactOutput, stamp
 from tillstock.sources.scratch import scratch_folder
 from tillstock.sources.warehouse import Warehouse, load_batches
@@ -39,20 +40,21 @@ def warehouse_unload(spark: SparkSession, data_dir: str, run_date: date = RUN_DA
     return unload_report(spark, counts, run_date)
 
 
-def _unloaded(spark: SparkSession, data_dir: str, name: str, run_date: date) -> DataFrame:
-    landing = scratch_folder(spark, "landing")
-    unload(Warehouse(spark, data_dir), landing, run_date, names=[name])
-    return read_csv(spark, night_paths(landing, stamp(run_date))[name])
+def _unloaded(tables: Warehouse, name: str, columns: Mapping[str, str], day: date) -> DataFrame:
+    landing = scratch_folder(tables.spark, "landing")
+    unload(tables, landing, day, names=[name])
+    text = read_csv(tables.spark, night_paths(landing, stamp(day))[name])
+    return with_doubles(typed(text, columns, as_written))
 
 
 def extract_sales(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """Unload the sales through the run date as CSV, and read every value back."""
-    return report(typed(_unloaded(spark, data_dir, "sales", run_date), SALES))
+    return _unloaded(Warehouse(spark, data_dir), "sales", SALES, run_date)
 
 
 def extract_inventory(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """Unload the stock rows through the run date as CSV, and read every value back."""
-    return report(typed(_unloaded(spark, data_dir, "inventory", run_date), INVENTORY))
+    return _unloaded(Warehouse(spark, data_dir), "inventory", INVENTORY, run_date)
 
 
 def _published_copy(spark: SparkSession, data_dir: str, name: str, run_date: date) -> DataFrame:
@@ -78,7 +80,8 @@ def dim_calendar(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE)
 
 def weekly_fact(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """Build and publish the weekly fact: thirteen metrics, one row per week, store and product."""
-    paths = map(Warehouse(spark, data_dir).path, ("pos_sales", "store_inventory", "fiscal_calendar"))
+    tables = Warehouse(spark, data_dir)
+    paths = [tables.path(name) for name in ("pos_sales", "store_inventory", "fiscal_calendar")]
     return publish_from_tables(spark, *paths, scratch_folder(spark, "fact"), run_date)
 
 
@@ -88,9 +91,9 @@ def weekly_fact_as_coded(
     """From five CSV files to the dimensions and the as-coded fact, with several rows per key."""
     folder = scratch_folder(spark, "as_coded")
     unload(Warehouse(spark, data_dir), f"{folder}/landing", run_date, all_dates=True)
-    files = LandedFiles(spark, night_paths(f"{folder}/landing", stamp(run_date)), numeric_keys=True)
+    files = LandedFiles(spark, night_paths(f"{folder}/landing", stamp(run_date)), own_unload=True)
     outputs = outputs_under(spark, f"{folder}/fact", f"{folder}/dimensions")
-    publish_from_files(files, outputs, run_date, as_coded.weekly_fact_as_coded)
+    publish_from_files(files, outputs, run_date, as_coded_layout)
     return outputs["fact"].read(stamp(run_date)).drop("run_date")
 
 
@@ -99,9 +102,11 @@ def weekly_fact_from_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Warehouse(spark, data_dir)
     output = FactOutput(spark, scratch_folder(spark, "fact"))
     if nights := catch_up(tables.landing_lines, tables.calendar, output):
-        return output.read(*nights).selectExpr("run_date", "* EXCEPT (run_date)")
-    no_rows = nightly_facts(tables.landing_lines, tables.calendar, nights)
-    return no_rows.selectExpr("int(run) AS run_date", "* EXCEPT (run)")
+        facts = output.read(*nights)
+    else:
+        no_rows = nightly_facts(tables.landing_lines, tables.calendar, nights)
+        facts = no_rows.withColumn("run_date", F.col("run").cast("int")).drop("run")
+    return facts.select("run_date", *facts.drop("run_date").columns)
 
 
 def fact_snapshot_table(
@@ -150,9 +155,10 @@ def weekly_fact_incremental(
     spark: SparkSession, data_dir: str, cutoffs: Sequence[datetime] = LOAD_CUTOFFS
 ) -> DataFrame:
     """Load history into a stored fact batch by batch, updating only the keys each one touches."""
-    fact = IncrementalFact(spark, scratch_folder(spark, "incremental"))
+    tables = Warehouse(spark, data_dir)
+    fact = IncrementalFact(spark, scratch_folder(spark, "incremental"), tables.calendar)
     for end in (*cutoffs, datetime.max):
-        fact.load_until(Warehouse(spark, data_dir), end)
+        fact.load_until(tables.sales, tables.inventory, end)
     return fact.read().select(
         *FACT_KEY,
         "total_sales_qty",
@@ -179,6 +185,7 @@ def product_dim_merge(
     """Merge the nightly product copies into one dimension that marks vanished products."""
     snapshots = Warehouse(spark, data_dir).product_snapshots
     dimension = ProductDimension(spark, scratch_folder(spark, "products"))
-    dimension.merge(snapshots.where(f"snapshot_dt <= DATE '{first_load_through}'"))
-    dimension.merge(snapshots.where(f"snapshot_dt > DATE '{first_load_through}'"))
+    is_first_load = F.col("snapshot_dt") <= first_load_through
+    dimension.merge(snapshots.where(is_first_load))
+    dimension.merge(snapshots.where(~is_first_load))
     return dimension.read()

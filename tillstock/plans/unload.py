@@ -24,7 +24,7 @@ EXTRACTS = {
 }
 
 
-def extract(warehouse: Warehouse, name: str, through: date | None) -> DataFrame:
+def extract(warehouse: Warehouse, name: str, through: date | None = None) -> DataFrame:
     """One extract with all the columns its table has; ``through=None`` takes every row."""
     table, date_column = EXTRACTS[name]
     rows = warehouse.table(table)
@@ -52,10 +52,9 @@ def unload(
 
 def unload_report(spark: SparkSession, counts: Mapping[str, int], run_date: date) -> DataFrame:
     """The counts that ``unload`` returned, one row per file."""
-    rows = ", ".join(
-        f"({order}, '{name}', '{file_name(name, stamp(run_date))}', {count}L)"
+    files = [
+        (order, name, file_name(name, stamp(run_date)), count)
         for order, (name, count) in enumerate(counts.items(), start=1)
-    )
-    return spark.sql(f"VALUES {rows}").toDF(
-        "unload_order", "table_name", "file_name", "rows_unloaded"
-    )
+    ]
+    columns = "unload_order int, table_name string, file_name string, rows_unloaded bigint"
+    return spark.createDataFrame(files, columns)

@@ -1,31 +1,30 @@
 """Products that are bought together."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tillstock.functions.expressions import named, ratio
+from tillstock.functions.measures import as_double, or_zero, ratio
 from tillstock.operators.co_occurrence import CoOccurrence, co_occurrence
 from tillstock.operators.graph import connected_components
 from tillstock.sources.scratch import stage
 
 
 def _bought_together(sales: DataFrame, min_receipts: int) -> CoOccurrence:
-    bought = sales.where("trans_id IS NOT NULL AND prod_key IS NOT NULL AND sales_qty > 0")
-    return co_occurrence(bought.selectExpr("trans_id AS basket", "prod_key AS item"), min_receipts)
+    bought = sales.where("sales_qty > 0").select("trans_id", "prod_key").dropna()
+    return co_occurrence(bought.toDF("basket", "item"), min_receipts)
 
 
 def product_pair_affinity(sales: DataFrame, min_receipts: int) -> DataFrame:
     """The pairs on at least ``min_receipts`` receipts, with confidence both ways and lift."""
     counts = _bought_together(sales, min_receipts)
-    lift = ratio(f"shared * {counts.baskets}D", "double(baskets_a) * baskets_b")
-    return counts.pairs.selectExpr(
-        "item_a AS prod_a",
-        "item_b AS prod_b",
-        "shared AS pair_receipts",
-        "baskets_a AS receipts_a",
-        "baskets_b AS receipts_b",
-        f"{ratio('shared', 'baskets_a')} AS confidence_ab",
-        f"{ratio('shared', 'baskets_b')} AS confidence_ba",
-        f"{lift} AS lift",
+    pairs = counts.pairs.toDF("prod_a", "prod_b", "pair_receipts", "receipts_a", "receipts_b")
+    both, with_a, with_b = map(as_double, ("pair_receipts", "receipts_a", "receipts_b"))
+    return pairs.withColumns(
+        {
+            "confidence_ab": ratio(both, with_a),
+            "confidence_ba": ratio(both, with_b),
+            "lift": ratio(both * counts.baskets, with_a * with_b),
+        }
     )
 
 
@@ -36,17 +35,17 @@ def co_purchase_groups(sales: DataFrame, min_receipts: int, one_in: int) -> Data
     ``one_in`` of the receipts of each, which keeps best sellers from linking everything.
     """
     counts = _bought_together(sales, min_receipts)
-    strong = counts.pairs.where(f"shared * {one_in} >= greatest(baskets_a, baskets_b)")
-    links = stage(strong.selectExpr("item_a AS low", "item_b AS high"), "links")
-    degrees = links.selectExpr("explode(array(low, high)) AS node").groupBy("node").count()
+    strong = counts.pairs.where(F.col("shared") * one_in >= F.greatest("baskets_a", "baskets_b"))
+    links = stage(strong.select("item_a", "item_b").toDF("low", "high"), "links")
+    ends = links.select(F.explode(F.array("low", "high")).alias("prod_key"))
     members = (
-        counts.items.selectExpr("item AS node")
-        .join(connected_components(links), "node", "left")
-        .selectExpr("node", "coalesce(component, node) AS group_key")
+        counts.items.withColumnRenamed("item", "prod_key")
+        .join(connected_components(links).toDF("prod_key", "component"), "prod_key", "left")
+        .withColumn("group_key", F.coalesce("component", "prod_key"))
     )
-    sizes = members.groupBy("group_key").agg(*named(group_size="count(*)"))
+    sizes = members.groupBy("group_key").agg(F.count("*").alias("group_size"))
     return (
-        members.join(degrees, "node", "left")
+        members.join(ends.groupBy("prod_key").count(), "prod_key", "left")
         .join(sizes, "group_key")
-        .selectExpr("node AS prod_key", "group_key", "group_size", "coalesce(count, 0) AS links")
+        .select("prod_key", "group_key", "group_size", or_zero("count").alias("links"))
     )

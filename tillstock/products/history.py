@@ -1,11 +1,12 @@
 """What a product was at a given time, and what it has been replaced by since."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
-from tillstock.functions.expressions import named, only_if, over, report, total
+from tillstock.functions.measures import PRODUCT_PLACES, or_zero, tally, total, with_doubles
 from tillstock.operators.graph import follow_chains
 from tillstock.operators.joins import as_of_join
-from tillstock.operators.periods import with_next, with_periods
+from tillstock.operators.periods import night_sequence, with_periods
 from tillstock.schemas import PRODUCT_SNAPSHOTS, PRODUCT_VALUES, WEEK
 
 
@@ -14,39 +15,43 @@ def product_history(snapshots: DataFrame) -> DataFrame:
 
     ``valid_to`` is the first night after the version, exclusive, and null while it is current.
     """
-    nights = with_next(snapshots, "snapshot_dt")
-    sightings = snapshots.select(*PRODUCT_SNAPSHOTS).distinct().join(nights, "snapshot_dt")
-    by_night = over(["prod_key"], "snapshot_dt")
-    values = ", ".join(PRODUCT_VALUES)
-    unchanged = f"lag(struct(next_snapshot_dt, {values})) {by_night}"
+    by_night = Window.partitionBy("prod_key").orderBy("snapshot_dt")
+    values = F.struct(*PRODUCT_VALUES)
+    follows_on = F.lag("next_snapshot_dt").over(by_night).eqNullSafe(F.col("snapshot_dt"))
+    unchanged = F.lag(values).over(by_night).eqNullSafe(values)
     versions = (
-        sightings.selectExpr("*", f"NOT struct(snapshot_dt, {values}) <=> {unchanged} AS is_new")
-        .selectExpr("*", f"int(count_if(is_new) {by_night}) AS version_no")
+        snapshots.select(*PRODUCT_SNAPSHOTS)
+        .distinct()
+        .join(night_sequence(snapshots, "snapshot_dt"), "snapshot_dt")
+        .withColumn("is_new", ~(follows_on & unchanged))
+        .withColumn("version_no", F.count_if("is_new").over(by_night).cast("int"))
         .groupBy("prod_key", "version_no", *PRODUCT_VALUES)
         .agg(
-            *named(valid_from="min(snapshot_dt)", valid_to="max_by(next_snapshot_dt, snapshot_dt)")
+            F.min("snapshot_dt").alias("valid_from"),
+            F.max_by("next_snapshot_dt", "snapshot_dt").alias("valid_to"),
         )
+        .select("prod_key", "version_no", "valid_from", "valid_to", *PRODUCT_VALUES)
     )
-    return report(versions, "prod_key", "version_no", "valid_from", "valid_to", *PRODUCT_VALUES)
+    return with_doubles(versions)
 
 
 def category_sales_as_of(sales: DataFrame, snapshots: DataFrame, calendar: DataFrame) -> DataFrame:
     """Weekly sales under the category and list price that each product had on the day of sale."""
-    product_days = sales.groupBy("prod_key", *named(cal_dt="trans_dt")).agg(
-        *named(lines="count(*)", amount="sum(sales_amt)", units="sum(sales_qty)")
+    product_days = sales.groupBy("prod_key", F.col("trans_dt").alias("cal_dt")).agg(
+        F.count("*").alias("lines"),
+        total("sales_amt").alias("amount"),
+        total("sales_qty").alias("units"),
     )
-    states = snapshots.selectExpr(
-        "prod_key", "snapshot_dt AS cal_dt", "category_name", "list_price"
+    states = snapshots.select(
+        "prod_key", F.col("snapshot_dt").alias("cal_dt"), "category_name", "list_price"
     ).distinct()
-    return report(
+    return (
         with_periods(as_of_join(product_days, states, ["prod_key"], "cal_dt"), calendar)
         .groupBy(*WEEK, "category_name")
         .agg(
-            *named(
-                line_count=total("lines"),
-                revenue=total("amount"),
-                list_value=total("units * list_price"),
-            )
+            tally("lines").alias("line_count"),
+            total("amount").alias("revenue"),
+            total(F.col("units") * F.col("list_price"), places=PRODUCT_PLACES).alias("list_value"),
         )
     )
 
@@ -56,15 +61,17 @@ def product_successor_sales(products: DataFrame, sales: DataFrame) -> DataFrame:
 
     A product whose chain of successors runs into a loop stays a line of its own.
     """
-    chains = follow_chains(products.selectExpr("prod_key AS node", "replaced_by_key AS successor"))
-    revenues = sales.groupBy(*named(node="prod_key")).agg(*named(revenue="sum(sales_amt)"))
-    members = chains.join(revenues, "node", "left").selectExpr(
-        "node AS prod_key",
-        "IF(ended, target, node) AS final_prod_key",
-        f"int({only_if('ended', 'hops')}) AS hops",
-        "NOT ended AS in_loop",
-        "coalesce(revenue, 0) AS own_revenue",
+    links = products.select("prod_key", "replaced_by_key").toDF("node", "successor")
+    chains = follow_chains(links).withColumnRenamed("node", "prod_key")
+    revenues = sales.groupBy("prod_key").agg(total("sales_amt").alias("revenue"))
+    ended = F.col("ended")
+    members = chains.join(revenues, "prod_key", "left").select(
+        "prod_key",
+        F.when(ended, F.col("target")).otherwise(F.col("prod_key")).alias("final_prod_key"),
+        F.when(ended, F.col("hops")).cast("int").alias("hops"),
+        (~ended).alias("in_loop"),
+        or_zero("revenue").alias("own_revenue"),
     )
     # Summed and joined back, because one line may hold much of the range: too much for a window.
-    lines = members.groupBy("final_prod_key").agg(*named(line_revenue="sum(own_revenue)"))
-    return report(members.join(lines, "final_prod_key"), *members.columns, "line_revenue")
+    lines = members.groupBy("final_prod_key").agg(total("own_revenue").alias("line_revenue"))
+    return members.join(lines, "final_prod_key").select(*members.columns, "line_revenue")

@@ -1,9 +1,10 @@
 """How demand answers to promotions and prices."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tillstock.fact.metrics import weekly_sums
-from tillstock.functions.expressions import all_present, named, positive_ratio, ratio, total
+from tillstock.functions.measures import exact_sum, positive_ratio, ratio, total
 from tillstock.operators.shelf_days import shelf_days
 from tillstock.schemas import FACT_KEY, SHELF
 
@@ -13,20 +14,21 @@ NEGLIGIBLE = 1e-6
 
 def promotion_lift(sales: DataFrame, inventory: DataFrame) -> DataFrame:
     """Per product: mean daily units and margin on promotion against regular days, while stocked."""
-    days = shelf_days(sales, inventory, units="sum(sales_qty)", margin="sum(sales_mgrn)")
-    kinds = {"promo": "promotion_flg = 1", "regular": "promotion_flg = 0"}
-    counts = {f"{kind}_days": f"count_if({test})" for kind, test in kinds.items()}
-    means = {
-        f"{kind}_{measure}": ratio(total(measure, where=test), f"count_if({test})")
-        for measure in ("units", "margin")
-        for kind, test in kinds.items()
-    }
+    measures = {"units": exact_sum("sales_qty"), "margin": exact_sum("sales_mgrn")}
+    kinds = {"promo": F.col("promotion_flg") == 1, "regular": F.col("promotion_flg") == 0}
+    counts = [F.count_if(is_kind).alias(f"{kind}_days") for kind, is_kind in kinds.items()]
+    means = [
+        ratio(total(measure, where=is_kind), F.count_if(is_kind)).alias(f"{kind}_{measure}")
+        for measure in measures
+        for kind, is_kind in kinds.items()
+    ]
     return (
-        days.where("out_of_stock_flg = 0")
+        shelf_days(sales, inventory, **measures)
+        .where("out_of_stock_flg = 0")
         .groupBy("prod_key")
-        .agg(*named(**counts, **means))
+        .agg(*counts, *means)
         .where("promo_days > 0 AND regular_days > 0")
-        .selectExpr("*", f"{positive_ratio('promo_units', 'regular_units')} AS lift")
+        .withColumn("lift", positive_ratio("promo_units", "regular_units"))
     )
 
 
@@ -36,19 +38,23 @@ def price_elasticity(sales: DataFrame, calendar: DataFrame, products: DataFrame)
     Centring on the shelf keeps dear products and small stores from posing as price effects. The
     centred sums are each shelf's variance and covariance, so no point is revisited.
     """
-    points = (
+    shelves = (
         weekly_sums(sales.where("sales_qty > 0 AND sales_amt > 0"), calendar)
-        .where(all_present(FACT_KEY))
-        .selectExpr(*SHELF, f"ln({ratio('sales_amt', 'sales_qty')}) AS x", "ln(sales_qty) AS y")
+        .dropna(subset=FACT_KEY)
+        .withColumns({"x": F.ln(ratio("sales_amt", "sales_qty")), "y": F.ln("sales_qty")})
+        .groupBy(*SHELF)
+        .agg(
+            F.count("*").alias("points"),
+            F.regr_sxx("y", "x").alias("xx"),
+            F.regr_sxy("y", "x").alias("xy"),
+        )
     )
-    shelves = points.groupBy(*SHELF).agg(
-        *named(points="count(*)", xx="regr_sxx(y, x)", xy="regr_sxy(y, x)")
-    )
-    slope = ratio("sum(xy)", "sum(xx)")
-    elasticity = f"""CASE WHEN sum(xx) < {NEGLIGIBLE} THEN NULL
-                     WHEN abs({slope}) < {NEGLIGIBLE} THEN 0 ELSE {slope} END"""
+    slope = F.when(F.sum("xx") >= NEGLIGIBLE, ratio(F.sum("xy"), F.sum("xx")))
     return (
         shelves.join(products.select("prod_key", "category_name"), "prod_key", "left")
         .groupBy("category_name")
-        .agg(*named(points="sum(points)", elasticity=elasticity))
+        .agg(
+            F.sum("points").alias("points"),
+            F.when(F.abs(slope) < NEGLIGIBLE, 0.0).otherwise(slope).alias("elasticity"),
+        )
     )

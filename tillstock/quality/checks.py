@@ -1,32 +1,34 @@
 """Row-level checks of the feeds: a report of faults, and a quarantine for unusable sales."""
 
 from collections.abc import Mapping
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from tillstock.functions.expressions import all_present, named, only_if, total
+from tillstock.functions.measures import tally
+from tillstock.operators.periods import with_periods
 from tillstock.schemas import SALE_COLUMNS, SHELF, SHELF_DAY
-from tillstock.sources.scratch import write_table
-
-_REJECTIONS = {
-    "date": "is_listed IS NULL",
-    "store": "is_known_store IS NULL",
-    "product": "is_known_product IS NULL",
-    "measure": "sales_qty IS NULL OR sales_amt IS NULL",
-}
+from tillstock.session import run_together
 
 
 def _mark_listed(rows: DataFrame, calendar: DataFrame, date_column: str) -> DataFrame:
-    days = calendar.selectExpr(f"cal_dt AS {date_column}", "TRUE AS is_listed")
-    return rows.join(days, date_column, "left")
+    """Add ``listed_date``, which is null unless the calendar has the row's date."""
+    days = calendar.withColumn("listed_date", F.col("cal_dt"))
+    return with_periods(rows, days, date_column, ["listed_date"])
 
 
 def _mark_known(rows: DataFrame, stores: DataFrame, products: DataFrame) -> DataFrame:
-    store_keys = stores.selectExpr("store_key", "TRUE AS is_known_store")
-    product_keys = products.selectExpr("prod_key", "TRUE AS is_known_product")
+    """Add ``known_store`` and ``known_product``, which are null unless the key is known."""
+    store_keys = stores.select("store_key", F.lit(True).alias("known_store"))
+    product_keys = products.select("prod_key", F.lit(True).alias("known_product"))
     return rows.join(store_keys, "store_key", "left").join(product_keys, "prod_key", "left")
 
 
+def _unmatched(value: str, mark: str) -> Column:
+    return tally("copies", where=F.isnotnull(value) & F.isnull(mark))
+
+
 def input_quality_report(
     sales: DataFrame,
     inventory: DataFrame,
@@ -36,62 +38,84 @@ def input_quality_report(
 ) -> DataFrame:
     """The failing rows per table and check, from one pass over each table."""
 
-    def tally(table: str, groups: DataFrame, day: str, faults: Mapping[str, str]) -> DataFrame:
+    def report(table: str, groups: DataFrame, day: str, own: Mapping[str, Column]) -> DataFrame:
         """``groups`` stand for ``copies`` rows each. Keys are looked up once per shelf."""
-        sums = {
-            "unlisted_date": total("copies", where=f"{day} IS NOT NULL AND is_listed IS NULL"),
-            **{name: total(failing_rows) for name, failing_rows in faults.items()},
-        }
+        faults = {"unlisted_date": _unmatched(day, "listed_date"), **own}
         shelves = (
             _mark_listed(groups, calendar, day)
             .groupBy(*SHELF)
-            .agg(*named(copies="sum(copies)", **sums))
+            .agg(tally("copies").alias("copies"), *(faults[name].alias(name) for name in faults))
+        )
+        totals = _mark_known(shelves, stores, products).agg(
+            tally("copies").alias("total_rows"),
+            _unmatched("store_key", "known_store").alias("unknown_store"),
+            _unmatched("prod_key", "known_product").alias("unknown_product"),
+            *(tally(name).alias(name) for name in faults),
         )
-        checks = {
-            "unknown_store": total("copies", "store_key IS NOT NULL AND is_known_store IS NULL"),
-            "unknown_product": total("copies", "prod_key IS NOT NULL AND is_known_product IS NULL"),
-            **{name: total(name) for name in sums},
-        }
-        return (
-            _mark_known(shelves, stores, products)
-            .agg(*named(total_rows=total("copies"), **checks))
-            .unpivot("total_rows", list(checks), "check_name", "failed_rows")
-            .selectExpr(f"'{table}' AS table_name", "check_name", "failed_rows", "total_rows")
+        return totals.unpivot("total_rows", None, "check_name", "failed_rows").select(
+            F.lit(table).alias("table_name"), "check_name", "failed_rows", "total_rows"
         )
 
-    distinct_lines = sales.groupBy(*SALE_COLUMNS).agg(*named(copies="count(*)"))
-    sales_faults = {
-        "null_key": f"IF({all_present([*SHELF, 'trans_dt'])}, 0, copies)",
-        "margin_mismatch": "IF(sales_mgrn <> sales_amt - sales_cost, copies, 0)",
-        "repeated_row": "copies - 1",
+    sales_report = report("pos_sales", _distinct_lines(sales), "trans_dt", _sales_faults())
+    stock_report = report("store_inventory", _counted_days(inventory), "cal_dt", _stock_faults())
+    return sales_report.unionByName(stock_report)
+
+
+def _distinct_lines(sales: DataFrame) -> DataFrame:
+    return sales.groupBy(*SALE_COLUMNS).agg(F.count("*").alias("copies"))
+
+
+def _sales_faults() -> dict[str, Column]:
+    lacks_key = F.isnull("store_key") | F.isnull("prod_key") | F.isnull("trans_dt")
+    wrong_margin = F.col("sales_mgrn") != F.col("sales_amt") - F.col("sales_cost")
+    return {
+        "null_key": tally("copies", where=lacks_key),
+        "margin_mismatch": tally("copies", where=wrong_margin),
+        "repeated_row": tally("copies") - F.count("*"),
     }
-    counted_days = inventory.groupBy(*SHELF_DAY).agg(
-        *named(
-            copies="count(*)",
-            negative="count_if(inventory_on_hand_qty < 0)",
-            contradicted="count_if(out_of_stock_flg = int(inventory_on_hand_qty > 0))",
-        )
+
+
+def _counted_days(inventory: DataFrame) -> DataFrame:
+    on_hand, flag = F.col("inventory_on_hand_qty"), F.col("out_of_stock_flg")
+    contradicted = ((flag == 1) & (on_hand > 0)) | ((flag == 0) & (on_hand <= 0))
+    return inventory.groupBy(*SHELF_DAY).agg(
+        F.count("*").alias("copies"),
+        F.count_if(on_hand < 0).alias("negative"),
+        F.count_if(contradicted).alias("contradicted"),
     )
-    stock_faults = {
-        "repeated_key": "copies - 1",
-        "negative_stock": "negative",
-        "flag_mismatch": "contradicted",
+
+
+def _stock_faults() -> dict[str, Column]:
+    return {
+        "repeated_key": tally("copies") - F.count("*"),
+        "negative_stock": tally("negative"),
+        "flag_mismatch": tally("contradicted"),
     }
-    return tally("pos_sales", distinct_lines, "trans_dt", sales_faults).unionByName(
-        tally("store_inventory", counted_days, "cal_dt", stock_faults)
-    )
 
 
 def screen_sales(
     sales: DataFrame, calendar: DataFrame, stores: DataFrame, products: DataFrame
 ) -> DataFrame:
     """Every sale line with the ``reasons`` that keep it out of the fact; empty text if none."""
+    reasons = F.concat_ws(
+        ",",
+        F.when(F.isnull("listed_date"), "date"),
+        F.when(F.isnull("known_store"), "store"),
+        F.when(F.isnull("known_product"), "product"),
+        F.when(F.isnull("sales_qty") | F.isnull("sales_amt"), "measure"),
+    )
     marked = _mark_known(_mark_listed(sales, calendar, "trans_dt"), stores, products)
-    reasons = ", ".join(only_if(fails, f"'{reason}'") for reason, fails in _REJECTIONS.items())
-    return marked.selectExpr(*sales.columns, f"concat_ws(',', {reasons}) AS reasons")
+    return marked.select(*sales.columns, reasons.alias("reasons"))
 
 
-def split_sales(screened: DataFrame, clean_folder: str, quarantine_folder: str) -> DataFrame:
-    """Replace the clean table and the quarantine with the two halves; returns the quarantine."""
-    write_table(screened.where("reasons = ''").drop("reasons"), clean_folder)
-    return write_table(screened.where("reasons <> ''"), quarantine_folder)
+def split_sales(screened: DataFrame, folder: str) -> DataFrame:
+    """Write ``<folder>/clean`` and ``<folder>/quarantine`` anew; returns the quarantine."""
+    spark = screened.sparkSession
+    is_clean = F.col("reasons") == ""
+    halves = {
+        f"{folder}/clean": screened.where(is_clean).drop("reasons"),
+        f"{folder}/quarantine": screened.where(~is_clean),
+    }
+    writes = [partial(rows.write.parquet, path, "overwrite") for path, rows in halves.items()]
+    run_together(spark, writes)
+    return spark.read.schema(screened.schema).parquet(f"{folder}/quarantine")

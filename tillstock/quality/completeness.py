@@ -2,51 +2,68 @@
 
 from datetime import time
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
-from tillstock.functions.expressions import named, only_if, over, report, total
+from tillstock.fact.metrics import DAYS_PER_WEEK
+from tillstock.functions.measures import or_zero, tally, total
 from tillstock.landing.arrivals import DEADLINE
-from tillstock.operators.periods import on_listed_dates
-from tillstock.operators.shelf_days import both_feeds, shelf_days
+from tillstock.operators.periods import at_time, on_listed_dates
+from tillstock.operators.shelf_days import both_feeds
+from tillstock.operators.week_grid import WeekGrid, days_with, sum_of_days
 from tillstock.schemas import FACT_KEY, SHELF, WEEK
 
+# A day's rows are due in the night that follows it.
+PUNCTUAL_DELAY_DAYS = 1
+
 _STORE_FEED = ("feed", "store_key")
 
 
 def _listed_feed_rows(sales: DataFrame, inventory: DataFrame, calendar: DataFrame) -> DataFrame:
     rows = on_listed_dates(both_feeds(sales, inventory), calendar, periods=())
-    return rows.selectExpr("*", "IF(is_stock, 'inventory', 'sales') AS feed")
+    return rows.withColumn("feed", F.when(F.col("is_stock"), "inventory").otherwise("sales"))
 
 
 def weekly_coverage_gaps(sales: DataFrame, inventory: DataFrame, calendar: DataFrame) -> DataFrame:
     """Weeks in which a shelf has stock but no sales, sales but no stock, or missing stock days."""
-    days = on_listed_dates(shelf_days(sales.dropna(subset=SHELF), inventory), calendar)
-    weeks = days.groupBy(*FACT_KEY).agg(
-        *named(
-            line_count=total("line_count"),
-            stock_dates="count_if(has_stock)",
-            unmatched_lines=total("line_count", where="NOT has_stock"),
+    grid = WeekGrid(calendar)
+    is_stock = F.col("is_stock")
+    weeks = (
+        grid.place_listed(both_feeds(sales, inventory).dropna(subset=SHELF))
+        .groupBy(*FACT_KEY)
+        .agg(
+            F.count_if(~is_stock).alias("line_count"),
+            grid.per_day(F.count_if, ~is_stock).alias("lines"),
+            grid.per_day(F.bool_or, is_stock).alias("counted"),
         )
     )
-    gap_kind = """CASE WHEN line_count = 0 THEN 'no_sales' WHEN stock_dates = 0 THEN 'no_stock'
-                  WHEN stock_dates < 7 THEN 'partial_week' END"""
-    return weeks.selectExpr(
-        *FACT_KEY, f"{gap_kind} AS gap_kind", "line_count", "stock_dates", "unmatched_lines"
-    ).where("gap_kind IS NOT NULL")
+    stock_dates = days_with(F.col("counted"), True).cast("bigint")
+    unmatched = sum_of_days("lines", "counted", lambda lines, counted: F.when(~counted, lines))
+    gap_kind = (
+        F.when(F.col("line_count") == 0, "no_sales")
+        .when(stock_dates == 0, "no_stock")
+        .when(stock_dates < DAYS_PER_WEEK, "partial_week")
+    )
+    return weeks.where(gap_kind.isNotNull()).select(
+        *FACT_KEY,
+        gap_kind.alias("gap_kind"),
+        "line_count",
+        stock_dates.alias("stock_dates"),
+        or_zero(unmatched).cast("bigint").alias("unmatched_lines"),
+    )
 
 
 def store_feed_gaps(sales: DataFrame, inventory: DataFrame, calendar: DataFrame) -> DataFrame:
     """The runs of days, between two days that a store reported, on which it sent no row at all."""
-    rows = _listed_feed_rows(sales, inventory, calendar).where("store_key IS NOT NULL")
+    rows = _listed_feed_rows(sales, inventory, calendar).dropna(subset="store_key")
     reported = rows.select(*_STORE_FEED, "cal_dt").distinct()
-    between = reported.selectExpr(
+    next_report = F.lead("cal_dt").over(Window.partitionBy(*_STORE_FEED).orderBy("cal_dt"))
+    return reported.select(
         *_STORE_FEED,
-        "cal_dt + 1 AS gap_start",
-        f"lead(cal_dt) {over(_STORE_FEED, 'cal_dt')} - 1 AS gap_end",
-    )
-    return between.where("gap_start <= gap_end").selectExpr(
-        "*", "datediff(gap_end, gap_start) + 1 AS gap_days"
-    )
+        F.date_add("cal_dt", 1).alias("gap_start"),
+        F.date_sub(next_report, 1).alias("gap_end"),
+        (F.datediff(next_report, "cal_dt") - 1).alias("gap_days"),
+    ).where("gap_days > 0")
 
 
 def late_arrival_profile(sales: DataFrame, inventory: DataFrame, calendar: DataFrame) -> DataFrame:
@@ -56,22 +73,19 @@ def late_arrival_profile(sales: DataFrame, inventory: DataFrame, calendar: DataF
     """
     histogram = (
         _listed_feed_rows(sales, inventory, calendar)
-        .groupBy(*_STORE_FEED, *named(delay="datediff(date(loaded_at), cal_dt)"))
-        .agg(*named(row_count="count(*)"))
+        .groupBy(*_STORE_FEED, F.datediff("loaded_at", "cal_dt").alias("delay"))
+        .count()
     )
-    no_later, all_rows = over(_STORE_FEED, "delay"), over(_STORE_FEED)
+    delay, group = F.col("delay"), Window.partitionBy(*_STORE_FEED)
+    no_later, all_rows = F.sum("count").over(group.orderBy(delay)), F.sum("count").over(group)
     return (
-        histogram.selectExpr(
-            "*", f"100 * sum(row_count) {no_later} >= 99 * sum(row_count) {all_rows} AS covers_99"
-        )
+        histogram.withColumn("covers_99", 100 * no_later >= 99 * all_rows)
         .groupBy(*_STORE_FEED)
         .agg(
-            *named(
-                row_count=total("row_count"),
-                late_rows=total("row_count", where="delay > 1"),
-                p99_delay_days=f"min({only_if('covers_99', 'delay')})",
-                max_delay_days="max(delay)",
-            )
+            tally("count").alias("row_count"),
+            tally("count", where=delay > PUNCTUAL_DELAY_DAYS).alias("late_rows"),
+            F.min(F.when(F.col("covers_99"), delay)).alias("p99_delay_days"),
+            F.max(delay).alias("max_delay_days"),
         )
     )
 
@@ -80,21 +94,20 @@ def weekly_sales_restatements(
     sales: DataFrame, calendar: DataFrame, deadline: time = DEADLINE
 ) -> DataFrame:
     """Weekly figures that changed after they were first published, the night after the week."""
-    day_after = f"max(cal_dt) {over(WEEK)} + 1"
-    schedule = calendar.selectExpr(
-        "*", f"CAST(concat({day_after}, ' {deadline}') AS timestamp_ntz) AS published_at"
-    )
-    lines = on_listed_dates(sales, schedule, "trans_dt", (*WEEK, "published_at"))
-    in_time = "loaded_at <= published_at"
-    weeks = lines.groupBy(*FACT_KEY).agg(
-        *named(
-            change_kind=f"IF(bool_or({in_time}), 'revised', 'added')",
-            late_lines=f"count_if(NOT {in_time})",
-            first_qty=total("sales_qty", where=in_time),
-            first_amt=total("sales_amt", where=in_time),
-            final_qty=total("sales_qty"),
-            final_amt=total("sales_amt"),
-            settled_dt="date(max(loaded_at))",
+    day_after = F.date_add(F.max("cal_dt").over(Window.partitionBy(*WEEK)), 1)
+    schedule = calendar.withColumn("published_at", at_time(day_after, deadline))
+    in_time = F.col("loaded_at") <= F.col("published_at")
+    return (
+        on_listed_dates(sales, schedule, "trans_dt", (*WEEK, "published_at"))
+        .groupBy(*FACT_KEY)
+        .agg(
+            F.when(F.bool_or(in_time), "revised").otherwise("added").alias("change_kind"),
+            F.count_if(~in_time).alias("late_lines"),
+            total("sales_qty", where=in_time).alias("first_qty"),
+            total("sales_amt", where=in_time).alias("first_amt"),
+            total("sales_qty").alias("final_qty"),
+            total("sales_amt").alias("final_amt"),
+            F.max("loaded_at").cast("date").alias("settled_dt"),
         )
+        .where("late_lines > 0")
     )
-    return report(weeks.where("late_lines > 0"))

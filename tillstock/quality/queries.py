@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillstock.functions.expressions import report
+from tillstock.functions.measures import with_doubles
 from tillstock.quality import checks, completeness
 from tillstock.sources.scratch import scratch_folder
 from tillstock.sources.warehouse import Warehouse
@@ -19,11 +19,10 @@ def input_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def sales_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split sales into a clean table and a quarantine, and list the rejected lines with reasons."""
     tables = Warehouse(spark, data_dir)
-    folder = scratch_folder(spark, "screened")
     screened = checks.screen_sales(tables.sales, tables.calendar, tables.stores, tables.products)
-    rejected = checks.split_sales(screened, f"{folder}/clean", f"{folder}/quarantine")
+    rejected = checks.split_sales(screened, scratch_folder(spark, "screened"))
     line = ("trans_id", "prod_key", "store_key", "trans_dt", "sales_qty", "sales_amt")
-    return report(rejected, *line, "reasons")
+    return with_doubles(rejected.select(*line, "reasons"))
 
 
 def weekly_coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,16 +1,20 @@
 """Weeks in which a shelf sold far more or less than it usually does."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from tillstock.functions.expressions import all_present, named, ratio, report
+from tillstock.functions.measures import exact, exact_sum, ratio
 from tillstock.operators.periods import on_listed_dates
 from tillstock.schemas import FACT_KEY, SHELF
 
+# Taking a median of medians halves hundredths twice.
+_PLACES = 4
 
-def _median(sorted_values: str) -> str:
-    """Exact in decimals, where Spark's own median would go through doubles."""
-    size = f"size({sorted_values})"
-    return f"0.5 * ({sorted_values}[({size} - 1) DIV 2] + {sorted_values}[{size} DIV 2])"
+
+def _median(values: Column) -> Column:
+    in_order, size = F.sort_array(values), F.size(values)
+    lower, upper = (F.get(in_order, (place / 2).cast("int")) for place in (size - 1, size))
+    return exact((lower + upper) / 2, _PLACES)
 
 
 def weekly_sales_outliers(
@@ -20,29 +24,24 @@ def weekly_sales_outliers(
 
     A shelf's series is gathered only after it has been reduced to one number per week.
     """
+
+    def difference(quantity: Column) -> Column:
+        return exact(quantity - F.col("median_qty"), _PLACES)
+
+    quantities = F.col("weeks.total_sales_qty")
     weeks = (
-        on_listed_dates(sales.where(all_present([*SHELF, "sales_qty"])), calendar, "trans_dt")
+        on_listed_dates(sales.dropna(subset=[*SHELF, "sales_qty"]), calendar, "trans_dt")
         .groupBy(*FACT_KEY)
-        .agg(*named(total_sales_qty="sum(sales_qty)"))
-    )
-    series = (
-        weeks.groupBy(*SHELF)
-        .agg(*named(weeks="collect_list(struct(yr_num, wk_num, total_sales_qty))"))
-        .where(f"size(weeks) >= {min_weeks}")
-        .selectExpr(
-            "*",
-            "sort_array(weeks.total_sales_qty) AS quantities",
-            f"{_median('quantities')} AS median_qty",
-            "sort_array(transform(quantities, qty -> abs(qty - median_qty))) AS deviations",
-            f"{_median('deviations')} AS mad_qty",
-        )
+        .agg(exact_sum("sales_qty").alias("total_sales_qty"))
+        .groupBy(*SHELF)
+        .agg(F.collect_list(F.struct("yr_num", "wk_num", "total_sales_qty")).alias("weeks"))
+        .where(F.size("weeks") >= min_weeks)
+        .withColumn("median_qty", _median(quantities))
+        .withColumn("mad_qty", _median(F.transform(quantities, lambda qty: F.abs(difference(qty)))))
+        .select(*SHELF, "median_qty", "mad_qty", F.inline("weeks"))
     )
-    is_outlier = f"mad_qty > 0 AND abs(week.total_sales_qty - median_qty) > {max_score} * mad_qty"
-    return report(
-        series.selectExpr("*", f"inline(filter(weeks, week -> {is_outlier}))"),
-        *FACT_KEY,
-        "total_sales_qty",
-        "median_qty",
-        "mad_qty",
-        f"{ratio('total_sales_qty - median_qty', 'mad_qty')} AS score",
+    off_by, mad = difference(F.col("total_sales_qty")), F.col("mad_qty")
+    limit = F.when(mad > 0, exact(max_score * mad, _PLACES))
+    return weeks.where(F.abs(off_by) > limit).select(
+        *FACT_KEY, "total_sales_qty", "median_qty", mad, ratio(off_by, mad).alias("score")
     )

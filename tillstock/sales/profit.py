@@ -1,8 +1,9 @@
 """Revenue, expenses and profit over time. A null measure counts as 0 throughout."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
-from tillstock.functions.expressions import named, over, positive_ratio, ratio, report, total
+from tillstock.functions.measures import exact, positive_ratio, ratio, total
 from tillstock.operators.periods import (
     fill_missing_weeks,
     numbered_weeks,
@@ -12,34 +13,39 @@ from tillstock.operators.periods import (
 from tillstock.operators.rollups import totals_by_level
 from tillstock.schemas import MONTH, SHELF, WEEK
 
-REVENUE = total("sales_amt")
-EXPENSES = f"{total('sales_cost')} + {total('ship_cost')}"
+_AMOUNTS = ("sales_amt", "sales_cost", "ship_cost")
+
+
+def amount_sums() -> list[Column]:
+    """Aggregates under their columns' names, so ``revenue`` and ``expenses`` can follow them."""
+    return [total(name).alias(name) for name in _AMOUNTS]
+
+
+def revenue() -> Column:
+    return total("sales_amt")
+
+
+def expenses() -> Column:
+    return exact(total("sales_cost") + total("ship_cost"))
+
+
+def profit() -> Column:
+    return exact(revenue() - expenses())
 
 
 def revenue_expense_overview(sales: DataFrame, calendar: DataFrame) -> DataFrame:
     """The company's figures by week, month, year and in total. Unlisted dates are a null period."""
-    days = sales.groupBy("trans_dt").agg(
-        *named(revenue=REVENUE, goods_cost=total("sales_cost"), shipping_cost=total("ship_cost"))
-    )
-    periods = totals_by_level(
+    days = sales.groupBy("trans_dt").agg(*amount_sums())
+    return totals_by_level(
         with_periods(days, calendar, "trans_dt", (*MONTH, "wk_num")),
         "period_level",
-        {"week": WEEK, "month": MONTH, "year": ["yr_num"], "total": []},
-        revenue="sum(revenue)",
-        goods_cost="sum(goods_cost)",
-        shipping_cost="sum(shipping_cost)",
-    )
-    return report(
-        periods,
-        "period_level",
-        *MONTH,
-        "wk_num",
-        "revenue",
-        "goods_cost",
-        "shipping_cost",
-        "goods_cost + shipping_cost AS expenses",
-        "revenue - expenses AS profit",
-        f"100 * {ratio('profit', 'revenue')} AS margin_pct",
+        {"total": [], "year": ["yr_num"], "month": MONTH, "week": WEEK},
+        revenue=revenue(),
+        goods_cost=total("sales_cost"),
+        shipping_cost=total("ship_cost"),
+        expenses=expenses(),
+        profit=profit(),
+        margin_pct=100 * ratio(profit(), revenue()),
     )
 
 
@@ -53,7 +59,7 @@ def region_category_profit(
     shelves = (
         with_periods(sales, calendar, "trans_dt", MONTH)
         .groupBy(*MONTH, *SHELF)
-        .agg(*named(revenue=REVENUE, expenses=EXPENSES))
+        .agg(*amount_sums())
         .join(stores.select("store_key", "region_name"), "store_key", "left")
         .join(products.select("prod_key", "category_name"), "prod_key", "left")
     )
@@ -63,19 +69,9 @@ def region_category_profit(
         "category": (*MONTH, "category_name"),
         "all": MONTH,
     }
-    groups = totals_by_level(
-        shelves, "group_level", levels, revenue="sum(revenue)", expenses="sum(expenses)"
-    )
-    return report(
-        groups,
-        *MONTH,
-        "group_level",
-        "region_name",
-        "category_name",
-        "revenue",
-        "expenses",
-        "revenue - expenses AS profit",
-    )
+    figures = {"revenue": revenue(), "expenses": expenses(), "profit": profit()}
+    groups = totals_by_level(shelves, "group_level", levels, **figures)
+    return groups.select(*MONTH, "group_level", "region_name", "category_name", *figures)
 
 
 def store_weekly_trend(sales: DataFrame, calendar: DataFrame) -> DataFrame:
@@ -85,21 +81,24 @@ def store_weekly_trend(sales: DataFrame, calendar: DataFrame) -> DataFrame:
     """
     weeks = numbered_weeks(calendar)
     sold = (
-        on_listed_dates(sales.where("store_key IS NOT NULL"), calendar, "trans_dt")
+        on_listed_dates(sales.dropna(subset="store_key"), calendar, "trans_dt")
         .groupBy("store_key", *WEEK)
-        .agg(*named(revenue=REVENUE))
+        .agg(revenue().alias("revenue"))
         .join(weeks, list(WEEK))
     )
-    in_order = over(["store_key"], "week_no")
-    last_four = over(["store_key"], "week_no", "ROWS 3 PRECEDING")
     series = fill_missing_weeks(sold.drop(*WEEK), ["store_key"]).join(weeks, "week_no")
-    return report(
-        series.selectExpr("*", f"lag(revenue) {in_order} AS prev_revenue"),
+    in_order = Window.partitionBy("store_key").orderBy("week_no")
+    last_four = in_order.rowsBetween(-3, Window.currentRow)
+    year_so_far = Window.partitionBy("store_key", "yr_num").orderBy("week_no")
+    previous = F.lag("revenue").over(in_order)
+    return series.select(
         "store_key",
         *WEEK,
         "revenue",
-        "prev_revenue",
-        f"100 * {positive_ratio('revenue - prev_revenue', 'prev_revenue')} AS growth_pct",
-        f"double(sum(revenue) {last_four}) / count(*) {last_four} AS avg_4_weeks",
-        f"sum(revenue) {over(['store_key', 'yr_num'], 'week_no')} AS ytd_revenue",
+        previous.alias("prev_revenue"),
+        (100 * positive_ratio(exact(F.col("revenue") - previous), previous)).alias("growth_pct"),
+        ratio(exact(F.sum("revenue").over(last_four)), F.count("*").over(last_four)).alias(
+            "avg_4_weeks"
+        ),
+        exact(F.sum("revenue").over(year_so_far)).alias("ytd_revenue"),
     )

@@ -1,8 +1,8 @@
 """Distinct receipts and products, from stored HyperLogLog sketches that can be combined."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tillstock.functions.expressions import named
 from tillstock.operators.periods import on_listed_dates
 from tillstock.operators.rollups import totals_by_level
 from tillstock.schemas import MONTH
@@ -14,14 +14,12 @@ SKETCH_BITS = 14
 def basket_sketches(sales: DataFrame, calendar: DataFrame) -> DataFrame:
     """Per store and month: the number of lines, and sketches of their receipts and products."""
     return (
-        on_listed_dates(sales.where("store_key IS NOT NULL"), calendar, "trans_dt", MONTH)
+        on_listed_dates(sales.dropna(subset="store_key"), calendar, "trans_dt", MONTH)
         .groupBy("store_key", *MONTH)
         .agg(
-            *named(
-                line_count="count(*)",
-                receipt_sketch=f"hll_sketch_agg(trans_id, {SKETCH_BITS})",
-                product_sketch=f"hll_sketch_agg(prod_key, {SKETCH_BITS})",
-            )
+            F.count("*").alias("line_count"),
+            F.hll_sketch_agg("trans_id", SKETCH_BITS).alias("receipt_sketch"),
+            F.hll_sketch_agg("prod_key", SKETCH_BITS).alias("product_sketch"),
         )
     )
 
@@ -34,12 +32,11 @@ def distinct_baskets(sketches: DataFrame) -> DataFrame:
         "month": MONTH,
         "total": [],
     }
-    estimates = totals_by_level(
+    return totals_by_level(
         sketches,
         "group_level",
         levels,
-        line_count="sum(line_count)",
-        receipts="hll_sketch_estimate(hll_union_agg(receipt_sketch))",
-        products_sold="hll_sketch_estimate(hll_union_agg(product_sketch))",
+        line_count=F.sum("line_count"),
+        receipts=F.hll_sketch_estimate(F.hll_union_agg("receipt_sketch")),
+        products_sold=F.hll_sketch_estimate(F.hll_union_agg("product_sketch")),
     )
-    return estimates.selectExpr("group_level", "* EXCEPT (group_level)")

@@ -1,11 +1,12 @@
 """How each store is run: its scorecard, where it gives margin away, and when it is busy."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
-from tillstock.functions.expressions import named, only_if, ratio, report, total
+from tillstock.functions.measures import PRODUCT_PLACES, exact, ratio, tally, total, with_doubles
 from tillstock.operators.periods import on_listed_dates, with_periods
 from tillstock.operators.shelf_days import shelf_days
-from tillstock.sales.profit import EXPENSES, REVENUE
+from tillstock.sales.profit import expenses, revenue
 from tillstock.schemas import WEEK
 
 
@@ -14,86 +15,89 @@ def store_management_scorecard(
 ) -> DataFrame:
     """Margin, stock-outs, low stock and waste of every store, ranked by time out of stock."""
     days = shelf_days(
-        sales, inventory, revenue=REVENUE, expenses=EXPENSES, largest_qty="max(sales_qty)"
+        sales, inventory, revenue=revenue(), expenses=expenses(), largest_qty=F.max("sales_qty")
     )
-    measures = {
-        "revenue": "sum(revenue)",
-        "expenses": "sum(expenses)",
-        "stock_days": "count_if(has_stock)",
-        "out_days": "count_if(out_of_stock_flg = 1)",
-        "low_days": "count_if(inventory_on_hand_qty < largest_qty)",
-        "waste_qty": "sum(waste_qty)",
-    }
-    cards = stores.join(days.groupBy("store_key").agg(*named(**measures)), "store_key", "left")
-    cards = cards.selectExpr(
-        "store_key",
-        "store_name",
-        "region_name",
-        *(f"coalesce({name}, 0) AS {name}" for name in measures),
-        f"{ratio('100 * out_days', 'stock_days')} AS out_of_stock_pct",
+    figures = days.groupBy("store_key").agg(
+        total("revenue").alias("revenue"),
+        total("expenses").alias("expenses"),
+        F.count_if("has_stock").alias("stock_days"),
+        F.count_if(F.col("out_of_stock_flg") == 1).alias("out_days"),
+        F.count_if(F.col("inventory_on_hand_qty") < F.col("largest_qty")).alias("low_days"),
+        total("waste_qty").alias("waste_qty"),
     )
+    margin = 100 * ratio(exact(F.col("revenue") - F.col("expenses")), "revenue")
+    out_pct = ratio(100 * F.col("out_days"), "stock_days")
     # The ranking is not partitioned: it sees one finished row per store.
-    rank = "rank() OVER (ORDER BY out_of_stock_pct DESC NULLS LAST)"
-    return report(
-        cards,
+    rank = F.rank().over(Window.orderBy(out_pct.desc_nulls_last()))
+    cards = stores.join(figures, "store_key", "left").fillna(0, figures.columns)
+    return cards.select(
         "store_key",
         "store_name",
         "region_name",
         "revenue",
         "expenses",
-        f"100 * {ratio('revenue - expenses', 'revenue')} AS margin_pct",
+        margin.alias("margin_pct"),
         "stock_days",
         "out_days",
         "low_days",
         "waste_qty",
-        "out_of_stock_pct",
-        f"{only_if('out_of_stock_pct IS NOT NULL', rank)} AS stockout_rank",
+        out_pct.alias("out_of_stock_pct"),
+        F.when(out_pct.isNotNull(), rank).alias("stockout_rank"),
     )
 
 
 def store_margin_leakage(sales: DataFrame, inventory: DataFrame, calendar: DataFrame) -> DataFrame:
-    """Per week and store: discounts on days without a promotion, sales below cost, and returns."""
-    discounted = "sales_qty > 0 AND discount > 0"
-    below_cost = "sales_qty > 0 AND sales_amt < sales_cost"
-    losses = {
-        "below_cost_lines": f"count_if({below_cost})",
-        "below_cost_amt": total("sales_cost - sales_amt", where=below_cost),
-        "return_lines": "count_if(sales_qty < 0)",
-        "return_amt": total("-sales_amt", where="sales_qty < 0"),
-    }
-    days = shelf_days(
-        sales,
+    """Per week and store: discounts on days without a promotion, sales below cost, and returns.
+
+    Only the discounted lines have to meet the stock; all others are summed where they are read.
+    """
+    lines = with_doubles(sales)
+    qty, amount, cost = F.col("sales_qty"), F.col("sales_amt"), F.col("sales_cost")
+    off_promo_days = shelf_days(
+        lines.where((qty > 0) & (F.col("discount") > 0)),
         inventory,
-        discounted_lines=f"count_if({discounted})",
-        discount_amt=total("sales_qty * sales_price - sales_amt", where=discounted),
-        **losses,
+        given_away=total(qty * F.col("sales_price") - amount, places=PRODUCT_PLACES),
+    ).where("promotion_flg = 0 AND line_count > 0")
+    rows = lines.unionByName(
+        off_promo_days.withColumnsRenamed({"cal_dt": "trans_dt", "line_count": "discounted"}),
+        allowMissingColumns=True,
     )
-    weeks = (
-        with_periods(days.where("line_count > 0"), calendar)
+    is_below_cost, is_return = (qty > 0) & (amount < cost), qty < 0
+    return (
+        with_periods(rows, calendar, "trans_dt")
         .groupBy(*WEEK, "store_key")
         .agg(
-            *named(
-                line_count=total("line_count"),
-                off_promo_lines=total("discounted_lines", where="promotion_flg = 0"),
-                off_promo_amt=total("discount_amt", where="promotion_flg = 0"),
-                **{name: total(name) for name in losses},
-            )
+            F.count_if(F.isnull("discounted")).alias("line_count"),
+            tally("discounted").alias("off_promo_lines"),
+            total("given_away", places=PRODUCT_PLACES).alias("off_promo_amt"),
+            F.count_if(is_below_cost).alias("below_cost_lines"),
+            total(cost - amount, where=is_below_cost).alias("below_cost_amt"),
+            F.count_if(is_return).alias("return_lines"),
+            total(-amount, where=is_return).alias("return_amt"),
         )
     )
-    return report(weeks)
 
 
 def store_hourly_baskets(sales: DataFrame, calendar: DataFrame) -> DataFrame:
     """Receipts and their size per store, weekday and hour of the receipt's first valid time."""
-    valid_time = only_if("trans_time BETWEEN 0 AND 2359 AND trans_time % 100 < 60", "trans_time")
+    hhmm = F.col("trans_time")
+    first_time = F.min(F.when(hhmm.between(0, 2359) & (hhmm % 100 < 60), hhmm))
     receipts = (
-        sales.where("store_key IS NOT NULL")
+        sales.dropna(subset="store_key")
         .groupBy("trans_id", "store_key", "trans_dt")
-        .agg(*named(hour_num=f"int(min({valid_time}) DIV 100)", lines="count(*)", amount=REVENUE))
+        .agg(
+            (first_time / 100).cast("int").alias("hour_num"),
+            F.count("*").alias("lines"),
+            revenue().alias("sales_amt"),
+        )
     )
-    hours = (
+    return (
         on_listed_dates(receipts, calendar, "trans_dt", ["day_of_wk_num"])
         .groupBy("store_key", "day_of_wk_num", "hour_num")
-        .agg(*named(receipts="count(*)", line_count="sum(lines)", revenue="sum(amount)"))
+        .agg(
+            F.count("*").alias("receipts"),
+            F.sum("lines").alias("line_count"),
+            revenue().alias("revenue"),
+        )
+        .withColumn("avg_basket_amt", ratio("revenue", "receipts"))
     )
-    return report(hours, "*", f"{ratio('revenue', 'receipts')} AS avg_basket_amt")

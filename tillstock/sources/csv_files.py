@@ -1,10 +1,11 @@
 """Comma-separated files with a header, written and read so that every value survives."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
-from tillstock.functions.expressions import named, quoted
+from tillstock.functions.measures import or_zero
 from tillstock.functions.parsing import parse_as
 
 # Quotes are doubled, backslashes are plain text, and outer spaces belong to the value.
@@ -22,6 +23,13 @@ READING_FREE_TEXT = {**READING, "multiLine": "true", "lineSep": "\n"}
 # The most characters that a value of each fixed-width type takes as text.
 _TEXT_WIDTHS = {"int": 11, "bigint": 20, "date": 14, "timestamp_ntz": 29}
 
+Parser = Callable[[Column, str], Column]
+
+
+def quoted(name: str) -> str:
+    """A column name that came from a file, made safe against dots and other syntax."""
+    return "`" + name.replace("`", "``") + "`"
+
 
 def read_csv(
     spark: SparkSession, path: str, free_text: bool = False, null_text: str = ""
@@ -38,24 +46,30 @@ def read_csv(
     return rows
 
 
-def typed(text_rows: DataFrame, columns: Mapping[str, str]) -> DataFrame:
+def as_written(text: Column, kind: str) -> Column:
+    """The parser for files from ``write_csv``, whose values need no check of their form."""
+    return text.try_cast(kind)
+
+
+def typed(text_rows: DataFrame, columns: Mapping[str, str], parse: Parser = parse_as) -> DataFrame:
     """Pick columns by name, in any order and case, and read each as its type."""
     spelling = {name.lower(): quoted(name) for name in text_rows.columns}
     if missing := [name for name in columns if name not in spelling]:
         raise ValueError(f"The header lacks these columns: {', '.join(missing)}")
-    return text_rows.selectExpr(
-        *(f"{parse_as(spelling[name], kind)} AS {name}" for name, kind in columns.items())
+    return text_rows.select(
+        *(parse(F.col(spelling[name]), kind).alias(name) for name, kind in columns.items())
     )
 
 
 def write_csv(rows: DataFrame, path: str, max_piece_bytes: int | None = None) -> int:
-    """Replace ``path`` with a folder of uncompressed pieces; returns the records written."""
+    """Write, or write anew, a folder of uncompressed pieces; returns the records written."""
     options = dict(DIALECT)
     if max_piece_bytes is not None:
         options["maxRecordsPerFile"] = str(_records_per_piece(rows, max_piece_bytes))
-    as_text = rows.selectExpr(*(f"string({name}) AS {name}" for name in map(quoted, rows.columns)))
+    # Unlike the writer's own formats, a cast keeps every digit of a timestamp.
+    as_text = rows.select(*(F.col(quoted(name)).cast("string") for name in rows.columns))
     written = Observation()
-    counted = as_text.observe(written, *named(records="count(*)"))
+    counted = as_text.observe(written, F.count("*").alias("records"))
     counted.write.options(**options).csv(path, mode="overwrite")
     return written.get["records"]
 
@@ -80,8 +94,8 @@ def _widest_record(rows: DataFrame) -> int:
         elif kind.startswith("decimal"):
             fixed += field.dataType.precision + len("-0.")
         else:
-            escaped = f"""replace(string({quoted(field.name)}), '"', '""')"""
-            measured.append(f"coalesce(octet_length({escaped}) + 2L, 0)")
+            escaped = F.regexp_replace(F.col(quoted(field.name)).cast("string"), '"', '""')
+            measured.append(or_zero(F.octet_length(escaped).cast("bigint") + len('""')))
     if not measured:
         return fixed
-    return fixed + rows.selectExpr(f"coalesce(max({' + '.join(measured)}), 0)").first()[0]
+    return fixed + rows.agg(or_zero(F.max(sum(measured)))).first()[0]

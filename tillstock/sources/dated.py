@@ -9,10 +9,10 @@ from abc import ABC, abstractmethod
 from collections.abc import Mapping, Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tillstock.functions.expressions import quoted
-from tillstock.sources.csv_files import READING_FREE_TEXT, write_csv
+from tillstock.sources.csv_files import READING_FREE_TEXT, quoted, write_csv
 from tillstock.sources.filesystem import SUCCESS_MARKER, Location
 
 
@@ -21,6 +21,11 @@ def stamp(run_date: date) -> str:
     return f"{run_date:%Y%m%d}"
 
 
+def stamp_of(run_date: Column) -> Column:
+    """``stamp`` for a column of dates."""
+    return F.translate(run_date.cast("string"), "-", "")
+
+
 class DatedOutput(ABC):
     """The runs of one output. A run is named by its ``stamp``."""
 
@@ -60,7 +65,7 @@ class DatedOutput(ABC):
             basePath=self.root,
             **self.read_options,
         )
-        return rows.selectExpr("* EXCEPT (date)", "int(date) AS run_date")
+        return rows.withColumn("run_date", F.col("date").cast("int")).drop("date")
 
     def register(self, table: str) -> None:
         """Expose all published runs as one external table, partitioned by ``date``."""
@@ -105,7 +110,7 @@ class FactOutput(DatedOutput):
             if folder.exists():
                 (folder / SUCCESS_MARKER).write_text("")
             else:
-                self.write(rows.drop("run").where("FALSE"), run)
+                self.write(rows.drop("run").where(F.lit(False)), run)
 
 
 class DimensionOutput(DatedOutput):

@@ -6,9 +6,9 @@ planner its true size, so that Spark broadcasts it exactly when it is small.
 
 import tempfile
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
-from tillstock.functions.expressions import named
 from tillstock.sources.filesystem import Location
 
 
@@ -28,19 +28,18 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return Location(spark, _shared_root(spark)).new_session_folder(label)
 
 
-def write_table(rows: DataFrame, path: str) -> DataFrame:
-    """Write rows as Parquet, in place of what the path held, and continue from the files."""
-    rows.write.parquet(path, mode="overwrite")
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
-
-
 def stage(rows: DataFrame, label: str) -> DataFrame:
     """Compute rows once, for a job that reads them several times."""
-    return write_table(rows, f"{scratch_folder(rows.sparkSession, label)}/rows")
+    path = f"{scratch_folder(rows.sparkSession, label)}/rows"
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def stage_and_count(rows: DataFrame, label: str, condition: str = "TRUE") -> tuple[DataFrame, int]:
-    """``stage``, also counting the rows that meet a condition while they are written."""
+def stage_and_count(
+    rows: DataFrame, label: str, condition: Column | None = None
+) -> tuple[DataFrame, int]:
+    """``stage``, also counting the rows, or those that meet a condition, as they are written."""
     seen = Observation()
-    staged = stage(rows.observe(seen, *named(matches=f"count_if({condition})")), label)
-    return staged, seen.get["matches"]
+    count = F.count("*") if condition is None else F.count_if(condition)
+    staged = stage(rows.observe(seen, count.alias("rows")), label)
+    return staged, seen.get["rows"]

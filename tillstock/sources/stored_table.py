@@ -12,18 +12,21 @@ from typing import Any
 from urllib.parse import unquote
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tillstock.functions.expressions import named
 from tillstock.schemas import ddl
 from tillstock.sources.filesystem import Location
 
-BY_FISCAL_WEEK = "concat(yr_num, '-', wk_num)"
 
+def fiscal_week() -> Column:
+    """Year and week as YYYYWW: the partition for tables that have them."""
+    return F.col("yr_num").cast("bigint") * 100 + F.col("wk_num")
 
-def by_week_of(date_column: str) -> str:
-    """Partition by the Monday on or before a date, for tables that do not use the calendar."""
-    return f"trunc({date_column}, 'week')"
+
+def week_of(date_column: str) -> Column:
+    """The Monday on or before a date: the partition for tables that do not use the calendar."""
+    return F.trunc(date_column, "week")
 
 
 def _label_of(folder: str) -> str:
@@ -31,12 +34,13 @@ def _label_of(folder: str) -> str:
 
 
 class StoredTable:
-    """A table under ``root``, split into partitions by the SQL expression ``partition_by``."""
+    """A table under ``root``, split into partitions by the values of ``partition_by``."""
 
-    def __init__(self, spark: SparkSession, root: str, partition_by: str = "'all'"):
+    def __init__(self, spark: SparkSession, root: str, partition_by: Column | None = None):
         self.spark = spark
         self._root = Location(spark, root)
-        self._label = f"coalesce(string({partition_by}), 'none')"
+        value = F.lit("all") if partition_by is None else partition_by.cast("string")
+        self._label = F.coalesce(value, F.lit("none"))
         commits = [name for name in (self._root / "commits").names() if name.endswith(".json")]
         self._state = {"version": 0, "schema": None, "folders": [], "written": [], "progress": {}}
         if commits:
@@ -55,28 +59,35 @@ class StoredTable:
         self, partitions: Collection[str] | None = None, like: DataFrame | None = None
     ) -> DataFrame:
         """All rows, or those of some partitions. A new table takes its columns from ``like``."""
-        folders = self._state["folders"]
-        if partitions is not None:
-            folders = [folder for folder in folders if _label_of(folder) in partitions]
-        return self._read_folders(folders, like)
+        if self._state["schema"] is None and like is None:
+            raise FileNotFoundError(f"Nothing has been stored under {self._root.path}")
+        paths = [
+            f"{self._root.path}/{folder}"
+            for folder in self._state["folders"]
+            if partitions is None or _label_of(folder) in partitions
+        ]
+        return self.spark.read.schema(self._state["schema"] or like.schema).parquet(*paths)
 
     def last_written_partitions(self) -> list[str]:
         return [_label_of(folder) for folder in self._state["written"]]
 
-    def last_written_rows(self) -> DataFrame:
-        return self._read_folders(self._state["written"])
-
     def partitions_of(self, rows: DataFrame) -> list[str]:
-        """The labels of the partitions that rows fall into, such as one per week."""
-        return rows.selectExpr(f"collect_set({self._label})").first()[0]
+        """The stored partitions that rows fall into, such as one per week."""
+        if not self._state["folders"]:
+            return []
+        return rows.agg(F.collect_set(self._label)).first()[0]
+
+    def append(self, rows: DataFrame, rebalance: bool = False, **progress: Any) -> None:
+        """Add rows without touching the stored ones.
 
-    def append(self, rows: DataFrame, **progress: Any) -> None:
-        """Add rows without touching the stored ones."""
-        self.replace((), rows, **progress)
+        Rows in order of arrival come a few partitions per task, and are written where they are.
+        ``rebalance`` those that have been shuffled, lest every task write to every partition.
+        """
+        self._commit(rows, (), rebalance, progress)
 
     def overwrite(self, rows: DataFrame, **progress: Any) -> None:
         """Make ``rows``, which may be derived from the stored ones, the whole table."""
-        self.replace({_label_of(folder) for folder in self._state["folders"]}, rows, **progress)
+        self._commit(rows, set(map(_label_of, self._state["folders"])), False, progress)
 
     def merge(
         self, changes: DataFrame, combine: Callable[[DataFrame], DataFrame], **progress: Any
@@ -84,7 +95,7 @@ class StoredTable:
         """Rewrite the touched partitions as ``combine`` of their rows and the changes together."""
         touched = self.partitions_of(changes)
         together = self.read(touched, like=changes).unionByName(changes)
-        self.replace(touched, combine(together), **progress)
+        self._commit(combine(together), touched, True, progress)
 
     def upsert(
         self,
@@ -99,22 +110,32 @@ class StoredTable:
         """
         if touched is None:
             touched = self.partitions_of(changes)
-        stored = self.read(touched, like=changes).selectExpr("*", "FALSE AS is_new")
-        newest = {name: f"max_by({name}, is_new)" for name in changes.columns if name not in key}
-        together = stored.unionByName(changes.selectExpr("*", "TRUE AS is_new"))
-        current = together.groupBy(*key).agg(*named(**newest))
-        self.replace(touched, current.select(*changes.columns), **progress)
-
-    def replace(self, partitions: Collection[str], rows: DataFrame, **progress: Any) -> None:
-        """In one step, drop the given partitions from the table and add ``rows``."""
+        if self._state["folders"]:
+            changes = _overlay(self.read(touched), changes, key)
+        self._commit(changes, touched, True, progress)
+
+    def unused_folders(self) -> list[str]:
+        """Folders of earlier states and unfinished changes, for a retention policy to remove."""
+        used = set(self._state["folders"])
+        return [
+            f"{self._root.path}/{folder}"
+            for change in (self._root / "data").names()
+            for folder in self._partition_folders(f"data/{change}")
+            if folder not in used
+        ]
+
+    def _commit(
+        self, rows: DataFrame, replaced: Collection[str], rebalance: bool, progress: Mapping
+    ) -> None:
+        """In one step, take the ``replaced`` partitions out of the table and put ``rows`` in."""
         version = self._state["version"] + 1
         change = f"data/{version:010d}-{uuid4().hex}"
-        labelled = rows.selectExpr("*", f"{self._label} AS part")
-        # Rebalancing splits a large partition over many tasks and gives a small one a single file.
-        labelled.hint("rebalance", "part").write.parquet(
-            f"{self._root.path}/{change}", partitionBy="part"
-        )
-        kept = [folder for folder in self._state["folders"] if _label_of(folder) not in partitions]
+        labelled = rows.withColumn("part", self._label)
+        if rebalance:
+            # This splits a large partition over many tasks, and gives a small one a single file.
+            labelled = labelled.hint("rebalance", "part")
+        labelled.write.parquet(f"{self._root.path}/{change}", partitionBy="part")
+        kept = [folder for folder in self._state["folders"] if _label_of(folder) not in replaced]
         written = self._partition_folders(change)
         state = {
             "version": version,
@@ -126,22 +147,13 @@ class StoredTable:
         (self._root / f"commits/{version:010d}.json").create_atomically(json.dumps(state))
         self._state = state
 
-    def unused_folders(self) -> list[str]:
-        """Folders of earlier states and unfinished changes, for a retention policy to remove."""
-        used = set(self._state["folders"])
-        return [
-            f"{self._root.path}/{folder}"
-            for change in (self._root / "data").names()
-            for folder in self._partition_folders(f"data/{change}")
-            if folder not in used
-        ]
-
     def _partition_folders(self, change: str) -> list[str]:
         names = (self._root / change).names()
         return [f"{change}/{name}" for name in names if name.startswith("part=")]
 
-    def _read_folders(self, folders: Sequence[str], like: DataFrame | None = None) -> DataFrame:
-        if self._state["schema"] is None and like is None:
-            raise FileNotFoundError(f"Nothing has been stored under {self._root.path}")
-        reader = self.spark.read.schema(self._state["schema"] or like.schema)
-        return reader.parquet(*(f"{self._root.path}/{folder}" for folder in folders))
+
+def _overlay(stored: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFrame:
+    """One aggregation, since an anti join and a union would compute ``changes`` twice."""
+    old, new = stored.withColumn("is_new", F.lit(False)), changes.withColumn("is_new", F.lit(True))
+    newest = [F.max_by(name, "is_new").alias(name) for name in changes.columns if name not in key]
+    return old.unionByName(new).groupBy(*key).agg(*newest).select(*changes.columns)

@@ -5,7 +5,8 @@ from dataclasses import dataclass
 from datetime import date, datetime
 from itertools import pairwise
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillstock import schemas
 
@@ -60,15 +61,20 @@ class Warehouse:
 
 def dated_through(rows: DataFrame, date_column: str, last_date: date) -> DataFrame:
     """The rows dated on or before a day, whenever they were loaded. Null dates stay out."""
-    return rows.where(f"{date_column} <= DATE '{last_date}'")
+    return rows.where(F.col(date_column) <= last_date)
+
+
+def _wall_clock(moment: datetime) -> Column:
+    """Passed as text, since a ``datetime`` literal would be shifted between time zones."""
+    return F.lit(moment.isoformat()).cast("timestamp_ntz")
 
 
 def loaded_between(rows: DataFrame, start: datetime | None, end: datetime | None) -> DataFrame:
     """The rows that reached the warehouse from ``start`` on and before ``end``; None is open."""
     if start is not None:
-        rows = rows.where(f"loaded_at >= TIMESTAMP_NTZ '{start}'")
+        rows = rows.where(F.col("loaded_at") >= _wall_clock(start))
     if end is not None:
-        rows = rows.where(f"loaded_at < TIMESTAMP_NTZ '{end}'")
+        rows = rows.where(F.col("loaded_at") < _wall_clock(end))
     return rows
 
 

@@ -2,11 +2,12 @@
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
-from tillstock.functions.expressions import ALL_ROWS, named, only_if, over, ratio, report, total
+from tillstock.functions.measures import exact, exact_sum, ratio, total
 from tillstock.operators.periods import on_listed_dates
-from tillstock.operators.shelf_days import shelf_days, stock_days
+from tillstock.operators.shelf_days import shelf_days, shelf_history, stock_days
 from tillstock.schemas import FACT_KEY, SHELF, WEEK
 
 # A stock count older than this is too stale to alert on.
@@ -20,40 +21,46 @@ SMALLEST_LOSS = 0.0001
 
 def stockout_spells(inventory: DataFrame) -> DataFrame:
     """Each unbroken run of sold-out dates, and whether the next day was seen stocked again."""
-    by_date = over(SHELF, "cal_dt")
-    next_is_stocked = f"lead(struct(cal_dt, out_of_stock_flg)) {by_date} <=> struct(cal_dt + 1, 0)"
-    days = stock_days(inventory).selectExpr("*", f"{next_is_stocked} AS restocked")
-    # Along consecutive dates, the date less its row number stays the same.
-    out_days = days.where("out_of_stock_flg = 1").selectExpr(
-        "*", f"cal_dt - row_number() {by_date} AS spell"
-    )
-    spells = out_days.groupBy(*SHELF, "spell").agg(
-        *named(
-            start_dt="min(cal_dt)",
-            end_dt="max(cal_dt)",
-            spell_days="int(count(*))",
-            restocked="bool_or(restocked)",
+    by_date = shelf_history()
+    follows_on = F.lead("cal_dt").over(by_date) == F.date_add("cal_dt", 1)
+    stocked_tomorrow = follows_on & (F.lead("out_of_stock_flg").over(by_date) == 0)
+    return (
+        stock_days(inventory)
+        .withColumn("restocked", stocked_tomorrow.eqNullSafe(True))
+        .where("out_of_stock_flg = 1")
+        # Along consecutive dates, the date less its row number stays the same.
+        .withColumn("spell", F.date_sub("cal_dt", F.row_number().over(by_date)))
+        .groupBy(*SHELF, "spell")
+        .agg(
+            F.min("cal_dt").alias("start_dt"),
+            F.max("cal_dt").alias("end_dt"),
+            F.count("*").cast("int").alias("spell_days"),
+            F.bool_or("restocked").alias("restocked"),
         )
+        .drop("spell")
     )
-    return spells.drop("spell")
 
 
 def lost_sales_estimate(sales: DataFrame, inventory: DataFrame, calendar: DataFrame) -> DataFrame:
     """Revenue lost per week and shelf, against what it takes on that weekday when stocked."""
     days = shelf_days(sales, inventory, revenue=total("sales_amt"))
     flagged = days.where("out_of_stock_flg IN (0, 1)")
-    same_weekday = over([*SHELF, "day_of_wk_num"])
-    stocked = only_if("out_of_stock_flg = 0", "revenue")
-    baseline = ratio(f"sum({stocked}) {same_weekday}", f"count({stocked}) {same_weekday}")
-    weeks = (
+    same_weekday = Window.partitionBy(*SHELF, "day_of_wk_num")
+    stocked = F.when(F.col("out_of_stock_flg") == 0, F.col("revenue"))
+    baseline = ratio(exact(F.sum(stocked).over(same_weekday)), F.count(stocked).over(same_weekday))
+    loss = F.col("expected_amt") - F.col("actual_amt")
+    return (
         on_listed_dates(flagged, calendar, periods=(*WEEK, "day_of_wk_num"))
-        .selectExpr("*", f"{baseline} AS baseline")
+        .withColumn("baseline", baseline)
         .where("out_of_stock_flg = 1 AND baseline IS NOT NULL")
         .groupBy(*FACT_KEY)
-        .agg(*named(out_days="count(*)", expected_amt="sum(baseline)", actual_amt="sum(revenue)"))
+        .agg(
+            F.count("*").alias("out_days"),
+            F.sum("baseline").alias("expected_amt"),
+            total("revenue").alias("actual_amt"),
+        )
+        .withColumn("lost_amt", F.when(loss < SMALLEST_LOSS, 0.0).otherwise(loss))
     )
-    loss = "expected_amt - double(actual_amt)"
-    return report(weeks, "*", f"IF({loss} < {SMALLEST_LOSS}, 0, {loss}) AS lost_amt")
 
 
 def reorder_alerts(sales: DataFrame, inventory: DataFrame, run_date: date) -> DataFrame:
@@ -61,56 +68,59 @@ def reorder_alerts(sales: DataFrame, inventory: DataFrame, run_date: date) -> Da
     first_count = run_date - timedelta(FRESH_DAYS - 1)
     first_sale = first_count - timedelta(RATE_DAYS - 1)
     days = shelf_days(
-        sales.where(f"trans_dt BETWEEN DATE '{first_sale}' AND DATE '{run_date}'"),
-        inventory.where(f"cal_dt BETWEEN DATE '{first_count}' AND DATE '{run_date}'"),
-        sold="sum(sales_qty)",
+        sales.where(F.col("trans_dt").between(first_sale, run_date)),
+        inventory.where(F.col("cal_dt").between(first_count, run_date)),
+        sold=exact_sum("sales_qty"),
     )
+    last_count = F.max(F.when(F.col("has_stock"), F.col("cal_dt"))).over(Window.partitionBy(*SHELF))
     shelves = (
-        days.selectExpr("*", f"max({only_if('has_stock', 'cal_dt')}) {over(SHELF)} AS stock_dt")
-        .where(f"datediff(stock_dt, cal_dt) BETWEEN 0 AND {RATE_DAYS - 1}")
+        days.withColumn("stock_dt", last_count)
+        .where(F.datediff("stock_dt", "cal_dt").between(0, RATE_DAYS - 1))
         .groupBy(*SHELF, "stock_dt")
         .agg(
-            *named(
-                on_hand="max_by(inventory_on_hand_qty, cal_dt)",
-                days_to_delivery="datediff(max_by(next_delivery_dt, cal_dt), stock_dt)",
-                sold="sum(sold)",
-            )
-        )
-        .selectExpr(
-            "*",
-            f"IF(days_to_delivery > 0, days_to_delivery, {DEFAULT_WAIT_DAYS}) AS wait_days",
-            f"sold * wait_days - {RATE_DAYS} * on_hand AS excess",
+            F.max_by("inventory_on_hand_qty", "cal_dt").alias("inventory_on_hand_qty"),
+            total("sold").alias("sold_28_days"),
+            F.max_by("next_delivery_dt", "cal_dt").alias("next_delivery_dt"),
         )
     )
-    return report(
-        shelves.where("sold > 0 AND excess > 0"),
+    on_hand, sold = F.col("inventory_on_hand_qty"), F.col("sold_28_days")
+    due_in = F.datediff("next_delivery_dt", "stock_dt")
+    wait_days = F.when(due_in > 0, due_in).otherwise(DEFAULT_WAIT_DAYS)
+    excess = exact(sold * wait_days - RATE_DAYS * on_hand)
+    return shelves.where((sold > 0) & (excess > 0)).select(
         *SHELF,
         "stock_dt",
-        "on_hand AS inventory_on_hand_qty",
-        "sold AS sold_28_days",
-        "wait_days",
-        f"double(excess) / {RATE_DAYS} AS shortfall_qty",
+        on_hand,
+        sold,
+        wait_days.alias("wait_days"),
+        (excess / RATE_DAYS).alias("shortfall_qty"),
     )
 
 
 def stock_transfer_candidates(inventory: DataFrame, stores: DataFrame) -> DataFrame:
     """For each sold-out shelf and day, the store in its region that held most of the product.
 
-    Needs are not paired with donors: the best donor is found once per product, day and region.
+    Needs are not paired with donors: the best donor is found once per product, day and region,
+    among at most one row per store.
     """
-    regions = stores.where("region_name IS NOT NULL").select("store_key", "region_name")
-    spare = only_if("out_of_stock_flg = 0 AND inventory_on_hand_qty > 0", "inventory_on_hand_qty")
-    days = stock_days(inventory).selectExpr("*", f"{spare} AS spare_qty").join(regions, "store_key")
-    best_first = over(
-        ["prod_key", "cal_dt", "region_name"], "spare_qty DESC NULLS LAST, store_key", ALL_ROWS
+    regions = stores.select("store_key", "region_name").dropna()
+    on_hand, flag = F.col("inventory_on_hand_qty"), F.col("out_of_stock_flg")
+    best_first = (
+        Window.partitionBy("prod_key", "cal_dt", "region_name")
+        .orderBy(F.desc_nulls_last("spare_qty"), "store_key")
+        .rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     )
-    offers = days.where("out_of_stock_flg = 1 OR spare_qty IS NOT NULL").selectExpr(
-        "cal_dt",
-        *SHELF,
-        "region_name",
-        f"count(spare_qty) {best_first} AS donors",
-        f"first(store_key) {best_first} AS donor_store_key",
-        f"first(spare_qty) {best_first} AS donor_on_hand_qty",
-        "out_of_stock_flg",
+    best_donor = {
+        "donors": F.count("spare_qty").over(best_first),
+        "donor_store_key": F.first("store_key").over(best_first),
+        "donor_on_hand_qty": F.first("spare_qty").over(best_first),
+    }
+    return (
+        stock_days(inventory)
+        .withColumn("spare_qty", F.when((flag == 0) & (on_hand > 0), on_hand))
+        .where("out_of_stock_flg = 1 OR spare_qty IS NOT NULL")
+        .join(regions, "store_key")
+        .withColumns(best_donor)
+        .where("out_of_stock_flg = 1 AND donors > 0")
+        .select("cal_dt", *SHELF, "region_name", *best_donor)
     )
-    return report(offers.where("out_of_stock_flg = 1 AND donors > 0").drop("out_of_stock_flg"))

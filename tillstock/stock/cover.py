@@ -1,14 +1,16 @@
 """How long stock lasts at the rate it sells."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from tillstock.fact.metrics import weekly_sums
-from tillstock.functions.expressions import named, positive_ratio, ratio, report, total
+from tillstock.functions.measures import at_least, exact, exact_sum, positive_ratio, ratio, total
 from tillstock.operators.periods import on_listed_dates
 from tillstock.operators.shelf_days import shelf_days
 from tillstock.schemas import FACT_KEY, MONTH, SHELF, WEEK
 from tillstock.stock.levels import closing_stock
 
+QUANTILES = {"p10": 0.1, "p50": 0.5, "p90": 0.9}
 # A quantile's rank is off by at most one in this many shelves.
 QUANTILE_ACCURACY = 1000
 
@@ -23,44 +25,40 @@ def turnover_and_waste(
     sales: DataFrame, inventory: DataFrame, calendar: DataFrame, products: DataFrame
 ) -> DataFrame:
     """Days of cover and the waste rate per month, store and category, over days with a count."""
-    days = shelf_days(sales, inventory, sold_qty="sum(sales_qty)").where("has_stock")
-    measures = {
-        "stock_days": "count(*)",
-        "held_qty": total("greatest(inventory_on_hand_qty, 0)"),
-        "sold_qty": total("sold_qty"),
-        "waste_qty": total("waste_qty"),
-    }
-    groups = (
+    days = (
+        shelf_days(sales, inventory, sold_qty=exact_sum("sales_qty"))
+        .where("has_stock")
+        .withColumn("held_qty", at_least("inventory_on_hand_qty", 0))
+    )
+    quantities = [total(name).alias(name) for name in ("held_qty", "sold_qty", "waste_qty")]
+    gone = exact(F.col("sold_qty") + F.col("waste_qty"))
+    return (
         on_listed_dates(days, calendar, periods=MONTH)
         .groupBy(*MONTH, *SHELF)
-        .agg(*named(**measures))
+        .agg(F.count("*").alias("stock_days"), *quantities)
         .join(products.select("prod_key", "category_name"), "prod_key", "left")
         .groupBy(*MONTH, "store_key", "category_name")
-        .agg(*named(**{name: f"sum({name})" for name in measures}))
-    )
-    return report(
-        groups,
-        "*",
-        f"{positive_ratio('held_qty', 'sold_qty')} AS days_of_cover",
-        f"100 * {positive_ratio('waste_qty', 'sold_qty + waste_qty')} AS waste_pct",
+        .agg(F.sum("stock_days").alias("stock_days"), *quantities)
+        .withColumn("days_of_cover", positive_ratio("held_qty", "sold_qty"))
+        .withColumn("waste_pct", 100 * positive_ratio("waste_qty", gone))
     )
 
 
 def supply_quantiles(
     sales: DataFrame, inventory: DataFrame, calendar: DataFrame, products: DataFrame
 ) -> DataFrame:
-    """The 10th, 50th and 90th percentile of weeks of supply, per week and category."""
-    supplies = (
+    """The ``QUANTILES`` of weeks of supply, per week and category."""
+    supply = ratio("inventory_on_hand_qty", "sales_qty")
+    found = F.percentile_approx(supply, list(QUANTILES.values()), QUANTILE_ACCURACY)
+    return (
         _stock_and_sales(sales, inventory, calendar)
         .where("inventory_on_hand_qty IS NOT NULL AND sales_qty > 0")
-        .selectExpr(*FACT_KEY, f"{ratio('inventory_on_hand_qty', 'sales_qty')} AS supply")
-    )
-    quantiles = f"percentile_approx(supply, array(0.1, 0.5, 0.9), {QUANTILE_ACCURACY})"
-    return (
-        supplies.join(products.select("prod_key", "category_name"), "prod_key", "left")
+        .join(products.select("prod_key", "category_name"), "prod_key", "left")
         .groupBy(*WEEK, "category_name")
-        .agg(*named(shelves="count(*)", found=quantiles))
-        .selectExpr("* EXCEPT (found)", "found[0] AS p10", "found[1] AS p50", "found[2] AS p90")
+        .agg(
+            F.count("*").alias("shelves"),
+            *(found[place].alias(name) for place, name in enumerate(QUANTILES)),
+        )
     )
 
 
@@ -73,30 +71,20 @@ def smoothed_weeks_of_supply(
     """
     if not 0 <= weight <= 1:
         raise ValueError("The weight of the newest week must lie between 0 and 1.")
-    weeks = _stock_and_sales(sales, inventory, calendar).selectExpr(
-        *SHELF,
-        """struct(
-            yr_num, wk_num, double(greatest(sales_qty, 0)) AS sold_qty, inventory_on_hand_qty
-        ) AS week""",
-    )
-    next_level = f"coalesce({weight}D * sold + (1 - {weight}D) * try_element_at(levels, -1), sold)"
-    series = (
-        weeks.groupBy(*SHELF)
-        .agg(*named(weeks="sort_array(collect_list(week))"))
-        .selectExpr(
-            "*",
-            f"""aggregate(
-                weeks.sold_qty, CAST(array() AS array<double>),
-                (levels, sold) -> array_append(levels, {next_level})
-            ) AS smoothed_qty""",
-        )
-    )
-    smoothed = series.selectExpr(*SHELF, "inline(arrays_zip(weeks, smoothed_qty))")
-    return report(
-        smoothed.select("*", "weeks.*"),
-        *FACT_KEY,
-        "sold_qty",
-        "smoothed_qty",
-        "inventory_on_hand_qty",
-        f"{ratio('inventory_on_hand_qty', 'smoothed_qty')} AS weeks_of_supply",
+
+    def add_week(levels: Column, sold: Column) -> Column:
+        previous = F.try_element_at(levels, F.lit(-1))
+        return F.array_append(levels, F.coalesce(weight * sold + (1 - weight) * previous, sold))
+
+    week = F.struct(*WEEK, at_least("sales_qty", 0).alias("sold_qty"), "inventory_on_hand_qty")
+    smoothed = F.aggregate("weeks.sold_qty", F.array().cast("array<double>"), add_week)
+    return (
+        _stock_and_sales(sales, inventory, calendar)
+        .groupBy(*SHELF)
+        .agg(F.sort_array(F.collect_list(week)).alias("weeks"))
+        .withColumn("smoothed_qty", smoothed)
+        .select(*SHELF, F.inline(F.arrays_zip("weeks", "smoothed_qty")))
+        .select(*SHELF, "smoothed_qty", "weeks.*")
+        .select(*FACT_KEY, "sold_qty", "smoothed_qty", "inventory_on_hand_qty")
+        .withColumn("weeks_of_supply", ratio("inventory_on_hand_qty", "smoothed_qty"))
     )

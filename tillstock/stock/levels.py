@@ -3,44 +3,55 @@
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tillstock.functions.expressions import latest, named, over, ratio, report
+from tillstock.functions.measures import (
+    PRODUCT_PLACES,
+    as_double,
+    exact,
+    exact_sum,
+    latest,
+    or_zero,
+    ratio,
+)
 from tillstock.operators.joins import as_of_join
 from tillstock.operators.periods import on_listed_dates
-from tillstock.operators.shelf_days import stock_days
+from tillstock.operators.shelf_days import shelf_history, stock_days
+from tillstock.operators.week_grid import WeekGrid
 from tillstock.schemas import FACT_KEY, SHELF
 from tillstock.sources.warehouse import dated_through
 
-_LAST_COUNT = {
-    "stock_dt": "max(cal_dt)",
-    "inventory_on_hand_qty": latest("inventory_on_hand_qty", "cal_dt"),
-}
-
 
 def closing_stock(inventory: DataFrame, calendar: DataFrame) -> DataFrame:
     """One row per listed week and shelf: its last stock date, and the greatest count on it."""
-    return on_listed_dates(inventory, calendar).groupBy(*FACT_KEY).agg(*named(**_LAST_COUNT))
+    grid = WeekGrid(calendar)
+    counts = grid.per_day(F.max, as_double("inventory_on_hand_qty"))
+    return (
+        grid.place_listed(inventory)
+        .groupBy(*FACT_KEY)
+        .agg(
+            F.max("cal_dt").alias("stock_dt"),
+            F.get(counts, F.max("day_no")).alias("inventory_on_hand_qty"),
+        )
+    )
 
 
 def inventory_gap_fill(inventory: DataFrame, calendar: DataFrame) -> DataFrame:
     """A row for each listed date from a shelf's first to its last count, carried forward."""
-    counted = on_listed_dates(inventory.where("inventory_on_hand_qty IS NOT NULL"), calendar)
-    counts = stock_days(counted).selectExpr(
-        *SHELF,
-        "inventory_on_hand_qty",
-        "cal_dt AS counted_dt",
-        f"coalesce(datediff(lead(cal_dt) {over(SHELF, 'cal_dt')}, cal_dt), 1) AS days_valid",
+    counted = on_listed_dates(inventory.dropna(subset="inventory_on_hand_qty"), calendar)
+    days_to_next = F.datediff(F.lead("cal_dt").over(shelf_history()), "cal_dt")
+    days = (
+        stock_days(counted)
+        .withColumn("holes", or_zero(days_to_next - 1))
+        .withColumn("age", F.explode(F.sequence(F.lit(0), "holes")))
+        .withColumns({"counted_dt": F.col("cal_dt"), "cal_dt": F.date_add("cal_dt", "age")})
     )
-    days = counts.selectExpr("*", "explode(sequence(0, days_valid - 1)) AS age").selectExpr(
-        "*", "counted_dt + age AS cal_dt"
-    )
-    return report(
-        on_listed_dates(days, calendar, periods=()),
+    return on_listed_dates(days, calendar, periods=()).select(
         *SHELF,
         "cal_dt",
         "inventory_on_hand_qty",
         "counted_dt",
-        "age > 0 AS is_filled",
+        (F.col("age") > 0).alias("is_filled"),
     )
 
 
@@ -48,17 +59,14 @@ def week_end_stock_value(sales: DataFrame, inventory: DataFrame, calendar: DataF
     """Each week's closing stock, valued at the price the shelf last sold at, however long ago."""
     prices = (
         sales.where("sales_qty > 0 AND sales_amt > 0")
-        .groupBy(*SHELF, *named(stock_dt="trans_dt"))
-        .agg(*named(unit_price=ratio("sum(sales_amt)", "sum(sales_qty)")))
-        .selectExpr("*", "stock_dt AS price_dt")
+        .groupBy(*SHELF, F.col("trans_dt").alias("price_dt"))
+        .agg(ratio(exact_sum("sales_amt"), exact_sum("sales_qty")).alias("unit_price"))
+        .withColumn("stock_dt", F.col("price_dt"))
     )
-    return report(
-        as_of_join(closing_stock(inventory, calendar), prices, SHELF, "stock_dt"),
-        *FACT_KEY,
-        *_LAST_COUNT,
-        "price_dt",
-        "unit_price",
-        "inventory_on_hand_qty * unit_price AS stock_on_hand_amt",
+    return (
+        as_of_join(closing_stock(inventory, calendar), prices, SHELF, "stock_dt")
+        .select(*FACT_KEY, "stock_dt", "inventory_on_hand_qty", "price_dt", "unit_price")
+        .withColumn("stock_on_hand_amt", F.col("inventory_on_hand_qty") * F.col("unit_price"))
     )
 
 
@@ -73,24 +81,29 @@ def dead_stock(
         dated_through(inventory, "cal_dt", run_date)
         .dropna(subset=SHELF)
         .groupBy(*SHELF)
-        .agg(*named(**_LAST_COUNT, first_stock_dt="min(cal_dt)"))
+        .agg(
+            F.min("cal_dt").alias("first_stock_dt"),
+            F.max("cal_dt").alias("stock_dt"),
+            as_double(latest("inventory_on_hand_qty", "cal_dt")).alias("inventory_on_hand_qty"),
+        )
     )
     last_sales = (
         dated_through(sales.where("sales_qty > 0"), "trans_dt", run_date)
         .groupBy(*SHELF)
-        .agg(*named(last_sale_dt="max(trans_dt)"))
+        .agg(F.max("trans_dt").alias("last_sale_dt"))
     )
-    idle_for = f"datediff(DATE '{run_date}', coalesce(last_sale_dt, first_stock_dt))"
-    idle = (
+    on_hand = F.col("inventory_on_hand_qty")
+    idle_for = F.datediff(F.lit(run_date), F.coalesce("last_sale_dt", "first_stock_dt"))
+    return (
         shelves.join(last_sales, list(SHELF), "left")
-        .selectExpr("*", f"{idle_for} AS idle_days")
-        .where(f"inventory_on_hand_qty > 0 AND idle_days >= {idle_days}")
-    )
-    return report(
-        idle.join(products.select("prod_key", "list_price"), "prod_key", "left"),
-        *SHELF,
-        *_LAST_COUNT,
-        "last_sale_dt",
-        "idle_days",
-        "inventory_on_hand_qty * list_price AS list_value",
+        .where((on_hand > 0) & (idle_for >= idle_days))
+        .join(products.select("prod_key", "list_price"), "prod_key", "left")
+        .select(
+            *SHELF,
+            "stock_dt",
+            on_hand,
+            "last_sale_dt",
+            idle_for.alias("idle_days"),
+            exact(on_hand * F.col("list_price"), PRODUCT_PLACES).alias("list_value"),
+        )
     )

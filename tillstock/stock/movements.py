@@ -1,10 +1,11 @@
 """Goods coming and going, recovered from the daily counts."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
-from tillstock.functions.expressions import named, only_if, over, report, total
+from tillstock.functions.measures import exact, exact_sum, or_zero, total
 from tillstock.operators.periods import on_listed_dates
-from tillstock.operators.shelf_days import shelf_days, stock_days
+from tillstock.operators.shelf_days import shelf_days, shelf_history, stock_days
 from tillstock.schemas import FACT_KEY, SHELF
 
 
@@ -13,56 +14,49 @@ def with_residual(days: DataFrame) -> DataFrame:
 
     It is positive for a delivery, negative for a loss, and null without both days' counts.
     """
-    by_date = over(SHELF, "cal_dt")
-    follows_on = f"lag(cal_dt) {by_date} = cal_dt - 1"
-    opening = only_if(follows_on, f"lag(inventory_on_hand_qty) {by_date}")
-    gone = "coalesce(waste_qty, 0) + coalesce(sold, 0)"
-    return days.selectExpr("*", f"inventory_on_hand_qty - {opening} + {gone} AS residual")
+    by_date, on_hand = shelf_history(), F.col("inventory_on_hand_qty")
+    follows_on = F.lag("cal_dt").over(by_date) == F.date_sub("cal_dt", 1)
+    opening = F.when(follows_on, F.lag(on_hand).over(by_date))
+    gone = or_zero("waste_qty") + or_zero("sold")
+    return days.withColumn("residual", exact(on_hand - opening + gone))
 
 
 def stock_shrinkage(sales: DataFrame, inventory: DataFrame, calendar: DataFrame) -> DataFrame:
     """Per week and shelf: the units that vanished, and those that must have been delivered."""
-    days = shelf_days(sales, inventory, sold="sum(sales_qty)")
-    balanced = with_residual(days.where("inventory_on_hand_qty IS NOT NULL"))
-    return report(
-        on_listed_dates(balanced.where("residual IS NOT NULL"), calendar)
+    days = shelf_days(sales, inventory, sold=exact_sum("sales_qty"))
+    balanced = with_residual(days.dropna(subset="inventory_on_hand_qty")).dropna(subset="residual")
+    residual = F.col("residual")
+    return (
+        on_listed_dates(balanced, calendar)
         .groupBy(*FACT_KEY)
         .agg(
-            *named(
-                balanced_days="count(*)",
-                loss_days="count_if(residual < 0)",
-                lost_qty=total("-residual", where="residual < 0"),
-                received_qty=total("residual", where="residual > 0"),
-            )
+            F.count("*").alias("balanced_days"),
+            F.count_if(residual < 0).alias("loss_days"),
+            total(-residual, where=residual < 0).alias("lost_qty"),
+            total(residual, where=residual > 0).alias("received_qty"),
         )
     )
 
 
 def delivery_delays(inventory: DataFrame) -> DataFrame:
     """One row per order, a run of stock days with units on order, and how late it arrived."""
-    is_open = "inventory_on_order_qty > 0"
-    earlier_days = over(SHELF, "cal_dt", "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING")
-    # Counting the earlier days without an order puts a run and its day of arrival in one group.
-    days = (
+    day, is_open = F.col("cal_dt"), F.col("inventory_on_order_qty") > 0
+    promise = F.when(is_open, F.col("next_delivery_dt"))
+    earlier_days = shelf_history().rowsBetween(Window.unboundedPreceding, -1)
+    return (
         stock_days(inventory)
-        .where("inventory_on_order_qty IS NOT NULL")
-        .selectExpr(
-            "*",
-            f"count_if(NOT {is_open}) {earlier_days} AS order_no",
-            f"{only_if(is_open, 'next_delivery_dt')} AS promise",
-        )
-    )
-    orders = days.groupBy(*SHELF, "order_no").agg(
-        *named(
-            ordered_dt=f"min({only_if(is_open, 'cal_dt')})",
-            ordered_qty="max(inventory_on_order_qty)",
-            promised_dt=f"min_by(promise, {only_if('promise IS NOT NULL', 'cal_dt')})",
-            promises="int(count(DISTINCT promise))",
-            arrived_dt=f"min(IF({is_open}, NULL, cal_dt))",
+        .dropna(subset="inventory_on_order_qty")
+        # Counting the earlier days without an order puts a run and its arrival in one group.
+        .withColumn("order_no", F.count_if(~is_open).over(earlier_days))
+        .groupBy(*SHELF, "order_no")
+        .agg(
+            F.min(F.when(is_open, day)).alias("ordered_dt"),
+            F.max("inventory_on_order_qty").alias("ordered_qty"),
+            F.min_by(promise, F.when(promise.isNotNull(), day)).alias("promised_dt"),
+            F.count_distinct(promise).cast("int").alias("promises"),
+            F.min(F.when(~is_open, day)).alias("arrived_dt"),
         )
-    )
-    return report(
-        orders.where("ordered_dt IS NOT NULL"),
-        "* EXCEPT (order_no)",
-        "datediff(arrived_dt, promised_dt) AS days_late",
+        .dropna(subset="ordered_dt")
+        .drop("order_no")
+        .withColumn("days_late", F.datediff("arrived_dt", "promised_dt"))
     )

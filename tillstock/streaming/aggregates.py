@@ -1,15 +1,23 @@
 """Aggregates whose state is small enough to stay in Spark's state store for good."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tillstock.functions.expressions import latest, named, report
-from tillstock.sales.profit import EXPENSES, REVENUE
+from tillstock.functions.measures import latest, with_doubles
+from tillstock.sales.profit import expenses, revenue
 from tillstock.schemas import SHELF
-from tillstock.sources.scratch import write_table
 from tillstock.sources.stored_table import StoredTable
 from tillstock.streaming.job import StreamJob
 
 PERIOD_DAYS = 7
+STORE_BUCKETS = 16
+
+_POSITION = (
+    "inventory_on_hand_qty",
+    "inventory_on_order_qty",
+    "out_of_stock_flg",
+    "next_delivery_dt",
+)
 
 
 class _UpsertedAggregate(StreamJob):
@@ -17,21 +25,22 @@ class _UpsertedAggregate(StreamJob):
 
     output_mode = "update"
     key: tuple[str, ...]
-    partition_by: str
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, partition_by: Column):
         super().__init__(spark, folder)
-        self._table = StoredTable(spark, f"{folder}/table", self.partition_by)
+        self._table = StoredTable(spark, f"{folder}/table", partition_by)
 
     def store(self, changes: DataFrame, batch: int) -> None:
         # Written out so that the stateful plan runs exactly once. That goes for a repeated batch
         # too, because the state moves on only if the batch's rows are read.
-        changes = write_table(changes, f"{self.folder}/last_changes")
+        last_changes = f"{self.folder}/last_changes"
+        changes.write.parquet(last_changes, mode="overwrite")
         if not self._table.has_batch(batch):
-            self._table.upsert(changes, self.key, batch=batch)
+            written = self.spark.read.schema(changes.schema).parquet(last_changes)
+            self._table.upsert(written, self.key, batch=batch)
 
     def read(self) -> DataFrame:
-        return report(self._table.read())
+        return with_doubles(self._table.read())
 
 
 class StockPosition(_UpsertedAggregate):
@@ -39,19 +48,15 @@ class StockPosition(_UpsertedAggregate):
 
     feeds = ("inventory",)
     key = SHELF
-    # Stores deliver one by one, so a batch often leaves most buckets alone.
-    partition_by = "pmod(xxhash64(store_key), 16)"
+
+    def __init__(self, spark: SparkSession, folder: str):
+        # Stores deliver one by one, so a batch often leaves most buckets alone.
+        super().__init__(spark, folder, F.pmod(F.xxhash64("store_key"), STORE_BUCKETS))
 
     def changes(self, inventory: DataFrame) -> DataFrame:
-        values = (
-            "inventory_on_hand_qty",
-            "inventory_on_order_qty",
-            "out_of_stock_flg",
-            "next_delivery_dt",
-        )
-        newest = {name: latest(name, "cal_dt", "loaded_at") for name in values}
-        plausible = inventory.where("cal_dt <= date(loaded_at)")
-        return plausible.groupBy(*SHELF).agg(*named(cal_dt="max(cal_dt)", **newest))
+        newest = [latest(name, "cal_dt", "loaded_at").alias(name) for name in _POSITION]
+        plausible = inventory.where(F.col("cal_dt") <= F.col("loaded_at").cast("date"))
+        return plausible.groupBy(*SHELF).agg(F.max("cal_dt").alias("cal_dt"), *newest)
 
 
 class RollingRevenue(_UpsertedAggregate):
@@ -59,13 +64,19 @@ class RollingRevenue(_UpsertedAggregate):
 
     feeds = ("sales",)
     key = ("store_key", "end_dt")
-    partition_by = "year(end_dt)"
+
+    def __init__(self, spark: SparkSession, folder: str):
+        super().__init__(spark, folder, F.year("end_dt"))
 
     def changes(self, sales: DataFrame) -> DataFrame:
-        ends = ", ".join(f"trans_dt + {days}" for days in range(PERIOD_DAYS))
+        ends = F.array(*(F.date_add("trans_dt", days) for days in range(PERIOD_DAYS)))
         return (
-            sales.where("trans_dt IS NOT NULL")
-            .selectExpr("*", f"explode(array({ends})) AS end_dt")
+            with_doubles(sales.dropna(subset="trans_dt"))
+            .withColumn("end_dt", F.explode(ends))
             .groupBy(*self.key)
-            .agg(*named(line_count="count(*)", revenue=REVENUE, expenses=EXPENSES))
+            .agg(
+                F.count("*").alias("line_count"),
+                revenue().alias("revenue"),
+                expenses().alias("expenses"),
+            )
         )

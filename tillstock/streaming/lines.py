@@ -1,12 +1,13 @@
 """Jobs that compare each new row with all earlier rows of its day, however long ago they came."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tillstock.functions.expressions import all_present, named, report
+from tillstock.functions.measures import with_doubles
 from tillstock.operators.repeat import repeat_rows
 from tillstock.operators.shelf_days import both_feeds
 from tillstock.schemas import SALE_COLUMNS, SHELF, SHELF_DAY
-from tillstock.sources.stored_table import StoredTable, by_week_of
+from tillstock.sources.stored_table import StoredTable, week_of
 from tillstock.streaming.job import StreamJob
 
 
@@ -17,7 +18,7 @@ class SalesDedup(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self._lines = StoredTable(spark, f"{folder}/lines", by_week_of("trans_dt"))
+        self._lines = StoredTable(spark, f"{folder}/lines", week_of("trans_dt"))
 
     def changes(self, sales: DataFrame) -> DataFrame:
         return sales.select(*SALE_COLUMNS)
@@ -28,16 +29,16 @@ class SalesDedup(StreamJob):
         stored = self._lines.read(self._lines.partitions_of(changes), like=changes)
         # One aggregation drops both the copies within the batch and the lines seen before.
         unseen = (
-            stored.selectExpr("*", "TRUE AS is_stored")
-            .unionByName(changes.selectExpr("*", "FALSE AS is_stored"))
+            stored.withColumn("is_stored", F.lit(True))
+            .unionByName(changes.withColumn("is_stored", F.lit(False)))
             .groupBy(*SALE_COLUMNS)
-            .agg(*named(is_stored="bool_or(is_stored)"))
+            .agg(F.bool_or("is_stored").alias("is_stored"))
             .where("NOT is_stored")
         )
-        self._lines.append(unseen.drop("is_stored"), batch=batch)
+        self._lines.append(unseen.drop("is_stored"), rebalance=True, batch=batch)
 
     def read(self) -> DataFrame:
-        return report(self._lines.read())
+        return with_doubles(self._lines.read())
 
 
 class LowStockAlerts(StreamJob):
@@ -50,51 +51,48 @@ class LowStockAlerts(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self._history = StoredTable(spark, f"{folder}/history", by_week_of("cal_dt"))
+        self._history = StoredTable(spark, f"{folder}/history", week_of("cal_dt"))
         self._alerts = StoredTable(spark, f"{folder}/alerts")
 
     def changes(self, sales: DataFrame, inventory: DataFrame) -> DataFrame:
-        rows = both_feeds(sales, inventory).selectExpr(
-            *SHELF_DAY,
-            "is_stock",
-            "IF(is_stock, inventory_on_hand_qty, sales_qty) AS qty",
-            "trans_id",
-            "sales_amt",
+        return (
+            both_feeds(sales, inventory)
+            .withColumn("qty", F.coalesce("sales_qty", "inventory_on_hand_qty"))
+            .select(*SHELF_DAY, "is_stock", "qty", "trans_id", "sales_amt")
+            .dropna(subset=[*SHELF_DAY, "qty"])
         )
-        return rows.where(all_present([*SHELF_DAY, "qty"]))
 
     def store(self, changes: DataFrame, batch: int) -> None:
         if not self._history.has_batch(batch):
-            self._history.append(changes.selectExpr("*", f"{batch}L AS batch"), batch=batch)
+            self._history.append(changes.withColumn("batch", F.lit(batch)), batch=batch)
         if not self._alerts.has_batch(batch):
             touched = self._history.read(self._history.last_written_partitions())
-            self._alerts.append(_pairs_completed_by(touched, batch), batch=batch)
+            self._alerts.append(_pairs_completed_by(batch, touched), batch=batch)
 
     def read(self) -> DataFrame:
-        return report(self._alerts.read())
+        return with_doubles(self._alerts.read())
 
 
-def _pairs_completed_by(history: DataFrame, batch: int) -> DataFrame:
+def _pairs_completed_by(batch: int, history: DataFrame) -> DataFrame:
     """Repeated stock rows are joined once, and their alerts repeated afterwards."""
-    sales = history.where("NOT is_stock").selectExpr(
-        *SHELF_DAY, "trans_id", "qty AS sales_qty", "sales_amt", f"batch = {batch} AS is_new_sale"
-    )
+    is_new = F.col("batch") == batch
+    sales = history.where("NOT is_stock").withColumnRenamed("qty", "sales_qty")
     levels = (
         history.where("is_stock")
-        .groupBy(*SHELF_DAY, *named(inventory_on_hand_qty="qty"))
-        .agg(*named(all_rows="count(*)", new_rows=f"count_if(batch = {batch})"))
+        .groupBy(*SHELF_DAY, F.col("qty").alias("inventory_on_hand_qty"))
+        .agg(F.count("*").alias("all_rows"), F.count_if(is_new).alias("new_rows"))
     )
     short = (
         sales.join(levels, list(SHELF_DAY))
         .where("inventory_on_hand_qty < sales_qty")
-        .selectExpr("*", "IF(is_new_sale, all_rows, new_rows) AS copies")
+        .withColumn("copies", F.when(is_new, F.col("all_rows")).otherwise(F.col("new_rows")))
     )
-    return repeat_rows(short, "copies", ["trans_id", *SHELF_DAY, "sales_qty"]).selectExpr(
+    return repeat_rows(short, "copies", ["trans_id", *SHELF_DAY, "sales_qty"]).select(
         "trans_id",
-        "cal_dt AS trans_dt",
+        F.col("cal_dt").alias("trans_dt"),
         *SHELF,
         "sales_qty",
         "sales_amt",
         "inventory_on_hand_qty",
-        "sales_qty - inventory_on_hand_qty AS shortfall_qty",
+        (F.col("sales_qty") - F.col("inventory_on_hand_qty")).alias("shortfall_qty"),
     )

@@ -15,15 +15,16 @@ def replay(
     """Deliver every row to ``<feed_root>/<feed>`` in order of arrival, one batch per cut-off.
 
     The job is started after each delivery and stops when it has caught up, as on a schedule.
+    Meanwhile the next delivery is already being written.
     """
     tables = {"sales": warehouse.sales, "inventory": warehouse.inventory}
     folders = {feed: f"{feed_root}/{feed}" for feed in job.feeds}
+    catching_up = []
     for delivery in zip(*(load_batches(tables[feed], cutoffs) for feed in job.feeds)):
-        run_together(
-            warehouse.spark,
-            [
-                partial(rows.write.parquet, folder, mode="append")
-                for rows, folder in zip(delivery, folders.values())
-            ],
-        )
-        job.start(folders).awaitTermination()
+        writes = [
+            partial(rows.write.parquet, folder, mode="append")
+            for rows, folder in zip(delivery, folders.values())
+        ]
+        run_together(warehouse.spark, [*writes, *catching_up])
+        catching_up = [job.start(folders).awaitTermination]
+    run_together(warehouse.spark, catching_up)

@@ -1,14 +1,14 @@
 """The weekly figures, kept current in place of the nightly rebuild."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tillstock.fact.metrics import SALES_METRICS, SALES_SUMS
-from tillstock.functions.expressions import named, report
+from tillstock.fact.metrics import SALES_MEASURES, SALES_METRICS, sales_sums, with_sales_metrics
+from tillstock.functions.measures import with_doubles
 from tillstock.operators.periods import with_periods
-from tillstock.operators.shelf_days import both_feeds, split_feeds
 from tillstock.plans.incremental import IncrementalFact
 from tillstock.schemas import FACT_KEY
-from tillstock.sources.stored_table import BY_FISCAL_WEEK, StoredTable
+from tillstock.sources.stored_table import StoredTable, fiscal_week
 from tillstock.streaming.job import StreamJob
 
 
@@ -20,22 +20,22 @@ class WeeklySales(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, calendar: DataFrame):
         super().__init__(spark, folder)
         self._calendar = calendar
-        self._sums = StoredTable(spark, f"{folder}/sums", BY_FISCAL_WEEK)
+        self._sums = StoredTable(spark, f"{folder}/sums", fiscal_week())
 
     def changes(self, sales: DataFrame) -> DataFrame:
-        lines = with_periods(sales, self._calendar, "trans_dt")
-        return lines.selectExpr(*FACT_KEY, "1L AS line_count", *SALES_SUMS)
+        lines = with_periods(sales, self._calendar, "trans_dt").withColumn("line_count", F.lit(1))
+        return with_doubles(lines.select(*FACT_KEY, "line_count", *SALES_MEASURES))
 
     def store(self, changes: DataFrame, batch: int) -> None:
         if not self._sums.has_batch(batch):
             self._sums.merge(changes, _add_up, batch=batch)
 
     def read(self) -> DataFrame:
-        return report(self._sums.read(), *FACT_KEY, "line_count", *SALES_METRICS)
+        return with_sales_metrics(self._sums.read()).select(*FACT_KEY, "line_count", *SALES_METRICS)
 
 
 def _add_up(rows: DataFrame) -> DataFrame:
-    return rows.groupBy(*FACT_KEY).agg(*named(line_count="sum(line_count)", **SALES_SUMS))
+    return rows.groupBy(*FACT_KEY).agg(F.sum("line_count").alias("line_count"), *sales_sums())
 
 
 class WeeklyFact(StreamJob):
@@ -45,14 +45,13 @@ class WeeklyFact(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str, calendar: DataFrame):
         super().__init__(spark, folder)
-        self._calendar = calendar
-        self._fact = IncrementalFact(spark, folder)
+        self._fact = IncrementalFact(spark, folder, calendar)
 
     def changes(self, sales: DataFrame, inventory: DataFrame) -> DataFrame:
-        return both_feeds(sales, inventory)
+        return self._fact.entries(sales, inventory)
 
     def store(self, changes: DataFrame, batch: int) -> None:
-        self._fact.apply(batch, *split_feeds(changes), self._calendar)
+        self._fact.apply(changes, batch)
 
     def read(self) -> DataFrame:
         return self._fact.read().drop("last_batch")

@@ -1,7 +1,7 @@
-"""Comparing Spark results with SQL run by DuckDB over the same Parquet tables."""
+"""Comparing Spark results with each other, and with SQL run by DuckDB over the same tables."""
 
 import math
-from collections.abc import Sequence
+from collections import Counter
 from pathlib import Path
 
 import duckdb
@@ -25,18 +25,24 @@ def defined_result(name: str, folder: str) -> pa.Table:
         return connection.sql(definition(name)).to_arrow_table()
 
 
-def _sorted_rows(table: pa.Table) -> list[tuple]:
-    """Rows in an order that rounding noise does not change: exact columns first."""
-    doubles = [pa.types.is_floating(field.type) for field in table.schema]
-    places = sorted(range(len(doubles)), key=doubles.__getitem__)
+def bag(rows: DataFrame, *columns: str) -> Counter:
+    """How often each row, or each combination of some columns, occurs."""
+    return Counter(map(tuple, rows.select(*columns or "*").collect()))
 
-    def order(row: Sequence) -> list:
+
+def _counted_rows(table: pa.Table) -> list[tuple]:
+    """Distinct rows with their counts, in an order that rounding noise does not change."""
+    counted = table.group_by(table.column_names).aggregate([([], "count_all")])
+    doubles = [pa.types.is_floating(field.type) for field in counted.schema]
+    exact_columns_first = sorted(range(len(doubles)), key=doubles.__getitem__)
+
+    def order(row: tuple) -> list:
         return [
             () if row[at] is None else (float(f"{row[at]:.9g}") if doubles[at] else row[at],)
-            for at in places
+            for at in exact_columns_first
         ]
 
-    return sorted(zip(*(column.to_pylist() for column in table.columns)), key=order)
+    return sorted(zip(*(column.to_pylist() for column in counted.columns)), key=order)
 
 
 def _same(actual: object, expected: object) -> bool:
@@ -48,11 +54,11 @@ def _same(actual: object, expected: object) -> bool:
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Equal column names, types and multisets of rows; doubles to nine digits."""
     found, wanted = (t.toArrow() if isinstance(t, DataFrame) else t for t in (actual, expected))
-    columns = [list(zip(table.schema.names, table.schema.types)) for table in (found, wanted)]
-    assert columns[0] == columns[1], f"columns {columns[0]} are not {columns[1]}"
-    for row, expected_row in zip(_sorted_rows(found), _sorted_rows(wanted)):
+    assert found.schema.names == wanted.schema.names
+    assert found.schema.types == wanted.schema.types
+    for row, expected_row in zip(_counted_rows(found), _counted_rows(wanted)):
         assert all(map(_same, row, expected_row)), f"{row} is not {expected_row}"
-    assert found.num_rows == wanted.num_rows, f"{found.num_rows} rows, not {wanted.num_rows}"
+    assert found.num_rows == wanted.num_rows
 
 
 def assert_as_defined(actual: DataFrame | pa.Table, name: str, folder: str) -> None:

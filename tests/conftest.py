@@ -4,8 +4,10 @@ from pathlib import Path
 import pytest
 
 from tests.hostile import write_hostile_warehouse
-from tests.tables import write_warehouse
+from tests.tables import arrow_table, write_warehouse
+from tillstock.schemas import ddl
 from tillstock.session import session_builder
+from tillstock.sources.warehouse import Warehouse
 
 pytest.register_assert_rewrite("tests.comparison")
 
@@ -30,6 +32,30 @@ def spark(tmp_path_factory):
     return session
 
 
+@pytest.fixture
+def configure(spark):
+    """Change session settings for one test."""
+    before = {}
+
+    def change(settings):
+        for name, value in settings.items():
+            before.setdefault(name, spark.conf.get(name, None))
+            spark.conf.set(name, value)
+
+    yield change
+    for name, value in before.items():
+        if value is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, value)
+
+
+@pytest.fixture(scope="session")
+def frame(spark):
+    """Make a DataFrame from rows given as dictionaries, and a mapping of columns to types."""
+    return lambda rows, columns: spark.createDataFrame(arrow_table(rows, columns), ddl(columns))
+
+
 @pytest.fixture(scope="session")
 def data_root():
     """The folder that holds the sample warehouses ``sf0.001``, ``sf0.01`` and ``sf0.1``."""
@@ -41,11 +67,21 @@ def sample_dir(data_root):
     return str(data_root / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def large_sample_dir(data_root):
+    return str(data_root / "sf0.1")
+
+
 @pytest.fixture(scope="session")
 def hostile_dir(tmp_path_factory):
     return write_hostile_warehouse(tmp_path_factory.mktemp("hostile"))
 
 
+@pytest.fixture(scope="session")
+def hostile(spark, hostile_dir):
+    return Warehouse(spark, hostile_dir)
+
+
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory):
     return write_warehouse(tmp_path_factory.mktemp("empty"))

@@ -14,11 +14,13 @@ from tillstock.landing.folder import NIGHTLY_TABLES
 
 DAYS = [date(2020, 11, 16) + timedelta(offset) for offset in range(82)]
 UNLISTED_DAYS = {date(2020, 12, 9), date(2020, 12, 27), *DAYS[-5:]}
-AWKWARD_TEXTS = [None, "", " padded ", 'say "hi", twice', "two\nlines\r\n", "\\N", "a\\", "größe", "007"]
+AWKWARD_TEXTS = [None, "", " padded ", "007", "größe"]
+AWKWARD_TEXTS += ['say "hi", twice', "two\nlines\r\n", "\\N", "a\\"]
 GROUP_NAMES = ["North", "North", "North", "north", "North ", "", None]
 
+_DIRTY_NUMBERS = ["1.005", "-2.675", " 3 ", '"4.00"', '"5,50"', "$6", "n/a", "1e1", ".5", "1e16"]
 _DIRTY_FIELDS = {
-    schemas.MEASURE: ["1.005", "-2.675", " 3 ", '"4.00"', '"5,50"', "$6", "n/a", "1e1", ".5", "1e16"],
+    schemas.MEASURE: _DIRTY_NUMBERS,
     "int": ["1.0", " 0", "0.5", "Y", "2147483648", "1e0"],
     "date": ["2020-11-7", " 2020-11-17 ", "2020-02-30", "11/17/2020", "2020", "2020-11-17 10:00"],
     "bigint": ["01", "A1", " 1", '"1"', '"1,""x"""'],
@@ -42,11 +44,12 @@ def write_hostile_warehouse(folder: Path, seed: int = 7) -> str:
 
 def _loaded_at(dice: random.Random, day: date) -> datetime:
     delay = timedelta(dice.choice([0, 0, 0, 1, 1, 2, 9, 40, -3]))
-    return datetime.combine(day + delay, dice.choice([time(0), time(3), time(3, 0, 0, 1), time(23)]))
+    time_of_day = dice.choice([time(0), time(3), time(3, 0, 0, 1), time(23)])
+    return datetime.combine(day + delay, time_of_day)
 
 
 def _with_holes(dice: random.Random, row: dict, never_null: Sequence[str]) -> dict:
-    return {name: value for name, value in row.items() if name in never_null or dice.random() > 0.06}
+    return {name: row[name] for name in row if name in never_null or dice.random() > 0.06}
 
 
 def _sales(dice: random.Random) -> list[dict]:
@@ -63,7 +66,8 @@ def _sales(dice: random.Random) -> list[dict]:
             quantity *= 100 if dice.random() < 0.01 else 1
             price, discount = dice.choice([0.5, 1.99, 4]), dice.choice([0, 0, 0.25])
             amount, cost = round(quantity * price * (1 - discount), 2), quantity * 1.2
-            values = (trans_id, product, store, day, dice.choice([0, 905, 975, 1430, 2359, 9999, -5]))
+            hhmm = dice.choice([0, 905, 975, 1430, 2359, 9999, -5])
+            values = (trans_id, product, store, day, hhmm)
             values += (quantity, price, amount, discount, cost, dice.choice([amount - cost, 1]))
             values += (None if store == 2 else 0.1, _loaded_at(dice, day))
             row = _with_holes(dice, dict(zip(schemas.SALES, values)), ["trans_id", "loaded_at"])

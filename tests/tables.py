@@ -1,7 +1,7 @@
 """Small typed tables from plain Python rows."""
 
 from collections.abc import Mapping, Sequence
-from datetime import date
+from datetime import date, timedelta
 from decimal import Decimal
 from pathlib import Path
 
@@ -55,10 +55,28 @@ def write_warehouse(folder: Path, **tables: Sequence[Mapping]) -> str:
     return str(folder)
 
 
+def days_from(first: date, count: int) -> list[date]:
+    return [first + timedelta(offset) for offset in range(count)]
+
+
+def sale(day: date | None, qty: float | None, amt: float | None = None, **others: object) -> dict:
+    """A sale line, of product 1 in store 1 unless said otherwise."""
+    line = {"trans_id": 1, "trans_dt": day, "sales_qty": qty, "sales_amt": amt}
+    return {"store_key": 1, "prod_key": 1, **line, **others}
+
+
+def stock(day: date, on_hand: float | None, flag: int | None = 0, **others: object) -> dict:
+    """A stock row, of product 1 in store 1 unless said otherwise."""
+    count = {"cal_dt": day, "inventory_on_hand_qty": on_hand, "out_of_stock_flg": flag}
+    return {"store_key": 1, "prod_key": 1, **count, **others}
+
+
 def calendar_rows(days: Sequence[date]) -> list[dict]:
+    """A calendar of ISO weeks, each booked to the month of its Thursday."""
     rows = []
     for day in days:
         year, week, weekday = day.isocalendar()
         month = date.fromisocalendar(year, week, 4).month
-        rows.append(dict(zip(schemas.CALENDAR, (day, year, week, (month + 2) // 3, month, weekday))))
+        values = (day, year, week, (month + 2) // 3, month, weekday)
+        rows.append(dict(zip(schemas.CALENDAR, values)))
     return rows

@@ -18,20 +18,23 @@ from tillstock.functions.measures import at_least, total
 from tillstock.operators.repeat import repeat_rows
 from tillstock.schemas import FACT_KEY, WEEK
 
-# What a row picks independently of its other picks, and the list that it picks from.
+# What a row picks independently of its other picks, and the list that it picks from. The no-stock
+# instances are the same for every pick, but still repeat the row.
 _PICKS = {
     "held": "closing_rows",
     "ordered": "closing_rows",
     "low_stock_flg": "low_flags",
-    "impact_cell": "cells",
+    "impact_low": "low_flags",
+    "impact_stock": "stock_flags",
     "paired": "no_stock_impacts",
     "low_stock_instance": "low_flags",
-    "instances_cell": "cells",
+    "instances_low": "low_flags",
+    "instances_stock": "stock_flags",
     "weeks_on_hand_supply": "supplies",
 }
 
 
-def _choices(**known_lengths: Column) -> dict[str, Column]:
+def _choices(**known_lengths: str) -> dict[str, Column]:
     """The number of choices in each list. An empty or absent list still offers one: null."""
     lengths = {values: F.array_size(values) for values in _PICKS.values()} | known_lengths
     return {values: at_least(length, 1).cast("bigint") for values, length in lengths.items()}
@@ -51,11 +54,15 @@ def _nth_combination(choices: dict[str, Column]) -> dict[str, Column]:
 
 
 def _with_all_lists(sales: DataFrame, inventory: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Equal closing rows travel as a count, and are spelt out only for weeks that have sales."""
     closing = (
         metrics.end_of_week_stock(inventory, calendar)
+        .groupBy(*FACT_KEY, *metrics.STOCK_LEVELS)
+        .agg(F.count("*").cast("int").alias("ties"))
         .groupBy(*FACT_KEY)
-        .agg(F.sort_array(F.collect_list(F.struct(*metrics.STOCK_LEVELS))).alias("closing_rows"))
+        .agg(F.sort_array(F.collect_list(F.struct(*metrics.STOCK_LEVELS, "ties"))).alias("counted"))
     )
+    closing_rows = F.flatten(F.transform("counted", lambda row: F.array_repeat(row, row.ties)))
     low_amounts = (
         pairs.potential_low_stock_impact(sales, inventory, calendar)
         .where("low_stock_flg = 1")
@@ -71,6 +78,7 @@ def _with_all_lists(sales: DataFrame, inventory: DataFrame, calendar: DataFrame)
         pairs.week_summaries(sales, inventory, calendar)
         .join(closing, list(FACT_KEY), "left")
         .join(low_amounts, list(FACT_KEY), "left")
+        .withColumn("closing_rows", closing_rows)
         .withColumn("supplies", F.transform(F.array_distinct(on_hands), supply))
     )
 
@@ -83,6 +91,9 @@ def weekly_fact_as_coded(sales: DataFrame, inventory: DataFrame, calendar: DataF
     has_whole_key = F.expr(" AND ".join(f"{name} IS NOT NULL" for name in FACT_KEY))
     low = F.col("low_stock_flg")
     low_impact = F.when(low.isNotNull(), pairs.impact_of(low, F.col("low_amt")))
+    impact = pairs.total_impact(
+        "impact_low", "impact_stock.out_of_stock_flg", "impact_stock.stock_rows"
+    )
     return metrics.with_sales_metrics(picked).select(
         *FACT_KEY,
         "total_sales_qty",
@@ -94,10 +105,10 @@ def weekly_fact_as_coded(sales: DataFrame, inventory: DataFrame, calendar: DataF
         metrics.percent_of_week("flag_sum").alias("store_in_stock_percent"),
         low,
         low_impact.alias("potential_low_stock_impact"),
-        "impact_cell.total_low_stock_impact",
+        impact.alias("total_low_stock_impact"),
         "paired.no_stock_impact",
         F.col("low_stock_instance").cast("bigint"),
-        "instances_cell.no_stock_instances",
+        pairs.no_stock_instances().alias("no_stock_instances"),
         "weeks_on_hand_supply",
     )
 
@@ -113,7 +124,13 @@ def fact_reconciliation(sales: DataFrame, inventory: DataFrame, calendar: DataFr
         .groupBy(*FACT_KEY)
         .agg(F.sum("sharing").alias("ties"), F.count("*").alias("levels"))
     )
-    copies = _combinations(_choices(closing_rows=F.col("ties"), supplies=F.col("levels")))
+    choices = _choices(
+        closing_rows="ties",
+        supplies="levels",
+        stock_flags="flag_count",
+        no_stock_impacts="paired_flag_count",
+    )
+    copies = _combinations(choices)
     return (
         pairs.week_summaries(sales, inventory, calendar)
         .join(closing, list(FACT_KEY), "left")

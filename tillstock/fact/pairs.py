@@ -10,6 +10,7 @@ on a busy shelf. The pairs are therefore counted but never formed:
 """
 
 import math
+import operator
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -27,9 +28,10 @@ def impact_of(flag: Column, amount: Column) -> Column:
     return F.when(flag == 1, amount).otherwise(0.0)
 
 
-def _low_flags(is_ample: Column, is_low: Column) -> Column:
-    """Aggregate: the distinct low flags of a week's pairs, 0 for ample and 1 for low."""
-    return F.array_compact(F.array(F.when(F.bool_or(is_ample), 0), F.when(F.bool_or(is_low), 1)))
+def _low_flags(has_ample: Column, has_low: Column) -> Column:
+    """The distinct low flags of a week's pairs: 0 for ample and 1 for low."""
+    if_ample = F.when(has_low, F.lit([0, 1])).otherwise(F.lit([0]))
+    return F.when(has_ample, if_ample).when(has_low, F.lit([1])).otherwise(F.array())
 
 
 def _flag_weeks(sales: DataFrame, inventory: DataFrame, calendar: DataFrame) -> DataFrame:
@@ -45,6 +47,7 @@ def _flag_weeks(sales: DataFrame, inventory: DataFrame, calendar: DataFrame) ->
         .groupBy(*FACT_KEY)
         .agg(
             *sales_sums(),
+            grid.per_day(F.sum, F.lit(1)).alias("lines"),
             grid.per_day(F.sum, as_double("sales_amt")).alias("amounts"),
             grid.per_day(F.min, at_least(qty, -math.inf)).alias("smallest_sales"),
             grid.per_day(F.max, qty).alias("largest_sales"),
@@ -55,78 +58,86 @@ def _flag_weeks(sales: DataFrame, inventory: DataFrame, calendar: DataFrame) ->
         .groupBy(*FACT_KEY, "out_of_stock_flg")
         .agg(
             F.count("*").alias("stock_rows"),
-            grid.per_day(F.count, F.lit(1)).alias("row_counts"),
+            grid.per_day(F.sum, F.lit(1)).alias("row_counts"),
             grid.per_day(F.min, on_hand).alias("lowest_stocks"),
             grid.per_day(F.max, at_most(on_hand, math.inf)).alias("highest_stocks"),
         )
     )
-    paired_amt = sum_of_days("row_counts", "amounts", lambda rows, amount: _if_any(rows) * amount)
+    low_days = grid.by_day(operator.lt, "lowest_stocks", "largest_sales")
+    ample_days = grid.by_day(operator.ge, "highest_stocks", "smallest_sales")
+    paired_days = grid.by_day(lambda rows, lines: (rows > 0) & (lines > 0), "row_counts", "lines")
+    paired_amt = exact(sum_of_days(grid.by_day(operator.mul, "row_counts", "amounts")))
     return sold.join(stocked, list(FACT_KEY), "left").withColumns(
         {
-            "has_low": on_any_day("lowest_stocks", "largest_sales", lambda held, sale: held < sale),
-            "has_ample": on_any_day(
-                "highest_stocks", "smallest_sales", lambda held, sale: held >= sale
-            ),
-            "has_pairs": on_any_day(
-                "row_counts", "smallest_sales", lambda rows, sale: (rows > 0) & sale.isNotNull()
-            ),
-            "no_stock_impact": impact_of(F.col("out_of_stock_flg"), exact(paired_amt)),
+            "has_low": on_any_day(low_days),
+            "has_ample": on_any_day(ample_days),
+            "has_pairs": on_any_day(paired_days),
+            "no_stock_impact": impact_of(F.col("out_of_stock_flg"), paired_amt),
         }
     )
 
 
-def _if_any(count: Column) -> Column:
-    return F.when(count > 0, count)
-
-
 def week_summaries(sales: DataFrame, inventory: DataFrame, calendar: DataFrame) -> DataFrame:
-    """One row per week and shelf with sales: its sums, its ``flag_sum``, and three short lists.
+    """One row per week and shelf with sales: its sums, sums of its flags, and three short lists.
 
     * ``low_flags``: the distinct low flags of its pairs.
-    * ``cells``: the total impact of each low flag with each out-of-stock flag of the week.
-    * ``no_stock_impacts``: one for each distinct out-of-stock flag of its pairs.
+    * ``stock_flags``: its ``flag_count`` distinct out-of-stock flags, with their numbers of rows.
+      They only count in combination with a low flag, so a week without pairs has none.
+    * ``no_stock_impacts``: one for each of the ``paired_flag_count`` flags that have pairs.
 
     The lists are sorted, so a task that is run again gives exactly the same rows.
     """
     flag, stock_rows = F.col("out_of_stock_flg"), F.col("stock_rows")
+    any_pairs = F.bool_or("has_pairs")
 
     def sorted_list(where: Column, *fields: Column | str) -> Column:
         return F.sort_array(F.collect_list(F.when(where, F.struct(*fields))))
 
-    weeks = (
+    return (
         _flag_weeks(sales, inventory, calendar)
         .groupBy(*FACT_KEY)
         .agg(
             *(F.max(name).alias(name) for name in SALES_MEASURES),
             F.sum(flag * stock_rows).alias("flag_sum"),
-            F.sum(as_double(flag)).alias("distinct_flag_sum"),
-            _low_flags(F.col("has_ample"), F.col("has_low")).alias("low_flags"),
-            sorted_list(stock_rows > 0, flag, stock_rows).alias("stock_flags"),
+            F.sum(flag).alias("distinct_flag_sum"),
+            _low_flags(F.bool_or("has_ample"), F.bool_or("has_low")).alias("low_flags"),
+            F.when(any_pairs, sorted_list(stock_rows > 0, flag, stock_rows)).alias("stock_flags"),
+            F.when(any_pairs, F.count(stock_rows)).alias("flag_count"),
             sorted_list(F.col("has_pairs"), "no_stock_impact").alias("no_stock_impacts"),
+            F.count_if("has_pairs").alias("paired_flag_count"),
         )
     )
 
-    def cell(low: Column, stock: Column) -> Column:
-        impact = (low + as_double(stock.out_of_stock_flg)) * stock.stock_rows
-        return F.struct(
-            low.alias("low_stock_flg"),
-            stock.out_of_stock_flg.alias("out_of_stock_flg"),
-            impact.alias("total_low_stock_impact"),
-            (F.size("low_flags") * F.col("distinct_flag_sum")).alias("no_stock_instances"),
-        )
 
-    def cells_of(low: Column) -> Column:
-        return F.transform("stock_flags", lambda stock: cell(low, stock))
+def total_impact(low_flag: str, out_flag: str, stock_rows: str) -> Column:
+    """The sum of the two flags, over the week's stock rows that have the second."""
+    return (F.col(low_flag) + as_double(out_flag)) * F.col(stock_rows)
+
 
-    cells = F.flatten(F.transform("low_flags", cells_of))
-    return weeks.withColumn("cells", cells).drop("stock_flags", "distinct_flag_sum")
+def no_stock_instances() -> Column:
+    """The out-of-stock flag, summed over all of a week's combinations of the two flags."""
+    return F.nullifzero(F.size("low_flags")) * as_double("distinct_flag_sum")
 
 
 def total_low_stock_impact(
     sales: DataFrame, inventory: DataFrame, calendar: DataFrame
 ) -> DataFrame:
-    """Per week, shelf and combination of the two flags: their sum over the week's stock rows."""
-    return week_summaries(sales, inventory, calendar).select(*FACT_KEY, F.inline("cells"))
+    """Per week, shelf, low flag of its pairs and out-of-stock flag of its stock rows."""
+    week = Window.partitionBy(*FACT_KEY)
+    low_flags = _low_flags(F.bool_or("has_ample").over(week), F.bool_or("has_low").over(week))
+    flag_sum = F.sum("out_of_stock_flg").over(week)
+    flags = ("low_stock_flg", "out_of_stock_flg")
+    return (
+        _flag_weeks(sales, inventory, calendar)
+        .withColumns({"low_flags": low_flags, "distinct_flag_sum": flag_sum})
+        .withColumn("low_stock_flg", F.explode("low_flags"))
+        .select(
+            *FACT_KEY,
+            *flags,
+            total_impact(*flags, "stock_rows").alias("total_low_stock_impact"),
+            no_stock_instances().alias("no_stock_instances"),
+        )
+    )
 
 
 def no_stock_impact(sales: DataFrame, inventory: DataFrame, calendar: DataFrame) -> DataFrame:
@@ -141,13 +152,11 @@ def potential_low_stock_impact(
     """Per week, shelf and low flag: the low pairs' amount less their stock on hand."""
     rows_below = F.col("rows_below")
     low_amt = F.col("sales_amt") * rows_below - F.col("priced_lines") * F.col("on_hand_below")
+    low_flags = _low_flags(F.bool_or(rows_below < F.col("stock_rows")), F.bool_or(rows_below > 0))
     weeks = (
         on_listed_dates(_quantities_against_stock(sales, inventory), calendar)
         .groupBy(*FACT_KEY)
-        .agg(
-            _low_flags(rows_below < F.col("stock_rows"), rows_below > 0).alias("low_flags"),
-            exact_sum(low_amt).alias("low_amt"),
-        )
+        .agg(low_flags.alias("low_flags"), exact_sum(low_amt).alias("low_amt"))
     )
     flag = F.col("low_stock_flg")
     return weeks.withColumn("low_stock_flg", F.explode("low_flags")).select(

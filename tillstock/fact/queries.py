@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillstock.fact import as_coded, metrics, pairs
+from tillstock.fact import as_coded, metrics, pairs, weekly
 from tillstock.sources.warehouse import Warehouse
 
 
@@ -42,6 +42,12 @@ def potential_low_stock_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     return pairs.potential_low_stock_impact(tables.sales, tables.inventory, tables.calendar)
 
 
+def low_stock_value_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The weekly impact of low stock in money, with the stock valued at its selling price."""
+    tables = Warehouse(spark, data_dir)
+    return weekly.low_stock_value_impact(tables.sales, tables.inventory, tables.calendar)
+
+
 def total_low_stock_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each week's low-stock flags combined with its out-of-stock days."""
     tables = Warehouse(spark, data_dir)

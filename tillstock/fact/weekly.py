@@ -24,7 +24,8 @@ from tillstock.fact.metrics import (
     sales_sums,
     with_sales_metrics,
 )
-from tillstock.functions.measures import ratio, total, with_doubles
+from tillstock.functions.measures import at_least, ratio, total, with_doubles
+from tillstock.operators.joins import hashed
 from tillstock.operators.week_grid import PLACE, WeekGrid, days_with
 from tillstock.schemas import FACT_KEY, SHELF
 
@@ -40,9 +41,38 @@ def weekly_fact(
     each get a fact of their own.
     """
     grid = WeekGrid(calendar)
+    return add_up_lines(_lines_with_stock(sales, inventory, grid, scope), grid, scope)
+
+
+def low_stock_value_impact(
+    sales: DataFrame, inventory: DataFrame, calendar: DataFrame
+) -> DataFrame:
+    """Per week and shelf: the part of its low purchases that the day's stock could not repeat.
+
+    The fact's potential impact takes a quantity from an amount. Here the stock is valued at each
+    line's own price first, so the result is money. Negative stock counts as none.
+    """
+    on_hand, qty, amount = F.get("on_hand_by_day", "day_no"), F.col("sales_qty"), F.col("sales_amt")
+    purchases = sales.where((qty > 0) & (amount > 0))
+    return (
+        _lines_with_stock(purchases, inventory, WeekGrid(calendar))
+        .where(on_hand < qty)
+        .groupBy(*FACT_KEY)
+        .agg(
+            F.count("*").alias("low_lines"),
+            total(amount).alias("low_sales_amt"),
+            F.sum(at_least(on_hand, 0) * amount / qty).alias("stock_on_hand_amt"),
+        )
+        .withColumn("impact_amt", F.col("low_sales_amt") - F.col("stock_on_hand_amt"))
+    )
+
+
+def _lines_with_stock(
+    sales: DataFrame, inventory: DataFrame, grid: WeekGrid, scope: Sequence[str] = ()
+) -> DataFrame:
     key = [*SHELF_WEEK, *scope]
     stock = stock_counts(inventory, grid, scope).groupBy(*key).agg(*stock_week(grid))
-    return add_up_lines(sale_lines(sales, grid, scope).join(stock, key, "left"), grid, scope)
+    return sale_lines(sales, grid, scope).join(hashed(stock), key, "left")
 
 
 def sale_lines(sales: DataFrame, grid: WeekGrid, scope: Sequence[str] = ()) -> DataFrame:

@@ -1,5 +1,7 @@
 """Fields of CSV lines whose width and column order are only known from the data."""
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -29,4 +31,5 @@ def field_value(field: Column) -> Column:
 
 def header_names(line: Column) -> Column:
     """The column names of a header line, unquoted and in lower case."""
-    return F.transform(split_fields(line), lambda name: F.lower(unquote(name)))
+    # Known names are ASCII, and ``lower`` would first load Unicode tables for seconds.
+    return F.transform(split_fields(F.translate(line, ascii_uppercase, ascii_lowercase)), unquote)

@@ -75,15 +75,19 @@ def value_audit(lines: DataFrame) -> DataFrame:
 
 
 def _value_audit(lines: DataFrame, feed: str) -> DataFrame:
-    def outcomes(name: str, kind: str) -> Column:
-        given, read = F.count(name), F.count(parse_as(F.col(name), kind))
-        return F.struct(
-            F.lit(name).alias("column_name"),
-            read.alias("read_values"),
-            (F.count("*") - given).alias("blank_values"),
-            (given - read).alias("unreadable_values"),
+    names, kinds = list(FEED_COLUMNS[feed]), list(FEED_COLUMNS[feed].values())
+    text, own_kind = F.col("text"), F.get(F.lit(kinds), "place")
+    is_readable = F.coalesce(
+        *(F.when(own_kind == kind, parse_as(text, kind).isNotNull()) for kind in sorted(set(kinds)))
+    )
+    return (
+        text_records(lines, feed)
+        .select("file_name", F.posexplode_outer("texts").alias("place", "text"))
+        .where(own_kind != "string")
+        .groupBy("file_name", F.get(F.lit(names), "place").alias("column_name"))
+        .agg(
+            F.count_if(is_readable).alias("read_values"),
+            F.count_if(text.isNull()).alias("blank_values"),
+            (F.count(text) - F.count_if(is_readable)).alias("unreadable_values"),
         )
-
-    typed = [outcomes(name, kind) for name, kind in FEED_COLUMNS[feed].items() if kind != "string"]
-    files = text_records(lines, feed).groupBy("file_name").agg(F.array(*typed).alias("columns"))
-    return files.select("file_name", F.inline("columns"))
+    )

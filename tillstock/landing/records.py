@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tillstock.functions.csv_fields import field_value, header_names, split_fields
 from tillstock.functions.parsing import parse_as
 from tillstock.operators.joins import broadcast_if_small
+from tillstock.operators.partitioning import on_all_cores
 from tillstock.schemas import SALE_COLUMNS, STOCK_COLUMNS, with_text_keys
 
 PIECE = ["file_name", "piece_id"]
@@ -41,25 +42,22 @@ def night_of(feed: str) -> Column:
 
 
 def text_records(lines: DataFrame, feed: str) -> DataFrame:
-    """One row per non-empty data line of the ``sales`` or ``inventory`` files, still as text.
+    """One row per non-empty data line of the ``sales`` or ``inventory`` files.
 
-    Absent and blank fields are null, and surplus fields are ignored.
+    ``texts`` holds its fields in the order of ``FEED_COLUMNS``. Absent and blank fields are null,
+    and surplus fields are ignored.
     """
-    columns = list(FEED_COLUMNS[feed])
     feed_lines = lines.where(is_file_of(feed))
-    places = F.transform(F.lit(columns), lambda name: F.array_position("names", name) - 1)
-    layouts = headers(feed_lines).select(*PIECE, places.cast("array<int>").alias("places"))
-    # Behind a generator, the split is not copied into every filter that Spark pushes down.
-    fields = F.explode(F.array(split_fields(F.col("line_text"))))
-    values = (
-        field_value(F.get("fields", F.col("places")[number])).alias(name)
-        for number, name in enumerate(columns)
-    )
+    columns = F.lit(list(FEED_COLUMNS[feed]))
+    places = F.transform(columns, lambda name: (F.array_position("names", name) - 1).cast("int"))
+    layouts = headers(feed_lines).select(*PIECE, places.alias("places"))
+    texts = F.transform(F.transform("places", lambda place: F.get("fields", place)), field_value)
     return (
-        feed_lines.where("line_no > 1 AND line_text <> ''")
+        on_all_cores(feed_lines.where("line_no > 1 AND line_text <> ''"))
         .join(broadcast_if_small(layouts), PIECE, "left")
-        .withColumn("fields", fields)
-        .select(*_LINE, *values)
+        # Behind a generator, the line is split once and not again for each of its places.
+        .withColumn("fields", F.explode(F.array(split_fields(F.col("line_text")))))
+        .select(*_LINE, texts.alias("texts"))
     )
 
 
@@ -68,5 +66,12 @@ def load_records(lines: DataFrame, feed: str) -> DataFrame:
 
     Keys stay text exactly as delivered.
     """
-    parsed = {name: parse_as(F.col(name), kind) for name, kind in FEED_COLUMNS[feed].items()}
-    return text_records(lines, feed).withColumns(parsed)
+
+    def parse(texts: Column) -> Column:
+        columns = enumerate(FEED_COLUMNS[feed].items())
+        return F.struct(*(parse_as(texts[at], kind).alias(name) for at, (name, kind) in columns))
+
+    # As a plain projection, the parsers would be copied into every filter that Spark pushes down,
+    # and fused into one method that is too long for the JVM to compile.
+    record = F.inline(F.transform(F.array("texts"), parse))
+    return text_records(lines, feed).select(*_LINE, record)

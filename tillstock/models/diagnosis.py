@@ -147,13 +147,14 @@ def _against_peers(rates: DataFrame) -> DataFrame:
     cases, expected, chances = F.col("cases"), F.col("expected"), F.col("chances")
     middle = F.median("level")
     has_peers = F.count("store_type").over(same_type) >= MIN_PEERS
+    usual = F.when(has_peers, middle.over(same_type)).otherwise(middle.over(chain))
     excess = F.col("level") - F.col("usual")
     deviation = _MAD_TO_DEVIATION * F.median(F.abs(excess)).over(chain)
     # The floor keeps a trifle from scoring high where all stores are alike.
     floor = F.log1p(_of_symptom("least_excess")) / FINDING_SCORE
     return (
         rates.withColumn("level", F.ln((cases + 1) / (expected + 1)))
-        .withColumn("usual", F.when(has_peers, middle.over(same_type)).otherwise(middle.over(chain)))
+        .withColumn("usual", usual)
         .withColumns(
             {
                 "actual_pct": 100 * cases / chances,

@@ -61,12 +61,13 @@ def _stocked_days(days: DataFrame) -> DataFrame:
     ahead = shelf_history("day_no").rangeBetween(1, HORIZON_DAYS)
     flag = F.col("out_of_stock_flg")
     out_days = F.count_if(flag == 1)
+    last_count = F.last("inventory_on_hand_qty", ignorenulls=True).over(so_far)
     due_in = F.datediff("next_delivery_dt", "cal_dt")
     has_order = F.col("inventory_on_order_qty") > 0
     described = days.select(
         *SHELF_DAY,
         flag,
-        at_least(F.last("inventory_on_hand_qty", ignorenulls=True).over(so_far), 0).alias("on_hand"),
+        at_least(last_count, 0).alias("on_hand"),
         _daily_rate(28).alias("month_rate"),
         _daily_rate(7).alias("week_rate"),
         # A new shelf starts as if it had been sold out for half a day in ten.

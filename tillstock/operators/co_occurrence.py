@@ -12,8 +12,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillstock.operators.partitioning import spread
 from tillstock.operators.ranking import top_per_group
-from tillstock.operators.repeat import spread
 from tillstock.sources.scratch import stage
 
 BLOCK_SIZE = 128

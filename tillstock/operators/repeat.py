@@ -5,16 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-COPIES_PER_CHUNK = 20_000
-
-
-def spread(rows: DataFrame, *columns: str) -> DataFrame:
-    """Hash rows over all shuffle partitions before a step that multiplies them.
+from tillstock.operators.partitioning import spread
 
-    The number is spelt out because adaptive execution would fold the few bytes into one task.
-    """
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartition(partitions, *columns)
+COPIES_PER_CHUNK = 20_000
 
 
 def repeat_rows(

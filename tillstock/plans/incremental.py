@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstock.fact.weekly import SHELF_WEEK, add_up_lines, sale_lines, stock_counts, stock_week
-from tillstock.operators.joins import null_safe_join
+from tillstock.operators.joins import hashed, null_safe_join
 from tillstock.operators.shelf_days import both_feeds
 from tillstock.operators.week_grid import WeekGrid
 from tillstock.schemas import FACT_KEY, STOCK_VALUES
@@ -74,5 +74,5 @@ class IncrementalFact:
             .agg(*stock_week(self._grid), F.bool_or(is_new).alias("is_touched"))
             .where("is_touched")
         )
-        rows = add_up_lines(null_safe_join(lines, touched, SHELF_WEEK), self._grid)
+        rows = add_up_lines(null_safe_join(lines, hashed(touched), SHELF_WEEK), self._grid)
         return rows.withColumn("last_batch", F.lit(batch))

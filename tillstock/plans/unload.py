@@ -5,8 +5,10 @@ from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillstock.landing.folder import file_name, night_paths
+from tillstock.operators.partitioning import on_all_cores
 from tillstock.session import run_together
 from tillstock.sources.csv_files import write_csv
 from tillstock.sources.dated import stamp
@@ -28,7 +30,9 @@ def extract(warehouse: Warehouse, name: str, through: date | None = None) -> Dat
     """One extract with all the columns its table has; ``through=None`` takes every row."""
     table, date_column = EXTRACTS[name]
     rows = warehouse.table(table)
-    return dated_through(rows, date_column, through) if date_column and through else rows
+    if date_column is None:
+        return rows
+    return on_all_cores(dated_through(rows, date_column, through) if through else rows)
 
 
 def unload(
@@ -53,8 +57,12 @@ def unload(
 def unload_report(spark: SparkSession, counts: Mapping[str, int], run_date: date) -> DataFrame:
     """The counts that ``unload`` returned, one row per file."""
     files = [
-        (order, name, file_name(name, stamp(run_date)), count)
+        F.struct(
+            F.lit(order).alias("unload_order"),
+            F.lit(name).alias("table_name"),
+            F.lit(file_name(name, stamp(run_date))).alias("file_name"),
+            F.lit(count).cast("bigint").alias("rows_unloaded"),
+        )
         for order, (name, count) in enumerate(counts.items(), start=1)
     ]
-    columns = "unload_order int, table_name string, file_name string, rows_unloaded bigint"
-    return spark.createDataFrame(files, columns)
+    return spark.tvf.inline(F.array(*files))

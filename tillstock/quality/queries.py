@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillstock.functions.measures import with_doubles
-from tillstock.quality import checks, completeness
+from tillstock.quality import checks, completeness, recounts
 from tillstock.sources.scratch import scratch_folder
 from tillstock.sources.warehouse import Warehouse
 
@@ -25,6 +25,12 @@ def sales_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_doubles(rejected.select(*line, "reasons"))
 
 
+def recount_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often stores correct a stock count, and by how much the fact then overstates it."""
+    tables = Warehouse(spark, data_dir)
+    return recounts.recount_corrections(tables.inventory, tables.calendar)
+
+
 def weekly_coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the fact hides: weeks without sales, without stock, or with stock days missing."""
     tables = Warehouse(spark, data_dir)

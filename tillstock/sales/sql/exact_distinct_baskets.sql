@@ -5,3 +5,4 @@ SELECT ['store_month', 'store', 'month', 'total'][grouping(store_key, yr_num) +
 FROM (${sales_with_weeks})
 WHERE store_key IS NOT NULL AND yr_num IS NOT NULL
 GROUP BY CUBE (store_key, (yr_num, mnth_num))
+HAVING count(*) > 0

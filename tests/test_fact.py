@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from tests.comparison import assert_as_defined, assert_same_rows, bag
 from tests.tables import calendar_rows, days_from, sale, stock, write_warehouse
 from tillstock.catalog import named_queries
-from tillstock.fact.as_coded import fact_reconciliation, weekly_fact_as_coded
+from tillstock.fact.as_coded import weekly_fact_as_coded
 from tillstock.fact.as_of import facts_as_of
+from tillstock.fact.reconciliation import fact_reconciliation
 from tillstock.fact.weekly import weekly_fact
 from tillstock.schemas import CALENDAR, INVENTORY, SALES
 from tillstock.sources.warehouse import dated_through

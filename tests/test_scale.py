@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tests.comparison import bag
 from tests.tables import calendar_rows, days_from
 from tillstock.catalog import named_queries
-from tillstock.fact import metrics, pairs
+from tillstock.fact import flags, metrics, pairs
 from tillstock.fact.weekly import weekly_fact
 from tillstock.operators import joins
 from tillstock.operators.partitioning import on_all_cores
@@ -82,7 +82,7 @@ def test_a_hot_shelf_is_split_over_tasks_without_forcing_it(hot_feeds, configure
 
 
 def test_ten_billion_pairs_of_one_day_are_summed_without_being_formed(hot_feeds):
-    sold_out = pairs.no_stock_impact(*hot_feeds).where("prod_key = 0")
+    sold_out = flags.no_stock_impact(*hot_feeds).where("prod_key = 0")
     assert bag(sold_out, "no_stock_impact") == {(HOT_ROWS**2,): 1}
 
     low = pairs.potential_low_stock_impact(*hot_feeds).where("prod_key = 0 AND low_stock_flg = 1")

@@ -4,141 +4,166 @@ Several of its metrics have more than one value per week and shelf, one for each
 row, and the layout holds a row for every combination of them. Summing it therefore overstates
 sales; new reports should read ``tillstock.fact.weekly``.
 
-The rows are multiplied only at the very end. Until then each week and shelf is a single row with
-a list per metric, and its n-th copy picks the n-th combination from those lists.
+Each feed is read once, and no metric is joined to another. A week and shelf is summed up into a
+single row with a list per metric, and the lists are exploded only at the very end.
 """
 
 import math
+import operator
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstock.fact import metrics, pairs
-from tillstock.functions.measures import at_least, total
+from tillstock.functions.measures import as_double, at_least, exact, exact_sum
 from tillstock.operators.repeat import repeat_rows
+from tillstock.operators.shelf_days import same_shelf
 from tillstock.schemas import FACT_KEY, WEEK
 
 # What a row picks independently of its other picks, and the list that it picks from. The no-stock
-# instances are the same for every pick, but still repeat the row.
-_PICKS = {
-    "held": "closing_rows",
-    "ordered": "closing_rows",
+# instances are the same for every pick, but still repeat the row. An empty list offers one null.
+_CLOSING_PICKS = {"held": "closing_rows", "ordered": "closing_rows"}
+_OTHER_PICKS = {
+    "weeks_on_hand_supply": "supplies",
     "low_stock_flg": "low_flags",
     "impact_low": "low_flags",
     "impact_stock": "stock_flags",
-    "paired": "no_stock_impacts",
+    "paired": "paired_flags",
     "low_stock_instance": "low_flags",
     "instances_low": "low_flags",
     "instances_stock": "stock_flags",
-    "weeks_on_hand_supply": "supplies",
 }
 
-
-def _choices(**known_lengths: str) -> dict[str, Column]:
-    """The number of choices in each list. An empty or absent list still offers one: null."""
-    lengths = {values: F.array_size(values) for values in _PICKS.values()} | known_lengths
-    return {values: at_least(length, 1).cast("bigint") for values, length in lengths.items()}
-
-
-def _combinations(choices: dict[str, Column]) -> Column:
-    return math.prod(choices[values] for values in _PICKS.values())
+# Each combination of closing rows grows into some hundred rows of the fact.
+_COMBINATIONS_PER_CHUNK = 200
 
 
-def _nth_combination(choices: dict[str, Column]) -> dict[str, Column]:
-    """Read ``copy_no`` as a number with one digit per pick, each being a place in its list."""
-    picks, rest = {}, F.col("copy_no")
-    for name, values in _PICKS.items():
-        picks[name] = F.get(values, (rest % choices[values]).cast("int"))
-        rest = F.call_function("div", rest, choices[values])
-    return picks
-
-
-def _with_all_lists(sales: DataFrame, inventory: DataFrame, calendar: DataFrame) -> DataFrame:
-    """Equal closing rows travel as a count, and are spelt out only for weeks that have sales."""
-    closing = (
-        metrics.end_of_week_stock(inventory, calendar)
-        .groupBy(*FACT_KEY, *metrics.STOCK_LEVELS)
-        .agg(F.count("*").cast("int").alias("ties"))
-        .groupBy(*FACT_KEY)
-        .agg(F.sort_array(F.collect_list(F.struct(*metrics.STOCK_LEVELS, "ties"))).alias("counted"))
-    )
-    closing_rows = F.flatten(F.transform("counted", lambda row: F.array_repeat(row, row.ties)))
-    low_amounts = (
-        pairs.potential_low_stock_impact(sales, inventory, calendar)
-        .where("low_stock_flg = 1")
-        .select(*FACT_KEY, F.col("potential_low_stock_impact").alias("low_amt"))
-    )
-    on_hands = F.col("closing_rows.inventory_on_hand_qty")
-
-    def supply(level: Column) -> Column:
-        sharing = F.size(F.filter(on_hands, lambda other: other.eqNullSafe(level)))
-        return metrics.weeks_of_supply(level, sharing)
-
-    return (
-        pairs.week_summaries(sales, inventory, calendar)
-        .join(closing, list(FACT_KEY), "left")
-        .join(low_amounts, list(FACT_KEY), "left")
-        .withColumn("closing_rows", closing_rows)
-        .withColumn("supplies", F.transform(F.array_distinct(on_hands), supply))
-    )
+def rows_per_key(**list_lengths: str) -> Column:
+    """The number of rows of a week and shelf, given the columns with the lengths of its lists."""
+    lists = (_CLOSING_PICKS | _OTHER_PICKS).values()
+    return math.prod(at_least(list_lengths[values], 1).cast("bigint") for values in lists)
 
 
 def weekly_fact_as_coded(sales: DataFrame, inventory: DataFrame, calendar: DataFrame) -> DataFrame:
     """The fact with several rows per key. A key that holds a null has only its two sales totals."""
-    choices = _choices()
-    weeks = _with_all_lists(sales, inventory, calendar).withColumn("copies", _combinations(choices))
-    picked = repeat_rows(weeks, "copies", FACT_KEY).withColumns(_nth_combination(choices))
-    has_whole_key = F.expr(" AND ".join(f"{name} IS NOT NULL" for name in FACT_KEY))
+    weeks = metrics.with_sales_metrics(_weeks(_groups(sales, inventory, calendar)))
+    has_whole_key = reduce(operator.and_, map(F.isnotnull, FACT_KEY))
+    once_per_week = {
+        "avg_sales_price": F.when(has_whole_key, F.col("avg_sales_price")),
+        "total_weekly_cost": F.when(has_whole_key, F.col("total_weekly_cost")),
+        "store_in_stock_percent": metrics.percent_of_week("flag_sum"),
+        "no_stock_instances": pairs.no_stock_instances(),
+        "supplies": _supplies(),
+    }
     low = F.col("low_stock_flg")
     low_impact = F.when(low.isNotNull(), pairs.impact_of(low, F.col("low_amt")))
-    impact = pairs.total_impact(
-        "impact_low", "impact_stock.out_of_stock_flg", "impact_stock.stock_rows"
-    )
-    return metrics.with_sales_metrics(picked).select(
+    impact = pairs.total_impact("impact_low", "impact_stock.flag", "impact_stock.flag_rows")
+    return _all_combinations(weeks.withColumns(once_per_week)).select(
         *FACT_KEY,
         "total_sales_qty",
         "total_sales_amt",
-        F.when(has_whole_key, F.col("avg_sales_price")).alias("avg_sales_price"),
-        "held.inventory_on_hand_qty",
-        "ordered.inventory_on_order_qty",
-        F.when(has_whole_key, F.col("total_weekly_cost")).alias("total_weekly_cost"),
-        metrics.percent_of_week("flag_sum").alias("store_in_stock_percent"),
+        "avg_sales_price",
+        F.col("held.on_hand").alias("inventory_on_hand_qty"),
+        F.col("ordered.on_order").alias("inventory_on_order_qty"),
+        "total_weekly_cost",
+        "store_in_stock_percent",
         low,
         low_impact.alias("potential_low_stock_impact"),
         impact.alias("total_low_stock_impact"),
         "paired.no_stock_impact",
         F.col("low_stock_instance").cast("bigint"),
-        pairs.no_stock_instances().alias("no_stock_instances"),
+        "no_stock_instances",
         "weeks_on_hand_supply",
     )
 
 
-def fact_reconciliation(sales: DataFrame, inventory: DataFrame, calendar: DataFrame) -> DataFrame:
-    """Per week and store: the revenue in the sales, and what summing the as-coded rows gives.
+def _groups(sales: DataFrame, inventory: DataFrame, calendar: DataFrame) -> DataFrame:
+    """A few rows per week and shelf: by out-of-stock flag, with distinct closing rows kept apart.
 
-    The number of rows per key follows from the lengths of its lists, so no row has to be made,
-    and the closing rows are only counted.
+    The sale lines count under the null flag. Shrinking the week with plain aggregates first
+    leaves little work for the slower ones that gather lists.
     """
-    closing = (
-        metrics.closing_levels(inventory, calendar)
-        .groupBy(*FACT_KEY)
-        .agg(F.sum("sharing").alias("ties"), F.count("*").alias("levels"))
-    )
-    choices = _choices(
-        closing_rows="ties",
-        supplies="levels",
-        stock_flags="flag_count",
-        no_stock_impacts="paired_flag_count",
+    is_stock, is_closing = F.col("is_stock"), F.col("is_closing")
+    last_count = F.max(F.when(is_stock, F.col("cal_dt"))).over(same_shelf(*WEEK))
+    stock_rows = F.when(is_stock, F.col("copies"))
+    apart_by = ["out_of_stock_flg", "inventory_on_order_qty"]
+    return (
+        pairs.compared_quantities(sales, inventory, calendar, apart_by)
+        .withColumn("is_closing", is_stock & (F.col("cal_dt") == last_count))
+        .groupBy(
+            *FACT_KEY,
+            F.col("out_of_stock_flg").alias("flag"),
+            is_closing,
+            F.when(is_closing, as_double("qty")).alias("on_hand"),
+            F.when(is_closing, as_double("inventory_on_order_qty")).alias("on_order"),
+        )
+        .agg(
+            *metrics.sales_sums(),
+            *pairs.low_pair_totals(),
+            F.bool_or(~is_stock).alias("has_sales"),
+            F.sum(stock_rows).alias("stock_rows"),
+            F.bool_or(is_stock & F.col("day_has_sales")).alias("has_pairs"),
+            exact_sum(stock_rows * F.col("day_amt")).alias("paired_amt"),
+        )
     )
-    copies = _combinations(choices)
+
+
+def _weeks(groups: DataFrame) -> DataFrame:
+    """One row per sold week and shelf, with its sums and lists."""
+
+    def list_of(where: Column, *fields: str) -> Column:
+        return F.collect_list(F.when(where, F.struct(*fields)))
+
+    flag, same_flag = F.col("flag"), same_shelf(*WEEK, "flag")
+    flag_totals = {
+        "is_first": F.row_number().over(same_flag.orderBy("is_closing")) == 1,
+        "flag_rows": F.sum("stock_rows").over(same_flag),
+        "has_pairs": F.bool_or("has_pairs").over(same_flag),
+        "no_stock_impact": pairs.impact_of(flag, exact(F.sum("paired_amt").over(same_flag))),
+    }
+    once_per_flag = F.col("is_first")
+    stock_flags = list_of(once_per_flag & F.isnotnull("flag_rows"), "flag", "flag_rows")
+    paired_flags = list_of(once_per_flag & F.col("has_pairs"), "no_stock_impact")
     return (
-        pairs.week_summaries(sales, inventory, calendar)
-        .join(closing, list(FACT_KEY), "left")
-        .groupBy(*WEEK, "store_key")
+        groups.withColumns(flag_totals)
+        .groupBy(*FACT_KEY)
         .agg(
-            F.count("*").alias("source_keys"),
-            F.sum(copies).alias("fact_rows"),
-            total("sales_amt").alias("source_amt"),
-            total(F.col("sales_amt") * copies).alias("fact_amt"),
+            *metrics.sales_sums(),
+            F.bool_or("has_sales").alias("has_sales"),
+            exact_sum("low_amt").alias("low_amt"),
+            F.sum(flag * F.col("stock_rows")).alias("flag_sum"),
+            F.sum(F.when(once_per_flag, flag)).alias("distinct_flag_sum"),
+            pairs.low_flags(F.bool_or("has_ample"), F.bool_or("has_low")).alias("low_flags"),
+            # These only count in combination with a low flag, so a week without pairs has none.
+            F.when(F.bool_or("has_pairs"), stock_flags).alias("stock_flags"),
+            paired_flags.alias("paired_flags"),
+            list_of(F.col("is_closing"), "on_hand", "on_order", "stock_rows").alias("closing_rows"),
         )
+        .where("has_sales")
     )
+
+
+def _supplies() -> Column:
+    """The weeks of supply for each distinct stock on hand among the closing rows."""
+
+    def supply(level: Column) -> Column:
+        same_level = F.filter("closing_rows", lambda row: row.on_hand.eqNullSafe(level))
+        sharing = F.aggregate(same_level, F.lit(0.0), lambda rows, row: rows + row.stock_rows)
+        return metrics.weeks_of_supply(level, sharing)
+
+    return F.transform(F.array_distinct("closing_rows.on_hand"), supply)
+
+
+def _pick(rows: DataFrame, picks: dict[str, str]) -> DataFrame:
+    for name, values in picks.items():
+        rows = rows.withColumn(name, F.explode_outer(values))
+    return rows
+
+
+def _all_combinations(weeks: DataFrame) -> DataFrame:
+    """Equal closing rows have been only a count so far; their copies are dealt out over tasks."""
+    copies = at_least(F.col("held.stock_rows") * F.col("ordered.stock_rows"), 1)
+    closings = _pick(weeks, _CLOSING_PICKS).withColumn("copies", copies)
+    dealt = repeat_rows(closings, "copies", [*FACT_KEY, *_CLOSING_PICKS], _COMBINATIONS_PER_CHUNK)
+    return _pick(dealt, _OTHER_PICKS)

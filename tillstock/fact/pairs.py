@@ -1,112 +1,76 @@
-"""Metrics over *pairs*: a sale line and a stock row of the same shelf and day.
+"""*Pairs*: a sale line and a stock row of the same shelf and listed date.
 
 A pair is *low* if the stock on hand is below the quantity sold, and *ample* otherwise, also when
 either is null. Repeats on either side each form pairs of their own, so a join would be quadratic
-on a busy shelf. The pairs are therefore counted but never formed:
-
-* Which kinds of pair a week has follows from each day's least and greatest quantities.
-* The amount of the low pairs comes from sorting a day's distinct quantities together, so that a
-  running sum tells each quantity sold how many stock rows lie below it.
+on a busy shelf. The pairs are therefore counted but never formed: both sides are reduced to their
+distinct quantities and sorted together, and a running sum tells each quantity sold how many stock
+rows lie below it.
 """
 
-import math
-import operator
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillstock.fact.metrics import SALES_MEASURES, sales_sums
-from tillstock.functions.measures import as_double, at_least, at_most, exact, exact_sum
-from tillstock.operators.periods import on_listed_dates
-from tillstock.operators.shelf_days import both_feeds
-from tillstock.operators.week_grid import WeekGrid, on_any_day, sum_of_days
-from tillstock.schemas import FACT_KEY, SHELF, SHELF_DAY
-
-
-def impact_of(flag: Column, amount: Column) -> Column:
-    """The amount under flag 1, and 0 under any other."""
-    return F.when(flag == 1, amount).otherwise(0.0)
-
-
-def _low_flags(has_ample: Column, has_low: Column) -> Column:
-    """The distinct low flags of a week's pairs: 0 for ample and 1 for low."""
-    if_ample = F.when(has_low, F.lit([0, 1])).otherwise(F.lit([0]))
-    return F.when(has_ample, if_ample).when(has_low, F.lit([1])).otherwise(F.array())
+from tillstock.fact.metrics import sales_sums
+from tillstock.functions.measures import as_double, exact_sum, or_zero
+from tillstock.operators.periods import on_listed_dates, with_periods
+from tillstock.operators.shelf_days import both_feeds, same_shelf
+from tillstock.schemas import FACT_KEY, SHELF, SHELF_DAY, WEEK
 
 
-def _flag_weeks(sales: DataFrame, inventory: DataFrame, calendar: DataFrame) -> DataFrame:
-    """Per sold week, shelf and out-of-stock flag: the rows so flagged and the pairs they form.
+def compared_quantities(
+    sales: DataFrame, inventory: DataFrame, calendar: DataFrame, apart_by: Sequence[str] = ()
+) -> DataFrame:
+    """Per shelf and day, a row for each ``qty`` sold or on hand, standing for ``copies`` rows.
 
-    A week without stock rows has one row, in which ``stock_rows`` is null.
+    Each has the count and the sum of the day's stock rows below it, and the day's totals. Stock
+    rows are also kept ``apart_by`` the given columns.
     """
-    grid = WeekGrid(calendar)
-    qty, on_hand = as_double("sales_qty"), as_double("inventory_on_hand_qty")
-    # A null makes any pair ample, so it counts as the smallest sale and as the highest stock.
-    sold = (
-        grid.place(sales, "trans_dt")
-        .groupBy(*FACT_KEY)
-        .agg(
-            *sales_sums(),
-            grid.per_day(F.sum, F.lit(1)).alias("lines"),
-            grid.per_day(F.sum, as_double("sales_amt")).alias("amounts"),
-            grid.per_day(F.min, at_least(qty, -math.inf)).alias("smallest_sales"),
-            grid.per_day(F.max, qty).alias("largest_sales"),
-        )
-    )
-    stocked = (
-        grid.place_listed(inventory)
-        .groupBy(*FACT_KEY, "out_of_stock_flg")
-        .agg(
-            F.count("*").alias("stock_rows"),
-            grid.per_day(F.sum, F.lit(1)).alias("row_counts"),
-            grid.per_day(F.min, on_hand).alias("lowest_stocks"),
-            grid.per_day(F.max, at_most(on_hand, math.inf)).alias("highest_stocks"),
-        )
+    is_stock, qty, copies = F.col("is_stock"), F.col("qty"), F.col("copies")
+    quantities = (
+        both_feeds(sales, on_listed_dates(inventory.dropna(subset=SHELF), calendar, periods=()))
+        .withColumn("qty", F.coalesce("sales_qty", "inventory_on_hand_qty"))
+        .groupBy(*SHELF_DAY, qty, is_stock, *apart_by)
+        .agg(F.count("*").alias("copies"), F.count("sales_amt").alias("priced"), *sales_sums())
     )
-    low_days = grid.by_day(operator.lt, "lowest_stocks", "largest_sales")
-    ample_days = grid.by_day(operator.ge, "highest_stocks", "smallest_sales")
-    paired_days = grid.by_day(lambda rows, lines: (rows > 0) & (lines > 0), "row_counts", "lines")
-    paired_amt = exact(sum_of_days(grid.by_day(operator.mul, "row_counts", "amounts")))
-    return sold.join(stocked, list(FACT_KEY), "left").withColumns(
+    # At equal quantities the sale comes first, so only stock strictly below it precedes it.
+    rising = same_shelf(*WEEK, "cal_dt").orderBy(qty.asc_nulls_first(), is_stock)
+    below = rising.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole_day = rising.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    stock_rows = F.when(is_stock, copies)
+    # Partitioned by shelf, the rows can go on to be summed per week without another shuffle.
+    return with_periods(quantities.repartition(*SHELF), calendar).withColumns(
         {
-            "has_low": on_any_day(low_days),
-            "has_ample": on_any_day(ample_days),
-            "has_pairs": on_any_day(paired_days),
-            "no_stock_impact": impact_of(F.col("out_of_stock_flg"), paired_amt),
+            "rows_below": or_zero(F.sum(F.when(qty.isNotNull(), stock_rows)).over(below)),
+            "on_hand_below": F.sum(stock_rows * as_double(qty)).over(below),
+            "day_stock_rows": F.sum(stock_rows).over(whole_day),
+            "day_has_sales": F.bool_or(~is_stock).over(whole_day),
+            "day_amt": F.sum("sales_amt").over(whole_day),
         }
     )
 
 
-def week_summaries(sales: DataFrame, inventory: DataFrame, calendar: DataFrame) -> DataFrame:
-    """One row per week and shelf with sales: its sums, sums of its flags, and three short lists.
+def low_pair_totals() -> list[Column]:
+    """Aggregates of ``compared_quantities``: ``has_ample``, ``has_low`` and ``low_amt``."""
+    is_sale, rows_below = ~F.col("is_stock"), F.col("rows_below")
+    low_amt = F.col("sales_amt") * rows_below - F.col("priced") * F.col("on_hand_below")
+    return [
+        F.bool_or(is_sale & (rows_below < F.col("day_stock_rows"))).alias("has_ample"),
+        F.bool_or(is_sale & (rows_below > 0)).alias("has_low"),
+        exact_sum(low_amt).alias("low_amt"),
+    ]
 
-    * ``low_flags``: the distinct low flags of its pairs.
-    * ``stock_flags``: its ``flag_count`` distinct out-of-stock flags, with their numbers of rows.
-      They only count in combination with a low flag, so a week without pairs has none.
-    * ``no_stock_impacts``: one for each of the ``paired_flag_count`` flags that have pairs.
 
-    The lists are sorted, so a task that is run again gives exactly the same rows.
-    """
-    flag, stock_rows = F.col("out_of_stock_flg"), F.col("stock_rows")
-    any_pairs = F.bool_or("has_pairs")
+def low_flags(has_ample: Column, has_low: Column) -> Column:
+    """The distinct low flags of a week's pairs: 0 for ample and 1 for low."""
+    if_ample = F.when(has_low, F.lit([0, 1])).otherwise(F.lit([0]))
+    return F.when(has_ample, if_ample).when(has_low, F.lit([1])).otherwise(F.array())
 
-    def sorted_list(where: Column, *fields: Column | str) -> Column:
-        return F.sort_array(F.collect_list(F.when(where, F.struct(*fields))))
 
-    return (
-        _flag_weeks(sales, inventory, calendar)
-        .groupBy(*FACT_KEY)
-        .agg(
-            *(F.max(name).alias(name) for name in SALES_MEASURES),
-            F.sum(flag * stock_rows).alias("flag_sum"),
-            F.sum(flag).alias("distinct_flag_sum"),
-            _low_flags(F.bool_or("has_ample"), F.bool_or("has_low")).alias("low_flags"),
-            F.when(any_pairs, sorted_list(stock_rows > 0, flag, stock_rows)).alias("stock_flags"),
-            F.when(any_pairs, F.count(stock_rows)).alias("flag_count"),
-            sorted_list(F.col("has_pairs"), "no_stock_impact").alias("no_stock_impacts"),
-            F.count_if("has_pairs").alias("paired_flag_count"),
-        )
-    )
+def impact_of(flag: Column, amount: Column) -> Column:
+    """The amount under flag 1, and 0 under any other."""
+    return F.when(flag == 1, amount).otherwise(0.0)
 
 
 def total_impact(low_flag: str, out_flag: str, stock_rows: str) -> Column:
@@ -119,78 +83,20 @@ def no_stock_instances() -> Column:
     return F.nullifzero(F.size("low_flags")) * as_double("distinct_flag_sum")
 
 
-def total_low_stock_impact(
-    sales: DataFrame, inventory: DataFrame, calendar: DataFrame
-) -> DataFrame:
-    """Per week, shelf, low flag of its pairs and out-of-stock flag of its stock rows."""
-    week = Window.partitionBy(*FACT_KEY)
-    low_flags = _low_flags(F.bool_or("has_ample").over(week), F.bool_or("has_low").over(week))
-    flag_sum = F.sum("out_of_stock_flg").over(week)
-    flags = ("low_stock_flg", "out_of_stock_flg")
-    return (
-        _flag_weeks(sales, inventory, calendar)
-        .withColumns({"low_flags": low_flags, "distinct_flag_sum": flag_sum})
-        .withColumn("low_stock_flg", F.explode("low_flags"))
-        .select(
-            *FACT_KEY,
-            *flags,
-            total_impact(*flags, "stock_rows").alias("total_low_stock_impact"),
-            no_stock_instances().alias("no_stock_instances"),
-        )
-    )
-
-
-def no_stock_impact(sales: DataFrame, inventory: DataFrame, calendar: DataFrame) -> DataFrame:
-    """Per week, shelf and out-of-stock flag: the amount sold while flagged as sold out."""
-    paired = _flag_weeks(sales, inventory, calendar).where("has_pairs")
-    return paired.select(*FACT_KEY, "out_of_stock_flg", "no_stock_impact")
-
-
 def potential_low_stock_impact(
     sales: DataFrame, inventory: DataFrame, calendar: DataFrame
 ) -> DataFrame:
     """Per week, shelf and low flag: the low pairs' amount less their stock on hand."""
-    rows_below = F.col("rows_below")
-    low_amt = F.col("sales_amt") * rows_below - F.col("priced_lines") * F.col("on_hand_below")
-    low_flags = _low_flags(F.bool_or(rows_below < F.col("stock_rows")), F.bool_or(rows_below > 0))
-    weeks = (
-        on_listed_dates(_quantities_against_stock(sales, inventory), calendar)
-        .groupBy(*FACT_KEY)
-        .agg(low_flags.alias("low_flags"), exact_sum(low_amt).alias("low_amt"))
-    )
     flag = F.col("low_stock_flg")
-    return weeks.withColumn("low_stock_flg", F.explode("low_flags")).select(
-        *FACT_KEY,
-        flag,
-        impact_of(flag, F.col("low_amt")).alias("potential_low_stock_impact"),
-        flag.cast("bigint").alias("low_stock_instance"),
-    )
-
-
-def _quantities_against_stock(sales: DataFrame, inventory: DataFrame) -> DataFrame:
-    """Per shelf, day and quantity sold: the day's stock rows, and those below that quantity."""
-    is_stock, qty, copies = F.col("is_stock"), F.col("qty"), F.col("copies")
-    quantities = (
-        both_feeds(sales, inventory)
-        .dropna(subset=SHELF_DAY)
-        .withColumn("qty", F.coalesce("sales_qty", "inventory_on_hand_qty"))
-        .groupBy(*SHELF_DAY, qty, is_stock)
-        .agg(
-            F.count_if(is_stock).alias("copies"),
-            F.count("sales_amt").alias("priced_lines"),
-            exact_sum("sales_amt").alias("sales_amt"),
+    return (
+        compared_quantities(sales, inventory, calendar)
+        .groupBy(*FACT_KEY)
+        .agg(*low_pair_totals())
+        .withColumn("low_stock_flg", F.explode(low_flags(F.col("has_ample"), F.col("has_low"))))
+        .select(
+            *FACT_KEY,
+            flag,
+            impact_of(flag, F.col("low_amt")).alias("potential_low_stock_impact"),
+            flag.cast("bigint").alias("low_stock_instance"),
         )
     )
-    # At equal quantities the sale comes first, so only stock strictly below it precedes it.
-    rising = Window.partitionBy(*SHELF_DAY).orderBy(qty.asc_nulls_first(), is_stock)
-    below = rising.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    whole_day = rising.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    # Partitioned by shelf, the rows can go on to be summed per week without another shuffle.
-    compared = quantities.repartition(*SHELF).withColumns(
-        {
-            "rows_below": F.sum(F.when(qty.isNotNull(), copies).otherwise(0)).over(below),
-            "on_hand_below": F.sum(F.when(is_stock, as_double(qty) * copies)).over(below),
-            "stock_rows": F.sum(copies).over(whole_day),
-        }
-    )
-    return compared.where(~is_stock)

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillstock.fact import as_coded, metrics, pairs, weekly
+from tillstock.fact import flags, metrics, pairs, reconciliation, weekly
 from tillstock.sources.warehouse import Warehouse
 
 
@@ -51,13 +51,13 @@ def low_stock_value_impact(spark: SparkSession, data_dir: str) -> DataFrame:
 def total_low_stock_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each week's low-stock flags combined with its out-of-stock days."""
     tables = Warehouse(spark, data_dir)
-    return pairs.total_low_stock_impact(tables.sales, tables.inventory, tables.calendar)
+    return flags.total_low_stock_impact(tables.sales, tables.inventory, tables.calendar)
 
 
 def no_stock_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weekly amount sold on days flagged as out of stock."""
     tables = Warehouse(spark, data_dir)
-    return pairs.no_stock_impact(tables.sales, tables.inventory, tables.calendar)
+    return flags.no_stock_impact(tables.sales, tables.inventory, tables.calendar)
 
 
 def weeks_on_hand_supply(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,4 +69,4 @@ def weeks_on_hand_supply(spark: SparkSession, data_dir: str) -> DataFrame:
 def fact_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """By how much the repeated rows of the as-coded fact overstate each store's weekly revenue."""
     tables = Warehouse(spark, data_dir)
-    return as_coded.fact_reconciliation(tables.sales, tables.inventory, tables.calendar)
+    return reconciliation.fact_reconciliation(tables.sales, tables.inventory, tables.calendar)

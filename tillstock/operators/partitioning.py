@@ -13,9 +13,9 @@ def spread(rows: DataFrame, *columns: str) -> DataFrame:
 
 
 def on_all_cores(scan: DataFrame) -> DataFrame:
-    """Deal out a scan that would leave most cores idle, before formatting or parsing text.
+    """Deal out a scan that would leave most cores idle, before parsing its text.
 
-    A well compressed table has millions of rows in a few splits. One with enough splits, as any
+    A well compressed table has many rows in a few splits. One with enough splits, as any
     large table has, is not shuffled.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism

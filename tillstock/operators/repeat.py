@@ -19,9 +19,8 @@ def repeat_rows(
     whole cluster rather than by one task.
     """
     last_copy = F.col(copies).cast("bigint") - 1
-    chunks = rows.where(last_copy >= 0).withColumn(
-        "chunk_start", F.explode(F.sequence(F.lit(0), last_copy, F.lit(chunk)))
-    )
+    starts = F.when(last_copy >= 0, F.sequence(F.lit(0), last_copy, F.lit(chunk)))
+    chunks = rows.withColumn("chunk_start", F.explode(starts))
     chunk_end = F.least(F.col("chunk_start") + (chunk - 1), last_copy)
     return spread(chunks, *key, "chunk_start").select(
         *rows.columns, F.explode(F.sequence("chunk_start", chunk_end)).alias("copy_no")

@@ -8,12 +8,17 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tillstock.functions.measures import with_doubles
-from tillstock.schemas import SHELF, SHELF_DAY, STOCK_VALUES
+from tillstock.schemas import SHELF_DAY, STOCK_VALUES
+
+
+def same_shelf(*also_same: str) -> WindowSpec:
+    """A shelf's rows. The product comes first, as Spark sorts fastest by a key of many values."""
+    return Window.partitionBy("prod_key", "store_key", *also_same)
 
 
 def shelf_history(order: str = "cal_dt") -> WindowSpec:
-    """Each shelf's rows in order of time."""
-    return Window.partitionBy(*SHELF).orderBy(order)
+    """A shelf's rows in order of time."""
+    return same_shelf().orderBy(order)
 
 
 def _greatest_values() -> list[Column]:

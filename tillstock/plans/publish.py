@@ -8,7 +8,6 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstock.fact.as_coded import weekly_fact_as_coded
 from tillstock.fact.as_of import facts_as_of
 from tillstock.fact.metrics import SALES_MEASURES, STOCK_MEASURES
 from tillstock.fact.weekly import weekly_fact
@@ -17,7 +16,6 @@ from tillstock.schemas import CALENDAR, INVENTORY, SALES, SHELF, WEEK, ddl, with
 from tillstock.session import run_together
 from tillstock.sources.csv_files import as_written, read_csv, typed
 from tillstock.sources.dated import DatedOutput, DimensionOutput, FactOutput, stamp, stamp_of
-from tillstock.sources.scratch import stage
 from tillstock.sources.warehouse import Warehouse
 
 DIMENSIONS = ("store", "product", "calendar")
@@ -33,12 +31,6 @@ _FACT_INPUTS = {
 }
 
 
-def as_coded_layout(sales: DataFrame, inventory: DataFrame, calendar: DataFrame) -> DataFrame:
-    """The as-coded fact of CSV feeds. It reads each several times, so they are parsed first."""
-    parsing = [partial(stage, sales, "sales"), partial(stage, inventory, "inventory")]
-    return weekly_fact_as_coded(*run_together(sales.sparkSession, parsing), calendar)
-
-
 def outputs_under(
     spark: SparkSession, fact_folder: str, dimension_folder: str
 ) -> dict[str, DatedOutput]:

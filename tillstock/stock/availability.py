@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillstock.functions.measures import exact, exact_sum, ratio, total
 from tillstock.operators.periods import on_listed_dates
-from tillstock.operators.shelf_days import shelf_days, shelf_history, stock_days
+from tillstock.operators.shelf_days import same_shelf, shelf_days, shelf_history, stock_days
 from tillstock.schemas import FACT_KEY, SHELF, WEEK
 
 # A stock count older than this is too stale to alert on.
@@ -45,7 +45,7 @@ def lost_sales_estimate(sales: DataFrame, inventory: DataFrame, calendar: DataFr
     """Revenue lost per week and shelf, against what it takes on that weekday when stocked."""
     days = shelf_days(sales, inventory, revenue=total("sales_amt"))
     flagged = days.where("out_of_stock_flg IN (0, 1)")
-    same_weekday = Window.partitionBy(*SHELF, "day_of_wk_num")
+    same_weekday = same_shelf("day_of_wk_num")
     stocked = F.when(F.col("out_of_stock_flg") == 0, F.col("revenue"))
     baseline = ratio(exact(F.sum(stocked).over(same_weekday)), F.count(stocked).over(same_weekday))
     loss = F.col("expected_amt") - F.col("actual_amt")
@@ -72,7 +72,7 @@ def reorder_alerts(sales: DataFrame, inventory: DataFrame, run_date: date) -> Da
         inventory.where(F.col("cal_dt").between(first_count, run_date)),
         sold=exact_sum("sales_qty"),
     )
-    last_count = F.max(F.when(F.col("has_stock"), F.col("cal_dt"))).over(Window.partitionBy(*SHELF))
+    last_count = F.max(F.when(F.col("has_stock"), F.col("cal_dt"))).over(same_shelf())
     shelves = (
         days.withColumn("stock_dt", last_count)
         .where(F.datediff("stock_dt", "cal_dt").between(0, RATE_DAYS - 1))

@@ -10,9 +10,10 @@ from tests.comparison import bag
 from tests.tables import calendar_rows, days_from
 from tillstock.catalog import named_queries
 from tillstock.fact import flags, metrics, pairs
-from tillstock.fact.weekly import weekly_fact
+from tillstock.fact.weekly import quantities_sold, sale_lines, weekly_fact
 from tillstock.operators import joins
 from tillstock.operators.partitioning import on_all_cores
+from tillstock.operators.week_grid import WeekGrid
 from tillstock.products.baskets import product_pair_affinity
 from tillstock.schemas import CALENDAR, INVENTORY, SALES
 from tillstock.sources.warehouse import Warehouse
@@ -66,10 +67,9 @@ def test_date_limits_reach_the_scans(spark, sample_dir, plan_of, name):
     assert "LessThanOrEqual(cal_dt,2021-02-01)" in plan
 
 
-def test_a_hot_shelf_is_split_over_tasks_without_forcing_it(hot_feeds, configure, plan_of):
+def test_a_hot_shelf_that_does_not_collapse_is_split_over_tasks(hot_feeds, configure, plan_of):
     configure(
         {
-            "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
             "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
             "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "100k",
             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "100k",
@@ -81,6 +81,13 @@ def test_a_hot_shelf_is_split_over_tasks_without_forcing_it(hot_feeds, configure
         assert "ShuffledHashJoin(skew=true)" in plan_of(result)
 
 
+def test_repeated_lines_collapse_before_they_meet_the_stock(hot_feeds):
+    sales, _, calendar = hot_feeds
+    repeats = sales.where("prod_key = 0").withColumn("sales_qty", F.col("sales_qty") % 2)
+    sold = quantities_sold(sale_lines(repeats, WeekGrid(calendar)))
+    assert bag(sold, "line_qty", "priced_lines") == {(0, HOT_ROWS / 2): 1, (1, HOT_ROWS / 2): 1}
+
+
 def test_ten_billion_pairs_of_one_day_are_summed_without_being_formed(hot_feeds):
     sold_out = flags.no_stock_impact(*hot_feeds).where("prod_key = 0")
     assert bag(sold_out, "no_stock_impact") == {(HOT_ROWS**2,): 1}

@@ -1,14 +1,12 @@
 """The weekly fact with one row per week and shelf, and its thirteen metrics.
 
-Each feed is read once:
+Each feed is read once, and reduced on the map side, so a hot shelf collapses before any shuffle:
 
-1. Stock is reduced, on the map side, to one row per shelf and week that holds each day's count.
-2. Every sale line looks up its day in that row, since a line is low by its own quantity.
-3. The lines are added up, again on the map side.
+1. Stock becomes one row per shelf and week, which holds each day's count.
+2. Sales become one row per shelf, day and quantity, since a line is low by its own quantity.
+3. Each of these looks up its day in the stock row, and the week is added up where they met.
 
-The stock side of the join has one row per key, so repeats and recounts multiply nothing. The join
-names the week by its first date and the sum by its number. As the sum does not rely on the join's
-partitioning, adaptive execution is free to split a hot shelf's lines over many tasks.
+The stock side of that join has one row per key, so repeats and recounts multiply nothing.
 """
 
 from collections.abc import Sequence
@@ -29,8 +27,6 @@ from tillstock.operators.joins import hashed
 from tillstock.operators.week_grid import PLACE, WeekGrid, days_with
 from tillstock.schemas import FACT_KEY, SHELF
 
-SHELF_WEEK = ("prod_key", "store_key", "week_start")
-
 
 def weekly_fact(
     sales: DataFrame, inventory: DataFrame, calendar: DataFrame, scope: Sequence[str] = ()
@@ -41,7 +37,7 @@ def weekly_fact(
     each get a fact of their own.
     """
     grid = WeekGrid(calendar)
-    return add_up_lines(_lines_with_stock(sales, inventory, grid, scope), grid, scope)
+    return add_up_weeks(_quantities_with_stock(sales, inventory, grid, scope), grid, scope)
 
 
 def low_stock_value_impact(
@@ -52,14 +48,14 @@ def low_stock_value_impact(
     The fact's potential impact takes a quantity from an amount. Here the stock is valued at each
     line's own price first, so the result is money. Negative stock counts as none.
     """
-    on_hand, qty, amount = F.get("on_hand_by_day", "day_no"), F.col("sales_qty"), F.col("sales_amt")
-    purchases = sales.where((qty > 0) & (amount > 0))
+    purchases = sales.where("sales_qty > 0 AND sales_amt > 0")
+    on_hand, qty, amount = F.get("on_hand_by_day", "day_no"), F.col("line_qty"), F.col("sales_amt")
     return (
-        _lines_with_stock(purchases, inventory, WeekGrid(calendar))
+        _quantities_with_stock(purchases, inventory, WeekGrid(calendar))
         .where(on_hand < qty)
         .groupBy(*FACT_KEY)
         .agg(
-            F.count("*").alias("low_lines"),
+            F.sum("priced_lines").alias("low_lines"),
             total(amount).alias("low_sales_amt"),
             F.sum(at_least(on_hand, 0) * amount / qty).alias("stock_on_hand_amt"),
         )
@@ -67,12 +63,12 @@ def low_stock_value_impact(
     )
 
 
-def _lines_with_stock(
+def _quantities_with_stock(
     sales: DataFrame, inventory: DataFrame, grid: WeekGrid, scope: Sequence[str] = ()
 ) -> DataFrame:
-    key = [*SHELF_WEEK, *scope]
+    key = [*scope, *FACT_KEY]
     stock = stock_counts(inventory, grid, scope).groupBy(*key).agg(*stock_week(grid))
-    return sale_lines(sales, grid, scope).join(hashed(stock), key, "left")
+    return quantities_sold(sale_lines(sales, grid, scope), scope).join(hashed(stock), key, "left")
 
 
 def sale_lines(sales: DataFrame, grid: WeekGrid, scope: Sequence[str] = ()) -> DataFrame:
@@ -81,6 +77,12 @@ def sale_lines(sales: DataFrame, grid: WeekGrid, scope: Sequence[str] = ()) -> D
     return with_doubles(placed.select(*scope, *SHELF, *PLACE, *SALES_MEASURES))
 
 
+def quantities_sold(lines: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+    """Sum up the ``sale_lines`` of a shelf and day that have the same ``line_qty``."""
+    alike = lines.groupBy(*scope, *FACT_KEY, "day_no", F.col("sales_qty").alias("line_qty"))
+    return alike.agg(*sales_sums(), F.count("sales_amt").alias("priced_lines"))
+
+
 def stock_counts(inventory: DataFrame, grid: WeekGrid, scope: Sequence[str] = ()) -> DataFrame:
     """What the fact needs of the stock rows that can match a sale."""
     placed = grid.place_listed(inventory.dropna(subset=SHELF))
@@ -100,16 +102,16 @@ def stock_week(grid: WeekGrid) -> list[Column]:
     ]
 
 
-def add_up_lines(lines: DataFrame, grid: WeekGrid, scope: Sequence[str] = ()) -> DataFrame:
-    """The fact rows of ``sale_lines`` that have been joined with their ``stock_week``."""
+def add_up_weeks(sold: DataFrame, grid: WeekGrid, scope: Sequence[str] = ()) -> DataFrame:
+    """The fact rows of ``quantities_sold`` that have been joined with their ``stock_week``."""
     on_hand = F.get("on_hand_by_day", "day_no")
-    is_low = on_hand < F.col("sales_qty")
+    is_low = on_hand < F.col("line_qty")
     is_out = F.get("flag_by_day", "day_no") == 1
-    weeks = lines.groupBy(*scope, *FACT_KEY).agg(
+    weeks = sold.groupBy(*scope, *FACT_KEY).agg(
         *sales_sums(),
         *(F.max(name).alias(name) for name in (*STOCK_LEVELS, "out_days")),
         days_with(grid.per_day(F.bool_or, is_low), True).cast("bigint").alias("low_days"),
-        total(F.col("sales_amt") - on_hand, where=is_low).alias("low_amt"),
+        total(F.col("sales_amt") - F.col("priced_lines") * on_hand, where=is_low).alias("low_amt"),
         total("sales_amt", where=is_out).alias("out_amt"),
     )
     out_days, low_days = F.col("out_days"), F.col("low_days")

@@ -16,7 +16,7 @@ from tillstock.functions.measures import or_zero
 from tillstock.operators.periods import on_listed_dates, with_periods
 from tillstock.schemas import WEEK
 
-PLACE = (*WEEK, "week_start", "day_no")
+PLACE = (*WEEK, "day_no")
 
 
 class WeekGrid:
@@ -30,12 +30,7 @@ class WeekGrid:
         longest = days.groupBy(*WEEK).count().orderBy(F.desc("count")).first()
         self.length = longest["count"] if longest else 1
         in_order = Window.partitionBy(*WEEK).orderBy("cal_dt")
-        self._days = days.withColumns(
-            {
-                "week_start": F.first("cal_dt").over(in_order),
-                "day_no": F.row_number().over(in_order) - 1,
-            }
-        )
+        self._days = days.withColumn("day_no", F.row_number().over(in_order) - 1)
         self._is_day = [F.col("day_no") == day_no for day_no in range(self.length)]
 
     def place(self, rows: DataFrame, date_column: str = "cal_dt") -> DataFrame:

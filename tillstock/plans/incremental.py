@@ -11,11 +11,11 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstock.fact.weekly import SHELF_WEEK, add_up_lines, sale_lines, stock_counts, stock_week
+from tillstock.fact import weekly
 from tillstock.operators.joins import hashed, null_safe_join
 from tillstock.operators.shelf_days import both_feeds
 from tillstock.operators.week_grid import WeekGrid
-from tillstock.schemas import FACT_KEY, STOCK_VALUES
+from tillstock.schemas import FACT_KEY
 from tillstock.sources.stored_table import StoredTable, fiscal_week
 from tillstock.sources.warehouse import loaded_between
 
@@ -45,7 +45,8 @@ class IncrementalFact:
 
     def entries(self, sales: DataFrame, inventory: DataFrame) -> DataFrame:
         """The ledger's rows for batches or streams of the two feeds."""
-        return both_feeds(sale_lines(sales, self._grid), stock_counts(inventory, self._grid))
+        grid = self._grid
+        return both_feeds(weekly.sale_lines(sales, grid), weekly.stock_counts(inventory, grid))
 
     def apply(self, entries: DataFrame, batch: int, **notes: Any) -> None:
         """Take in a numbered batch. Numbers rise, and one that was seen before adds nothing."""
@@ -65,14 +66,14 @@ class IncrementalFact:
 
     def _rows_touched_by(self, batch: int, entries: DataFrame) -> DataFrame:
         is_new = F.col("batch") == batch
-        lines = entries.where("NOT is_stock").drop(*STOCK_VALUES)
+        lines = entries.where("NOT is_stock")
         # New lines join the stock rows as bare keys, so one aggregation finds all touched keys.
         touched = (
             entries.where("is_stock")
-            .unionByName(lines.where(is_new).select(*SHELF_WEEK, "batch"), allowMissingColumns=True)
-            .groupBy(*SHELF_WEEK)
-            .agg(*stock_week(self._grid), F.bool_or(is_new).alias("is_touched"))
+            .unionByName(lines.where(is_new).select(*FACT_KEY, "batch"), allowMissingColumns=True)
+            .groupBy(*FACT_KEY)
+            .agg(*weekly.stock_week(self._grid), F.bool_or(is_new).alias("is_touched"))
             .where("is_touched")
         )
-        rows = add_up_lines(null_safe_join(lines, hashed(touched), SHELF_WEEK), self._grid)
-        return rows.withColumn("last_batch", F.lit(batch))
+        sold = null_safe_join(weekly.quantities_sold(lines), hashed(touched), FACT_KEY)
+        return weekly.add_up_weeks(sold, self._grid).withColumn("last_batch", F.lit(batch))

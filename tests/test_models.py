@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 from tests.comparison import assert_same_rows
 from tests.tables import calendar_rows, days_from, sale, stock, write_warehouse
 from tillstock.defaults import RUN_DATE, TRAINING_CUTOFF
+from tillstock.functions.measures import total
 from tillstock.models import queries
+from tillstock.models.diagnosis import mismanaged_store_diagnosis
 from tillstock.models.forecast import weekly_demand_forecast
 from tillstock.models.risk import stockout_risk
 from tillstock.schemas import FACT_KEY, SHELF, SHELF_DAY
@@ -134,6 +136,30 @@ def test_diagnosis_blames_the_careless_store_and_not_the_one_with_perishables(sp
     assert "spent" not in marked.findings
 
 
+def test_stores_marked_in_autumn_run_out_more_often_in_winter(spark, large_sample_dir):
+    tables, autumn_end = Warehouse(spark, large_sample_dir), date(2020, 11, 30)
+    dimensions = tables.calendar, tables.stores, tables.products
+    verdicts = mismanaged_store_diagnosis(*known_through(tables, autumn_end), *dimensions)
+    winter = tables.inventory.where(F.col("cal_dt") > autumn_end).join(verdicts, "store_key")
+    out_share = dict(winter.groupBy("is_mismanaged").avg("out_of_stock_flg").collect())
+    assert out_share[True] > 1.5 * out_share[False]
+
+
+def test_reorder_points_cover_later_demand_as_often_as_planned(spark, large_sample_dir):
+    plans = queries.replenishment_plan(spark, large_sample_dir, TRAINING_CUTOFF)
+    days_later = F.datediff("trans_dt", F.lit(TRAINING_CUTOFF))
+    while_waiting = days_later.between(1, F.round("lead_days") + 1)
+    shelves = (
+        plans.where("order_qty > 0")
+        .join(Warehouse(spark, large_sample_dir).sales, list(SHELF))
+        .groupBy(*SHELF, "reorder_point", "service_level")
+        .agg(total("sales_qty", where=while_waiting).alias("demand"))
+        .toPandas()
+    )
+    covered = shelves.demand <= shelves.reorder_point
+    assert covered.mean() == pytest.approx(shelves.service_level.mean(), abs=0.05)
+
+
 def shelf_history(store, demand=(4,), on_hand=10, lead_days=2, waste=0, days=HISTORY, product=1):
     """The sales and stock rows of a shelf that orders every fourteen days."""
     sales, counts, shelf = [], [], {"store_key": store, "prod_key": product}

@@ -2,7 +2,6 @@
 
 from datetime import date
 from decimal import Decimal
-from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -127,8 +126,10 @@ def test_an_upsert_rewrites_only_the_partitions_it_touches(spark, pairs, tmp_pat
 
     reopened = StoredTable(spark, str(tmp_path), F.col("key") % 2)
     assert dict(reopened.read().collect()) == {1: None, 2: 20, 3: 30, 5: 50, None: 41}
-    assert sorted(reopened.last_written_partitions()) == ["1", "none"]
-    assert sorted(Path(old).name for old in reopened.unused_folders()) == ["part=1", "part=none"]
+    rewritten = reopened.read(reopened.last_written_partitions())
+    replaced = spark.read.parquet(*reopened.unused_folders())
+    assert dict(rewritten.collect()).keys() == {1, 3, 5, None}
+    assert dict(replaced.collect()) == {1: 10, 3: 30, None: 40}
     assert reopened.has_batch(2) and not reopened.has_batch(3)
 
 

@@ -9,7 +9,6 @@ previous state. A table has one writer at a time.
 import json
 from collections.abc import Callable, Collection, Mapping, Sequence
 from typing import Any
-from urllib.parse import unquote
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,6 +17,9 @@ from pyspark.sql import functions as F
 from tillstock.schemas import ddl
 from tillstock.sources.filesystem import Location
 
+# How Spark spells null in the name of a partition's folder.
+_NULL_LABEL = "__HIVE_DEFAULT_PARTITION__"
+
 
 def fiscal_week() -> Column:
     """Year and week as YYYYWW: the partition for tables that have them."""
@@ -30,17 +32,16 @@ def week_of(date_column: str) -> Column:
 
 
 def _label_of(folder: str) -> str:
-    return unquote(folder.rpartition("=")[2])
+    return folder.rpartition("=")[2]
 
 
 class StoredTable:
-    """A table under ``root``, split into partitions by the values of ``partition_by``."""
+    """A table under ``root``, split into partitions by ``partition_by``: a date or a number."""
 
     def __init__(self, spark: SparkSession, root: str, partition_by: Column | None = None):
         self.spark = spark
         self._root = Location(spark, root)
-        value = F.lit("all") if partition_by is None else partition_by.cast("string")
-        self._label = F.coalesce(value, F.lit("none"))
+        self._part = F.lit(0) if partition_by is None else partition_by
         commits = [name for name in (self._root / "commits").names() if name.endswith(".json")]
         self._state = {"version": 0, "schema": None, "folders": [], "written": [], "progress": {}}
         if commits:
@@ -72,10 +73,12 @@ class StoredTable:
         return [_label_of(folder) for folder in self._state["written"]]
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
-        """The stored partitions that rows fall into, such as one per week."""
+        """The partitions, such as one per week, in which rows may meet stored ones."""
         if not self._state["folders"]:
             return []
-        return rows.agg(F.collect_set(self._label)).first()[0]
+        parts = rows.select(self._part.alias("part")).distinct()
+        label = F.coalesce(F.col("part").cast("string"), F.lit(_NULL_LABEL))
+        return [row[0] for row in parts.select(label).collect()]
 
     def append(self, rows: DataFrame, rebalance: bool = False, **progress: Any) -> None:
         """Add rows without touching the stored ones.
@@ -130,7 +133,7 @@ class StoredTable:
         """In one step, take the ``replaced`` partitions out of the table and put ``rows`` in."""
         version = self._state["version"] + 1
         change = f"data/{version:010d}-{uuid4().hex}"
-        labelled = rows.withColumn("part", self._label)
+        labelled = rows.withColumn("part", self._part)
         if rebalance:
             # This splits a large partition over many tasks, and gives a small one a single file.
             labelled = labelled.hint("rebalance", "part")

@@ -7,10 +7,14 @@ from zoneinfo import ZoneInfo
 
 from tests.comparison import bag
 from tillstock.landing import arrivals, audit
-from tillstock.landing.folder import NIGHTLY_TABLES, file_name, list_objects, read_lines
+from tillstock.landing.folder import NIGHTLY_TABLES, feed_files, file_name, list_objects, read_lines
 from tillstock.landing.records import load_records
 
 
+def landed_lines(spark, folder):
+    return read_lines(spark, folder, feed_files(spark, folder))
+
+
 def test_ready_nights_are_handed_on_and_others_get_a_notice(spark, tmp_path):
     zone, landing, outbox = ZoneInfo("America/Toronto"), tmp_path / "landing", tmp_path / "outbox"
     landing.mkdir()
@@ -37,16 +41,23 @@ def test_lines_are_numbered_across_the_blocks_of_a_large_piece(spark, configure,
     texts = ["sales_qty", *(str(number) if number % 50 else "" for number in range(900))]
     (tmp_path / "sales_20210101.csv").write_text("\n".join(texts))
     (tmp_path / "store_20210101.csv").write_text("store_key\n1")
-    lines = read_lines(spark, str(tmp_path))
+    lines = landed_lines(spark, str(tmp_path))
     assert bag(lines, "line_no", "line_text") == Counter(enumerate(texts, start=1))
 
 
+def test_a_file_that_is_still_being_written_is_not_read(spark, tmp_path):
+    (tmp_path / "sales_20210101.csv").mkdir()
+    (tmp_path / "sales_20210101.csv/part-0").write_text("sales_qty\n1")
+    assert landed_lines(spark, str(tmp_path)).isEmpty()
+
+
 def test_each_piece_is_read_by_its_own_header_and_bad_lines_are_kept(spark, tmp_path):
     file = tmp_path / "sales_20210101.csv"
     file.mkdir()
+    (file / "_SUCCESS").touch()
     (file / "part-0").write_text("store_key,sales_qty\n01,2\n\nA1\n")
     (file / "part-1").write_text('"SALES_QTY",Store_Key\n" 3 ",1,surplus\nfew,\\N\n')
-    lines = read_lines(spark, str(tmp_path))
+    lines = landed_lines(spark, str(tmp_path))
 
     records = bag(load_records(lines, "sales"), "store_key", "sales_qty")
     assert records == Counter([("01", 2), ("A1", None), ("1", 3), (None, None)])

@@ -1,5 +1,6 @@
 """Files and tables: values survive, reruns replace only their own output, stops leave no trace."""
 
+import os
 from datetime import date
 from decimal import Decimal
 
@@ -110,6 +111,14 @@ def test_a_run_that_was_cut_off_is_not_published(spark, pairs, tmp_path):
     assert output.newest_run() == "20210101"
 
 
+def test_a_table_finds_its_files_under_a_relative_path_with_spaces(spark, pairs, tmp_path):
+    output = DimensionOutput(spark, os.path.relpath(tmp_path / "last night's"), "store")
+    output.write(pairs((1, 10)), "20210101")
+    output.register("relative")
+    for rows in (spark.table("relative"), output.read("20210101")):
+        assert bag(rows) == {("1", "10", 20210101): 1}
+
+
 def test_a_table_over_another_folder_is_left_alone(spark, pairs, tmp_path):
     first, second = (FactOutput(spark, str(tmp_path / name)) for name in ("first", "second"))
     for output in (first, second):

@@ -13,9 +13,9 @@ from tillstock.catalog import Query, named_queries
 from tillstock.fact.as_coded import weekly_fact_as_coded
 from tillstock.fact.weekly import weekly_fact
 from tillstock.landing import arrivals, audit
-from tillstock.landing.folder import NIGHTLY_TABLES, list_objects, read_lines
+from tillstock.landing.folder import NIGHTLY_TABLES, feed_files, list_objects, read_lines
 from tillstock.plans import publish
-from tillstock.plans.catch_up import catch_up
+from tillstock.plans.catch_up import catch_up_on_folder
 from tillstock.plans.incremental import IncrementalFact
 from tillstock.plans.merges import CurrentInventory, ProductDimension
 from tillstock.plans.nightly import STEPS, MissingFilesError, Night
@@ -83,7 +83,7 @@ def _check_arrivals(spark: SparkSession, args: Namespace) -> None:
 
 def _audit_landing(spark: SparkSession, args: Namespace) -> None:
     """Check the structure of the landed sales and inventory files."""
-    shapes = audit.line_shapes(read_lines(spark, args.landing))
+    shapes = audit.line_shapes(read_lines(spark, args.landing, feed_files(spark, args.landing)))
     audit.quarantine_misshapen(shapes, args.quarantine)
     audit.piece_audit(shapes).orderBy("sound", "file_name").show(truncate=False)
 
@@ -122,7 +122,7 @@ def _catch_up(spark: SparkSession, args: Namespace) -> None:
     """Publish a fact for every landed night that has none yet."""
     calendar = Warehouse(spark, args.warehouse).calendar
     output = FactOutput(spark, args.fact_folder)
-    nights = catch_up(read_lines(spark, args.landing), calendar, output)
+    nights = catch_up_on_folder(args.landing, calendar, output)
     print("Published:", ", ".join(nights) or "nothing")
 
 

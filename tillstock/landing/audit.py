@@ -82,9 +82,10 @@ def _value_audit(lines: DataFrame, feed: str) -> DataFrame:
     )
     return (
         text_records(lines, feed)
-        .select("file_name", F.posexplode_outer("texts").alias("place", "text"))
+        .select("file_name", "texts", F.posexplode(F.lit(names)).alias("place", "column_name"))
         .where(own_kind != "string")
-        .groupBy("file_name", F.get(F.lit(names), "place").alias("column_name"))
+        .withColumn("text", F.get("texts", "place"))
+        .groupBy("file_name", "column_name")
         .agg(
             F.count_if(is_readable).alias("read_values"),
             F.count_if(text.isNull()).alias("blank_values"),

@@ -4,6 +4,8 @@ A night delivers one file per table, named ``<table>_YYYYMMDD.csv``. A file may
 pieces, each with a header of its own.
 """
 
+import re
+from collections.abc import Sequence
 from datetime import timezone, tzinfo
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -15,7 +17,7 @@ from tillstock.sources.scratch import stage
 
 NIGHTLY_TABLES = ("calendar", "inventory", "product", "sales", "store")
 
-_FEED_FILE_IN_PATH = r".*/((?:sales|inventory)_[^/]*\.csv)(?:/[^/]+)?$"
+_FEED_FILE = r"(?:sales|inventory)_[^/]*\.csv"
 
 
 def file_name(table: str, night: str) -> str:
@@ -48,13 +50,20 @@ def list_objects(
     return spark.createDataFrame(listing, ddl(LANDING_OBJECTS))
 
 
-def read_lines(spark: SparkSession, landing_folder: str) -> DataFrame:
-    """The sales and inventory files as rows of ``landing_lines``, numbered within each piece.
+def feed_files(spark: SparkSession, landing_folder: str) -> list[str]:
+    """The names of the sales and inventory files that have landed completely."""
+    folder = Location(spark, landing_folder)
+    names = [name for name in folder.names() if re.fullmatch(_FEED_FILE, name)]
+    return [name for name in names if (folder / name).is_complete()]
+
+
+def read_lines(spark: SparkSession, landing_folder: str, names: Sequence[str]) -> DataFrame:
+    """Some ``feed_files`` as rows of ``landing_lines``, numbered within each piece.
 
     A large piece is read in many blocks. Lines are numbered within their block, and only the
     blocks' line counts are added up per piece, so no piece passes through a single task.
     """
-    read = spark.read.text(f"{landing_folder}/{{sales,inventory}}_*.csv").select(
+    read = spark.read.text([f"{landing_folder}/{name}" for name in names]).select(
         F.col("_metadata.file_path").alias("path"),
         F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("serial"),
@@ -70,7 +79,7 @@ def read_lines(spark: SparkSession, landing_folder: str) -> DataFrame:
         "block",
         (last_line_no - F.col("last_serial")).alias("shift"),
         F.xxhash64("path").alias("piece_id"),
-        F.regexp_extract("path", _FEED_FILE_IN_PATH, 1).alias("file_name"),
+        F.regexp_extract("path", f".*/({_FEED_FILE})(?:/[^/]+)?$", 1).alias("file_name"),
     )
     line_no = (F.col("serial") + F.col("shift")).cast("int")
     return lines.join(stage(numbering, "blocks"), ["path", "block"]).select(

@@ -45,7 +45,7 @@ def text_records(lines: DataFrame, feed: str) -> DataFrame:
     """One row per non-empty data line of the ``sales`` or ``inventory`` files.
 
     ``texts`` holds its fields in the order of ``FEED_COLUMNS``. Absent and blank fields are null,
-    and surplus fields are ignored.
+    surplus fields are ignored, and a piece without a header has no texts at all.
     """
     feed_lines = lines.where(is_file_of(feed))
     columns = F.lit(list(FEED_COLUMNS[feed]))

@@ -19,10 +19,10 @@ def broadcast_if_small(lookup: DataFrame, row_count: int | None = None) -> DataF
 
 
 def hashed(lookup: DataFrame) -> DataFrame:
-    """Have a join build hash tables of a weekly aggregate, and stream the feed past them.
+    """Have a join build hash tables of an aggregate, and stream the feed past them.
 
-    With one row per key, the aggregate spreads evenly and is a fraction of the feed in every
-    partition. Left alone, Spark would sort the feed, or broadcast it if it compresses well.
+    The aggregate has no hot key, so each table is an even share of it. Left alone, Spark would
+    sort the feed, or broadcast it if it compresses well.
     """
     return lookup.hint("shuffle_hash")
 

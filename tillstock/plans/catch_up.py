@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstock.fact.weekly import weekly_fact
-from tillstock.landing.folder import file_name
-from tillstock.landing.records import load_records, night_of
+from tillstock.landing.folder import feed_files, file_name, read_lines
+from tillstock.landing.records import FEED_COLUMNS, load_records, night_of
 from tillstock.sources.dated import FactOutput
 
 
@@ -41,3 +41,10 @@ def catch_up(
         nights = pending[start : start + nights_per_pass]
         output.write_runs(nightly_facts(lines, calendar, nights), nights)
     return pending
+
+
+def catch_up_on_folder(landing_folder: str, calendar: DataFrame, output: FactOutput) -> list[str]:
+    """``catch_up`` from the files themselves, opening none whose night is already published."""
+    done = {file_name(feed, night) for feed in FEED_COLUMNS for night in output.runs()}
+    names = [name for name in feed_files(output.spark, landing_folder) if name not in done]
+    return catch_up(read_lines(output.spark, landing_folder, names), calendar, output)

@@ -69,16 +69,18 @@ class DatedOutput(ABC):
 
     def register(self, table: str) -> None:
         """Expose all published runs as one external table, partitioned by ``date``."""
+        # The catalog would look for a relative path inside its own warehouse folder.
+        root = Location(self.spark, self.root).absolute()
         if not self.spark.catalog.tableExists(table):
-            self._create_table(table)
+            self._create_table(table, root)
         owner = self.spark.sql("SHOW TBLPROPERTIES IDENTIFIER(?) ('published_from')", [table])
-        if owner.first()["value"] != self.root:
-            raise ValueError(f"Table {table} exists and does not lie over {self.root}")
+        if owner.first()["value"] != root:
+            raise ValueError(f"Table {table} exists and does not lie over {root}")
         partitions = " ".join(f"PARTITION (date = {run})" for run in self.runs())
         self.spark.sql(f"ALTER TABLE IDENTIFIER(?) ADD IF NOT EXISTS {partitions}", [table])
         self.spark.catalog.refreshTable(table)
 
-    def _create_table(self, table: str) -> None:
+    def _create_table(self, table: str, root: str) -> None:
         stored = self.read(self.newest_run()).dtypes[:-1]
         columns = ", ".join(f"{quoted(name)} {kind}" for name, kind in stored)
         options = ", ".join(f"'{option}' = :{option}" for option in self.read_options)
@@ -86,7 +88,7 @@ class DatedOutput(ABC):
             f"CREATE TABLE IDENTIFIER(:table) ({columns}, date int) USING {self.file_format} "
             f"OPTIONS ({options}) PARTITIONED BY (date) LOCATION :root "
             "TBLPROPERTIES ('published_from' = :root)",
-            {"table": table, "root": self.root, **self.read_options},
+            {"table": table, "root": root, **self.read_options},
         )
 
 

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstock.functions.measures import with_doubles
+from tillstock.operators.joins import hashed
 from tillstock.operators.repeat import repeat_rows
 from tillstock.operators.shelf_days import both_feeds
 from tillstock.schemas import SALE_COLUMNS, SHELF, SHELF_DAY
@@ -83,7 +84,7 @@ def _pairs_completed_by(batch: int, history: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("all_rows"), F.count_if(is_new).alias("new_rows"))
     )
     short = (
-        sales.join(levels, list(SHELF_DAY))
+        sales.join(hashed(levels), list(SHELF_DAY))
         .where("inventory_on_hand_qty < sales_qty")
         .withColumn("copies", F.when(is_new, F.col("all_rows")).otherwise(F.col("new_rows")))
     )

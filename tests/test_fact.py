@@ -79,7 +79,9 @@ def test_flags_do_not_repeat_a_week_whose_sales_meet_no_stock_row(inputs):
     assert bag(fact_reconciliation(*feeds), "fact_rows") == {(1,): 1}
 
 
-@pytest.mark.parametrize("name", ["weekly_fact", "total_low_stock_impact", "weekly_coverage_gaps"])
+@pytest.mark.parametrize(
+    "name", ["weekly_fact", "no_stock_impact", "total_low_stock_impact", "weekly_coverage_gaps"]
+)
 def test_fiscal_weeks_may_be_long_short_or_interleaved(spark, tmp_path, name):
     days = days_from(MONDAY, 16)
     numbers = [1] * 9 + [2, 1, 2, 3, 2, 1, 4]

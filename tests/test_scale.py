@@ -16,6 +16,7 @@ from tillstock.operators.partitioning import on_all_cores
 from tillstock.operators.week_grid import WeekGrid
 from tillstock.products.baskets import product_pair_affinity
 from tillstock.schemas import CALENDAR, INVENTORY, SALES
+from tillstock.sources.scratch import stage
 from tillstock.sources.warehouse import Warehouse
 
 MONDAY = date(2021, 1, 4)
@@ -34,7 +35,7 @@ def plan_of(configure, capsys):
     return text
 
 
-@pytest.fixture
+@pytest.fixture(scope="module")
 def hot_feeds(spark, frame):
     """Product 0 has a third of the rows of both feeds, all on one day, with distinct quantities."""
 
@@ -42,7 +43,7 @@ def hot_feeds(spark, frame):
         product = F.when(F.col("id") < HOT_ROWS, 0).otherwise(F.col("id") % 999 + 1)
         values |= {"store_key": 1, "prod_key": product}
         typed = (F.lit(values.get(name)).cast(kind).alias(name) for name, kind in columns.items())
-        return spark.range(0, 3 * HOT_ROWS, numPartitions=24).select(*typed)
+        return stage(spark.range(3 * HOT_ROWS).repartition(24).select(*typed), "hot_feed")
 
     return (
         feed(SALES, trans_dt=MONDAY, sales_qty=F.col("id"), sales_amt=1),
@@ -57,7 +58,8 @@ def test_the_fact_reads_each_feed_once_and_only_the_columns_it_needs(spark, samp
     scans = " ".join(re.findall(r"ReadSchema: (.*)", plan))
     assert scans.count("sales_qty") == scans.count("inventory_on_hand_qty") == 1
     assert not re.search("trans_id|discount|waste_qty|loaded_at", scans)
-    assert not re.search("SortMergeJoin|SortAggregate|NestedLoop|Cartesian|Python", plan)
+    assert not re.search("SortAggregate|NestedLoop|Cartesian|Python", plan)
+    assert plan.count("SortMergeJoin") == 1
 
 
 @pytest.mark.parametrize("name", ["reorder_alerts", "dead_stock"])
@@ -70,15 +72,18 @@ def test_date_limits_reach_the_scans(spark, sample_dir, plan_of, name):
 def test_a_hot_shelf_that_does_not_collapse_is_split_over_tasks(hot_feeds, configure, plan_of):
     configure(
         {
+            "spark.sql.autoBroadcastJoinThreshold": "-1",
+            "spark.sql.files.minPartitionNum": "24",
             "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
             "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "100k",
             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "100k",
         }
     )
-    _, inventory, calendar = hot_feeds
-    for result in (weekly_fact(*hot_feeds), metrics.end_of_week_stock(inventory, calendar)):
+    sales, inventory, calendar = hot_feeds
+    days = F.broadcast(calendar)
+    for result in (weekly_fact(sales, inventory, days), metrics.end_of_week_stock(inventory, days)):
         result.toArrow()
-        assert "ShuffledHashJoin(skew=true)" in plan_of(result)
+        assert re.search(r"Join\(skew=true\).*prod_key", plan_of(result))
 
 
 def test_repeated_lines_collapse_before_they_meet_the_stock(hot_feeds):

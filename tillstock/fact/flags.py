@@ -8,15 +8,19 @@ each day's sums and its least and greatest quantities, so both feeds are shuffle
 import math
 import operator
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillstock.fact.pairs import impact_of, low_flags, no_stock_instances, total_impact
 from tillstock.functions.measures import as_double, at_least, at_most, exact, exact_sum
-from tillstock.operators.week_grid import WeekGrid, on_any_day, sum_of_days
+from tillstock.operators.week_grid import WeekGrid, sum_of_days
 from tillstock.schemas import FACT_KEY
 
 
+def _both_there(left: Column, right: Column) -> Column:
+    return left.isNotNull() & right.isNotNull()
+
+
 def flag_weeks(sales: DataFrame, inventory: DataFrame, calendar: DataFrame) -> DataFrame:
     """Per sold week, shelf and out-of-stock flag: the rows so flagged and the pairs they form.
 
@@ -30,7 +34,6 @@ def flag_weeks(sales: DataFrame, inventory: DataFrame, calendar: DataFrame) -> D
         .groupBy(*FACT_KEY)
         .agg(
             exact_sum("sales_amt").alias("sales_amt"),
-            grid.per_day(F.bool_or, F.lit(True)).alias("sale_days"),
             grid.per_day(exact_sum, F.col("sales_amt")).alias("amounts"),
             grid.per_day(F.min, at_least(qty, -math.inf)).alias("smallest_sales"),
             grid.per_day(F.max, qty).alias("largest_sales"),
@@ -46,18 +49,15 @@ def flag_weeks(sales: DataFrame, inventory: DataFrame, calendar: DataFrame) -> D
             grid.per_day(F.max, at_most(on_hand, math.inf)).alias("highest_stocks"),
         )
     )
-    low_days = grid.by_day(operator.lt, "lowest_stocks", "largest_sales")
-    ample_days = grid.by_day(operator.ge, "highest_stocks", "smallest_sales")
-    paired_days = grid.by_day(lambda rows, is_sold: (rows > 0) & is_sold, "row_counts", "sale_days")
-    paired_amt = exact(sum_of_days(grid.by_day(operator.mul, "row_counts", "amounts")))
+    paired_amt = exact(sum_of_days(operator.mul, "row_counts", "amounts"))
     return sold.join(stocked, list(FACT_KEY), "left").select(
         *FACT_KEY,
         "sales_amt",
         "out_of_stock_flg",
         "stock_rows",
-        on_any_day(low_days).alias("has_low"),
-        on_any_day(ample_days).alias("has_ample"),
-        on_any_day(paired_days).alias("has_pairs"),
+        grid.on_any_day(operator.lt, "lowest_stocks", "largest_sales").alias("has_low"),
+        grid.on_any_day(operator.ge, "highest_stocks", "smallest_sales").alias("has_ample"),
+        grid.on_any_day(_both_there, "row_counts", "smallest_sales").alias("has_pairs"),
         impact_of(F.col("out_of_stock_flg"), paired_amt).alias("no_stock_impact"),
     )
 

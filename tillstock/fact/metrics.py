@@ -4,7 +4,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstock.functions.measures import as_double, exact, exact_sum, ratio, with_doubles
-from tillstock.operators.joins import hashed
 from tillstock.operators.periods import with_periods
 from tillstock.schemas import FACT_KEY, SALE_COLUMNS, SHELF_DAY, STOCK_COLUMNS, WEEK
 
@@ -76,7 +75,7 @@ def end_of_week_stock(inventory: DataFrame, calendar: DataFrame) -> DataFrame:
     """
     weeks = with_periods(inventory, calendar).groupBy(*FACT_KEY)
     last_dates = weeks.agg(F.max("cal_dt").alias("cal_dt"))
-    closing = inventory.join(hashed(last_dates), list(SHELF_DAY))
+    closing = with_periods(inventory.join(last_dates, list(SHELF_DAY), "left_semi"), calendar)
     return with_doubles(closing.select(*FACT_KEY, "cal_dt", *STOCK_LEVELS))
 
 

@@ -23,7 +23,6 @@ from tillstock.fact.metrics import (
     with_sales_metrics,
 )
 from tillstock.functions.measures import at_least, ratio, total, with_doubles
-from tillstock.operators.joins import hashed
 from tillstock.operators.week_grid import PLACE, WeekGrid, days_with
 from tillstock.schemas import FACT_KEY, SHELF
 
@@ -68,7 +67,7 @@ def _quantities_with_stock(
 ) -> DataFrame:
     key = [*scope, *FACT_KEY]
     stock = stock_counts(inventory, grid, scope).groupBy(*key).agg(*stock_week(grid))
-    return quantities_sold(sale_lines(sales, grid, scope), scope).join(hashed(stock), key, "left")
+    return quantities_sold(sale_lines(sales, grid, scope), scope).join(stock, key, "left")
 
 
 def sale_lines(sales: DataFrame, grid: WeekGrid, scope: Sequence[str] = ()) -> DataFrame:

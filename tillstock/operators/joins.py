@@ -18,15 +18,6 @@ def broadcast_if_small(lookup: DataFrame, row_count: int | None = None) -> DataF
     return F.broadcast(lookup) if row_count <= BROADCAST_ROWS else lookup
 
 
-def hashed(lookup: DataFrame) -> DataFrame:
-    """Have a join build hash tables of an aggregate, and stream the feed past them.
-
-    The aggregate has no hot key, so each table is an even share of it. Left alone, Spark would
-    sort the feed, or broadcast it if it compresses well.
-    """
-    return lookup.hint("shuffle_hash")
-
-
 def null_safe_join(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> DataFrame:
     """An inner join on equal key columns, null being equal to null."""
     other_key = {name: f"other_{name}" for name in key}

@@ -5,19 +5,19 @@ by week, with one aggregate for each day of the week, keeps the same detail in a
 rows, and lets the days of two feeds be compared after a join of their weeks.
 """
 
-import operator
-from collections.abc import Callable, Sequence
-from functools import reduce
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillstock.functions.measures import or_zero
 from tillstock.operators.periods import on_listed_dates, with_periods
 from tillstock.schemas import WEEK
 
 PLACE = (*WEEK, "day_no")
 
+# An expression of one day's values in two ``per_day`` arrays.
+DayTerm = Callable[[Column, Column], Column]
+
 
 class WeekGrid:
     """The calendar's dates with their ``PLACE``: their week, and ``day_no`` in it from 0.
@@ -45,10 +45,11 @@ class WeekGrid:
         """Aggregate of placed rows: an array with the ``aggregate`` of each day's values."""
         return F.array(*(aggregate(F.when(is_day, value)) for is_day in self._is_day))
 
-    def by_day(self, term: Callable[..., Column], *arrays: str) -> list[Column]:
-        """For each day, a term of that day's values in some ``per_day`` arrays."""
-        columns = [F.col(name) for name in arrays]
-        return [term(*(values[day_no] for values in columns)) for day_no in range(self.length)]
+    def on_any_day(self, test: DayTerm, left: str, right: str) -> Column:
+        """Whether two ``per_day`` arrays pass the test on some day; a null result does not pass."""
+        lefts, rights = F.col(left), F.col(right)
+        results = (test(lefts[day_no], rights[day_no]) for day_no in range(self.length))
+        return F.greatest(F.lit(False), *results)
 
 
 def days_with(values: Column, value: object) -> Column:
@@ -56,11 +57,10 @@ def days_with(values: Column, value: object) -> Column:
     return F.size(values) - F.size(F.array_remove(values, value))
 
 
-def on_any_day(tests: Sequence[Column]) -> Column:
-    """Whether one of the tests holds; a null result does not."""
-    return reduce(operator.or_, tests).eqNullSafe(True)
-
-
-def sum_of_days(terms: Sequence[Column]) -> Column:
-    """The sum of the terms, skipping nulls; null if all of them are."""
-    return F.when(F.coalesce(*terms).isNotNull(), sum(map(or_zero, terms)))
+def sum_of_days(term: DayTerm, left: str, right: str) -> Column:
+    """The sum of a term of two ``per_day`` arrays, skipping nulls; null if all terms are."""
+    return F.aggregate(
+        F.zip_with(left, right, term),
+        F.lit(None).cast("double"),
+        lambda so_far, day: F.coalesce(so_far + day, so_far, day),
+    )

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstock.fact import weekly
-from tillstock.operators.joins import hashed, null_safe_join
+from tillstock.operators.joins import null_safe_join
 from tillstock.operators.shelf_days import both_feeds
 from tillstock.operators.week_grid import WeekGrid
 from tillstock.schemas import FACT_KEY
@@ -75,5 +75,5 @@ class IncrementalFact:
             .agg(*weekly.stock_week(self._grid), F.bool_or(is_new).alias("is_touched"))
             .where("is_touched")
         )
-        sold = null_safe_join(weekly.quantities_sold(lines), hashed(touched), FACT_KEY)
+        sold = null_safe_join(weekly.quantities_sold(lines), touched, FACT_KEY)
         return weekly.add_up_weeks(sold, self._grid).withColumn("last_batch", F.lit(batch))

@@ -38,7 +38,7 @@ def weekly_coverage_gaps(sales: DataFrame, inventory: DataFrame, calendar: DataF
         )
     )
     stock_dates = days_with(F.col("counted"), True).cast("bigint")
-    unmatched = grid.by_day(lambda lines, counted: F.when(~counted, lines), "lines", "counted")
+    unmatched = sum_of_days(lambda lines, counted: F.when(~counted, lines), "lines", "counted")
     gap_kind = (
         F.when(F.col("line_count") == 0, "no_sales")
         .when(stock_dates == 0, "no_stock")
@@ -49,7 +49,7 @@ def weekly_coverage_gaps(sales: DataFrame, inventory: DataFrame, calendar: DataF
         gap_kind.alias("gap_kind"),
         "line_count",
         stock_dates.alias("stock_dates"),
-        or_zero(sum_of_days(unmatched)).alias("unmatched_lines"),
+        or_zero(unmatched).cast("bigint").alias("unmatched_lines"),
     )
 
 

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstock.functions.measures import with_doubles
-from tillstock.operators.joins import hashed
 from tillstock.operators.repeat import repeat_rows
 from tillstock.operators.shelf_days import both_feeds
 from tillstock.schemas import SALE_COLUMNS, SHELF, SHELF_DAY
@@ -83,8 +82,9 @@ def _pairs_completed_by(batch: int, history: DataFrame) -> DataFrame:
         .groupBy(*SHELF_DAY, F.col("qty").alias("inventory_on_hand_qty"))
         .agg(F.count("*").alias("all_rows"), F.count_if(is_new).alias("new_rows"))
     )
+    # Both sides hold far more rows than the size of their files suggests to the planner.
     short = (
-        sales.join(hashed(levels), list(SHELF_DAY))
+        sales.join(levels.hint("merge"), list(SHELF_DAY))
         .where("inventory_on_hand_qty < sales_qty")
         .withColumn("copies", F.when(is_new, F.col("all_rows")).otherwise(F.col("new_rows")))
     )

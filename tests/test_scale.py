@@ -10,10 +10,9 @@ from tests.comparison import bag
 from tests.tables import calendar_rows, days_from
 from tillstock.catalog import named_queries
 from tillstock.fact import flags, metrics, pairs
-from tillstock.fact.weekly import quantities_sold, sale_lines, weekly_fact
+from tillstock.fact.weekly import quantities_sold, weekly_fact
 from tillstock.operators import joins
 from tillstock.operators.partitioning import on_all_cores
-from tillstock.operators.week_grid import WeekGrid
 from tillstock.products.baskets import product_pair_affinity
 from tillstock.schemas import CALENDAR, INVENTORY, SALES
 from tillstock.sources.scratch import stage
@@ -74,6 +73,7 @@ def test_a_hot_shelf_that_does_not_collapse_is_split_over_tasks(hot_feeds, confi
         {
             "spark.sql.autoBroadcastJoinThreshold": "-1",
             "spark.sql.files.minPartitionNum": "24",
+            "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
             "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
             "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "100k",
             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "100k",
@@ -87,9 +87,9 @@ def test_a_hot_shelf_that_does_not_collapse_is_split_over_tasks(hot_feeds, confi
 
 
 def test_repeated_lines_collapse_before_they_meet_the_stock(hot_feeds):
-    sales, _, calendar = hot_feeds
+    sales, _, _ = hot_feeds
     repeats = sales.where("prod_key = 0").withColumn("sales_qty", F.col("sales_qty") % 2)
-    sold = quantities_sold(sale_lines(repeats, WeekGrid(calendar)))
+    sold = quantities_sold(repeats, ["trans_dt"])
     assert bag(sold, "line_qty", "priced_lines") == {(0, HOT_ROWS / 2): 1, (1, HOT_ROWS / 2): 1}
 
 

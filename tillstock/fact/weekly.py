@@ -4,7 +4,7 @@ Each feed is read once, and reduced on the map side, so a hot shelf collapses be
 
 1. Stock becomes one row per shelf and week, which holds each day's count.
 2. Sales become one row per shelf, day and quantity, since a line is low by its own quantity.
-3. Each of these looks up its day in the stock row, and the week is added up where they met.
+3. Each of these looks up its day in the stock row, and the week is added up.
 
 The stock side of that join has one row per key, so repeats and recounts multiply nothing.
 """
@@ -15,16 +15,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstock.fact.metrics import (
-    SALES_MEASURES,
     STOCK_LEVELS,
     STOCK_MEASURES,
     percent_of_week,
     sales_sums,
     with_sales_metrics,
 )
-from tillstock.functions.measures import at_least, ratio, total, with_doubles
+from tillstock.functions.measures import as_double, at_least, ratio, total, with_doubles
 from tillstock.operators.week_grid import PLACE, WeekGrid, days_with
-from tillstock.schemas import FACT_KEY, SHELF
+from tillstock.schemas import FACT_KEY, SHELF, WEEK
 
 
 def weekly_fact(
@@ -65,20 +64,20 @@ def low_stock_value_impact(
 def _quantities_with_stock(
     sales: DataFrame, inventory: DataFrame, grid: WeekGrid, scope: Sequence[str] = ()
 ) -> DataFrame:
-    key = [*scope, *FACT_KEY]
-    stock = stock_counts(inventory, grid, scope).groupBy(*key).agg(*stock_week(grid))
-    return quantities_sold(sale_lines(sales, grid, scope), scope).join(stock, key, "left")
+    """The join names a week by its first date, and the aggregations around it by its number.
 
-
-def sale_lines(sales: DataFrame, grid: WeekGrid, scope: Sequence[str] = ()) -> DataFrame:
-    """What the fact needs of every sale line."""
-    placed = grid.place(sales, "trans_dt")
-    return with_doubles(placed.select(*scope, *SHELF, *PLACE, *SALES_MEASURES))
+    Sharing a partitioning would save two small shuffles, but keep adaptive execution from
+    splitting a shelf that sells in very many different quantities.
+    """
+    key = ["prod_key", "store_key", "week_start", *scope]
+    stock = stock_counts(inventory, grid, scope).groupBy(*key, *WEEK).agg(*stock_week(grid))
+    sold = grid.place(quantities_sold(sales, [*scope, "trans_dt"]), "trans_dt")
+    return sold.join(stock.drop(*WEEK), key, "left")
 
 
-def quantities_sold(lines: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
-    """Sum up the ``sale_lines`` of a shelf and day that have the same ``line_qty``."""
-    alike = lines.groupBy(*scope, *FACT_KEY, "day_no", F.col("sales_qty").alias("line_qty"))
+def quantities_sold(sales: DataFrame, day: Sequence[str]) -> DataFrame:
+    """Sum up a shelf's sale lines that have the same ``day`` columns and the same ``line_qty``."""
+    alike = sales.groupBy(*SHELF, *day, as_double("sales_qty").alias("line_qty"))
     return alike.agg(*sales_sums(), F.count("sales_amt").alias("priced_lines"))
 
 

@@ -1,10 +1,10 @@
 """Fields of CSV lines whose width and column order are only known from the data."""
 
-from string import ascii_lowercase, ascii_uppercase
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tillstock.functions.parsing import ascii_lower
+
 # The ways in which a delivered field says null.
 _BLANKS = ("", '""', r"\N", r'"\N"')
 
@@ -31,5 +31,4 @@ def field_value(field: Column) -> Column:
 
 def header_names(line: Column) -> Column:
     """The column names of a header line, unquoted and in lower case."""
-    # Known names are ASCII, and ``lower`` would first load Unicode tables for seconds.
-    return F.transform(split_fields(F.translate(line, ascii_uppercase, ascii_lowercase)), unquote)
+    return F.transform(split_fields(ascii_lower(line)), unquote)

@@ -4,6 +4,8 @@ Spark's own casts do not suit text from outside: they take ``2020`` for a date,
 as a whole number. Each parser therefore checks the form first. Outer spaces are allowed.
 """
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -25,6 +27,11 @@ def _significant_digits(numeral: Column) -> Column:
     return F.btrim(F.regexp_replace(numeral, r"[eE].*|\D", ""), F.lit("0"))
 
 
+def ascii_lower(text: Column) -> Column:
+    """A to Z in lower case. Spark's ``lower`` first loads Unicode tables, which takes seconds."""
+    return F.translate(text, ascii_uppercase, ascii_lowercase)
+
+
 def parse_measure(text: Column) -> Column:
     """A decimal numeral of up to sixteen whole digits, rounded half away from zero to cents."""
     ordinary = F.when(_looks_like(text, _NUMERAL), text.try_cast(MEASURE))

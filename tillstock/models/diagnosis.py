@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillstock.functions.measures import as_double, at_least, positive_ratio, tally, total
+from tillstock.functions.parsing import ascii_lower
 from tillstock.operators.periods import on_listed_dates
 from tillstock.operators.shelf_days import shelf_days
 from tillstock.schemas import SHELF
@@ -111,7 +112,7 @@ def _against_same_products(shelves: DataFrame) -> DataFrame:
     One average shelf of the category joins each product's record, for products few stores carry.
     """
     records = (
-        shelves.withColumn("category", F.coalesce(F.lower(F.trim("category_name")), F.lit("")))
+        shelves.withColumn("category", F.coalesce(ascii_lower(F.trim("category_name")), F.lit("")))
         .unpivot([*SHELF, "category"], list(SYMPTOMS), "symptom", "record")
         .select("*", "record.*")
         .where("chances > 0")

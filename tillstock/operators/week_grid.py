@@ -13,14 +13,14 @@ from pyspark.sql import functions as F
 from tillstock.operators.periods import on_listed_dates, with_periods
 from tillstock.schemas import WEEK
 
-PLACE = (*WEEK, "day_no")
+PLACE = (*WEEK, "week_start", "day_no")
 
 # An expression of one day's values in two ``per_day`` arrays.
 DayTerm = Callable[[Column, Column], Column]
 
 
 class WeekGrid:
-    """The calendar's dates with their ``PLACE``: their week, and ``day_no`` in it from 0.
+    """The calendar's dates with their ``PLACE``: the week, its first date, and ``day_no`` from 0.
 
     ``length`` is that of the longest week. It is measured, since a fiscal week may be irregular.
     """
@@ -30,7 +30,11 @@ class WeekGrid:
         longest = days.groupBy(*WEEK).count().orderBy(F.desc("count")).first()
         self.length = longest["count"] if longest else 1
         in_order = Window.partitionBy(*WEEK).orderBy("cal_dt")
-        self._days = days.withColumn("day_no", F.row_number().over(in_order) - 1)
+        self._days = days.select(
+            "*",
+            F.min("cal_dt").over(in_order).alias("week_start"),
+            (F.row_number().over(in_order) - 1).alias("day_no"),
+        )
         self._is_day = [F.col("day_no") == day_no for day_no in range(self.length)]
 
     def place(self, rows: DataFrame, date_column: str = "cal_dt") -> DataFrame:

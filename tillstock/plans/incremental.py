@@ -12,10 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstock.fact import weekly
+from tillstock.fact.metrics import SALES_MEASURES
 from tillstock.operators.joins import null_safe_join
 from tillstock.operators.shelf_days import both_feeds
-from tillstock.operators.week_grid import WeekGrid
-from tillstock.schemas import FACT_KEY
+from tillstock.operators.week_grid import PLACE, WeekGrid
+from tillstock.schemas import FACT_KEY, SHELF
 from tillstock.sources.stored_table import StoredTable, fiscal_week
 from tillstock.sources.warehouse import loaded_between
 
@@ -45,8 +46,8 @@ class IncrementalFact:
 
     def entries(self, sales: DataFrame, inventory: DataFrame) -> DataFrame:
         """The ledger's rows for batches or streams of the two feeds."""
-        grid = self._grid
-        return both_feeds(weekly.sale_lines(sales, grid), weekly.stock_counts(inventory, grid))
+        lines = self._grid.place(sales, "trans_dt").select(*SHELF, *PLACE, *SALES_MEASURES)
+        return both_feeds(lines, weekly.stock_counts(inventory, self._grid))
 
     def apply(self, entries: DataFrame, batch: int, **notes: Any) -> None:
         """Take in a numbered batch. Numbers rise, and one that was seen before adds nothing."""
@@ -75,5 +76,5 @@ class IncrementalFact:
             .agg(*weekly.stock_week(self._grid), F.bool_or(is_new).alias("is_touched"))
             .where("is_touched")
         )
-        sold = null_safe_join(weekly.quantities_sold(lines), touched, FACT_KEY)
+        sold = null_safe_join(weekly.quantities_sold(lines, PLACE), touched, FACT_KEY)
         return weekly.add_up_weeks(sold, self._grid).withColumn("last_batch", F.lit(batch))

@@ -1,6 +1,9 @@
 """Every command, run in the tests' session."""
 
+import os
 import shutil
+from datetime import datetime, timezone
+from pathlib import Path
 
 import pytest
 
@@ -69,14 +72,28 @@ def test_build_fact_keeps_keys_as_text_and_compares_measures_as_numbers(spark, t
     assert copy.read_text().strip() == texts["calendar"]
 
 
-def test_an_unloaded_night_is_checked_audited_and_caught_up_on(hostile_dir, landing, tmp_path):
+def test_an_unloaded_night_is_audited_and_caught_up_on(hostile_dir, landing, tmp_path):
     assert [f"{landing}/{name}" for name in names_in(landing)] == list(
         night_paths(landing, "20201130").values()
     )
-    assert run("check-arrivals", landing=landing, outbox=tmp_path) == 0
     assert run("audit-landing", landing=landing, quarantine=tmp_path) == 0
     assert run("catch-up", landing=landing, warehouse=hostile_dir, fact_folder=tmp_path) == 0
-    assert names_in(tmp_path) == ["date=20201130", "misshapen_lines", "notices", "runs"]
+    assert names_in(tmp_path) == ["date=20201130", "misshapen_lines"]
+
+
+def test_the_arrival_check_fails_for_a_night_on_which_nothing_landed(spark, tmp_path, capsys):
+    landed = datetime(2021, 1, 4, 2, tzinfo=timezone.utc).timestamp()
+    (tmp_path / "landing").mkdir()
+    for path in night_paths(tmp_path / "landing", "20210104").values():
+        Path(path).touch()
+        os.utime(path, (landed, landed))
+    folders = {"landing": tmp_path / "landing", "outbox": tmp_path}
+
+    assert run("check-arrivals", run_date="2021-01-04", **folders) == 0
+    assert run("check-arrivals", run_date="2021-01-05", **folders) == 1
+    assert "sales_20210105.csv" in capsys.readouterr().err
+    for kind, night in (("runs", "2021-01-04"), ("notices", "2021-01-05")):
+        assert bag(spark.read.json(str(tmp_path / kind)), "check_dt") == {(night,): 1}
 
 
 def test_facts_are_published_from_tables_and_backfilled(spark, hostile, tmp_path):

@@ -75,10 +75,13 @@ def _unload(spark: SparkSession, args: Namespace) -> None:
 
 
 def _check_arrivals(spark: SparkSession, args: Namespace) -> None:
-    """Hand on the paths of each night whose files came in time, and a notice for the others."""
-    status = arrivals.arrival_status(list_objects(spark, args.landing, args.time_zone))
+    """Hand on the nights whose files came in time, and fail if the run date's did not."""
+    objects = list_objects(spark, args.landing, args.time_zone)
+    status = arrivals.arrival_status(objects, args.run_date)
     arrivals.hand_over(status, args.landing, args.outbox)
-    status.orderBy("check_dt", ascending=False).show(truncate=False)
+    tonight = status.where(status.check_dt == args.run_date).first()
+    if not tonight.ready:
+        raise MissingFilesError(f"Missing or late in {args.landing}: {tonight.missing_files}")
 
 
 def _audit_landing(spark: SparkSession, args: Namespace) -> None:
@@ -189,7 +192,7 @@ def _parser() -> ArgumentParser:
     options.add_argument("--stop-after", choices=STEPS, default=STEPS[-1])
 
     command("unload", _unload, "warehouse", "landing", dated=True)
-    options = command("check-arrivals", _check_arrivals, "landing", "outbox")
+    options = command("check-arrivals", _check_arrivals, "landing", "outbox", dated=True)
     options.add_argument("--time-zone", type=ZoneInfo, default="UTC", help="that of the deadline")
     command("audit-landing", _audit_landing, "landing", "quarantine")
 

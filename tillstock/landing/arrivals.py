@@ -1,6 +1,6 @@
 """The gate before a night's run: had all five files landed by the deadline?"""
 
-from datetime import time
+from datetime import date, time
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,14 +16,19 @@ def _due_name(table: str) -> Column:
     return F.format_string(file_name(table, "%s"), stamp_of(F.col("check_dt")))
 
 
-def arrival_status(objects: DataFrame, deadline: time = DEADLINE) -> DataFrame:
+def arrival_status(
+    objects: DataFrame, tonight: date | None = None, deadline: time = DEADLINE
+) -> DataFrame:
     """One row per night that the listing spans, naming the files that were missing or late.
 
-    Only the exact name counts: another case, a folder prefix or a further ending does not.
+    Only the exact name counts: another case, a folder prefix or a further ending does not. The
+    span is stretched to include ``tonight``, which may have brought no file at all.
     """
     landed_dt = F.col("modified_at").cast("date")
+    first = F.least(F.min(landed_dt), F.lit(tonight))
+    last = F.greatest(F.max(landed_dt), F.lit(tonight))
     due = (
-        objects.agg(F.sequence(F.min(landed_dt), F.max(landed_dt)).alias("nights"))
+        objects.agg(F.sequence(first, last).alias("nights"))
         .select(F.explode("nights").alias("check_dt"))
         .withColumn("object_key", F.explode(F.array(*map(_due_name, NIGHTLY_TABLES))))
     )

@@ -76,9 +76,9 @@ def test_an_unloaded_night_is_audited_and_caught_up_on(hostile_dir, landing, tmp
     assert [f"{landing}/{name}" for name in names_in(landing)] == list(
         night_paths(landing, "20201130").values()
     )
-    assert run("audit-landing", landing=landing, quarantine=tmp_path) == 0
+    assert run("audit-landing", landing=landing, quarantine=tmp_path / "quarantine") == 0
     assert run("catch-up", landing=landing, warehouse=hostile_dir, fact_folder=tmp_path) == 0
-    assert names_in(tmp_path) == ["date=20201130", "misshapen_lines"]
+    assert names_in(tmp_path) == ["date=20201130", "quarantine"]
 
 
 def test_the_arrival_check_fails_for_a_night_on_which_nothing_landed(spark, tmp_path, capsys):
@@ -87,13 +87,14 @@ def test_the_arrival_check_fails_for_a_night_on_which_nothing_landed(spark, tmp_
     for path in night_paths(tmp_path / "landing", "20210104").values():
         Path(path).touch()
         os.utime(path, (landed, landed))
-    folders = {"landing": tmp_path / "landing", "outbox": tmp_path}
+    folders = {"landing": tmp_path / "landing", "outbox": tmp_path / "outbox"}
 
     assert run("check-arrivals", run_date="2021-01-04", **folders) == 0
     assert run("check-arrivals", run_date="2021-01-05", **folders) == 1
     assert "sales_20210105.csv" in capsys.readouterr().err
+    _, second_check = sorted(folders["outbox"].iterdir())
     for kind, night in (("runs", "2021-01-04"), ("notices", "2021-01-05")):
-        assert bag(spark.read.json(str(tmp_path / kind)), "check_dt") == {(night,): 1}
+        assert bag(spark.read.json(str(second_check / kind)), "check_dt") == {(night,): 1}
 
 
 def test_facts_are_published_from_tables_and_backfilled(spark, hostile, tmp_path):

@@ -61,8 +61,8 @@ def test_each_piece_is_read_by_its_own_header_and_bad_lines_are_kept(spark, tmp_
 
     records = bag(load_records(lines, "sales"), "store_key", "sales_qty")
     assert records == Counter([("01", 2), ("A1", None), ("1", 3), (None, None)])
-    audit.quarantine_misshapen(audit.line_shapes(lines), str(tmp_path))
-    kept = spark.read.parquet(str(tmp_path / "misshapen_lines"))
+    audit.quarantine_misshapen(audit.line_shapes(lines), str(tmp_path / "quarantine"))
+    kept = spark.read.parquet(str(tmp_path / "quarantine"))
     assert bag(kept, "file_name", "line_no", "line_text", "shape") == Counter(
         [(file.name, 4, "A1", "short"), (file.name, 2, '" 3 ",1,surplus', "long")]
     )

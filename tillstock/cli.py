@@ -4,7 +4,7 @@ import inspect
 import sys
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
-from datetime import date, datetime
+from datetime import date, datetime, timezone
 from zoneinfo import ZoneInfo
 
 from pyspark.sql import SparkSession
@@ -58,6 +58,11 @@ def _settings(query: Query, assignments: Sequence[str]) -> dict[str, object]:
         raise UsageError(f"Bad --set ({error}); this query takes {list(parsers)}") from error
 
 
+def _folder_of_this_check(parent: str) -> str:
+    """Each check gets a folder of its own, so that earlier findings are kept."""
+    return f"{parent}/checked_at={datetime.now(timezone.utc):%Y%m%dT%H%M%S.%f}"
+
+
 def _query(spark: SparkSession, args: Namespace) -> None:
     """Run a named query, and show its first rows or write all of them as Parquet."""
     query = named_queries()[args.name]
@@ -78,7 +83,7 @@ def _check_arrivals(spark: SparkSession, args: Namespace) -> None:
     """Hand on the nights whose files came in time, and fail if the run date's did not."""
     objects = list_objects(spark, args.landing, args.time_zone)
     status = arrivals.arrival_status(objects, args.run_date)
-    arrivals.hand_over(status, args.landing, args.outbox)
+    arrivals.hand_over(status, args.landing, _folder_of_this_check(args.outbox))
     tonight = status.where(status.check_dt == args.run_date).first()
     if not tonight.ready:
         raise MissingFilesError(f"Missing or late in {args.landing}: {tonight.missing_files}")
@@ -87,7 +92,7 @@ def _check_arrivals(spark: SparkSession, args: Namespace) -> None:
 def _audit_landing(spark: SparkSession, args: Namespace) -> None:
     """Check the structure of the landed sales and inventory files."""
     shapes = audit.line_shapes(read_lines(spark, args.landing, feed_files(spark, args.landing)))
-    audit.quarantine_misshapen(shapes, args.quarantine)
+    audit.quarantine_misshapen(shapes, _folder_of_this_check(args.quarantine))
     audit.piece_audit(shapes).orderBy("sound", "file_name").show(truncate=False)
 
 

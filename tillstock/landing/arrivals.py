@@ -47,7 +47,7 @@ def arrival_status(
 
 
 def hand_over(status: DataFrame, landing_folder: str, outbox: str) -> None:
-    """Write a JSON line per night for a scheduler or mailer to pick up.
+    """Write a JSON line per night into a new ``outbox``, for a scheduler or mailer to pick up.
 
     ``<outbox>/runs`` gets the five paths of each ready night by table name, and
     ``<outbox>/notices`` the missing files of every other night.
@@ -55,6 +55,6 @@ def hand_over(status: DataFrame, landing_folder: str, outbox: str) -> None:
     folder = F.lit(f"{landing_folder}/")
     paths = [F.concat(folder, _due_name(table)).alias(table) for table in NIGHTLY_TABLES]
     runs = status.where("ready").select("check_dt", F.struct(*paths).alias("paths"))
-    runs.write.json(f"{outbox}/runs", mode="overwrite")
+    runs.write.json(f"{outbox}/runs")
     notices = status.where("NOT ready").select("check_dt", "missing_files")
-    notices.write.json(f"{outbox}/notices", mode="overwrite")
+    notices.write.json(f"{outbox}/notices")

@@ -61,9 +61,9 @@ def piece_audit(shapes: DataFrame) -> DataFrame:
 
 
 def quarantine_misshapen(shapes: DataFrame, folder: str) -> None:
-    """Keep the short and long lines for repair, unchanged, in ``<folder>/misshapen_lines``."""
+    """Keep the short and long lines, unchanged and with their position, in a new folder."""
     misshapen = shapes.where(_is_misshapen()).select(*LANDING_LINES, "shape")
-    misshapen.write.parquet(f"{folder}/misshapen_lines", mode="overwrite")
+    misshapen.write.parquet(folder)
 
 
 def value_audit(lines: DataFrame) -> DataFrame:

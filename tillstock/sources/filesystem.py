@@ -1,5 +1,7 @@
 """Folder listings and small control files, on any file system that Spark can reach."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import datetime, timezone
 from uuid import uuid4
 
@@ -66,7 +68,20 @@ class Location:
 
     def new_session_folder(self, label: str) -> str:
         """Make a uniquely named folder inside this one, which goes when the application ends."""
-        made = self / f"{label}_{uuid4().hex}"
-        self._files.mkdirs(made._path)
+        made = self._new_folder(label)
         self._files.deleteOnExit(made._path)
         return made.path
+
+    @contextmanager
+    def temporary_folder(self, label: str) -> Iterator[str]:
+        """Make a uniquely named folder inside this one, which goes when the block ends."""
+        made = self._new_folder(label)
+        try:
+            yield made.path
+        finally:
+            self._files.delete(made._path, True)
+
+    def _new_folder(self, label: str) -> "Location":
+        made = self / f"{label}_{uuid4().hex}"
+        self._files.mkdirs(made._path)
+        return made

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tillstock.functions.measures import latest, with_doubles
 from tillstock.sales.profit import expenses, revenue
 from tillstock.schemas import SHELF
+from tillstock.sources.filesystem import Location
 from tillstock.sources.stored_table import StoredTable
 from tillstock.streaming.job import StreamJob
 
@@ -33,11 +34,11 @@ class _UpsertedAggregate(StreamJob):
     def store(self, changes: DataFrame, batch: int) -> None:
         # Written out so that the stateful plan runs exactly once. That goes for a repeated batch
         # too, because the state moves on only if the batch's rows are read.
-        last_changes = f"{self.folder}/last_changes"
-        changes.write.parquet(last_changes, mode="overwrite")
-        if not self._table.has_batch(batch):
-            written = self.spark.read.schema(changes.schema).parquet(last_changes)
-            self._table.upsert(written, self.key, batch=batch)
+        with Location(self.spark, self.folder).temporary_folder("batch") as folder:
+            changes.write.parquet(f"{folder}/changes")
+            if not self._table.has_batch(batch):
+                written = self.spark.read.schema(changes.schema).parquet(f"{folder}/changes")
+                self._table.upsert(written, self.key, batch=batch)
 
     def read(self) -> DataFrame:
         return with_doubles(self._table.read())

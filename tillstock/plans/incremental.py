@@ -66,15 +66,15 @@ class IncrementalFact:
         self._fact.upsert(changes, FACT_KEY, touched=weeks, batch=batch)
 
     def _rows_touched_by(self, batch: int, entries: DataFrame) -> DataFrame:
-        is_new = F.col("batch") == batch
+        key, is_new = weekly.SHELF_WEEK, F.col("batch") == batch
         lines = entries.where("NOT is_stock")
         # New lines join the stock rows as bare keys, so one aggregation finds all touched keys.
         touched = (
             entries.where("is_stock")
-            .unionByName(lines.where(is_new).select(*FACT_KEY, "batch"), allowMissingColumns=True)
-            .groupBy(*FACT_KEY)
+            .unionByName(lines.where(is_new).select(*key, "batch"), allowMissingColumns=True)
+            .groupBy(*key)
             .agg(*weekly.stock_week(self._grid), F.bool_or(is_new).alias("is_touched"))
             .where("is_touched")
         )
-        sold = null_safe_join(weekly.quantities_sold(lines, PLACE), touched, FACT_KEY)
+        sold = null_safe_join(weekly.quantities_sold(lines, PLACE), touched, key)
         return weekly.add_up_weeks(sold, self._grid).withColumn("last_batch", F.lit(batch))

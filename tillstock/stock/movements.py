@@ -43,11 +43,16 @@ def delivery_delays(inventory: DataFrame) -> DataFrame:
     day, is_open = F.col("cal_dt"), F.col("inventory_on_order_qty") > 0
     promise = F.when(is_open, F.col("next_delivery_dt"))
     earlier_days = shelf_history().rowsBetween(Window.unboundedPreceding, -1)
+    position = {
+        # Counting the earlier days without an order puts a run and its arrival in one group.
+        "order_no": F.count_if(~is_open).over(earlier_days),
+        "was_open": F.lag(is_open).over(shelf_history()),
+    }
     return (
         stock_days(inventory)
         .dropna(subset="inventory_on_order_qty")
-        # Counting the earlier days without an order puts a run and its arrival in one group.
-        .withColumn("order_no", F.count_if(~is_open).over(earlier_days))
+        .withColumns(position)
+        .where(is_open | F.col("was_open"))
         .groupBy(*SHELF, "order_no")
         .agg(
             F.min(F.when(is_open, day)).alias("ordered_dt"),
@@ -56,7 +61,6 @@ def delivery_delays(inventory: DataFrame) -> DataFrame:
             F.count_distinct(promise).cast("int").alias("promises"),
             F.min(F.when(~is_open, day)).alias("arrived_dt"),
         )
-        .dropna(subset="ordered_dt")
         .drop("order_no")
         .withColumn("days_late", F.datediff("arrived_dt", "promised_dt"))
     )

@@ -112,7 +112,7 @@ def test_a_receipt_with_every_product_on_it_is_not_paired_up(spark):
 
 def test_a_lookup_is_broadcast_only_while_it_is_small(spark, configure, monkeypatch, plan_of):
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
-    monkeypatch.setattr(joins, "BROADCAST_ROWS", 10)
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 240)
     for size in (10, 11):
         joined = spark.range(99).join(joins.broadcast_if_small(spark.range(size)), "id")
         assert ("Broadcast" in plan_of(joined)) == (size == 10)

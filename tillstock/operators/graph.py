@@ -7,6 +7,7 @@ most the pass in progress.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillstock.operators.joins import per_key
 from tillstock.sources.scratch import stage_and_count
 
 _JUMPS_PER_PASS = 3
@@ -64,7 +65,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def _lowest_neighbours(edges: DataFrame) -> DataFrame:
-    return edges.groupBy("high").agg(F.min("low").alias("lowest"))
+    return per_key(edges, ["high"], F.min("low").alias("lowest"))
 
 
 def _large_star(edges: DataFrame) -> DataFrame:

@@ -2,27 +2,60 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-BROADCAST_ROWS = 2_000_000
+BROADCAST_BYTES = 64 << 20
+
+_SLOT_BYTES = 8
+_OPEN_ENDED = ("string", "binary", "array", "map", "struct")
 
 
 def broadcast_if_small(lookup: DataFrame, row_count: int | None = None) -> DataFrame:
-    """Broadcast a narrow lookup once it has been counted; a larger one is joined by shuffle.
+    """Broadcast a lookup once its bytes have been measured; a larger one is joined by shuffle.
+
+    For small frames derived from large ones, whose size the planner overestimates. A known
+    ``row_count`` spares the measuring pass if all columns have a fixed width.
+    """
+    fixed = _SLOT_BYTES * (2 + len(lookup.columns))
+    varying = [
+        F.coalesce(_content_bytes(F.col(name), kind), F.lit(0)).cast("bigint")
+        for name, kind in lookup.dtypes
+        if kind.startswith(_OPEN_ENDED)
+    ]
+    if varying or row_count is None:
+        size = lookup.agg(F.sum(sum(varying, F.lit(fixed)))).first()[0] or 0
+    else:
+        size = row_count * fixed
+    return F.broadcast(lookup) if size <= BROADCAST_BYTES else lookup
+
+
+def _content_bytes(value: Column, kind: str) -> Column:
+    if kind.startswith(("string", "binary")):
+        return F.octet_length(value)
+    if kind.startswith("array<") and not kind.removeprefix("array<").startswith(_OPEN_ENDED):
+        return _SLOT_BYTES * F.array_size(value).cast("bigint")
+    return F.octet_length(F.to_json(value))
+
+
+def per_key(rows: DataFrame, key: Sequence[str], *aggregates: Column) -> DataFrame:
+    """One row of ``aggregates`` per key, to be joined back to rows among which a key may be hot.
 
-    For small frames derived from large ones, whose size the planner overestimates.
+    Adaptive execution splits a hot partition only if both sides of the join come straight from
+    a shuffle. Restating the key makes Spark forget that the result is partitioned by it already.
     """
-    if row_count is None:
-        row_count = lookup.count()
-    return F.broadcast(lookup) if row_count <= BROADCAST_ROWS else lookup
+    summary = rows.groupBy(*key).agg(F.count("*").alias("key_rows"), *aggregates)
+    restated = {name: F.when(F.col("key_rows") > 0, F.col(name)) for name in key}
+    return summary.withColumns(restated).drop("key_rows")
 
 
-def null_safe_join(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> DataFrame:
-    """An inner join on equal key columns, null being equal to null."""
+def null_safe_join(
+    rows: DataFrame, others: DataFrame, key: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """A join on equal key columns, null being equal to null. The key is that of ``rows``."""
     other_key = {name: f"other_{name}" for name in key}
     same_key = [F.col(name).eqNullSafe(F.col(other)) for name, other in other_key.items()]
-    return rows.join(others.withColumnsRenamed(other_key), same_key).drop(*other_key.values())
+    return rows.join(others.withColumnsRenamed(other_key), same_key, how).drop(*other_key.values())
 
 
 def as_of_join(rows: DataFrame, history: DataFrame, key: Sequence[str], moment: str) -> DataFrame:

@@ -3,13 +3,16 @@
 from pyspark.sql import DataFrame
 
 
+def shuffle_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def spread(rows: DataFrame, *columns: str) -> DataFrame:
     """Hash rows over all shuffle partitions before a step that multiplies them.
 
     The number is spelt out because adaptive execution would fold the few bytes into one task.
     """
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartition(partitions, *columns)
+    return rows.repartition(shuffle_partitions(rows), *columns)
 
 
 def on_all_cores(scan: DataFrame) -> DataFrame:

@@ -2,9 +2,9 @@
 
 Two signatures agree in each position with a probability equal to the sets' Jaccard similarity.
 After m agreements in n positions, a flat prior gives that similarity a Beta(m + 1, n - m + 1)
-posterior. A pair is given up as soon as the posterior leaves less than ``miss_probability`` above
-the threshold. This is BayesLSH-Lite, of Satuluri and Parthasarathy, "Bayesian Locality Sensitive
-Hashing for Fast Similarity Search" (2012).
+posterior. A pair is given up as soon as that leaves too little probability above the threshold.
+This is BayesLSH-Lite, of Satuluri and Parthasarathy, "Bayesian Locality Sensitive Hashing for Fast
+Similarity Search" (2012).
 """
 
 import math
@@ -25,8 +25,8 @@ VALUE_BYTES = 4
 class MinHash:
     """What counts as similar, and how hard to look for it.
 
-    With the defaults, a pair right at the threshold shares no band three times in a million, and
-    fails the test less often than that. Closer pairs are missed far less often still.
+    A pair right at the threshold fails the test with at most ``miss_probability``, and with the
+    default bands shares none three times in a million. Closer pairs are missed far less often.
     """
 
     shingle_words: int = 5
@@ -67,11 +67,21 @@ class MinHash:
         batches = [slice(start, min(start + self.batch_width, self.length)) for start in starts]
         return [(batch, self.agreements_needed(batch.stop)) for batch in batches]
 
+    @property
+    def least_posterior(self) -> float:
+        """The posterior above the threshold t at which a pair is given up.
+
+        After one batch, that prunes a pair at t with at most 1 / (1 - t) times this probability.
+        The batches share ``miss_probability`` equally.
+        """
+        batches = math.ceil(self.length / self.batch_width)
+        return self.miss_probability * (1 - self.threshold_percent / 100) / batches
+
     def agreements_needed(self, compared: int) -> int:
         """The posterior above a threshold t is the chance of at most m in Binomial(n + 1, t)."""
         trials, hit, miss = compared + 1, self.threshold_percent, 100 - self.threshold_percent
         ways = (math.comb(trials, m) * hit**m * miss ** (trials - m) for m in range(compared))
-        return sum(total / 100**trials < self.miss_probability for total in accumulate(ways))
+        return sum(total / 100**trials < self.least_posterior for total in accumulate(ways))
 
     def plausible(self, signatures: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """The positions of the pairs of signature rows that pass the test after every batch."""

@@ -81,7 +81,7 @@ class MaxEnt:
         return odds, np.einsum("ij->i", odds)
 
     def _decisions(self, symbols: Ragged) -> Iterator[tuple]:
-        """For some tokens at a time and each factor: the rows of priors and weights, and targets."""
+        """For some tokens at a time and each factor: its rows of priors and weights; targets."""
         classes, members = np.divmod(symbols.values, self.width)
         contexts = self._contexts(symbols)
         region = len(self.weights) // len(self.templates)

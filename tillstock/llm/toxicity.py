@@ -31,11 +31,17 @@ THRESHOLD = 0.3
 # Tokens below this chance are left out of a document's score, lest mere length add up to one.
 _BACKGROUND = 0.1
 _TRAINING_BATCH_BYTES = 1 << 17
-_BLAME_PASSES = 20
-_BLAMED = 0.3
-_UNEXPLAINED = 1e-3
 _SCORES = "doc_id bigint, score double, spans array<struct<start: bigint, end: bigint>>"
 
+# A key is suspect if toxic texts use it this many times as often as clean ones.
+_SUSPECT_ODDS = 2
+# Each key is judged as if so many more texts used it harmlessly.
+_BENEFIT_OF_DOUBT = 2
+# The chance that a text is toxic through none of its keys, and the blame that labels a word.
+_UNEXPLAINED = 1e-3
+_BLAMED = 0.3
+_BLAME_PASSES = 20
+
 
 def score_toxicity(
     documents: DataFrame, tagger: SpanTagger, threshold: float = THRESHOLD
@@ -119,40 +125,49 @@ def fit_to_labels(
 
 
 def _label_tokens(texts: Sequence[pa.Array], is_toxic: Sequence[np.ndarray]) -> list[np.ndarray]:
+    """Blame goes to the tagger's keys, so that rare words with a common stem count together."""
     if not texts:
         return []
-    tokens = [Tokens(batch).words for batch in texts]
-    sets = [distinct(words) for words in tokens]
-    accused = [words.where(toxic[words.owners]) for words, toxic in zip(sets, is_toxic)]
-    numbers, vocabulary = pd.factorize(np.concatenate([words.values for words in accused]))
-    vocabulary, clean_uses = pd.Index(vocabulary), np.zeros(len(vocabulary) + 1, np.int64)
-    for words, toxic in zip(sets, is_toxic):
-        np.add.at(clean_uses, vocabulary.get_indexer(words.values[~toxic[words.owners]]), 1)
+    accused = [_key_sets(batch.filter(toxic)) for batch, toxic in zip(texts, is_toxic)]
+    numbers, keys = pd.factorize(np.concatenate([sets.values for sets in accused]))
+    keys, clean_uses = pd.Index(keys), np.zeros(len(keys) + 1, np.int64)
+    for batch, toxic in zip(texts, is_toxic):
+        np.add.at(clean_uses, keys.get_indexer(_key_sets(batch.filter(~toxic)).values), 1)
     toxic_uses = np.bincount(numbers, minlength=len(clean_uses))
-    is_suspect = toxic_uses > clean_uses
-    held = Ragged(numbers, offsets_of(np.concatenate([words.sizes for words in accused])))
+    is_suspect = toxic_uses > _SUSPECT_ODDS * clean_uses
+    held = Ragged(numbers, offsets_of(np.concatenate([sets.sizes for sets in accused])))
     blame = _blame(held.where(is_suspect[numbers]), toxic_uses + clean_uses)
-    labels = np.select([blame >= _BLAMED, is_suspect], [1, UNLABELLED], 0).astype(np.int8)
-    return [
-        labels[vocabulary.get_indexer(words.values)] * toxic.repeat(words.sizes)
-        for words, toxic in zip(tokens, is_toxic)
-    ]
+    labels = []
+    for batch, toxic in zip(texts, is_toxic):
+        tokens = Tokens(batch)
+        words, word_keys = tokens.feature_keys()
+        slots = keys.get_indexer(word_keys.ravel()).reshape(word_keys.shape)
+        is_blamed = 1 - np.prod(1 - blame[slots], axis=0) >= _BLAMED
+        by_word = np.where(is_blamed, 1, UNLABELLED) * is_suspect[slots[0]]
+        labels.append(by_word.astype(np.int8)[words] * toxic.repeat(tokens.words.sizes))
+    return labels
+
+
+def _key_sets(texts: pa.Array) -> Ragged:
+    tokens = Tokens(texts)
+    words, keys = tokens.feature_keys()
+    return distinct(Ragged(keys.T[words].ravel(), tokens.words.offsets * len(keys)))
 
 
 def _blame(suspects: Ragged, uses: np.ndarray) -> np.ndarray:
-    """For each word, the chance that it alone makes a text toxic: a noisy-OR model, fitted by EM.
+    """For each key, the chance that it alone makes a text toxic: a noisy-OR model, fitted by EM.
 
-    ``suspects`` has each toxic text's words. They share the credit for it, so a word that only
-    ever stands beside known insults gets little. Within a text, a word is judged by the other
+    ``suspects`` has each toxic text's keys. They share the credit for it, so a word that only
+    ever stands beside known insults gets little. Within a text, a key is judged by the other
     texts alone, since any word of a single text would explain that one.
     """
-    words, texts = suspects.values, suspects.owners
-    credit = 1 / suspects.sizes[texts]
+    keys, texts = suspects.values, suspects.owners
+    credit, trials = 1 / suspects.sizes[texts], uses + _BENEFIT_OF_DOUBT
     for _ in range(_BLAME_PASSES):
-        elsewhere = (np.bincount(words, credit)[words] - credit) / uses[words]
+        elsewhere = (np.bincount(keys, credit)[keys] - credit) / (trials[keys] - 1)
         all_harmless = np.exp(suspects.holding(np.log1p(-elsewhere)).sums())
         credit = elsewhere / (1 - (1 - _UNEXPLAINED) * all_harmless)[texts]
-    return np.bincount(words, credit, len(uses)) / np.maximum(uses, 1)
+    return np.bincount(keys, credit, len(uses)) / trials
 
 
 def _training_batches(

@@ -21,7 +21,7 @@ from tillstock.llm.text import mix
 
 
 def with_footer(count):
-    own_lines = ("\n".join(" ".join(prose((n, line), 5)) for line in range(9)) for n in range(count))
+    own_lines = ("\n".join(" ".join(prose((n, at), 5)) for at in range(9)) for n in range(count))
     return [f"{lines}\nthe common footer" for lines in own_lines]
 
 

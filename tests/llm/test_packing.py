@@ -1,4 +1,4 @@
-"""Packed sequences give back every id of the tokenizers library, with little waste and even cost."""
+"""Packed sequences give back every id of the tokenizers library, with hardly any padding."""
 
 import math
 import zlib

@@ -102,9 +102,8 @@ def test_held_out_documents_of_the_sample_are_told_apart(spark, large_sample_dir
 def test_held_out_labels_change_no_score(spark, sample_dir, corpus_folder):
     scores = queries.toxicity_scores(spark, sample_dir).toArrow()
     held_out = set(scores.filter(scores["held_out"])["doc_id"].to_pylist())
-    texts, labels = (
-        pq.read_table(f"{sample_dir}/{name}.parquet").to_pylist() for name in ("documents", "labels")
-    )
+    texts = pq.read_table(f"{sample_dir}/documents.parquet").to_pylist()
+    labels = pq.read_table(f"{sample_dir}/labels.parquet").to_pylist()
     flipped = [row | {"toxic": row["toxic"] ^ (row["doc_id"] in held_out)} for row in labels]
     folder = corpus_folder(documents=texts, labels=flipped)
     assert_same_rows(queries.toxicity_scores(spark, folder), scores)

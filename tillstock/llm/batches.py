@@ -5,6 +5,7 @@ import zipfile
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sized
 from itertools import pairwise
 from pathlib import Path
+from threading import Lock
 from typing import Any, TypeVar
 
 import numpy as np
@@ -24,20 +25,25 @@ Part = TypeVar("Part", bound=Sized)
 
 _PACKAGE = Path(__file__).resolve().parents[1]
 _ARCHIVE = f"{_PACKAGE.name}-tasks.zip"
+_SHIPPING = Lock()
 
 
 def ship_package(spark: SparkSession) -> None:
     """Make this library importable in the tasks, unless it was submitted as an archive."""
     context = spark.sparkContext
-    if not _PACKAGE.is_dir() or any(name.endswith(_ARCHIVE) for name in context.listFiles):
-        return
+    with _SHIPPING:
+        if _PACKAGE.is_dir() and not any(name.endswith(_ARCHIVE) for name in context.listFiles):
+            shared = Location(spark, scratch_folder(spark, "package")) / _ARCHIVE
+            shared.write_bytes(_zipped_sources())
+            context.addPyFile(shared.absolute())
+
+
+def _zipped_sources() -> bytes:
     content = io.BytesIO()
     with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:
         for source in sorted(_PACKAGE.rglob("*.py")):
             archive.writestr(source.relative_to(_PACKAGE.parent).as_posix(), source.read_bytes())
-    shared = Location(spark, scratch_folder(spark, "package")) / _ARCHIVE
-    shared.write_bytes(content.getvalue())
-    context.addPyFile(shared.absolute())
+    return content.getvalue()
 
 
 def map_batches(

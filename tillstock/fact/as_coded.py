@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from tillstock.fact import metrics, pairs
 from tillstock.functions.measures import as_double, at_least, exact, exact_sum
+from tillstock.operators.partitioning import spread
 from tillstock.operators.repeat import repeat_rows
 from tillstock.operators.shelf_days import same_shelf
 from tillstock.schemas import FACT_KEY, WEEK
@@ -54,7 +55,7 @@ def weekly_fact_as_coded(sales: DataFrame, inventory: DataFrame, calendar: DataF
         "total_weekly_cost": F.when(has_whole_key, F.col("total_weekly_cost")),
         "store_in_stock_percent": metrics.percent_of_week("flag_sum"),
         "no_stock_instances": pairs.no_stock_instances(),
-        "supplies": _supplies(),
+        "supplies": F.transform("closing_levels", _weeks_of_supply),
     }
     low = F.col("low_stock_flg")
     low_impact = F.when(low.isNotNull(), pairs.impact_of(low, F.col("low_amt")))
@@ -87,15 +88,14 @@ def _groups(sales: DataFrame, inventory: DataFrame, calendar: DataFrame) -> Data
     is_stock, is_closing = F.col("is_stock"), F.col("is_closing")
     last_count = F.max(F.when(is_stock, F.col("cal_dt"))).over(same_shelf(*WEEK))
     stock_rows = F.when(is_stock, F.col("copies"))
-    apart_by = ["out_of_stock_flg", "inventory_on_order_qty"]
     return (
-        pairs.compared_quantities(sales, inventory, calendar, apart_by)
+        pairs.compared_quantities(sales, inventory, calendar, metrics.STOCK_MEASURES)
         .withColumn("is_closing", is_stock & (F.col("cal_dt") == last_count))
         .groupBy(
             *FACT_KEY,
             F.col("out_of_stock_flg").alias("flag"),
             is_closing,
-            F.when(is_closing, as_double("qty")).alias("on_hand"),
+            F.when(is_closing, as_double("inventory_on_hand_qty")).alias("on_hand"),
             F.when(is_closing, as_double("inventory_on_order_qty")).alias("on_order"),
         )
         .agg(
@@ -122,11 +122,16 @@ def _weeks(groups: DataFrame) -> DataFrame:
         "has_pairs": F.bool_or("has_pairs").over(same_flag),
         "no_stock_impact": pairs.impact_of(flag, exact(F.sum("paired_amt").over(same_flag))),
     }
+    same_level = same_shelf(*WEEK, "is_closing", "on_hand")
+    level_totals = {
+        "is_level": F.col("is_closing") & (F.row_number().over(same_level.orderBy("on_hand")) == 1),
+        "sharing": F.sum("stock_rows").over(same_level.orderBy("on_hand")),
+    }
     once_per_flag = F.col("is_first")
     stock_flags = list_of(once_per_flag & F.isnotnull("flag_rows"), "flag", "flag_rows")
     paired_flags = list_of(once_per_flag & F.col("has_pairs"), "no_stock_impact")
     return (
-        groups.withColumns(flag_totals)
+        groups.withColumns(flag_totals | level_totals)
         .groupBy(*FACT_KEY)
         .agg(
             *metrics.sales_sums(),
@@ -139,20 +144,14 @@ def _weeks(groups: DataFrame) -> DataFrame:
             F.when(F.bool_or("has_pairs"), stock_flags).alias("stock_flags"),
             paired_flags.alias("paired_flags"),
             list_of(F.col("is_closing"), "on_hand", "on_order", "stock_rows").alias("closing_rows"),
+            list_of(F.col("is_level"), "on_hand", "sharing").alias("closing_levels"),
         )
         .where("has_sales")
     )
 
 
-def _supplies() -> Column:
-    """The weeks of supply for each distinct stock on hand among the closing rows."""
-
-    def supply(level: Column) -> Column:
-        same_level = F.filter("closing_rows", lambda row: row.on_hand.eqNullSafe(level))
-        sharing = F.aggregate(same_level, F.lit(0.0), lambda rows, row: rows + row.stock_rows)
-        return metrics.weeks_of_supply(level, sharing)
-
-    return F.transform(F.array_distinct("closing_rows.on_hand"), supply)
+def _weeks_of_supply(level: Column) -> Column:
+    return metrics.weeks_of_supply(level.on_hand, level.sharing)
 
 
 def _pick(rows: DataFrame, picks: dict[str, str]) -> DataFrame:
@@ -162,8 +161,13 @@ def _pick(rows: DataFrame, picks: dict[str, str]) -> DataFrame:
 
 
 def _all_combinations(weeks: DataFrame) -> DataFrame:
-    """Equal closing rows have been only a count so far; their copies are dealt out over tasks."""
+    """A week's closing rows are dealt out over tasks before they are squared.
+
+    Equal ones have been only a count so far, and their copies are dealt out in turn.
+    """
     copies = at_least(F.col("held.stock_rows") * F.col("ordered.stock_rows"), 1)
-    closings = _pick(weeks, _CLOSING_PICKS).withColumn("copies", copies)
+    held = spread(weeks.withColumn("held", F.explode_outer("closing_rows")), *FACT_KEY, "held")
+    closings = held.withColumn("ordered", F.explode_outer("closing_rows"))
+    closings = closings.withColumn("copies", copies)
     dealt = repeat_rows(closings, "copies", [*FACT_KEY, *_CLOSING_PICKS], _COMBINATIONS_PER_CHUNK)
     return _pick(dealt, _OTHER_PICKS)

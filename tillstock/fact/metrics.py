@@ -1,10 +1,12 @@
 """The weekly metrics that need only one of the two feeds, or only their weekly totals."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillstock.functions.measures import as_double, exact, exact_sum, ratio, with_doubles
+from tillstock.operators.joins import null_safe_join
 from tillstock.operators.periods import with_periods
+from tillstock.operators.shelf_days import same_shelf
 from tillstock.schemas import FACT_KEY, SALE_COLUMNS, SHELF_DAY, STOCK_COLUMNS, WEEK
 
 # The columns of the two feeds that the metrics are made of.
@@ -67,16 +69,43 @@ def weekly_sales(sales: DataFrame, calendar: DataFrame) -> DataFrame:
     return with_sales_metrics(weekly_sums(sales, calendar)).select(*FACT_KEY, *SALES_METRICS)
 
 
+def weekly_goods_cost(sales: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Cost of goods without shipping per week and shelf, and the lines that state no such cost."""
+    return (
+        with_periods(sales, calendar, "trans_dt")
+        .groupBy(*FACT_KEY)
+        .agg(
+            exact_sum("sales_cost").alias("goods_cost"),
+            F.count("*").alias("line_count"),
+            F.count_if(F.isnull("sales_cost")).alias("uncosted_lines"),
+        )
+    )
+
+
 def end_of_week_stock(inventory: DataFrame, calendar: DataFrame) -> DataFrame:
     """All stock rows on the latest date that a shelf was counted in each week, ties included.
 
-    The dates are aggregated and joined back. Spark can split that join where a shelf has very
-    many ties, which a ranking window would put into one task.
+    Each task passes on only the latest rows that it has read of a week and shelf. Most lie on the
+    week's last day, which settles them. The others are joined with the shelves that closed early.
+    Spark can split that join where a shelf has very many ties, unlike a ranking over all tasks.
     """
-    weeks = with_periods(inventory, calendar).groupBy(*FACT_KEY)
-    last_dates = weeks.agg(F.max("cal_dt").alias("cal_dt"))
-    closing = with_periods(inventory.join(last_dates, list(SHELF_DAY), "left_semi"), calendar)
-    return with_doubles(closing.select(*FACT_KEY, "cal_dt", *STOCK_LEVELS))
+    week_end = F.max("cal_dt").over(Window.partitionBy(*WEEK))
+    days = calendar.dropna(subset=WEEK).withColumn("week_end", week_end)
+    counts = with_doubles(inventory.dropna(subset=SHELF_DAY).select(*SHELF_DAY, *STOCK_LEVELS))
+    counts = with_periods(counts, days, periods=(*WEEK, "week_end"))
+    newest_first = same_shelf(*WEEK, "reader").orderBy(F.desc("cal_dt"))
+    candidates = (
+        counts.withColumn("reader", F.spark_partition_id())
+        .withColumn("rank_no", F.rank().over(newest_first))
+        .where("rank_no = 1")
+    )
+    on_last_day = F.col("cal_dt").eqNullSafe(F.col("week_end"))
+    last_dates = counts.groupBy(*FACT_KEY, "week_end").agg(F.max("cal_dt").alias("cal_dt"))
+    early_dates = last_dates.where(~on_last_day)
+    # A null-safe join adds no filter below the candidates, so both their uses share one shuffle.
+    early = null_safe_join(candidates.where(~on_last_day), early_dates, SHELF_DAY, "semi")
+    closing = candidates.where(on_last_day).unionByName(early)
+    return closing.select(*FACT_KEY, "cal_dt", *STOCK_LEVELS)
 
 
 def closing_levels(inventory: DataFrame, calendar: DataFrame) -> DataFrame:

@@ -5,18 +5,24 @@ either is null. Repeats on either side each form pairs of their own, so a join w
 on a busy shelf. The pairs are therefore counted but never formed: both sides are reduced to their
 distinct quantities and sorted together, and a running sum tells each quantity sold how many stock
 rows lie below it.
+
+No task sorts an unbounded day. Quantities fall into *bands* of ``BAND_UNITS``, and as they have two
+decimals, a band holds a bounded number of them. Nearly all lie in the band around zero. Each other
+band is compared within itself, in a task of its own, and then enters its day as one quantity.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tillstock.fact.metrics import sales_sums
 from tillstock.functions.measures import as_double, exact_sum, or_zero
 from tillstock.operators.periods import on_listed_dates, with_periods
 from tillstock.operators.shelf_days import both_feeds, same_shelf
-from tillstock.schemas import FACT_KEY, SHELF, SHELF_DAY, WEEK
+from tillstock.schemas import FACT_KEY, SHELF, WEEK
+
+BAND_UNITS = 1024
 
 
 def compared_quantities(
@@ -24,41 +30,85 @@ def compared_quantities(
 ) -> DataFrame:
     """Per shelf and day, a row for each ``qty`` sold or on hand, standing for ``copies`` rows.
 
-    Each has the count and the sum of the day's stock rows below it, and the day's totals. Stock
-    rows are also kept ``apart_by`` the given columns.
+    A sale has the number of its ``low_pairs`` and their ``low_amt``, and every row has the day's
+    totals. Stock rows are also kept ``apart_by`` the given columns.
     """
-    is_stock, qty, copies = F.col("is_stock"), F.col("qty"), F.col("copies")
-    quantities = (
-        both_feeds(sales, on_listed_dates(inventory.dropna(subset=SHELF), calendar, periods=()))
-        .withColumn("qty", F.coalesce("sales_qty", "inventory_on_hand_qty"))
-        .groupBy(*SHELF_DAY, qty, is_stock, *apart_by)
-        .agg(F.count("*").alias("copies"), F.count("sales_amt").alias("priced"), *sales_sums())
+    quantities = _distinct_quantities(sales, inventory, calendar, apart_by)
+    # Asking for ``copies`` keeps the two filters above the aggregation, whose shuffle they share.
+    band = F.when(F.col("copies") > 0, or_zero(F.floor(F.col("qty") / BAND_UNITS + 0.5)))
+    outlying = (
+        _with_low_pairs(quantities.withColumn("band", band).where("band != 0"), "band")
+        .groupBy(*FACT_KEY, "cal_dt", "band", "is_stock", *apart_by)
+        .agg(
+            *(F.sum(name).alias(name) for name in ("copies", "priced", "low_pairs")),
+            *(exact_sum(name).alias(name) for name in ("held", "low_amt")),
+            *sales_sums(),
+        )
+        .withColumn("qty", as_double("band") * BAND_UNITS)
     )
-    # At equal quantities the sale comes first, so only stock strictly below it precedes it.
-    rising = same_shelf(*WEEK, "cal_dt").orderBy(qty.asc_nulls_first(), is_stock)
-    below = rising.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    whole_day = rising.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    stock_rows = F.when(is_stock, copies)
-    # Partitioned by shelf, the rows can go on to be summed per week without another shuffle.
-    return with_periods(quantities.repartition(*SHELF), calendar).withColumns(
-        {
-            "rows_below": or_zero(F.sum(F.when(qty.isNotNull(), stock_rows)).over(below)),
-            "on_hand_below": F.sum(stock_rows * as_double(qty)).over(below),
-            "day_stock_rows": F.sum(stock_rows).over(whole_day),
-            "day_has_sales": F.bool_or(~is_stock).over(whole_day),
-            "day_amt": F.sum("sales_amt").over(whole_day),
-        }
+    # Partitioned by week and shelf, the rows can go on to be summed without another shuffle.
+    weeks = quantities.where(band == 0).unionByName(outlying.drop("band")).repartition(*FACT_KEY)
+    whole_day = _rising().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return _with_low_pairs(
+        weeks,
+        day_stock_rows=F.sum(_stock_rows()).over(whole_day),
+        day_has_sales=F.bool_or(~F.col("is_stock")).over(whole_day),
+        day_amt=F.sum("sales_amt").over(whole_day),
     )
 
 
+def _distinct_quantities(
+    sales: DataFrame, inventory: DataFrame, calendar: DataFrame, apart_by: Sequence[str]
+) -> DataFrame:
+    """Sales that can have no pair, for a null key or week, collapse into one row per key."""
+    rows = with_periods(both_feeds(sales, inventory), calendar)
+    is_stock, may_pair = F.col("is_stock"), F.least(*map(F.isnotnull, FACT_KEY))
+    qty = as_double(F.coalesce("sales_qty", "inventory_on_hand_qty"))
+    place = F.when(may_pair, F.col("cal_dt")).alias("cal_dt"), F.when(may_pair, qty).alias("qty")
+    return (
+        rows.where(may_pair | ~is_stock)
+        .groupBy(*FACT_KEY, *place, is_stock, *apart_by)
+        .agg(F.count("*").alias("copies"), F.count("sales_amt").alias("priced"), *sales_sums())
+        .withColumns(
+            {
+                "held": _stock_rows() * F.col("qty"),
+                "low_pairs": F.lit(0).cast("bigint"),
+                "low_amt": F.lit(None).cast("double"),
+            }
+        )
+    )
+
+
+def _stock_rows() -> Column:
+    return F.when(F.col("is_stock"), F.col("copies"))
+
+
+def _rising(*within: str) -> WindowSpec:
+    """At equal quantities the sale comes first, so only stock strictly below it precedes it."""
+    return same_shelf(*WEEK, "cal_dt", *within).orderBy(F.asc_nulls_first("qty"), "is_stock")
+
+
+def _with_low_pairs(rows: DataFrame, *within: str, **others: Column) -> DataFrame:
+    """Add to each sale's low pairs those with the stock below it, in its day or a part of that."""
+    below = _rising(*within).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    counted = F.when(F.isnotnull("qty"), _stock_rows())
+    sums = {"rows_below": F.sum(counted).over(below), "held_below": F.sum("held").over(below)}
+    rows_below, earlier_amt = F.when(~F.col("is_stock"), F.col("rows_below")), F.col("low_amt")
+    amount = F.col("sales_amt") * rows_below - F.col("priced") * F.col("held_below")
+    low = {
+        "low_pairs": F.col("low_pairs") + or_zero(F.col("copies") * rows_below),
+        "low_amt": F.coalesce(earlier_amt + amount, earlier_amt, amount),
+    }
+    return rows.withColumns(sums | others).withColumns(low).drop(*sums)
+
+
 def low_pair_totals() -> list[Column]:
     """Aggregates of ``compared_quantities``: ``has_ample``, ``has_low`` and ``low_amt``."""
-    is_sale, rows_below = ~F.col("is_stock"), F.col("rows_below")
-    low_amt = F.col("sales_amt") * rows_below - F.col("priced") * F.col("on_hand_below")
+    pairs = F.when(~F.col("is_stock"), F.col("copies") * F.col("day_stock_rows"))
     return [
-        F.bool_or(is_sale & (rows_below < F.col("day_stock_rows"))).alias("has_ample"),
-        F.bool_or(is_sale & (rows_below > 0)).alias("has_low"),
-        exact_sum(low_amt).alias("low_amt"),
+        F.bool_or(F.col("low_pairs") < pairs).alias("has_ample"),
+        F.bool_or(F.col("low_pairs") > 0).alias("has_low"),
+        exact_sum("low_amt").alias("low_amt"),
     ]
 
 
@@ -88,8 +138,9 @@ def potential_low_stock_impact(
 ) -> DataFrame:
     """Per week, shelf and low flag: the low pairs' amount less their stock on hand."""
     flag = F.col("low_stock_flg")
+    with_whole_key = on_listed_dates(sales.dropna(subset=SHELF), calendar, "trans_dt", periods=())
     return (
-        compared_quantities(sales, inventory, calendar)
+        compared_quantities(with_whole_key, inventory, calendar)
         .groupBy(*FACT_KEY)
         .agg(*low_pair_totals())
         .withColumn("low_stock_flg", F.explode(low_flags(F.col("has_ample"), F.col("has_low"))))

@@ -24,6 +24,12 @@ def weekly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.weekly_sales(tables.sales, tables.calendar)
 
 
+def weekly_goods_cost(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cost of goods without shipping, so also for the stores that send no shipping cost."""
+    tables = Warehouse(spark, data_dir)
+    return metrics.weekly_goods_cost(tables.sales, tables.calendar)
+
+
 def end_of_week_stock(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stock on hand and on order at each week's last count, whether or not the product sold."""
     tables = Warehouse(spark, data_dir)

@@ -2,7 +2,8 @@
 
 The fact's own columns cannot be updated by adding to them: a late recount changes which of that
 day's sales were low. So each batch is appended to a ledger, without a shuffle, and the keys that it
-touches are worked out again from the ledger. Only the weeks it touches are read and rewritten.
+touches are worked out again from the ledger. Only their entries are shuffled, and only their weeks,
+or ``buckets`` of those, are read and rewritten.
 """
 
 from datetime import datetime
@@ -13,10 +14,9 @@ from pyspark.sql import functions as F
 
 from tillstock.fact import weekly
 from tillstock.fact.metrics import SALES_MEASURES
-from tillstock.operators.joins import null_safe_join
 from tillstock.operators.shelf_days import both_feeds
 from tillstock.operators.week_grid import PLACE, WeekGrid
-from tillstock.schemas import FACT_KEY, SHELF
+from tillstock.schemas import FACT_KEY, SHELF, WEEK
 from tillstock.sources.stored_table import StoredTable, fiscal_week
 from tillstock.sources.warehouse import loaded_between
 
@@ -24,10 +24,11 @@ from tillstock.sources.warehouse import loaded_between
 class IncrementalFact:
     """The ledger and the fact under one folder. A row keeps the week it was given on arrival."""
 
-    def __init__(self, spark: SparkSession, folder: str, calendar: DataFrame):
+    def __init__(self, spark: SparkSession, folder: str, calendar: DataFrame, buckets: int = 1):
         self._grid = WeekGrid(calendar)
-        self._ledger = StoredTable(spark, f"{folder}/ledger", fiscal_week())
-        self._fact = StoredTable(spark, f"{folder}/fact", fiscal_week())
+        self._ledger = StoredTable(spark, f"{folder}/ledger", fiscal_week(), buckets)
+        self._fact = StoredTable(spark, f"{folder}/fact", fiscal_week(), self._ledger.buckets)
+        self.tables = (self._ledger, self._fact)
 
     def read(self) -> DataFrame:
         """All columns of the weekly fact, and the ``last_batch`` that touched each key."""
@@ -61,20 +62,13 @@ class IncrementalFact:
         batch = self._ledger.progress.get("batch")
         if batch is None or self._fact.has_batch(batch):
             return
-        weeks = self._ledger.last_written_partitions()
-        changes = self._rows_touched_by(batch, self._ledger.read(weeks))
-        self._fact.upsert(changes, FACT_KEY, touched=weeks, batch=batch)
+        recent = self._ledger.read(self._ledger.last_written_partitions())
+        touched = self._ledger.touched_by(recent.where(F.col("batch") == batch), FACT_KEY)
+        changes = self._fact_rows(self._ledger.rows_of(touched))
+        self._fact.upsert(changes.withColumn("last_batch", F.lit(batch)), touched, batch=batch)
 
-    def _rows_touched_by(self, batch: int, entries: DataFrame) -> DataFrame:
-        key, is_new = weekly.SHELF_WEEK, F.col("batch") == batch
-        lines = entries.where("NOT is_stock")
-        # New lines join the stock rows as bare keys, so one aggregation finds all touched keys.
-        touched = (
-            entries.where("is_stock")
-            .unionByName(lines.where(is_new).select(*key, "batch"), allowMissingColumns=True)
-            .groupBy(*key)
-            .agg(*weekly.stock_week(self._grid), F.bool_or(is_new).alias("is_touched"))
-            .where("is_touched")
-        )
-        sold = null_safe_join(weekly.quantities_sold(lines, PLACE), touched, key)
-        return weekly.add_up_weeks(sold, self._grid).withColumn("last_batch", F.lit(batch))
+    def _fact_rows(self, entries: DataFrame) -> DataFrame:
+        key = list(weekly.SHELF_WEEK)
+        stock = entries.where("is_stock").groupBy(*key, *WEEK).agg(*weekly.stock_week(self._grid))
+        sold = weekly.quantities_sold(entries.where("NOT is_stock"), PLACE)
+        return weekly.add_up_weeks(sold.join(stock.drop(*WEEK), key, "left"), self._grid)

@@ -11,15 +11,15 @@ from tillstock.sources.stored_table import StoredTable, week_of
 class CurrentInventory:
     """One row per day and shelf: the count that reached the warehouse last."""
 
-    def __init__(self, spark: SparkSession, folder: str):
-        self._table = StoredTable(spark, folder, week_of("cal_dt"))
+    def __init__(self, spark: SparkSession, folder: str, buckets: int = 1):
+        self._table = StoredTable(spark, folder, week_of("cal_dt"), buckets)
 
     def read(self) -> DataFrame:
         return with_doubles(self._table.read().select(*INVENTORY))
 
     def merge(self, delivery: DataFrame) -> None:
         """Insert new days and update recounted ones, rewriting only the weeks concerned."""
-        self._table.merge(delivery.select(*INVENTORY), _latest_counts)
+        self._table.merge(delivery.select(*INVENTORY), SHELF_DAY, _latest_counts)
 
 
 def _latest_counts(rows: DataFrame) -> DataFrame:

@@ -1,7 +1,9 @@
 """The Spark session of the command line, and running independent actions side by side."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from threading import Lock
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -20,12 +22,37 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# A stream's state has a row per shelf, so it is kept off the heap and saved by its changes only.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
+}
+
+_SETTINGS_LOCK = Lock()
+
 
 def session_builder(name: str) -> SparkSession.Builder:
     """A builder with the recommended settings. No result depends on them."""
     return SparkSession.builder.appName(name).config(map=SETTINGS)
 
 
+@contextmanager
+def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Within a short block, apply those of the settings that the session has not chosen itself."""
+    with _SETTINGS_LOCK:
+        unset = [name for name in settings if spark.conf.get(name, None) is None]
+        for name in unset:
+            spark.conf.set(name, settings[name])
+        try:
+            yield
+        finally:
+            for name in unset:
+                spark.conf.unset(name)
+
+
 def run_together(
     spark: SparkSession, actions: Iterable[Callable[[], Result]], at_once: int = 5
 ) -> list[Result]:

@@ -82,7 +82,11 @@ class Location:
         try:
             yield made.path
         finally:
-            self._files.delete(made._path, True)
+            made.delete()
+
+    def delete(self) -> None:
+        """Remove a folder with all that it holds. Only for folders that this run has made."""
+        self._files.delete(self._path, True)
 
     def _new_folder(self, label: str) -> "Location":
         made = self / f"{label}_{uuid4().hex}"

@@ -7,16 +7,23 @@ previous state. A table has one writer at a time.
 """
 
 import json
+from collections import Counter
 from collections.abc import Callable, Collection, Mapping, Sequence
+from dataclasses import dataclass
 from typing import Any
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstock.schemas import ddl
+from tillstock.operators.joins import broadcast_if_small, null_safe_join
+from tillstock.schemas import SHELF, ddl
+from tillstock.sources.compaction import MAX_FILE_ROWS, fragmented_partitions, in_fewest_files
 from tillstock.sources.filesystem import Location
 
+# An append compacts each partition that it leaves in more folders than this.
+MAX_FOLDERS = 32
+
 # How Spark spells null in the name of a partition's folder.
 _NULL_LABEL = "__HIVE_DEFAULT_PARTITION__"
 
@@ -35,17 +42,43 @@ def _label_of(folder: str) -> str:
     return folder.rpartition("=")[2]
 
 
+@dataclass(frozen=True)
+class Touched:
+    """The distinct ``keys`` of a batch, broadcast if they are few, and their ``partitions``."""
+
+    keys: DataFrame
+    partitions: Collection[str]
+
+    def among(self, rows: DataFrame) -> DataFrame:
+        return null_safe_join(rows, self.keys, self.keys.columns, "semi")
+
+    def apart_from(self, rows: DataFrame) -> DataFrame:
+        return null_safe_join(rows, self.keys, self.keys.columns, "anti")
+
+
 class StoredTable:
-    """A table under ``root``, split into partitions by ``partition_by``: a date or a number."""
+    """A table under ``root``, split into partitions by ``partition_by``: a date or a number.
+
+    Each is split further into ``buckets`` of shelves, so that a small batch rewrites little. A
+    table keeps the number of buckets that it was first written with.
+    """
 
-    def __init__(self, spark: SparkSession, root: str, partition_by: Column | None = None):
+    def __init__(
+        self, spark: SparkSession, root: str, partition_by: Column | None = None, buckets: int = 1
+    ):
         self.spark = spark
         self._root = Location(spark, root)
-        self._part = F.lit(0) if partition_by is None else partition_by
+        self._made: set[str] = set()
         commits = [name for name in (self._root / "commits").names() if name.endswith(".json")]
-        self._state = {"version": 0, "schema": None, "folders": [], "written": [], "progress": {}}
+        self._state = {"version": 0, "folders": [], "progress": {}, "buckets": buckets}
         if commits:
             self._state = json.loads((self._root / f"commits/{commits[-1]}").read_text())
+        part = F.lit(0) if partition_by is None else partition_by
+        self._label = F.coalesce(part.cast("string"), F.lit(_NULL_LABEL))
+        self.buckets = self._state.get("buckets", 1)
+        if self.buckets > 1:
+            bucket = F.pmod(F.xxhash64(*SHELF), F.lit(self.buckets))
+            self._label = F.concat_ws("_", self._label, bucket)
 
     @property
     def progress(self) -> Mapping[str, Any]:
@@ -60,25 +93,33 @@ class StoredTable:
         self, partitions: Collection[str] | None = None, like: DataFrame | None = None
     ) -> DataFrame:
         """All rows, or those of some partitions. A new table takes its columns from ``like``."""
-        if self._state["schema"] is None and like is None:
+        schema = self._state.get("schema")
+        if schema is None and like is None:
             raise FileNotFoundError(f"Nothing has been stored under {self._root.path}")
+        wanted = None if partitions is None else set(partitions)
         paths = [
             f"{self._root.path}/{folder}"
             for folder in self._state["folders"]
-            if partitions is None or _label_of(folder) in partitions
+            if wanted is None or _label_of(folder) in wanted
         ]
-        return self.spark.read.schema(self._state["schema"] or like.schema).parquet(*paths)
+        rows = self.spark.read.schema(schema or like.schema).parquet(*paths)
+        # Told that there are no rows, Spark leaves out every join with them.
+        return rows if paths else rows.limit(0)
 
     def last_written_partitions(self) -> list[str]:
-        return [_label_of(folder) for folder in self._state["written"]]
+        return [_label_of(folder) for folder in self._state.get("written", ())]
 
-    def partitions_of(self, rows: DataFrame) -> list[str]:
-        """The partitions, such as one per week, in which rows may meet stored ones."""
+    def touched_by(self, rows: DataFrame, key: Sequence[str]) -> Touched:
+        """Where rows may meet stored ones, null being a value. The key must fix the partition."""
+        keys = rows.select(*key).distinct()
         if not self._state["folders"]:
-            return []
-        parts = rows.select(self._part.alias("part")).distinct()
-        label = F.coalesce(F.col("part").cast("string"), F.lit(_NULL_LABEL))
-        return [row[0] for row in parts.select(label).collect()]
+            return Touched(keys, ())
+        counts = dict(keys.groupBy(self._label).count().collect())
+        return Touched(broadcast_if_small(keys, sum(counts.values())), set(counts))
+
+    def rows_of(self, touched: Touched, like: DataFrame | None = None) -> DataFrame:
+        """The stored rows with a touched key. The others are dropped where they are read."""
+        return touched.among(self.read(touched.partitions, like))
 
     def append(self, rows: DataFrame, rebalance: bool = False, **progress: Any) -> None:
         """Add rows without touching the stored ones.
@@ -86,36 +127,57 @@ class StoredTable:
         Rows in order of arrival come a few partitions per task, and are written where they are.
         ``rebalance`` those that have been shuffled, lest every task write to every partition.
         """
-        self._commit(rows, (), rebalance, progress)
+        self._commit(self._labelled(rows, rebalance), (), progress=progress)
+        folders = Counter(map(_label_of, self._state["folders"]))
+        if crowded := [p for p in self.last_written_partitions() if folders[p] > MAX_FOLDERS]:
+            self.compact(partitions=crowded)
 
     def overwrite(self, rows: DataFrame, **progress: Any) -> None:
         """Make ``rows``, which may be derived from the stored ones, the whole table."""
-        self._commit(rows, set(map(_label_of, self._state["folders"])), False, progress)
+        everything = set(map(_label_of, self._state["folders"]))
+        self._commit(self._labelled(rows), everything, progress=progress)
 
-    def merge(
-        self, changes: DataFrame, combine: Callable[[DataFrame], DataFrame], **progress: Any
-    ) -> None:
-        """Rewrite the touched partitions as ``combine`` of their rows and the changes together."""
-        touched = self.partitions_of(changes)
-        together = self.read(touched, like=changes).unionByName(changes)
-        self._commit(combine(together), touched, True, progress)
+    def upsert(self, changes: DataFrame, key: Sequence[str] | Touched, **progress: Any) -> None:
+        """Replace the stored rows of the changed keys. Their neighbours are copied, not shuffled.
+
+        A caller that has the ``Touched`` keys already spares a pass over the changes.
+        """
+        touched = key if isinstance(key, Touched) else self.touched_by(changes, key)
+        others = touched.apart_from(self.read(touched.partitions, like=changes))
+        rows = self._labelled(changes, rebalance=True).unionByName(self._labelled(others))
+        self._commit(rows, touched.partitions, progress=progress)
 
-    def upsert(
+    def merge(
         self,
         changes: DataFrame,
         key: Sequence[str],
-        touched: Collection[str] | None = None,
+        combine: Callable[[DataFrame], DataFrame],
         **progress: Any,
     ) -> None:
-        """Insert or overwrite by key, null being a value. ``changes`` has one row per key.
+        """``upsert`` what ``combine`` makes of the changes and the stored rows of their keys."""
+        touched = self.touched_by(changes, key)
+        together = self.rows_of(touched, like=changes).unionByName(changes)
+        self.upsert(combine(together), touched, **progress)
+
+    def compact(
+        self, max_file_rows: int = MAX_FILE_ROWS, partitions: Collection[str] | None = None
+    ) -> list[str]:
+        """Rewrite the fragmented partitions into the fewest files, and return them.
 
-        A caller that knows the ``touched`` partitions spares the pass that finds them.
+        No row changes, and neither does the progress, so a repeated batch is still recognised.
         """
-        if touched is None:
-            touched = self.partitions_of(changes)
-        if self._state["folders"]:
-            changes = _overlay(self.read(touched), changes, key)
-        self._commit(changes, touched, True, progress)
+        if not self._state["folders"]:
+            return []
+        if fragmented := fragmented_partitions(self.read(partitions), max_file_rows):
+            rows = in_fewest_files(self.read(fragmented), max_file_rows)
+            self._commit(rows, set(fragmented), max_file_rows, written=self._state["written"])
+        return fragmented
+
+    def retire(self) -> None:
+        """Delete the superseded folders that this object wrote. Their readers must be done."""
+        for folder in self._made.difference(self._state["folders"]):
+            (self._root / folder).delete()
+            self._made.remove(folder)
 
     def unused_folders(self) -> list[str]:
         """Folders of earlier states and unfinished changes, for a retention policy to remove."""
@@ -127,25 +189,33 @@ class StoredTable:
             if folder not in used
         ]
 
+    def _labelled(self, rows: DataFrame, rebalance: bool = False) -> DataFrame:
+        """Rebalancing splits a large partition over many tasks, and gives a small one one file."""
+        labelled = rows.withColumn("part", self._label)
+        return labelled.hint("rebalance", "part") if rebalance else labelled
+
     def _commit(
-        self, rows: DataFrame, replaced: Collection[str], rebalance: bool, progress: Mapping
+        self,
+        rows: DataFrame,
+        replaced: Collection[str],
+        file_rows: int = MAX_FILE_ROWS,
+        **state: Any,
     ) -> None:
         """In one step, take the ``replaced`` partitions out of the table and put ``rows`` in."""
         version = self._state["version"] + 1
         change = f"data/{version:010d}-{uuid4().hex}"
-        labelled = rows.withColumn("part", self._part)
-        if rebalance:
-            # This splits a large partition over many tasks, and gives a small one a single file.
-            labelled = labelled.hint("rebalance", "part")
-        labelled.write.parquet(f"{self._root.path}/{change}", partitionBy="part")
+        writer = rows.write.option("maxRecordsPerFile", file_rows)
+        writer.parquet(f"{self._root.path}/{change}", partitionBy="part")
         kept = [folder for folder in self._state["folders"] if _label_of(folder) not in replaced]
         written = self._partition_folders(change)
+        self._made.update(written)
         state = {
+            **self._state,
             "version": version,
-            "schema": ddl(dict(rows.dtypes)),
+            "schema": ddl(dict(rows.drop("part").dtypes)),
             "folders": kept + written,
             "written": written,
-            "progress": progress,
+            **state,
         }
         (self._root / f"commits/{version:010d}.json").create_atomically(json.dumps(state))
         self._state = state
@@ -155,8 +225,8 @@ class StoredTable:
         return [f"{change}/{name}" for name in names if name.startswith("part=")]
 
 
-def _overlay(stored: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFrame:
-    """One aggregation, since an anti join and a union would compute ``changes`` twice."""
-    old, new = stored.withColumn("is_new", F.lit(False)), changes.withColumn("is_new", F.lit(True))
-    newest = [F.max_by(name, "is_new").alias(name) for name in changes.columns if name not in key]
-    return old.unionByName(new).groupBy(*key).agg(*newest).select(*changes.columns)
+def tables_under(spark: SparkSession, folder: str) -> dict[str, StoredTable]:
+    """The stored tables that a job keeps in its folder, by path: to be read or compacted."""
+    top = Location(spark, folder)
+    places = [top, *(top / name for name in top.names())]
+    return {at.path: StoredTable(spark, at.path) for at in places if (at / "commits").exists()}

@@ -1,4 +1,4 @@
-"""Aggregates whose state is small enough to stay in Spark's state store for good."""
+"""Aggregates with one row of state per result row, which Spark keeps in RocksDB for good."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +11,7 @@ from tillstock.sources.stored_table import StoredTable
 from tillstock.streaming.job import StreamJob
 
 PERIOD_DAYS = 7
-STORE_BUCKETS = 16
+SHELF_BUCKETS = 16
 
 _POSITION = (
     "inventory_on_hand_qty",
@@ -27,9 +27,10 @@ class _UpsertedAggregate(StreamJob):
     output_mode = "update"
     key: tuple[str, ...]
 
-    def __init__(self, spark: SparkSession, folder: str, partition_by: Column):
+    def __init__(self, spark: SparkSession, folder: str, partition_by: Column | None, buckets: int):
         super().__init__(spark, folder)
-        self._table = StoredTable(spark, f"{folder}/table", partition_by)
+        self._table = StoredTable(spark, f"{folder}/table", partition_by, buckets)
+        self.tables = (self._table,)
 
     def store(self, changes: DataFrame, batch: int) -> None:
         # Written out so that the stateful plan runs exactly once. That goes for a repeated batch
@@ -50,9 +51,8 @@ class StockPosition(_UpsertedAggregate):
     feeds = ("inventory",)
     key = SHELF
 
-    def __init__(self, spark: SparkSession, folder: str):
-        # Stores deliver one by one, so a batch often leaves most buckets alone.
-        super().__init__(spark, folder, F.pmod(F.xxhash64("store_key"), STORE_BUCKETS))
+    def __init__(self, spark: SparkSession, folder: str, buckets: int = SHELF_BUCKETS):
+        super().__init__(spark, folder, None, buckets)
 
     def changes(self, inventory: DataFrame) -> DataFrame:
         newest = [latest(name, "cal_dt", "loaded_at").alias(name) for name in _POSITION]
@@ -67,7 +67,7 @@ class RollingRevenue(_UpsertedAggregate):
     key = ("store_key", "end_dt")
 
     def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark, folder, F.year("end_dt"))
+        super().__init__(spark, folder, F.year("end_dt"), buckets=1)
 
     def changes(self, sales: DataFrame) -> DataFrame:
         ends = F.array(*(F.date_add("trans_dt", days) for days in range(PERIOD_DAYS)))

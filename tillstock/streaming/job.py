@@ -1,12 +1,14 @@
 """What all streaming jobs share: file feeds with declared schemas, a checkpoint and a sink."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tillstock.schemas import INVENTORY, SALES, ddl
+from tillstock.session import STATE_SETTINGS, default_settings
+from tillstock.sources.stored_table import StoredTable
 
 FEED_SCHEMAS = {"sales": SALES, "inventory": INVENTORY}
 
@@ -26,6 +28,7 @@ class StreamJob(ABC):
     """A job whose checkpoint and tables lie under ``folder``; starting it again resumes it."""
 
     feeds: tuple[str, ...]
+    tables: Sequence[StoredTable]
     output_mode = "append"
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -49,17 +52,29 @@ class StreamJob(ABC):
         feed_folders: Mapping[str, str],
         every: str | None = None,
         files_per_batch: int | None = None,
+        retire: bool = False,
     ) -> StreamingQuery:
-        """Work off the files that are there and stop, or keep looking ``every`` so often."""
+        """Work off the files that are there and stop, or keep looking ``every`` so often.
+
+        With ``retire``, each batch first deletes what this job has written and since superseded.
+        That leaves readers the time between two batches.
+        """
+
+        def take_in(changes: DataFrame, batch: int) -> None:
+            for table in self.tables if retire else ():
+                table.retire()
+            self.store(changes, batch)
+
         streams = [
             read_feed(self.spark, feed, feed_folders[feed], files_per_batch) for feed in self.feeds
         ]
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        return (
-            self.changes(*streams)
-            .writeStream.outputMode(self.output_mode)
-            .foreachBatch(self.store)
-            .option("checkpointLocation", f"{self.folder}/checkpoint")
-            .trigger(**trigger)
-            .start()
-        )
+        with default_settings(self.spark, STATE_SETTINGS):
+            return (
+                self.changes(*streams)
+                .writeStream.outputMode(self.output_mode)
+                .foreachBatch(take_in)
+                .option("checkpointLocation", f"{self.folder}/checkpoint")
+                .trigger(**trigger)
+                .start()
+            )

@@ -16,9 +16,10 @@ class SalesDedup(StreamJob):
 
     feeds = ("sales",)
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, buckets: int = 1):
         super().__init__(spark, folder)
-        self._lines = StoredTable(spark, f"{folder}/lines", week_of("trans_dt"))
+        self._lines = StoredTable(spark, f"{folder}/lines", week_of("trans_dt"), buckets)
+        self.tables = (self._lines,)
 
     def changes(self, sales: DataFrame) -> DataFrame:
         return sales.select(*SALE_COLUMNS)
@@ -26,7 +27,8 @@ class SalesDedup(StreamJob):
     def store(self, changes: DataFrame, batch: int) -> None:
         if self._lines.has_batch(batch):
             return
-        stored = self._lines.read(self._lines.partitions_of(changes), like=changes)
+        receipts = self._lines.touched_by(changes, ["trans_id", "trans_dt", *SHELF])
+        stored = self._lines.rows_of(receipts, like=changes)
         # One aggregation drops both the copies within the batch and the lines seen before.
         unseen = (
             stored.withColumn("is_stored", F.lit(True))
@@ -49,10 +51,11 @@ class LowStockAlerts(StreamJob):
 
     feeds = ("sales", "inventory")
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, buckets: int = 1):
         super().__init__(spark, folder)
-        self._history = StoredTable(spark, f"{folder}/history", week_of("cal_dt"))
-        self._alerts = StoredTable(spark, f"{folder}/alerts")
+        self._history = StoredTable(spark, f"{folder}/history", week_of("cal_dt"), buckets)
+        self._alerts = StoredTable(spark, f"{folder}/alerts", F.trunc("trans_dt", "month"))
+        self.tables = (self._history, self._alerts)
 
     def changes(self, sales: DataFrame, inventory: DataFrame) -> DataFrame:
         return (
@@ -66,28 +69,28 @@ class LowStockAlerts(StreamJob):
         if not self._history.has_batch(batch):
             self._history.append(changes.withColumn("batch", F.lit(batch)), batch=batch)
         if not self._alerts.has_batch(batch):
-            touched = self._history.read(self._history.last_written_partitions())
-            self._alerts.append(_pairs_completed_by(batch, touched), batch=batch)
+            days = self._history.rows_of(self._history.touched_by(changes, SHELF_DAY))
+            self._alerts.append(_pairs_completed_by(batch, days), batch=batch)
 
     def read(self) -> DataFrame:
         return with_doubles(self._alerts.read())
 
 
 def _pairs_completed_by(batch: int, history: DataFrame) -> DataFrame:
-    """Repeated stock rows are joined once, and their alerts repeated afterwards."""
-    is_new = F.col("batch") == batch
-    sales = history.where("NOT is_stock").withColumnRenamed("qty", "sales_qty")
+    """New sales meet all stock rows, and old sales only the new ones.
+
+    Repeated stock rows are joined once, and their alerts repeated afterwards.
+    """
+    rows = history.withColumn("is_new", F.col("batch") == batch)
+    sales = rows.where("NOT is_stock").withColumnRenamed("qty", "sales_qty")
+    sales_met = F.when(F.col("is_new"), F.lit([True, False])).otherwise(F.lit([True]))
     levels = (
-        history.where("is_stock")
-        .groupBy(*SHELF_DAY, F.col("qty").alias("inventory_on_hand_qty"))
-        .agg(F.count("*").alias("all_rows"), F.count_if(is_new).alias("new_rows"))
-    )
-    # Both sides hold far more rows than the size of their files suggests to the planner.
-    short = (
-        sales.join(levels.hint("merge"), list(SHELF_DAY))
-        .where("inventory_on_hand_qty < sales_qty")
-        .withColumn("copies", F.when(is_new, F.col("all_rows")).otherwise(F.col("new_rows")))
+        rows.where("is_stock")
+        .withColumn("is_new", F.explode(sales_met))
+        .groupBy(*SHELF_DAY, "is_new", F.col("qty").alias("inventory_on_hand_qty"))
+        .agg(F.count("*").alias("copies"))
     )
+    short = sales.join(levels, [*SHELF_DAY, "is_new"]).where("inventory_on_hand_qty < sales_qty")
     return repeat_rows(short, "copies", ["trans_id", *SHELF_DAY, "sales_qty"]).select(
         "trans_id",
         F.col("cal_dt").alias("trans_dt"),

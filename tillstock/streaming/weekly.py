@@ -17,10 +17,11 @@ class WeeklySales(StreamJob):
 
     feeds = ("sales",)
 
-    def __init__(self, spark: SparkSession, folder: str, calendar: DataFrame):
+    def __init__(self, spark: SparkSession, folder: str, calendar: DataFrame, buckets: int = 1):
         super().__init__(spark, folder)
         self._calendar = calendar
-        self._sums = StoredTable(spark, f"{folder}/sums", fiscal_week())
+        self._sums = StoredTable(spark, f"{folder}/sums", fiscal_week(), buckets)
+        self.tables = (self._sums,)
 
     def changes(self, sales: DataFrame) -> DataFrame:
         lines = with_periods(sales, self._calendar, "trans_dt").withColumn("line_count", F.lit(1))
@@ -28,7 +29,7 @@ class WeeklySales(StreamJob):
 
     def store(self, changes: DataFrame, batch: int) -> None:
         if not self._sums.has_batch(batch):
-            self._sums.merge(changes, _add_up, batch=batch)
+            self._sums.merge(changes, FACT_KEY, _add_up, batch=batch)
 
     def read(self) -> DataFrame:
         return with_sales_metrics(self._sums.read()).select(*FACT_KEY, "line_count", *SALES_METRICS)
@@ -43,9 +44,10 @@ class WeeklyFact(StreamJob):
 
     feeds = ("sales", "inventory")
 
-    def __init__(self, spark: SparkSession, folder: str, calendar: DataFrame):
+    def __init__(self, spark: SparkSession, folder: str, calendar: DataFrame, buckets: int = 1):
         super().__init__(spark, folder)
-        self._fact = IncrementalFact(spark, folder, calendar)
+        self._fact = IncrementalFact(spark, folder, calendar, buckets)
+        self.tables = self._fact.tables
 
     def changes(self, sales: DataFrame, inventory: DataFrame) -> DataFrame:
         return self._fact.entries(sales, inventory)

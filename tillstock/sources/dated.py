@@ -8,12 +8,14 @@ import re
 from abc import ABC, abstractmethod
 from collections.abc import Mapping, Sequence
 from datetime import date
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstock.sources.csv_files import READING_FREE_TEXT, quoted, write_csv
-from tillstock.sources.filesystem import SUCCESS_MARKER, Location
+from tillstock.sources.filesystem import Location
+from tillstock.sources.partitions import write_partitions
 
 
 def stamp(run_date: date) -> str:
@@ -58,17 +60,27 @@ class DatedOutput(ABC):
         raise FileNotFoundError(f"Nothing has been published under {self.root}")
 
     def read(self, *runs: str) -> DataFrame:
-        """The rows of the given runs, with ``run_date`` from their folder names."""
-        rows = self.spark.read.load(
-            [self.folder(run) for run in runs],
-            self.file_format,
-            basePath=self.root,
-            **self.read_options,
-        )
-        return rows.withColumn("run_date", F.col("date").cast("int")).drop("date")
+        """The rows of published runs, with ``run_date`` from their folder names.
+
+        A stored column of that name is kept as ``source_run_date``.
+        """
+        if missing := sorted(set(runs).difference(self.runs())):
+            raise FileNotFoundError(f"Not published under {self.root}: {', '.join(missing)}")
+
+        def dated(run: str) -> DataFrame:
+            rows = _without_name(self._stored(run), "run_date")
+            return rows.withColumn("run_date", F.lit(int(run)))
+
+        return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), map(dated, runs))
+
+    def _stored(self, run: str) -> DataFrame:
+        return self.spark.read.load(self.folder(run), self.file_format, **self.read_options)
 
     def register(self, table: str) -> None:
-        """Expose all published runs as one external table, partitioned by ``date``."""
+        """Expose all published runs as one external table, partitioned by ``date``.
+
+        A dimension's own column of that name appears as ``source_date``.
+        """
         # The catalog would look for a relative path inside its own warehouse folder.
         root = Location(self.spark, self.root).absolute()
         if not self.spark.catalog.tableExists(table):
@@ -81,16 +93,22 @@ class DatedOutput(ABC):
         self.spark.catalog.refreshTable(table)
 
     def _create_table(self, table: str, root: str) -> None:
-        stored = self.read(self.newest_run()).dtypes[:-1]
-        columns = ", ".join(f"{quoted(name)} {kind}" for name, kind in stored)
-        options = ", ".join(f"'{option}' = :{option}" for option in self.read_options)
+        stored = self._stored(self.newest_run())
+        exposed, settings = _without_name(stored, "date"), dict(self.read_options)
+        if exposed.columns != stored.columns:
+            settings |= self._options_for_renamed_columns()
+        columns = ", ".join(f"{quoted(name)} {kind}" for name, kind in exposed.dtypes)
+        options = ", ".join(f"'{option}' = :{option}" for option in settings)
         self.spark.sql(
             f"CREATE TABLE IDENTIFIER(:table) ({columns}, date int) USING {self.file_format} "
             f"OPTIONS ({options}) PARTITIONED BY (date) LOCATION :root "
             "TBLPROPERTIES ('published_from' = :root)",
-            {"table": table, "root": root, **self.read_options},
+            {"table": table, "root": root, **settings},
         )
 
+    def _options_for_renamed_columns(self) -> dict[str, str]:
+        raise ValueError(f"A column under {self.root} is called 'date', as the partitions are")
+
 
 class FactOutput(DatedOutput):
     """A fact as gzip Parquet."""
@@ -103,16 +121,8 @@ class FactOutput(DatedOutput):
 
     def write_runs(self, rows: DataFrame, runs: Sequence[str]) -> None:
         """Publish several runs in one pass; the text column ``run`` says where a row belongs."""
-        writer = rows.withColumnRenamed("run", "date").write
-        writer.option("partitionOverwriteMode", "dynamic").parquet(
-            self.root, mode="overwrite", partitionBy="date", compression="gzip"
-        )
-        for run in runs:
-            folder = Location(self.spark, self.folder(run))
-            if folder.exists():
-                (folder / SUCCESS_MARKER).write_text("")
-            else:
-                self.write(rows.drop("run").where(F.lit(False)), run)
+        dated = rows.withColumnRenamed("run", "date")
+        write_partitions(dated, self.root, "date", runs, compression="gzip")
 
 
 class DimensionOutput(DatedOutput):
@@ -126,3 +136,15 @@ class DimensionOutput(DatedOutput):
 
     def write(self, rows: DataFrame, run: str) -> None:
         write_csv(rows, self.folder(run))
+
+    def _options_for_renamed_columns(self) -> dict[str, str]:
+        """Columns are then bound by position, without comparing their names with the header."""
+        return {"enforceSchema": "true"}
+
+
+def _without_name(rows: DataFrame, name: str) -> DataFrame:
+    """The same rows, with ``source_`` put before a column of that name until none clashes."""
+    taken, free = {column.lower() for column in rows.columns}, name
+    while free in taken:
+        free = f"source_{free}"
+    return rows.toDF(*(free if column.lower() == name else column for column in rows.columns))

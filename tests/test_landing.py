@@ -66,3 +66,9 @@ def test_each_piece_is_read_by_its_own_header_and_bad_lines_are_kept(spark, tmp_
     assert bag(kept, "file_name", "line_no", "line_text", "shape") == Counter(
         [(file.name, 4, "A1", "short"), (file.name, 2, '" 3 ",1,surplus', "long")]
     )
+
+
+def test_the_value_audit_counts_blank_keys(spark, tmp_path):
+    (tmp_path / "sales_20210101.csv").write_text("store_key,sales_qty\n01,few\n,2\n\\N,\n")
+    counts = bag(audit.value_audit(landed_lines(spark, str(tmp_path))).drop("file_name"))
+    assert {("store_key", 1, 2, 0), ("sales_qty", 1, 1, 1), ("prod_key", 0, 3, 0)} <= set(counts)

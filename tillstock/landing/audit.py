@@ -67,9 +67,10 @@ def quarantine_misshapen(shapes: DataFrame, folder: str) -> None:
 
 
 def value_audit(lines: DataFrame) -> DataFrame:
-    """Per file and typed column: the values read, those left blank, and those lost as unreadable.
+    """Per file and column: the values read, those left blank, and those lost as unreadable.
 
     The load makes nulls of the last two alike; only this tells a quiet column from a garbled one.
+    Keys are text, so they can be blank but never unreadable.
     """
     return reduce(DataFrame.unionByName, (_value_audit(lines, feed) for feed in FEED_COLUMNS))
 
@@ -83,7 +84,6 @@ def _value_audit(lines: DataFrame, feed: str) -> DataFrame:
     return (
         text_records(lines, feed)
         .select("file_name", "texts", F.posexplode(F.lit(names)).alias("place", "column_name"))
-        .where(own_kind != "string")
         .withColumn("text", F.get("texts", "place"))
         .groupBy("file_name", "column_name")
         .agg(

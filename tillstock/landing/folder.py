@@ -63,7 +63,8 @@ def read_lines(spark: SparkSession, landing_folder: str, names: Sequence[str]) -
     A large piece is read in many blocks. Lines are numbered within their block, and only the
     blocks' line counts are added up per piece, so no piece passes through a single task.
     """
-    read = spark.read.text([f"{landing_folder}/{name}" for name in names]).select(
+    paths = [f"{landing_folder}/{name}" for name in names]
+    read = spark.read.text(paths, recursiveFileLookup=True).select(
         F.col("_metadata.file_path").alias("path"),
         F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("serial"),
@@ -79,9 +80,16 @@ def read_lines(spark: SparkSession, landing_folder: str, names: Sequence[str]) -
         "block",
         (last_line_no - F.col("last_serial")).alias("shift"),
         F.xxhash64("path").alias("piece_id"),
-        F.regexp_extract("path", f".*/({_FEED_FILE})(?:/[^/]+)?$", 1).alias("file_name"),
+        F.regexp_extract("path", f".*/({_FEED_FILE})(?:/[^/]+)*$", 1).alias("file_name"),
     )
     line_no = (F.col("serial") + F.col("shift")).cast("int")
     return lines.join(stage(numbering, "blocks"), ["path", "block"]).select(
         "piece_id", line_no.alias("line_no"), "file_name", "line_text"
     )
+
+
+def write_lines(lines: DataFrame, landing_folder: str, name: str) -> None:
+    """Restore a file from its rows of ``landing_lines``, as a new folder of its pieces."""
+    pieces = lines.where(F.col("file_name") == name).repartition("piece_id")
+    in_order = pieces.sortWithinPartitions("piece_id", "line_no").select("piece_id", "line_text")
+    in_order.write.partitionBy("piece_id").text(f"{landing_folder}/{name}")

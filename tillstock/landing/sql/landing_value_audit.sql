@@ -4,9 +4,9 @@ WITH expected AS (
 ), cells AS (
     SELECT l.file_name, column_name, content,
            CASE column_type WHEN 'DATE' THEN dated IS NOT NULL WHEN 'INTEGER' THEN whole IS NOT NULL
-                ELSE measure IS NOT NULL END AS is_read
+                WHEN 'BIGINT' THEN content IS NOT NULL ELSE measure IS NOT NULL END AS is_read
     FROM landing_lines l
-    JOIN expected ON starts_with(l.file_name, prefix) AND column_type NOT IN ('BIGINT', 'TIMESTAMP')
+    JOIN expected ON starts_with(l.file_name, prefix) AND column_name <> 'loaded_at'
     LEFT JOIN (${landed_values}) v
       ON v.piece_id = l.piece_id AND v.line_no = l.line_no AND v.name = column_name
     WHERE l.line_no > 1 AND line_text <> ''

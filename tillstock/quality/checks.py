@@ -1,15 +1,16 @@
-"""Row-level checks of the feeds: a report of faults, and a quarantine for unusable sales."""
+"""Row-level checks of the feeds: a report of faults, and quarantines for unusable rows."""
 
 from collections.abc import Mapping
-from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstock.functions.measures import tally
+from tillstock.operators.joins import broadcast_if_small
 from tillstock.operators.periods import with_periods
 from tillstock.schemas import SALE_COLUMNS, SHELF, SHELF_DAY
-from tillstock.session import run_together
+from tillstock.sources.partitions import write_partitions
+from tillstock.sources.scratch import stage_and_count
 
 
 def _mark_listed(rows: DataFrame, calendar: DataFrame, date_column: str) -> DataFrame:
@@ -75,13 +76,16 @@ def _sales_faults() -> dict[str, Column]:
     }
 
 
-def _counted_days(inventory: DataFrame) -> DataFrame:
+def _flag_is_contradicted() -> Column:
     on_hand, flag = F.col("inventory_on_hand_qty"), F.col("out_of_stock_flg")
-    contradicted = ((flag == 1) & (on_hand > 0)) | ((flag == 0) & (on_hand <= 0))
+    return ((flag == 1) & (on_hand > 0)) | ((flag == 0) & (on_hand <= 0))
+
+
+def _counted_days(inventory: DataFrame) -> DataFrame:
     return inventory.groupBy(*SHELF_DAY).agg(
         F.count("*").alias("copies"),
-        F.count_if(on_hand < 0).alias("negative"),
-        F.count_if(contradicted).alias("contradicted"),
+        F.count_if(F.col("inventory_on_hand_qty") < 0).alias("negative"),
+        F.count_if(_flag_is_contradicted()).alias("contradicted"),
     )
 
 
@@ -108,14 +112,48 @@ def screen_sales(
     return marked.select(*sales.columns, reasons.alias("reasons"))
 
 
-def split_sales(screened: DataFrame, folder: str) -> DataFrame:
-    """Write ``<folder>/clean`` and ``<folder>/quarantine`` anew; returns the quarantine."""
-    spark = screened.sparkSession
-    is_clean = F.col("reasons") == ""
-    halves = {
-        f"{folder}/clean": screened.where(is_clean).drop("reasons"),
-        f"{folder}/quarantine": screened.where(~is_clean),
-    }
-    writes = [partial(rows.write.parquet, path, "overwrite") for path, rows in halves.items()]
-    run_together(spark, writes)
-    return spark.read.schema(screened.schema).parquet(f"{folder}/quarantine")
+def screen_inventory(
+    inventory: DataFrame, calendar: DataFrame, stores: DataFrame, products: DataFrame
+) -> DataFrame:
+    """Every stock row with the ``reasons`` that keep it out of the fact; empty text if none.
+
+    A count is in ``conflict`` if a different one for its day and shelf was loaded no earlier.
+    """
+    on_hand, on_order = F.col("inventory_on_hand_qty"), F.col("inventory_on_order_qty")
+    flag, is_overruled = F.col("out_of_stock_flg"), on_hand != F.col("last_count")
+    is_disputed = on_hand.isNotNull() & (F.col("loaded_at") <= F.col("disputed_at"))
+    reasons = F.concat_ws(
+        ",",
+        F.when(F.isnull("listed_date"), "date"),
+        F.when(F.isnull("known_store"), "store"),
+        F.when(F.isnull("known_product"), "product"),
+        F.when(on_hand.isNull() | on_order.isNull() | flag.isNull(), "measure"),
+        F.when((on_hand < 0) | (on_order < 0), "negative"),
+        F.when(~flag.isin(0, 1) | _flag_is_contradicted(), "flag"),
+        F.when(is_overruled | is_disputed, "conflict"),
+    )
+    rows = inventory.join(_conflicts(inventory), list(SHELF_DAY), "left")
+    marked = _mark_known(_mark_listed(rows, calendar, "cal_dt"), stores, products)
+    return marked.select(*inventory.columns, reasons.alias("reasons"))
+
+
+def _conflicts(inventory: DataFrame) -> DataFrame:
+    """The few days with differing counts: the ``last_count``, and when another was last loaded."""
+    on_hand = F.col("inventory_on_hand_qty")
+    counts = inventory.where(on_hand.isNotNull())
+    days = counts.groupBy(*SHELF_DAY).agg(
+        (F.min(on_hand) < F.max(on_hand)).alias("differ"),
+        F.max_by(on_hand, "loaded_at").alias("last_count"),
+    )
+    last_counts = broadcast_if_small(*stage_and_count(days.where("differ"), "conflicts"))
+    others = counts.join(last_counts, list(SHELF_DAY)).where(on_hand != F.col("last_count"))
+    disputes = others.groupBy(*SHELF_DAY, "last_count").agg(F.max("loaded_at").alias("disputed_at"))
+    return broadcast_if_small(*stage_and_count(disputes, "conflicts"))
+
+
+def split_screened(screened: DataFrame, folder: str) -> DataFrame:
+    """Write ``verdict=clean`` and ``verdict=quarantine`` anew in one pass; returns the second."""
+    verdict = F.when(F.col("reasons") == "", "clean").otherwise("quarantine")
+    judged = screened.withColumn("verdict", verdict)
+    write_partitions(judged, folder, "verdict", ["clean", "quarantine"])
+    return judged.sparkSession.read.schema(screened.schema).parquet(f"{folder}/verdict=quarantine")

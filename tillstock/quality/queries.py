@@ -2,8 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillstock.fact.metrics import STOCK_MEASURES
 from tillstock.functions.measures import with_doubles
 from tillstock.quality import checks, completeness, recounts
+from tillstock.schemas import SHELF
 from tillstock.sources.scratch import scratch_folder
 from tillstock.sources.warehouse import Warehouse
 
@@ -20,11 +22,20 @@ def sales_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split sales into a clean table and a quarantine, and list the rejected lines with reasons."""
     tables = Warehouse(spark, data_dir)
     screened = checks.screen_sales(tables.sales, tables.calendar, tables.stores, tables.products)
-    rejected = checks.split_sales(screened, scratch_folder(spark, "screened"))
+    rejected = checks.split_screened(screened, scratch_folder(spark, "screened"))
     line = ("trans_id", "prod_key", "store_key", "trans_dt", "sales_qty", "sales_amt")
     return with_doubles(rejected.select(*line, "reasons"))
 
 
+def inventory_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Split stock into a clean table and a quarantine, and list the rejected rows with reasons."""
+    tables = Warehouse(spark, data_dir)
+    dimensions = tables.calendar, tables.stores, tables.products
+    screened = checks.screen_inventory(tables.inventory, *dimensions)
+    rejected = checks.split_screened(screened, scratch_folder(spark, "screened"))
+    return with_doubles(rejected.select("cal_dt", *SHELF, *STOCK_MEASURES, "loaded_at", "reasons"))
+
+
 def recount_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often stores correct a stock count, and by how much the fact then overstates it."""
     tables = Warehouse(spark, data_dir)

@@ -2,7 +2,7 @@
 
 import random
 from collections import Counter
-from datetime import date, timedelta
+from datetime import date, datetime, time, timedelta
 
 import numpy as np
 import pytest
@@ -15,8 +15,9 @@ from tillstock.functions.measures import total
 from tillstock.models import queries
 from tillstock.models.diagnosis import mismanaged_store_diagnosis
 from tillstock.models.forecast import weekly_demand_forecast
+from tillstock.models.linear import fitted_score
 from tillstock.models.risk import stockout_risk
-from tillstock.schemas import FACT_KEY, SHELF, SHELF_DAY
+from tillstock.schemas import CALENDAR, FACT_KEY, INVENTORY, SALES, SHELF, SHELF_DAY, STORES
 from tillstock.sources.warehouse import Warehouse, dated_through
 
 HISTORY = days_from(RUN_DATE - timedelta(55), 56)
@@ -28,6 +29,7 @@ GUARANTEES = {
     "product_demand_segments": (["prod_key"], "segment BETWEEN 1 AND 4"),
     "mismanaged_store_diagnosis": (["store_key"], "NOT is_mismanaged OR findings <> ''"),
     "replenishment_plan": (SHELF, "order_qty < 1e9 AND (order_qty > 0) = isnotnull(order_dt)"),
+    "replenishment_backtest": (SHELF, "planned_out_days <= counted_days AND planned_lost_qty >= 0"),
 }
 
 
@@ -99,6 +101,16 @@ def test_risk_uses_no_later_row_but_its_outcome_does(hostile):
     )
 
 
+@pytest.mark.parametrize("family", ["gaussian", "binomial"])
+def test_a_model_leaves_its_baseline_as_the_examples_grow(spark, family):
+    scores = []
+    for count in (0, 2, 200):
+        examples = spark.range(count).selectExpr("id % 2 AS feature", "1 AS outcome")
+        score = fitted_score(examples, "outcome", [F.col("feature")], family, F.lit(-1.0))
+        scores.append(spark.range(1).toDF("feature").select(score).first()[0])
+    assert scores[0] == pytest.approx(-1) and scores[0] < scores[1] < scores[2]
+
+
 def test_segments_are_tight_and_products_lie_nearest_their_own(spark, large_sample_dir):
     rows = queries.product_demand_segments(spark, large_sample_dir).toPandas()
     profiles = rows.filter(like="share_")
@@ -136,6 +148,27 @@ def test_diagnosis_blames_the_careless_store_and_not_the_one_with_perishables(sp
     assert "spent" not in marked.findings
 
 
+def test_a_store_without_stock_rows_is_judged_by_its_margin(hostile, frame):
+    costs = {store: 9 if store == 1 else 6 for store in range(1, 11)}
+    lines = [sale(RUN_DATE, 1, 10_000, sales_cost=1000 * c, store_key=s) for s, c in costs.items()]
+    feeds = frame(lines, SALES), frame([], INVENTORY), frame(calendar_rows(HISTORY), CALENDAR)
+    rows = mismanaged_store_diagnosis(*feeds, hostile.stores, hostile.products).collect()
+    assert len(rows) == 10 and all(row.thin_evidence for row in rows)
+    (marked,) = [row for row in rows if row.is_mismanaged]
+    assert marked.store_key == 1 and marked.findings.startswith("spent 90.0% of revenue")
+
+
+def test_the_yardstick_moves_smoothly_with_the_number_of_similar_stores(hostile, frame):
+    types = [*["chain"] * 60, *(f"one of {size}" for size in (6, 7, 8, 9) for _ in range(size))]
+    stores = [{"store_key": key, "store_type": kind} for key, kind in enumerate(types)]
+    costs = [6000 if kind == "chain" else 7000 for kind in types]
+    lines = [sale(RUN_DATE, 1, 10_000, sales_cost=c, store_key=key) for key, c in enumerate(costs)]
+    feeds = frame(lines, SALES), frame([], INVENTORY), frame(calendar_rows(HISTORY), CALENDAR)
+    rows = mismanaged_store_diagnosis(*feeds, frame(stores, STORES), hostile.products).toPandas()
+    steps = np.diff(rows.groupby("store_type").goods_cost_expected_pct.max().drop("chain"))
+    assert all((steps > 0) & (steps < 0.5))
+
+
 def test_stores_marked_in_autumn_run_out_more_often_in_winter(spark, large_sample_dir):
     tables, autumn_end = Warehouse(spark, large_sample_dir), date(2020, 11, 30)
     dimensions = tables.calendar, tables.stores, tables.products
@@ -219,3 +252,54 @@ def test_plan_says_why_it_orders_nothing(plan):
         "stale": "count_first",
         "retired": "retired",
     }
+
+
+def test_plan_lists_every_shelf_and_learns_from_every_sale_and_order(spark, tmp_path):
+    long_ago = days_from(HISTORY[0] - timedelta(90), 20)
+    shelves = {
+        "plain": shelf_history(1),
+        "never ordered": shelf_history(1, lead_days=0, product=2),
+        "long uncounted": shelf_history(2, lead_days=0, days=long_ago),
+        "never counted": (shelf_history(3)[0], []),
+        "sold a case": shelf_history(4, demand=[1] * 55 + [24], lead_days=0),
+        "postponed": shelf_history(5),
+    }
+    for number, count in enumerate(shelves["postponed"][1][28:40]):
+        count |= {"inventory_on_order_qty": 50, "next_delivery_dt": HISTORY[30 + number // 3 * 3]}
+    folder = write_warehouse(
+        tmp_path,
+        pos_sales=[line for sales, _ in shelves.values() for line in sales],
+        store_inventory=[count for _, counts in shelves.values() for count in counts],
+        fiscal_calendar=calendar_rows(HISTORY),
+    )
+    rows = queries.replenishment_plan(spark, folder).orderBy(*SHELF).collect()
+    plan = dict(zip(shelves, rows, strict=True))
+
+    assert plan["long uncounted"].action == plan["never counted"].action == "count_first"
+    assert plan["never ordered"].lead_days == 2
+    assert plan["sold a case"].lead_days == (7 * 2 + 12) / 8
+    all_weights = sum(0.5 ** (age / 28) for age in range(56))
+    assert plan["sold a case"].daily_demand == pytest.approx(1 + 23 / all_weights)
+    assert plan["postponed"].lead_days == 4.5
+    assert plan["postponed"].safety_stock > plan["plain"].safety_stock == 0
+
+
+def test_the_replay_follows_steady_demand_and_is_caught_out_by_what_it_could_not_know(
+    spark, tmp_path
+):
+    rising = [4] * 20 + [12] * 36
+    shelves = [shelf_history(1, on_hand=40), *(shelf_history(n, rising, 40) for n in (2, 3))]
+    for line in shelves[2][0][20:]:
+        line["loaded_at"] = datetime.combine(RUN_DATE, time(23))
+    folder = write_warehouse(
+        tmp_path,
+        pos_sales=[line for sales, _ in shelves for line in sales],
+        store_inventory=[count for _, counts in shelves for count in counts],
+        fiscal_calendar=calendar_rows(HISTORY),
+    )
+    result = queries.replenishment_backtest(spark, folder)
+    steady, informed, uninformed = result.orderBy("store_key").collect()
+
+    assert (steady.counted_days, steady.planned_out_days, steady.planned_orders) == (55, 0, 3)
+    assert steady.planned_lost_qty == 0 and steady.planned_mean_stock < steady.actual_mean_stock
+    assert informed.planned_lost_qty < uninformed.planned_lost_qty

@@ -1,31 +1,20 @@
 """Daily demand as the models see it."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillstock.functions.measures import at_least, exact_sum, or_zero, ratio
-from tillstock.operators.shelf_days import shelf_days, shelf_history
+from tillstock.functions.measures import at_least, exact_sum
+from tillstock.operators.shelf_days import shelf_days
 from tillstock.schemas import SHELF
 
-# A day's purchases are believed up to this many times the shelf's usual size of a purchase.
-PLAUSIBLE_MULTIPLE = 5
-
 
 def demand_days(sales: DataFrame, inventory: DataFrame, **sales_measures: Column) -> DataFrame:
-    """``shelf_days`` with ``day_no``, and ``demand``: units sold, with keying errors cut to size.
+    """``shelf_days`` with ``day_no``, and ``demand``: the units sold net of returns, at least 0.
 
-    The usual size is the geometric mean of the shelf's purchases so far, which a hundredfold
-    quantity barely moves. A day's demand depends on no later day, so models may use it as is.
+    Every quantity counts in full. The forecast and the risk model keep a freak day from ruling
+    their fit by working on roots and logarithms.
     """
-    days = shelf_days(
-        sales.dropna(subset=[*SHELF, "trans_dt"]),
-        inventory,
-        units=exact_sum("sales_qty"),
-        purchases=F.count_if(F.col("sales_qty") > 0),
-        log_sizes=F.sum(F.ln("sales_qty")),
-        **sales_measures,
-    ).withColumn("day_no", F.unix_date("cal_dt"))
-    so_far = shelf_history("day_no").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    usual_size = F.exp(ratio(F.sum("log_sizes").over(so_far), F.sum("purchases").over(so_far)))
-    plausible = or_zero(PLAUSIBLE_MULTIPLE * F.col("purchases") * usual_size)
-    return days.withColumn("demand", F.least(at_least("units", 0), plausible))
+    keyed = sales.dropna(subset=[*SHELF, "trans_dt"])
+    demand = at_least(exact_sum("sales_qty"), 0)
+    days = shelf_days(keyed, inventory, demand=demand, **sales_measures)
+    return days.withColumn("day_no", F.unix_date("cal_dt"))

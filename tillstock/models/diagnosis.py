@@ -36,9 +36,10 @@ SYMPTOMS = {
     "goods_cost": Symptom("spent %.1f%% of revenue on goods", 0.02),
 }
 
-MIN_STOCK_DAYS = 200
-# A store type with fewer stores than this is compared with the whole chain.
-MIN_PEERS = 8
+# A store with fewer stock days is judged like any other, but marked as having thin evidence.
+AMPLE_STOCK_DAYS = 200
+# A type's median is blended with the chain's, which counts as this many more stores of that type.
+PRIOR_PEERS = 8
 # Scores are in robust standard deviations, and severity is all of a store's scores combined.
 # A store is marked for a finding that its other figures bear out, or for one grave finding.
 FINDING_SCORE = 2
@@ -54,15 +55,26 @@ def mismanaged_store_diagnosis(
     stores: DataFrame,
     products: DataFrame,
 ) -> DataFrame:
-    """One row per store with enough history: its rates, their expected values, and findings."""
+    """One row per store with any sale or stock row: its rates, those expected, and findings.
+
+    A rate that the store's feeds do not show is null, and the store is judged by the others.
+    """
     shelves = _shelf_symptoms(
         on_listed_dates(sales.dropna(subset=SHELF), calendar, "trans_dt", ()),
         on_listed_dates(inventory, calendar, periods=()),
     )
     categories = products.select("prod_key", "category_name")
-    rates = _against_same_products(stage(shelves.join(categories, "prod_key", "left"), "symptoms"))
-    judged = rates.where(F.col("stock_days") >= MIN_STOCK_DAYS).join(stores, "store_key")
-    return _verdicts(_against_peers(judged))
+    shelves = stage(shelves.join(categories, "prod_key", "left"), "symptoms")
+    trading = (
+        shelves.groupBy("store_key")
+        .agg(F.sum("stock_days").alias("stock_days"))
+        .join(stores, "store_key", "left")
+        .select("store_key", "store_name", "store_type", "stock_days")
+        .withColumn("thin_evidence", F.col("stock_days") < AMPLE_STOCK_DAYS)
+    )
+    rates = _against_same_products(shelves).join(stores, "store_key", "left")
+    judged = trading.join(_verdicts(_against_peers(rates)), "store_key", "left")
+    return judged.fillna({"is_mismanaged": False, "findings": ""})
 
 
 def _record(symptom: str, cases: Column, chances: Column) -> Column:
@@ -126,13 +138,11 @@ def _against_same_products(shelves: DataFrame) -> DataFrame:
         return all_stores - F.col(count) + F.col(f"average_{count}")
 
     expected = F.col("chances") * positive_ratio(elsewhere("cases"), elsewhere("chances"))
-    history = shelves.groupBy("store_key").agg(F.sum("stock_days").alias("stock_days"))
     return (
         records.join(average_shelves, ["category", "symptom"])
         .withColumn("expected", expected)
         .groupBy("store_key", "symptom")
         .agg(*(F.sum(count).alias(count) for count in ("cases", "expected", "chances")))
-        .join(history, "store_key")
     )
 
 
@@ -147,12 +157,13 @@ def _against_peers(rates: DataFrame) -> DataFrame:
     chain, same_type = Window.partitionBy("symptom"), Window.partitionBy("symptom", "store_type")
     cases, expected, chances = F.col("cases"), F.col("expected"), F.col("chances")
     middle = F.median("level")
-    has_peers = F.count("store_type").over(same_type) >= MIN_PEERS
-    usual = F.when(has_peers, middle.over(same_type)).otherwise(middle.over(chain))
+    peers = at_least(F.count("store_type").over(same_type) - 1, 0)
+    trust = peers / (peers + PRIOR_PEERS)
+    usual = trust * middle.over(same_type) + (1 - trust) * middle.over(chain)
     excess = F.col("level") - F.col("usual")
     deviation = _MAD_TO_DEVIATION * F.median(F.abs(excess)).over(chain)
-    # The floor keeps a trifle from scoring high where all stores are alike.
-    floor = F.log1p(_of_symptom("least_excess")) / FINDING_SCORE
+    # The floors keep a trifle from scoring high where all stores are alike, or cases are few.
+    floors = F.log1p(_of_symptom("least_excess")) / FINDING_SCORE, (expected + 1) ** -0.5
     return (
         rates.withColumn("level", F.ln((cases + 1) / (expected + 1)))
         .withColumn("usual", usual)
@@ -160,7 +171,7 @@ def _against_peers(rates: DataFrame) -> DataFrame:
             {
                 "actual_pct": 100 * cases / chances,
                 "expected_pct": 100 * expected * F.exp("usual") / chances,
-                "score": excess / F.greatest(deviation, floor),
+                "score": excess / F.greatest(deviation, *floors),
             }
         )
     )
@@ -179,7 +190,7 @@ def _verdicts(scores: DataFrame) -> DataFrame:
         for name in SYMPTOMS
         for figure in ("actual_pct", "expected_pct")
     ]
-    return scores.groupBy("store_key", "store_name", "store_type", "stock_days").agg(
+    return scores.groupBy("store_key").agg(
         (borne_out | (F.max(score) >= GRAVE_SCORE)).alias("is_mismanaged"),
         severity.alias("severity"),
         F.array_join(worst_first["sentence"], "; ").alias("findings"),

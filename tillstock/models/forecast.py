@@ -50,8 +50,8 @@ def weekly_demand_forecast(
         .withColumn("horizon", F.explode(F.sequence(F.lit(1), F.lit(weeks))))
         .withColumn("outcome", F.element_at("later_roots", horizon))
     )
-    score = fitted_score(steps.dropna(subset="outcome"), "outcome", _features(), "gaussian")
-    root = at_least("month_root" if score is None else score, 0)
+    examples, baseline = steps.dropna(subset="outcome"), F.col("month_root")
+    root = at_least(fitted_score(examples, "outcome", _features(), "gaussian", baseline), 0)
 
     coming = _weeks_from(calendar, cutoff).where(horizon <= weeks)
     by_horizon = F.array(*(total("sales_qty", horizon == ahead) for ahead in range(weeks + 1)))

@@ -4,33 +4,51 @@ from collections.abc import Sequence
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GeneralizedLinearRegression
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstock.functions.measures import as_double
 
 # Just enough to keep the fit defined when features repeat each other or separate the outcomes.
 RIDGE = 1e-4
+# The weight of each imagined example that bears the baseline out; a real one has weight 1.
+PRIOR_WEIGHT = 0.5
+
+# Two outcomes whose mean is what a score of 0 predicts.
+_NEUTRAL_OUTCOMES = {"gaussian": [-1.0, 1.0], "binomial": [0.0, 1.0]}
 
 
 def fitted_score(
-    examples: DataFrame, label: str, features: Sequence[Column], family: str
-) -> Column | None:
-    """Fit a ``gaussian`` or ``binomial`` model, and return its weighted sum of the features.
+    examples: DataFrame, label: str, features: Sequence[Column], family: str, baseline: Column
+) -> Column:
+    """Fit a ``gaussian`` or ``binomial`` model: the baseline plus a weighted sum of the features.
 
-    Each pass reduces the examples to one small matrix, and a handful of passes is enough. The
-    result is None if the examples leave nothing to learn.
+    A prior draws every weight toward 0. So the model is the baseline while there are no examples,
+    and leaves it as far as they warrant. Each pass reduces the examples to one small matrix, and
+    a handful of passes is enough.
     """
     values = [as_double(feature) for feature in features]
-    points = examples.select(
-        array_to_vector(F.array(*values)).alias("features"), as_double(label).alias("label")
-    ).persist()
+    real = examples.select(F.array(*values), as_double(label), as_double(baseline), F.lit(1.0))
+    points = (
+        real.union(_prior_points(examples.sparkSession, len(values), family))
+        .toDF("features", "label", "baseline", "weight")
+        .withColumn("features", array_to_vector("features"))
+        .persist()
+    )
     try:
-        enough = (F.count("*") > len(values)) & (F.min("label") < F.max("label"))
-        if not points.agg(enough).first()[0]:
-            return None
-        model = GeneralizedLinearRegression(family=family, regParam=RIDGE, tol=1e-4).fit(points)
+        model = GeneralizedLinearRegression(
+            family=family, regParam=RIDGE, tol=1e-4, offsetCol="baseline", weightCol="weight"
+        ).fit(points)
     finally:
         points.unpersist()
     terms = (value * float(weight) for value, weight in zip(values, model.coefficients))
-    return sum(terms, F.lit(model.intercept))
+    return sum(terms, baseline + model.intercept)
+
+
+def _prior_points(spark: SparkSession, width: int, family: str) -> DataFrame:
+    """Both neutral outcomes, at the origin and one unit along each feature."""
+    axis, outcome = F.floor(F.col("id") / 2), (F.col("id") % 2).cast("int")
+    unit = F.array(*(as_double(axis == place) for place in range(width)))
+    label = F.lit(_NEUTRAL_OUTCOMES[family])[outcome]
+    numbers = spark.range(2 * (width + 1), numPartitions=1)
+    return numbers.select(unit, label, F.lit(0.0), F.lit(PRIOR_WEIGHT))

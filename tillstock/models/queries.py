@@ -5,7 +5,16 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from tillstock.defaults import RUN_DATE, TRAINING_CUTOFF
-from tillstock.models import diagnosis, forecast, replenishment, risk, segments, store_effects
+from tillstock.models import (
+    backtest,
+    diagnosis,
+    forecast,
+    replenishment,
+    risk,
+    segments,
+    store_effects,
+)
+from tillstock.models.ordering import Policy
 from tillstock.sources.warehouse import Warehouse
 
 
@@ -44,9 +53,27 @@ def mismanaged_store_diagnosis(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def replenishment_plan(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
+def replenishment_plan(
+    spark: SparkSession,
+    data_dir: str,
+    run_date: date = RUN_DATE,
+    half_life_days: float = Policy.half_life_days,
+) -> DataFrame:
     """Order dates and quantities that trade stock-outs against waste and held stock."""
-    tables = Warehouse(spark, data_dir)
+    tables, policy = Warehouse(spark, data_dir), Policy(half_life_days)
     return replenishment.replenishment_plan(
-        tables.sales, tables.inventory, tables.calendar, tables.products, run_date
+        tables.sales, tables.inventory, tables.calendar, tables.products, run_date, policy
+    )
+
+
+def replenishment_backtest(
+    spark: SparkSession,
+    data_dir: str,
+    run_date: date = RUN_DATE,
+    half_life_days: float = Policy.half_life_days,
+) -> DataFrame:
+    """Each shelf's stock-outs, waste and held stock under the daily plan, beside the real ones."""
+    tables, policy = Warehouse(spark, data_dir), Policy(half_life_days)
+    return backtest.replenishment_backtest(
+        tables.sales, tables.inventory, tables.calendar, tables.products, run_date, policy
     )

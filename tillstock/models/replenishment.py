@@ -1,45 +1,21 @@
-"""When each shelf should order next, and how much.
+"""When each shelf should order next, and how much, by the policy of ``models.ordering``."""
 
-A reorder-point policy whose inputs are learned per shelf: the mean and spread of daily demand, of
-delivery times, and the share of held stock that spoils each day. Holding a unit costs interest
-and waste; lacking one costs its margin. Their balance sets the service level, and the balance
-between holding and the cost of placing an order sets the size of an order.
-"""
+from datetime import date
 
-from dataclasses import dataclass
-from datetime import date, timedelta
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillstock.functions.measures import at_least, at_most, or_zero, positive_ratio, total
+from tillstock.functions.measures import at_least
+from tillstock.models import ordering
 from tillstock.models.demand import demand_days
+from tillstock.models.ordering import WAIT_SUMS, Policy
 from tillstock.operators.periods import on_listed_dates
 from tillstock.schemas import SHELF
 from tillstock.sources.scratch import stage
 from tillstock.sources.warehouse import dated_through
-from tillstock.stock.availability import DEFAULT_WAIT_DAYS, FRESH_DAYS
+from tillstock.stock.availability import FRESH_DAYS
 from tillstock.stock.movements import delivery_delays
 
-# A shelf's delivery times are blended with this many orders that are average for its store.
-PRIOR_ORDERS = 3
-# The service level of holding no safety stock at all.
-EVEN_ODDS = 0.5
-
-
-@dataclass(frozen=True)
-class Policy:
-    """What the data cannot tell."""
-
-    history_days: int = 56
-    horizon_days: int = 28
-    longest_cycle_days: int = 14
-    order_cost: float = 1.0
-    yearly_holding_rate: float = 0.25
-    highest_service_level: float = 0.99
-    # The share of the list price taken as cost where no sale shows it.
-    assumed_cost_share: float = 0.7
-
 
 def replenishment_plan(
     sales: DataFrame,
@@ -49,26 +25,24 @@ def replenishment_plan(
     run_date: date,
     policy: Policy = Policy(),
 ) -> DataFrame:
-    """One row per recently counted shelf: what to do, and the figures behind it.
+    """One row per shelf with any stock row or sale: what to do, and the figures behind it.
 
-    ``action`` is ``order_now``, ``order_later``, or why there is no order: ``covered`` through
-    the horizon, ``no_demand``, ``retired``, or ``count_first`` if the last count is stale.
+    All history through the run date counts, the recent most. ``action`` is ``order_now``,
+    ``order_later``, or why there is no order: ``covered`` through the horizon, ``no_demand``,
+    ``retired``, or ``count_first`` if the last count is stale or there is none.
     """
-    known = on_listed_dates(dated_through(inventory, "cal_dt", run_date), calendar, periods=())
-    shelves = (
-        _recent_trading(sales, inventory, run_date, policy.history_days)
-        .join(_delivery_times(known), list(SHELF), "left")
-        .join(products.select("prod_key", "list_price", "status_name"), "prod_key", "left")
-        .fillna({"lead_days": float(DEFAULT_WAIT_DAYS), "lead_variance": 0.0})
+    known = dated_through(inventory, "cal_dt", run_date)
+    trading = _trading_sums(dated_through(sales, "trans_dt", run_date), known, run_date, policy)
+    shelves = _with_wait_sums(trading, on_listed_dates(known, calendar, periods=())).join(
+        products.select("prod_key", "list_price", "status_name"), "prod_key", "left"
     )
-    targets = _with_reorder_point(_with_service_level(shelves, policy))
     is_ordered = F.col("action").isin("order_now", "order_later")
     order_dt = F.date_add(F.lit(run_date), F.when(is_ordered, F.col("days_to_order")).cast("int"))
-    return _next_orders(targets, run_date, policy).select(
+    return _next_orders(ordering.with_targets(shelves, policy), run_date, policy).select(
         *SHELF,
         "action",
         order_dt.alias("order_dt"),
-        F.when(is_ordered, F.ceil("units_needed")).otherwise(0.0).alias("order_qty"),
+        F.when(is_ordered, F.col("units_needed")).otherwise(0.0).alias("order_qty"),
         F.date_add(order_dt, F.round("lead_days").cast("int")).alias("expected_dt"),
         "stock_dt",
         "stock_position",
@@ -81,91 +55,32 @@ def replenishment_plan(
     )
 
 
-def _recent_trading(
-    sales: DataFrame, inventory: DataFrame, run_date: date, history_days: int
+def _trading_sums(
+    sales: DataFrame, inventory: DataFrame, run_date: date, policy: Policy
 ) -> DataFrame:
-    """Demand is taken from stocked days, since an empty shelf shows less than was wanted."""
-    first_day = run_date - timedelta(history_days - 1)
-    is_priced = (F.col("sales_qty") > 0) & (F.col("sales_amt") > 0) & (F.col("sales_cost") > 0)
-    days = demand_days(
-        sales.where(F.col("trans_dt").between(first_day, run_date)),
-        inventory.where(F.col("cal_dt").between(first_day, run_date)),
-        priced_units=total("sales_qty", where=is_priced),
-        revenue=total("sales_amt", where=is_priced),
-        cost=total("sales_cost", where=is_priced),
-    )
-    wanted = F.when(F.col("out_of_stock_flg") == 0, F.col("demand"))
     counted_dt = F.when(F.isnotnull("inventory_on_hand_qty"), F.col("cal_dt"))
-    wasted, held = total(at_least("waste_qty", 0)), total(at_least("inventory_on_hand_qty", 0))
-    shelves = days.groupBy(*SHELF).agg(
-        F.max(counted_dt).alias("stock_dt"),
-        at_least(F.max_by("inventory_on_hand_qty", counted_dt), 0).alias("on_hand"),
-        at_least(F.max_by("inventory_on_order_qty", counted_dt), 0).alias("on_order"),
-        F.greatest(F.avg(wanted), F.avg("demand")).alias("daily_demand"),
-        F.greatest(F.var_pop(wanted), F.var_pop("demand")).alias("demand_variance"),
-        or_zero(positive_ratio(wasted, held + wasted)).alias("daily_waste_rate"),
-        positive_ratio(total("revenue"), total("priced_units")).alias("sale_price"),
-        positive_ratio(total("cost"), total("priced_units")).alias("sale_cost"),
-    )
-    return shelves.dropna(subset="stock_dt")
-
-
-def _delivery_times(inventory: DataFrame) -> DataFrame:
-    """Mean and variance of the days from order to arrival, per shelf.
-
-    A run with more than two promised dates is several orders back to back, and is left out.
-    """
-    orders = delivery_delays(inventory).where("arrived_dt IS NOT NULL AND promises <= 2")
-    waited = F.datediff("arrived_dt", "ordered_dt")
-    shelves = stage(
-        orders.groupBy(*SHELF).agg(
-            F.count("*").alias("orders"),
-            F.sum(waited).alias("days"),
-            F.sum(waited**2).alias("squares"),
-        ),
-        "delivery_times",
-    )
-    stores = shelves.groupBy("store_key").agg(
-        *((F.sum(name) / F.sum("orders")).alias(f"store_{name}") for name in ("days", "squares"))
-    )
-
-    def blended(moment: str) -> Column:
-        with_prior = F.col(moment) + PRIOR_ORDERS * F.col(f"store_{moment}")
-        return with_prior / (F.col("orders") + PRIOR_ORDERS)
-
-    return shelves.join(stores, "store_key").select(
-        *SHELF,
-        blended("days").alias("lead_days"),
-        at_least(blended("squares") - blended("days") ** 2, 0).alias("lead_variance"),
+    terms = ordering.trading_terms(policy, run_date)
+    return (
+        demand_days(sales, inventory, **ordering.priced_sums())
+        .groupBy(*SHELF)
+        .agg(
+            F.max(counted_dt).alias("stock_dt"),
+            at_least(F.max_by("inventory_on_hand_qty", counted_dt), 0).alias("on_hand"),
+            at_least(F.max_by("inventory_on_order_qty", counted_dt), 0).alias("on_order"),
+            *(F.sum(term).alias(name) for name, term in terms.items()),
+        )
     )
 
 
-def _with_service_level(shelves: DataFrame, policy: Policy) -> DataFrame:
-    """Add the days that one order should last, and the chance of not running out before it."""
-    price = or_zero(F.coalesce("sale_price", "list_price"))
-    cost = F.coalesce("sale_cost", policy.assumed_cost_share * price)
-    margin = at_least(price - cost, 0)
-    daily_holding = cost * (policy.yearly_holding_rate / 365 + F.col("daily_waste_rate"))
-    holding_a_day = daily_holding * F.col("daily_demand")
-    cheapest = F.sqrt(positive_ratio(F.lit(2 * policy.order_cost), holding_a_day))
-    worth_it = positive_ratio(margin, margin + daily_holding * F.col("cycle_days"))
-    is_leaving = F.col("status_name") == "phasing out"
-    ceiling = F.when(is_leaving, EVEN_ODDS).otherwise(policy.highest_service_level)
-    cycle_days = at_least(at_most(cheapest, policy.longest_cycle_days), 1)
-    service_level = F.least(at_least(worth_it, EVEN_ODDS), ceiling)
-    return shelves.withColumn("cycle_days", cycle_days).withColumn("service_level", service_level)
-
-
-def _with_reorder_point(shelves: DataFrame) -> DataFrame:
-    level, demand = F.col("service_level"), F.col("daily_demand")
-    # Tukey's approximation of the normal quantile, good to about 0.01 in this range.
-    quantile = 4.91 * (level**0.14 - (1 - level) ** 0.14)
-    # Stock is looked at once a day, so it has to last a day longer than the delivery takes.
-    exposed_days = F.col("lead_days") + 1
-    variance = exposed_days * F.col("demand_variance") + demand**2 * F.col("lead_variance")
-    safety_stock = quantile * F.sqrt(variance)
-    return shelves.withColumns(
-        {"safety_stock": safety_stock, "reorder_point": demand * exposed_days + safety_stock}
+def _with_wait_sums(shelves: DataFrame, inventory: DataFrame) -> DataFrame:
+    """Add the ``WAIT_SUMS`` of each shelf, of its store and of the chain."""
+    own = stage(delivery_delays(inventory).groupBy(*SHELF).agg(*ordering.wait_sums()), "waits")
+    stores = own.groupBy("store_key").agg(*(F.sum(n).alias(f"store_{n}") for n in WAIT_SUMS))
+    chain = own.agg(*(F.sum(name).alias(f"chain_{name}") for name in WAIT_SUMS)).first()
+    return (
+        shelves.join(own.toDF(*SHELF, *(f"shelf_{n}" for n in WAIT_SUMS)), list(SHELF), "left")
+        .join(stores, "store_key", "left")
+        .withColumns({name: F.lit(value).cast("double") for name, value in chain.asDict().items()})
     )
 
 
@@ -177,15 +92,15 @@ def _next_orders(targets: DataFrame, run_date: date, policy: Policy) -> DataFram
     surplus = F.col("stock_position") - F.col("reorder_point")
     action = (
         F.when(F.col("status_name") == "retired", "retired")
-        .when(count_age >= FRESH_DAYS, "count_first")
+        .when(count_age.isNull() | (count_age >= FRESH_DAYS), "count_first")
         .when(demand == 0, "no_demand")
         .when(days_to_order == 0, "order_now")
         .when(days_to_order <= policy.horizon_days, "order_later")
         .otherwise("covered")
     )
     return (
-        targets.withColumn("stock_position", position)
-        .withColumn("days_to_order", at_least(F.floor(positive_ratio(surplus, demand)), 0))
-        .withColumn("units_needed", demand * (F.col("cycle_days") + days_to_order) - surplus)
+        targets.withColumn("stock_position", F.when(count_age.isNotNull(), position))
+        .withColumn("days_to_order", ordering.days_to_order(surplus, demand))
+        .withColumn("units_needed", ordering.units_to_order(surplus, demand, F.col("cycle_days")))
         .withColumn("action", action)
     )

@@ -44,8 +44,8 @@ def stockout_risk(
     )
     stocked = stage(dated_through(_stocked_days(days), "cal_dt", last_day), "stocked_days")
     examples = dated_through(stocked, "cal_dt", cutoff - timedelta(HORIZON_DAYS))
-    score = fitted_score(examples, "ran_out", _features(), "binomial")
-    risk = F.col("out_share") if score is None else 1 / (1 + F.exp(-score))
+    score = fitted_score(examples, "ran_out", _features(), "binomial", F.ln("out_share"))
+    risk = 1 / (1 + F.exp(-score))
     return stocked.where(F.col("cal_dt") > cutoff).select(*SHELF_DAY, risk.alias("risk"), "ran_out")
 
 

@@ -15,6 +15,9 @@ from tillstock.schemas import MONTH, SHELF, WEEK
 
 _AMOUNTS = ("sales_amt", "sales_cost", "ship_cost")
 
+# Effects below this are rounding noise.
+SMALLEST_EFFECT = 0.0001
+
 
 def amount_sums() -> list[Column]:
     """Aggregates under their columns' names, so ``revenue`` and ``expenses`` can follow them."""
@@ -102,3 +105,52 @@ def store_weekly_trend(sales: DataFrame, calendar: DataFrame) -> DataFrame:
         ),
         exact(F.sum("revenue").over(year_so_far)).alias("ytd_revenue"),
     )
+
+
+def store_profit_bridge(sales: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Each store's change in profit since the week before, split into four effects.
+
+    Products with a positive quantity in both weeks give the effects of volume, price and unit
+    cost; all others, such as those that came or went, give that of the range. Each product's week
+    is counted once as itself and once as the next week's past, which needs no outer join.
+    """
+    weeks = numbered_weeks(calendar)
+    is_past = F.col("ahead") == 1
+    both_weeks = (
+        on_listed_dates(sales.dropna(subset="store_key"), calendar, "trans_dt")
+        .groupBy(*SHELF, *WEEK)
+        .agg(total("sales_qty").alias("qty"), revenue().alias("amt"), expenses().alias("cost"))
+        .join(weeks, list(WEEK))
+        .withColumn("ahead", F.explode(F.lit([0, 1])))
+        .groupBy(*SHELF, (F.col("week_no") + F.col("ahead")).alias("week_no"))
+        .agg(
+            *(total(name, ~is_past).alias(name) for name in ("qty", "amt", "cost")),
+            *(total(name, is_past).alias(f"prev_{name}") for name in ("qty", "amt", "cost")),
+            F.bool_or(~is_past).alias("sold_now"),
+            F.bool_or(is_past).alias("sold_before"),
+        )
+    )
+    qty, prev_qty = F.col("qty"), F.col("prev_qty")
+    gain, prev_gain = F.col("amt") - F.col("cost"), F.col("prev_amt") - F.col("prev_cost")
+    stayed = (qty > 0) & (prev_qty > 0)
+
+    def effect(term: Column) -> Column:
+        summed = F.sum(F.when(stayed, term))
+        return F.when(F.abs(summed) >= SMALLEST_EFFECT, summed).otherwise(0.0)
+
+    figures = {
+        "prev_profit": total(prev_gain),
+        "profit": total(gain),
+        "volume_effect": effect((qty - prev_qty) * ratio(prev_gain, prev_qty)),
+        "price_effect": effect(F.col("amt") - qty * ratio("prev_amt", prev_qty)),
+        "cost_effect": effect(qty * ratio("prev_cost", prev_qty) - F.col("cost")),
+        "range_effect": total(gain - prev_gain, ~stayed),
+    }
+    has_both = F.bool_or("sold_now") & F.bool_or("sold_before")
+    return (
+        both_weeks.groupBy("store_key", "week_no")
+        .agg(has_both.alias("has_both"), *(figure.alias(name) for name, figure in figures.items()))
+        .where("has_both")
+        .join(weeks, "week_no")
+        .select("store_key", *WEEK, *figures)
+    )

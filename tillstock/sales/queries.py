@@ -27,6 +27,12 @@ def store_weekly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return profit.store_weekly_trend(tables.sales, tables.calendar)
 
 
+def store_profit_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each store's change in weekly profit, explained by volume, prices, costs and range."""
+    tables = Warehouse(spark, data_dir)
+    return profit.store_profit_bridge(tables.sales, tables.calendar)
+
+
 def store_management_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Margin, stock-outs, low stock and waste per store, ranked by time out of stock."""
     tables = Warehouse(spark, data_dir)

@@ -16,7 +16,7 @@ from tillstock.functions.measures import (
 )
 from tillstock.operators.joins import as_of_join
 from tillstock.operators.periods import on_listed_dates
-from tillstock.operators.shelf_days import shelf_history, stock_days
+from tillstock.operators.shelf_days import same_shelf, shelf_days, shelf_history, stock_days
 from tillstock.operators.week_grid import WeekGrid
 from tillstock.schemas import FACT_KEY, SHELF
 from tillstock.sources.warehouse import dated_through
@@ -107,3 +107,36 @@ def dead_stock(
             exact(on_hand * F.col("list_price"), PRODUCT_PLACES).alias("list_value"),
         )
     )
+
+
+def phantom_stock(
+    sales: DataFrame, inventory: DataFrame, run_date: date, limit: float
+) -> DataFrame:
+    """Shelves with stock on the books whose silence has a ``chance`` below the limit.
+
+    Only *stocked days* are evidence: those with a count above 0 on which the store sold anything.
+    The chance is that of no sale on all such days since the last, at the shelf's own rate.
+    """
+    purchases = sales.dropna(subset=SHELF).where("sales_qty > 0")
+    purchases = dated_through(purchases, "trans_dt", run_date)
+    trading_days = purchases.select("store_key", F.col("trans_dt").alias("cal_dt")).distinct()
+    on_hand, day = F.col("inventory_on_hand_qty"), F.col("cal_dt")
+    has_sold = F.col("line_count") > 0
+    is_stocked, counted_dt = (on_hand > 0) & F.col("is_trading"), F.when(on_hand.isNotNull(), day)
+    chance = F.pow(1 - ratio("selling_days", "stocked_days"), "silent_days")
+    return (
+        shelf_days(purchases, dated_through(inventory, "cal_dt", run_date))
+        .join(trading_days.withColumn("is_trading", F.lit(True)), ["store_key", "cal_dt"], "left")
+        .withColumn("last_sale_dt", F.max(F.when(has_sold, day)).over(same_shelf()))
+        .groupBy(*SHELF)
+        .agg(
+            F.max(counted_dt).alias("stock_dt"),
+            F.max_by(on_hand, counted_dt).alias("inventory_on_hand_qty"),
+            F.max("last_sale_dt").alias("last_sale_dt"),
+            F.count_if(is_stocked).alias("stocked_days"),
+            F.count_if(is_stocked & has_sold).alias("selling_days"),
+            F.count_if(is_stocked & (day > F.col("last_sale_dt"))).alias("silent_days"),
+        )
+        .withColumn("chance", chance)
+        .where((F.least(on_hand, "selling_days", "silent_days") > 0) & (F.col("chance") < limit))
+    )

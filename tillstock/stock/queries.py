@@ -52,6 +52,14 @@ def dead_stock(
     return levels.dead_stock(tables.sales, tables.inventory, tables.products, run_date, idle_days)
 
 
+def phantom_stock(
+    spark: SparkSession, data_dir: str, run_date: date = RUN_DATE, limit: float = 0.001
+) -> DataFrame:
+    """Shelves whose books show stock although they have gone improbably long without a sale."""
+    tables = Warehouse(spark, data_dir)
+    return levels.phantom_stock(tables.sales, tables.inventory, run_date, limit)
+
+
 def turnover_and_waste(spark: SparkSession, data_dir: str) -> DataFrame:
     """Days of stock cover and the waste rate per store, category and month."""
     tables = Warehouse(spark, data_dir)

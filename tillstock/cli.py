@@ -7,28 +7,27 @@ from collections.abc import Callable, Sequence
 from datetime import date, datetime, timezone
 from zoneinfo import ZoneInfo
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tillstock.catalog import Query, named_queries
-from tillstock.fact.as_coded import weekly_fact_as_coded
-from tillstock.fact.weekly import weekly_fact
 from tillstock.landing import arrivals, audit
 from tillstock.landing.folder import NIGHTLY_TABLES, feed_files, list_objects, read_lines
-from tillstock.plans import publish
+from tillstock.plans import publish, published
 from tillstock.plans.catch_up import catch_up_on_folder
 from tillstock.plans.incremental import IncrementalFact
 from tillstock.plans.merges import CurrentInventory, ProductDimension
-from tillstock.plans.nightly import STEPS, MissingFilesError, Night
+from tillstock.plans.nightly import STEPS, TABLE_PREFIX, DeliveredNight, MissingFilesError, Night
 from tillstock.plans.unload import unload, unload_report
-from tillstock.quality.checks import screen_sales, split_sales
+from tillstock.quality.checks import screen_inventory, screen_sales, split_screened
 from tillstock.session import session_builder
-from tillstock.sources.dated import FactOutput
+from tillstock.sources.compaction import MAX_FILE_ROWS
+from tillstock.sources.dated import FactOutput, stamp
+from tillstock.sources.stored_table import tables_under
 from tillstock.sources.warehouse import Warehouse
 from tillstock.streaming.aggregates import RollingRevenue, StockPosition
 from tillstock.streaming.lines import LowStockAlerts, SalesDedup
 from tillstock.streaming.weekly import WeeklyFact, WeeklySales
 
-LAYOUTS = {"one-row": weekly_fact, "as-coded": weekly_fact_as_coded}
 WEEKLY_STREAMS = {"weekly-fact": WeeklyFact, "weekly-sales": WeeklySales}
 OTHER_STREAMS = {
     "stock-position": StockPosition,
@@ -63,14 +62,17 @@ def _folder_of_this_check(parent: str) -> str:
     return f"{parent}/checked_at={datetime.now(timezone.utc):%Y%m%dT%H%M%S.%f}"
 
 
+def _show_or_write(result: DataFrame, output: str | None) -> None:
+    if output:
+        result.write.parquet(output)
+    else:
+        result.show(truncate=False)
+
+
 def _query(spark: SparkSession, args: Namespace) -> None:
     """Run a named query, and show its first rows or write all of them as Parquet."""
     query = named_queries()[args.name]
-    result = query(spark, args.warehouse, **_settings(query, args.set))
-    if args.output:
-        result.write.parquet(args.output)
-    else:
-        result.show(truncate=False)
+    _show_or_write(query(spark, args.warehouse, **_settings(query, args.set)), args.output)
 
 
 def _unload(spark: SparkSession, args: Namespace) -> None:
@@ -86,14 +88,18 @@ def _check_arrivals(spark: SparkSession, args: Namespace) -> None:
     arrivals.hand_over(status, args.landing, _folder_of_this_check(args.outbox))
     tonight = status.where(status.check_dt == args.run_date).first()
     if not tonight.ready:
-        raise MissingFilesError(f"Missing or late in {args.landing}: {tonight.missing_files}")
+        late = tonight.missing_files.split(",")
+        raise MissingFilesError(f"{args.landing} at the deadline", late)
 
 
 def _audit_landing(spark: SparkSession, args: Namespace) -> None:
-    """Check the structure of the landed sales and inventory files."""
+    """Store the audit of every landed sales and inventory piece, and its misshapen lines."""
     shapes = audit.line_shapes(read_lines(spark, args.landing, feed_files(spark, args.landing)))
-    audit.quarantine_misshapen(shapes, _folder_of_this_check(args.quarantine))
-    audit.piece_audit(shapes).orderBy("sound", "file_name").show(truncate=False)
+    folder = _folder_of_this_check(args.quarantine)
+    audit.quarantine_misshapen(shapes, f"{folder}/lines")
+    audit.piece_audit(shapes).write.parquet(f"{folder}/pieces")
+    spark.read.parquet(f"{folder}/pieces").groupBy("sound").count().show()
+    print("Stored in", folder)
 
 
 def _build_fact(spark: SparkSession, args: Namespace) -> None:
@@ -101,7 +107,7 @@ def _build_fact(spark: SparkSession, args: Namespace) -> None:
     paths = {table: getattr(args, table) for table in NIGHTLY_TABLES}
     files = publish.LandedFiles(spark, paths, args.own_unload, args.null_text)
     outputs = publish.outputs_under(spark, args.fact_folder, args.dimension_folder)
-    publish.publish_from_files(files, outputs, args.run_date, LAYOUTS[args.layout])
+    publish.publish_from_files(files, outputs, args.run_date, publish.LAYOUTS[args.layout].build)
 
 
 def _publish_fact(spark: SparkSession, args: Namespace) -> None:
@@ -121,9 +127,20 @@ def _backfill(spark: SparkSession, args: Namespace) -> None:
 
 def _nightly(spark: SparkSession, args: Namespace) -> None:
     """Run a whole night, or finish one that stopped."""
-    warehouse = Warehouse(spark, args.warehouse)
-    night = Night(warehouse, args.landing, args.output, args.run_date, args.table_prefix)
-    night.run(args.stop_after)
+    settings = args.landing, args.output, args.run_date, args.layout, args.table_prefix
+    Night(Warehouse(spark, args.warehouse), *settings).run(args.stop_after)
+
+
+def _run_delivered(spark: SparkSession, args: Namespace) -> None:
+    """Check, publish and register a night of delivered files, or finish one that stopped."""
+    settings = args.landing, args.output, args.run_date, args.layout, args.table_prefix
+    DeliveredNight(spark, *settings).run(args.stop_after)
+
+
+def _compare_runs(spark: SparkSession, args: Namespace) -> None:
+    """List the fact keys that were added, changed or removed between two published runs."""
+    output = FactOutput(spark, args.fact_folder)
+    _show_or_write(published.run_changes(output, stamp(args.old), stamp(args.new)), args.output)
 
 
 def _catch_up(spark: SparkSession, args: Namespace) -> None:
@@ -137,13 +154,13 @@ def _catch_up(spark: SparkSession, args: Namespace) -> None:
 def _refresh_fact(spark: SparkSession, args: Namespace) -> None:
     """Merge the rows loaded since the last refresh into a stored weekly fact."""
     tables = Warehouse(spark, args.warehouse)
-    fact = IncrementalFact(spark, args.folder, tables.calendar)
+    fact = IncrementalFact(spark, args.folder, tables.calendar, args.buckets)
     fact.load_until(tables.sales, tables.inventory, args.loaded_before)
 
 
 def _merge_inventory(spark: SparkSession, args: Namespace) -> None:
     """Merge a Parquet delivery of stock rows into the current inventory."""
-    CurrentInventory(spark, args.folder).merge(spark.read.parquet(args.delivery))
+    CurrentInventory(spark, args.folder, args.buckets).merge(spark.read.parquet(args.delivery))
 
 
 def _merge_products(spark: SparkSession, args: Namespace) -> None:
@@ -155,21 +172,45 @@ def _screen_sales(spark: SparkSession, args: Namespace) -> None:
     """Split the sales into a clean table and a quarantine."""
     tables = Warehouse(spark, args.warehouse)
     screened = screen_sales(tables.sales, tables.calendar, tables.stores, tables.products)
-    split_sales(screened, args.folder).groupBy("reasons").count().show()
+    split_screened(screened, args.folder).groupBy("reasons").count().show()
+
+
+def _screen_inventory(spark: SparkSession, args: Namespace) -> None:
+    """Split the stock rows into a clean table and a quarantine."""
+    tables = Warehouse(spark, args.warehouse)
+    screened = screen_inventory(tables.inventory, tables.calendar, tables.stores, tables.products)
+    split_screened(screened, args.folder).groupBy("reasons").count().show()
+
+
+def _compact(spark: SparkSession, args: Namespace) -> None:
+    """Merge the small files of a stopped merge or stream job's tables, changing no row."""
+    for path, table in tables_under(spark, args.folder).items():
+        print(f"{path}: {len(table.compact(args.max_file_rows))} partitions rewritten")
+
+
+def _list_superseded(spark: SparkSession, args: Namespace) -> None:
+    """Print the folders that a stopped job's tables no longer use, for a retention policy."""
+    for table in tables_under(spark, args.folder).values():
+        for folder in table.unused_folders():
+            print(folder)
 
 
 def _stream(spark: SparkSession, args: Namespace) -> None:
     """Start or resume a streaming job over folders of arriving Parquet files."""
+    layout = {"buckets": args.buckets} if args.buckets else {}
+    if layout and OTHER_STREAMS.get(args.name) is RollingRevenue:
+        raise UsageError(f"{args.name} has one row per store and day, and takes no --buckets")
     if args.name in OTHER_STREAMS:
-        job = OTHER_STREAMS[args.name](spark, args.folder)
+        job = OTHER_STREAMS[args.name](spark, args.folder, **layout)
     elif args.calendar:
-        job = WEEKLY_STREAMS[args.name](spark, args.folder, spark.read.parquet(args.calendar))
+        calendar = spark.read.parquet(args.calendar)
+        job = WEEKLY_STREAMS[args.name](spark, args.folder, calendar, **layout)
     else:
         raise UsageError(f"{args.name} needs --calendar")
     folders = {feed: getattr(args, feed) for feed in job.feeds}
     if not all(folders.values()):
         raise UsageError(f"{args.name} needs {' and '.join(f'--{feed}' for feed in folders)}")
-    job.start(folders, args.every, args.files_per_batch).awaitTermination()
+    job.start(folders, args.every, args.files_per_batch, args.retire).awaitTermination()
 
 
 def _parser() -> ArgumentParser:
@@ -192,9 +233,13 @@ def _parser() -> ArgumentParser:
     options.add_argument("--set", action="append", default=[], metavar="PARAMETER=VALUE")
     options.add_argument("--output", metavar="PATH", help="a folder that does not exist yet")
 
-    options = command("nightly", _nightly, "warehouse", "landing", "output", dated=True)
-    options.add_argument("--table-prefix", default=Night.table_prefix)
-    options.add_argument("--stop-after", choices=STEPS, default=STEPS[-1])
+    for options in (
+        command("nightly", _nightly, "warehouse", "landing", "output", dated=True),
+        command("run-delivered", _run_delivered, "landing", "output", dated=True),
+    ):
+        options.add_argument("--layout", choices=publish.LAYOUTS, default="one-row")
+        options.add_argument("--table-prefix", default=TABLE_PREFIX)
+        options.add_argument("--stop-after", choices=STEPS, default=STEPS[-1])
 
     command("unload", _unload, "warehouse", "landing", dated=True)
     options = command("check-arrivals", _check_arrivals, "landing", "outbox", dated=True)
@@ -203,7 +248,7 @@ def _parser() -> ArgumentParser:
 
     folders = ("fact-folder", "dimension-folder")
     options = command("build-fact", _build_fact, *NIGHTLY_TABLES, *folders, dated=True)
-    options.add_argument("--layout", choices=LAYOUTS, default="one-row")
+    options.add_argument("--layout", choices=publish.LAYOUTS, default="one-row")
     options.add_argument("--own-unload", action="store_true", help="the files come from 'unload'")
     options.add_argument("--null-text", default="", help="how the files spell null")
 
@@ -211,19 +256,30 @@ def _parser() -> ArgumentParser:
     command("publish-fact", _publish_fact, *inputs, "fact-folder", dated=True)
     options = command("backfill", _backfill, "warehouse", *folders)
     options.add_argument("--run-dates", type=date.fromisoformat, nargs="+", required=True)
-    options.add_argument("--table-prefix", default=Night.table_prefix)
+    options.add_argument("--table-prefix", default=TABLE_PREFIX)
     command("catch-up", _catch_up, "landing", "warehouse", "fact-folder")
+    options = command("compare-runs", _compare_runs, "fact-folder")
+    for run in ("old", "new"):
+        options.add_argument(f"--{run}", type=date.fromisoformat, required=True, metavar="DATE")
+    options.add_argument("--output", metavar="PATH", help="a folder that does not exist yet")
 
+    buckets = {"type": int, "help": "parts into which a new table splits its shelves"}
     options = command("refresh-fact", _refresh_fact, "warehouse", "folder")
+    options.add_argument("--buckets", default=1, **buckets)
     options.add_argument(
         "--loaded-before",
         type=datetime.fromisoformat,
         required=True,
         help="a moment up to which the warehouse has finished loading",
     )
-    command("merge-inventory", _merge_inventory, "delivery", "folder")
+    options = command("merge-inventory", _merge_inventory, "delivery", "folder")
+    options.add_argument("--buckets", default=1, **buckets)
     command("merge-products", _merge_products, "delivery", "folder")
     command("screen-sales", _screen_sales, "warehouse", "folder")
+    command("screen-inventory", _screen_inventory, "warehouse", "folder")
+    options = command("compact", _compact, "folder")
+    options.add_argument("--max-file-rows", type=int, default=MAX_FILE_ROWS)
+    command("list-superseded", _list_superseded, "folder")
 
     options = command("stream", _stream, "folder")
     options.add_argument("name", choices=[*WEEKLY_STREAMS, *OTHER_STREAMS])
@@ -231,6 +287,8 @@ def _parser() -> ArgumentParser:
         options.add_argument(f"--{path}", metavar="PATH")
     options.add_argument("--every", help="such as '5 minutes'; without it, catch up and stop")
     options.add_argument("--files-per-batch", type=int)
+    options.add_argument("--buckets", **buckets)
+    options.add_argument("--retire", action="store_true", help="delete what this run supersedes")
     return parser
 
 
@@ -243,7 +301,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
         return 0
     try:
         args.run(session_builder(args.job_name).getOrCreate(), args)
-    except (MissingFilesError, UsageError) as error:
+    except (FileNotFoundError, MissingFilesError, UsageError) as error:
         print(error, file=sys.stderr)
         return 1
     return 0

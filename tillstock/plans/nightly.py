@@ -1,95 +1,131 @@
-"""A whole night under one run date: unload, check, publish and register.
+"""A whole night under one run date: from five files in the landing folder to queryable tables.
 
 Every step replaces its own output and is noted in a journal when it ends. A night that stopped
 therefore resumes at the step it had not finished, and a finished night starts from the top.
 """
 
 import json
-from dataclasses import dataclass
+from collections.abc import Callable
 from datetime import date
 from functools import partial
 
+from pyspark.sql import SparkSession
+
 from tillstock.landing.folder import missing_files, night_paths
 from tillstock.plans.publish import (
     DIMENSIONS,
-    OUTPUTS,
+    LAYOUTS,
+    DeliveredFiles,
     LandedFiles,
     outputs_under,
     publish_from_files,
 )
 from tillstock.plans.unload import unload
 from tillstock.session import run_together
-from tillstock.sources.dated import DatedOutput, stamp
+from tillstock.sources.dated import stamp
 from tillstock.sources.filesystem import Location
 from tillstock.sources.warehouse import Warehouse
 
 STEPS = ("unload", "fact", "dimensions", "register")
+TABLE_PREFIX = "weekly_"
 
 
 class MissingFilesError(RuntimeError):
-    """Some of a night's files are not in the landing folder."""
-
-
-@dataclass(frozen=True)
-class Night:
-    """One night's run, which publishes to ``fact`` and ``dimensions`` in the output folder."""
-
-    warehouse: Warehouse
-    landing_folder: str
-    output_folder: str
-    run_date: date
-    table_prefix: str = "weekly_"
-
-    @property
-    def tables(self) -> dict[str, str]:
-        """The table that each output is registered as."""
-        return {name: f"{self.table_prefix}{name}" for name in OUTPUTS}
-
-    @property
-    def outputs(self) -> dict[str, DatedOutput]:
-        folder = self.output_folder
-        return outputs_under(self.warehouse.spark, f"{folder}/fact", f"{folder}/dimensions")
+    """Some of a night's files, the ``names``, are not in the landing folder, or were late."""
+
+    def __init__(self, landing_folder: str, names: list[str]):
+        super().__init__(f"Missing in {landing_folder}: {', '.join(names)}")
+        self.names = names
+
+
+class DeliveredNight:
+    """The run of a night whose files someone else has delivered. It leaves them as they are.
+
+    It publishes to ``dimensions`` in the output folder, and to ``fact`` or ``fact_as_coded``,
+    depending on the ``layout``. ``tables`` names the table that each output is registered as.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        landing_folder: str,
+        output_folder: str,
+        run_date: date,
+        layout: str = "one-row",
+        table_prefix: str = TABLE_PREFIX,
+    ):
+        self.spark, self.run_date = spark, run_date
+        self.landing_folder, self.output_folder = landing_folder, output_folder
+        self._layout = LAYOUTS[layout]
+        names = {"fact": self._layout.output_name, **{name: name for name in DIMENSIONS}}
+        self.tables = {output: f"{table_prefix}{name}" for output, name in names.items()}
+        self.outputs = outputs_under(
+            spark, f"{output_folder}/{names['fact']}", f"{output_folder}/dimensions"
+        )
+        self._journal = self._control_file("journal", f"{names['fact']}.txt")
 
     def run(self, stop_after: str = STEPS[-1]) -> None:
         """Do the steps that are still open, up to and including ``stop_after``."""
-        actions = {
-            "unload": lambda: unload(self.warehouse, self.landing_folder, self.run_date),
-            "fact": lambda: self._publish("fact"),
-            "dimensions": lambda: self._publish(*DIMENSIONS),
-            "register": self._register,
-        }
         done = self._journal.read_text().split() if self._journal.exists() else []
         if STEPS[-1] in done:
             done = []
-        for step in STEPS[: STEPS.index(stop_after) + 1]:
-            if step not in done:
-                actions[step]()
+        for step, action in self._actions().items():
+            if step not in done and STEPS.index(step) <= STEPS.index(stop_after):
+                action()
                 done.append(step)
                 self._journal.write_text("\n".join(done))
 
-    @property
-    def _journal(self) -> Location:
-        return self._control_file("journal", "txt")
+    def _actions(self) -> dict[str, Callable[[], object]]:
+        return {
+            "fact": partial(self._publish, "fact"),
+            "dimensions": partial(self._publish, *DIMENSIONS),
+            "register": self._register,
+        }
+
+    def _files(self) -> LandedFiles:
+        return DeliveredFiles(self.spark, night_paths(self.landing_folder, stamp(self.run_date)))
 
     def _control_file(self, kind: str, ending: str) -> Location:
-        path = f"{self.output_folder}/{kind}/{stamp(self.run_date)}.{ending}"
-        return Location(self.warehouse.spark, path)
+        return Location(self.spark, f"{self.output_folder}/{kind}/{stamp(self.run_date)}.{ending}")
 
     def _require_files(self) -> None:
-        """Leave a notice and give up if a file is missing; the next start then unloads anew."""
-        missing = missing_files(self.warehouse.spark, self.landing_folder, stamp(self.run_date))
+        """Leave a notice and give up if a file is missing; the next start then begins anew."""
+        missing = missing_files(self.spark, self.landing_folder, stamp(self.run_date))
         if missing:
             notice = {"check_dt": str(self.run_date), "missing_files": ",".join(missing)}
             self._control_file("notices", "json").write_text(json.dumps(notice))
             self._journal.write_text("")
-            raise MissingFilesError(f"Missing in {self.landing_folder}: {', '.join(missing)}")
+            raise MissingFilesError(self.landing_folder, missing)
 
     def _publish(self, *names: str) -> None:
         self._require_files()
-        paths = night_paths(self.landing_folder, stamp(self.run_date))
-        files = LandedFiles(self.warehouse.spark, paths, own_unload=True)
-        publish_from_files(files, {name: self.outputs[name] for name in names}, self.run_date)
+        outputs = {name: self.outputs[name] for name in names}
+        publish_from_files(self._files(), outputs, self.run_date, self._layout.build)
 
     def _register(self) -> None:
-        actions = [partial(self.outputs[name].register, self.tables[name]) for name in OUTPUTS]
-        run_together(self.warehouse.spark, actions)
+        actions = [partial(self.outputs[name].register, self.tables[name]) for name in self.tables]
+        run_together(self.spark, actions)
+
+
+class Night(DeliveredNight):
+    """The run of a night that first unloads its five files from the warehouse."""
+
+    def __init__(
+        self,
+        warehouse: Warehouse,
+        landing_folder: str,
+        output_folder: str,
+        run_date: date,
+        layout: str = "one-row",
+        table_prefix: str = TABLE_PREFIX,
+    ):
+        folders = landing_folder, output_folder
+        super().__init__(warehouse.spark, *folders, run_date, layout, table_prefix)
+        self.warehouse = warehouse
+
+    def _actions(self) -> dict[str, Callable[[], object]]:
+        first = partial(unload, self.warehouse, self.landing_folder, self.run_date)
+        return {"unload": first, **super()._actions()}
+
+    def _files(self) -> LandedFiles:
+        return LandedFiles(self.spark, super()._files().paths, own_unload=True)

@@ -4,26 +4,45 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillstock.fact.as_coded import weekly_fact_as_coded
 from tillstock.fact.as_of import facts_as_of
 from tillstock.fact.metrics import SALES_MEASURES, STOCK_MEASURES
 from tillstock.fact.weekly import weekly_fact
+from tillstock.landing.arrivals import DEADLINE
+from tillstock.landing.folder import read_lines
+from tillstock.landing.records import FEED_COLUMNS, load_records
+from tillstock.operators.periods import at_time
 from tillstock.plans.unload import extract
+from tillstock.quality.checks import screen_sales
 from tillstock.schemas import CALENDAR, INVENTORY, SALES, SHELF, WEEK, ddl, with_text_keys
 from tillstock.session import run_together
 from tillstock.sources.csv_files import as_written, read_csv, typed
 from tillstock.sources.dated import DatedOutput, DimensionOutput, FactOutput, stamp, stamp_of
-from tillstock.sources.warehouse import Warehouse
+from tillstock.sources.warehouse import Warehouse, dated_through
 
 DIMENSIONS = ("store", "product", "calendar")
-OUTPUTS = ("fact", *DIMENSIONS)
 
 # Makes a fact from the sales, the inventory and the calendar.
 FactLayout = Callable[[DataFrame, DataFrame, DataFrame], DataFrame]
 
+
+class Layout(NamedTuple):
+    """A layout of the fact, and the name that keeps its folder and table apart from the other's."""
+
+    output_name: str
+    build: FactLayout
+
+
+LAYOUTS = {
+    "one-row": Layout("fact", weekly_fact),
+    "as-coded": Layout("fact_as_coded", weekly_fact_as_coded),
+}
+
 _FACT_INPUTS = {
     "sales": {name: SALES[name] for name in ("trans_dt", *SHELF, *SALES_MEASURES)},
     "inventory": {name: INVENTORY[name] for name in ("cal_dt", *SHELF, *STOCK_MEASURES)},
@@ -68,6 +87,16 @@ class LandedFiles:
         return typed(self._text(name), with_text_keys(columns))
 
 
+class DeliveredFiles(LandedFiles):
+    """Foreign files whose sales and stock pieces may each have another header, and broken lines."""
+
+    def _typed(self, name: str, columns: Mapping[str, str]) -> DataFrame:
+        if name not in FEED_COLUMNS:
+            return super()._typed(name, columns)
+        folder, _, file = self.paths[name].rpartition("/")
+        return load_records(read_lines(self.spark, folder, [file]), name).select(*columns)
+
+
 def publish_from_files(
     files: LandedFiles,
     outputs: Mapping[str, DatedOutput],
@@ -98,6 +127,22 @@ def publish_from_tables(
     return spark.read.schema(fact.schema).parquet(output.folder(stamp(run_date)))
 
 
+def publish_as_known(
+    warehouse: Warehouse, output: FactOutput, run_date: date, screened: bool = False
+) -> None:
+    """Publish the fact of the rows dated through a day and loaded by that day's deadline.
+
+    If ``screened``, the sales that the quarantine would reject stay out.
+    """
+    in_time = F.col("loaded_at") <= at_time(F.lit(run_date), DEADLINE)
+    sales = dated_through(warehouse.sales, "trans_dt", run_date).where(in_time)
+    inventory = dated_through(warehouse.inventory, "cal_dt", run_date).where(in_time)
+    if screened:
+        dimensions = warehouse.calendar, warehouse.stores, warehouse.products
+        sales = screen_sales(sales, *dimensions).where("reasons = ''")
+    output.write(weekly_fact(sales, inventory, warehouse.calendar), stamp(run_date))
+
+
 def backfill(
     warehouse: Warehouse, outputs: Mapping[str, DatedOutput], run_dates: Sequence[date]
 ) -> None:

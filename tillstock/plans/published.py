@@ -1,22 +1,24 @@
 """Reports over the published outputs, which is all that a dashboard gets to see."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstock.functions.measures import exact_sum
-from tillstock.schemas import WEEK
+from tillstock.schemas import FACT_KEY, WEEK
 from tillstock.sources.dated import DatedOutput
 
-_REPORTED_MEASURES = (
+REPORTED_MEASURES = (
     "total_sales_amt",
     "total_weekly_cost",
     "inventory_on_hand_qty",
     "potential_low_stock_impact",
     "no_stock_impact",
 )
+# Two runs' values of a metric that are no further apart than this count as the same.
+TOLERANCE = 1e-6
 
 
 def totals_by_run(fact_table: DataFrame) -> DataFrame:
@@ -28,23 +30,60 @@ def totals_by_run(fact_table: DataFrame) -> DataFrame:
     )
 
 
-def run_summary(spark: SparkSession, tables: Mapping[str, str], run: str) -> DataFrame:
-    """The rows of one run in each registered table, and the sales amount in the fact."""
-    run_date = F.lit(int(run))
+def run_summary(
+    spark: SparkSession,
+    tables: Mapping[str, str],
+    run: str,
+    measures: Sequence[str] = ("total_sales_amt",),
+) -> DataFrame:
+    """The rows of one run in each registered table, and the sums of some measures in the facts."""
+    run_date, nothing = F.lit(int(run)), F.lit(None).cast("double")
 
     def measure(output: str) -> DataFrame:
-        amount = exact_sum("total_sales_amt") if output == "fact" else F.lit(None).cast("double")
+        is_fact = output.startswith("fact")
         rows = spark.table(tables[output]).where(F.col("date") == run_date)
         return rows.select(
             F.lit(output).alias("output_name"),
             run_date.alias("run_date"),
             F.count("*").alias("row_count"),
-            amount.alias("total_sales_amt"),
+            *((exact_sum(name) if is_fact else nothing).alias(name) for name in measures),
         )
 
     return reduce(DataFrame.unionByName, map(measure, tables))
 
 
+def run_changes(output: DatedOutput, old_run: str, new_run: str) -> DataFrame:
+    """The keys of the one-row fact that were added, changed or removed between two published runs.
+
+    ``changed_columns`` names a changed key's differing metrics. Null keys match each other, and a
+    run that was never published is an error.
+    """
+    old, new = (output.read(run).drop("run_date") for run in (old_run, new_run))
+    metrics = [name for name in new.columns if name not in FACT_KEY]
+    before, after = F.col("old"), F.col("new")
+
+    def packed(fact: DataFrame, side: str) -> DataFrame:
+        return fact.select(F.struct(*FACT_KEY).alias("key"), F.struct(*metrics).alias(side))
+
+    def if_different(name: str) -> Column:
+        apart = F.abs(before[name] - after[name]) > TOLERANCE
+        return F.when(apart | (before[name].isNull() != after[name].isNull()), name)
+
+    kind = F.when(before.isNull(), "added").when(after.isNull(), "removed").otherwise("changed")
+    changed = F.when(kind == "changed", F.concat_ws(",", *map(if_different, metrics))).otherwise("")
+    shown = [
+        F.col(side)[name].alias(f"{side}_{name}")
+        for name in ("total_sales_amt", "inventory_on_hand_qty")
+        for side in ("old", "new")
+    ]
+    return (
+        packed(old, "old")
+        .join(packed(new, "new"), "key", "full")
+        .select("key.*", kind.alias("change_kind"), changed.alias("changed_columns"), *shown)
+        .where("change_kind != 'changed' OR changed_columns != ''")
+    )
+
+
 def newest_complete_run(outputs: Mapping[str, DatedOutput]) -> str:
     """The latest run that all the outputs have, so a night still being written is passed over."""
     if runs := set.intersection(*(set(output.runs()) for output in outputs.values())):
@@ -67,7 +106,7 @@ def region_category_report(outputs: Mapping[str, DatedOutput]) -> DataFrame:
         .groupBy(*WEEK, "region_name", "category_name")
         .agg(
             F.count("*").alias("fact_rows"),
-            *(exact_sum(name).alias(name) for name in _REPORTED_MEASURES),
+            *(exact_sum(name).alias(name) for name in REPORTED_MEASURES),
             F.sum("no_stock_instances").alias("no_stock_instances"),
         )
     )

@@ -1,7 +1,8 @@
 """Trial runs of the batch jobs: each runs in a scratch folder and returns what it stored."""
 
 from collections.abc import Mapping, Sequence
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
+from functools import partial, reduce
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,28 +11,37 @@ from pyspark.sql import functions as F
 from tillstock.defaults import LOAD_CUTOFFS, RUN_DATE
 from tillstock.fact import as_coded
 from tillstock.functions.measures import with_doubles
-from tillstock.landing.folder import night_paths
+from tillstock.landing.folder import file_name, night_paths, write_lines
+from tillstock.landing.records import FEED_COLUMNS
 from tillstock.plans import published
+from tillstock.plans.archive import SalesArchive
 from tillstock.plans.catch_up import catch_up, nightly_facts
 from tillstock.plans.incremental import IncrementalFact
 from tillstock.plans.merges import CurrentInventory, ProductDimension
-from tillstock.plans.nightly import Night
+from tillstock.plans.nightly import DeliveredNight, MissingFilesError, Night
 from tillstock.plans.publish import (
+    DIMENSIONS,
+    LAYOUTS,
     LandedFiles,
     backfill,
     outputs_under,
+    publish_as_known,
     publish_from_files,
     publish_from_tables,
 )
 from tillstock.plans.unload import extract, unload, unload_report
 from tillstock.schemas import FACT_KEY, INVENTORY, SALES
-from tillstock.sources.csv_files import as_written, read_csv, typed
+from tillstock.session import run_together
+from tillstock.sources.compaction import MAX_FILE_ROWS
+from tillstock.sources.csv_files import as_written, read_csv, typed, write_csv
 from tillstock.sources.dated import DimensionOutput, FactOutput, stamp
 from tillstock.sources.scratch import scratch_folder
 from tillstock.sources.warehouse import Warehouse, load_batches
 
 _END_OF_NOVEMBER = date(2020, 11, 30)
 _END_OF_YEAR = date(2020, 12, 31)
+_DELIVERED_NIGHTS = tuple(date(2020, 9, day) for day in range(13, 17))
+_FORTNIGHTS = tuple(datetime(2020, 10, 1) + timedelta(14 * number) for number in range(9))
 
 
 def warehouse_unload(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
@@ -140,6 +150,80 @@ def nightly_run(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -
     return published.run_summary(spark, night.tables, stamp(run_date))
 
 
+def _restore_landing(tables: Warehouse, landing: str, nights: Sequence[str]) -> None:
+    """Lay out the nights' recorded feed files unchanged, each night with its three dimensions."""
+    lines = tables.landing_lines
+    feeds = [file_name(feed, night) for feed in FEED_COLUMNS for night in nights]
+    recorded = lines.select("file_name").where(F.col("file_name").isin(feeds)).distinct().collect()
+    writes = [partial(write_lines, lines, landing, name) for (name,) in recorded]
+    writes += [
+        partial(write_csv, extract(tables, name), night_paths(landing, night)[name])
+        for name in DIMENSIONS
+        for night in nights
+    ]
+    run_together(tables.spark, writes)
+
+
+def delivered_files_run(
+    spark: SparkSession, data_dir: str, run_dates: Sequence[date] = _DELIVERED_NIGHTS
+) -> DataFrame:
+    """Run nights from delivered files in both layouts, and measure the tables or name the gaps."""
+    folder, prefix = scratch_folder(spark, "delivered"), f"delivered_{uuid4().hex}_"
+    folders = f"{folder}/landing", f"{folder}/published"
+    _restore_landing(Warehouse(spark, data_dir), folders[0], list(map(stamp, run_dates)))
+
+    def run(run_date: date, stop_after: str) -> list[str]:
+        try:
+            for layout in LAYOUTS:
+                DeliveredNight(spark, *folders, run_date, layout, prefix).run(stop_after)
+        except MissingFilesError as gap:
+            return gap.names
+        return []
+
+    def finish(run_date: date) -> DataFrame:
+        if missing := run(run_date, "register"):
+            notice = map(F.lit, (int(stamp(run_date)), "none", ",".join(missing)))
+            return spark.range(1).select(*notice).toDF("run_date", "output_name", "missing_files")
+        outputs = [*(layout.output_name for layout in LAYOUTS.values()), *DIMENSIONS]
+        tables = {name: f"{prefix}{name}" for name in outputs}
+        return published.run_summary(spark, tables, stamp(run_date), published.REPORTED_MEASURES)
+
+    # Nights are published side by side, but only one at a time may create or alter the tables.
+    run_together(spark, [partial(run, run_date, "dimensions") for run_date in run_dates])
+    figures = ", ".join(f"{name} double" for name in published.REPORTED_MEASURES)
+    columns = f"run_date int, output_name string, missing_files string, row_count bigint, {figures}"
+    add = partial(DataFrame.unionByName, allowMissingColumns=True)
+    return reduce(add, map(finish, run_dates), spark.createDataFrame([], columns).limit(0))
+
+
+def published_run_changes(
+    spark: SparkSession, data_dir: str, old_date: date = _END_OF_YEAR, new_date: date = RUN_DATE
+) -> DataFrame:
+    """Publish two runs, the later without rejected sales, and list the keys that differ."""
+    tables, output = Warehouse(spark, data_dir), FactOutput(spark, scratch_folder(spark, "fact"))
+    runs = {old_date: False, new_date: True}
+    run_together(spark, [partial(publish_as_known, tables, output, *run) for run in runs.items()])
+    return published.run_changes(output, stamp(old_date), stamp(new_date))
+
+
+def stored_table_compaction(
+    spark: SparkSession,
+    data_dir: str,
+    max_file_rows: int = MAX_FILE_ROWS,
+    compact_every: int = 5,
+    cutoffs: Sequence[datetime] = _FORTNIGHTS,
+) -> DataFrame:
+    """Append the sales batch by batch, compacting now and then, and count each week's files."""
+    tables = Warehouse(spark, data_dir)
+    archive = SalesArchive(spark, scratch_folder(spark, "archive"), tables.calendar)
+    for batch, sales in enumerate(load_batches(tables.sales, cutoffs), start=1):
+        archive.append(sales, batch)
+        if batch % compact_every == 0:
+            archive.table.compact(max_file_rows)
+            archive.table.retire()
+    return archive.contents()
+
+
 def published_fact_report(
     spark: SparkSession, data_dir: str, run_dates: Sequence[date] = (_END_OF_YEAR, RUN_DATE)
 ) -> DataFrame:

@@ -59,6 +59,8 @@ def frame(spark):
 @pytest.fixture(scope="session")
 def data_root():
     """The folder that holds the sample warehouses ``sf0.001``, ``sf0.01`` and ``sf0.1``."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("This test needs the sample warehouses; name their folder in TEST_DATA_DIR.")
     return Path(os.environ["TEST_DATA_DIR"])
 
 

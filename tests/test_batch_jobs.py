@@ -1,20 +1,24 @@
 """Batch jobs that are stopped, repeated or fed out of order end with the same result."""
 
 import json
+import shutil
 from datetime import date, datetime
 
+import pyarrow.compute as pc
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tests.comparison import assert_as_defined, assert_same_rows
+from tests.comparison import assert_as_defined, assert_same_rows, bag, connect
 from tillstock.defaults import LOAD_CUTOFFS, RUN_DATE
-from tillstock.plans import published
+from tillstock.definitions import definition
+from tillstock.plans import published, queries
 from tillstock.plans.catch_up import catch_up
 from tillstock.plans.incremental import IncrementalFact
 from tillstock.plans.merges import CurrentInventory, ProductDimension
 from tillstock.plans.nightly import MissingFilesError, Night
-from tillstock.plans.publish import backfill, outputs_under
-from tillstock.quality.checks import screen_sales, split_sales
+from tillstock.plans.publish import backfill, outputs_under, publish_as_known
+from tillstock.quality.checks import screen_inventory, screen_sales, split_screened
 from tillstock.sources.dated import DimensionOutput, FactOutput, stamp
 from tillstock.sources.stored_table import StoredTable
 from tillstock.sources.warehouse import load_batches
@@ -111,9 +115,53 @@ def test_product_copies_merge_in_any_order_and_any_number_of_times(spark, hostil
     assert_as_defined(dimension, "product_dim_merge", hostile.folder)
 
 
-def test_clean_and_rejected_sales_are_the_input_also_after_a_rerun(spark, hostile, tmp_path):
-    screened = screen_sales(hostile.sales, hostile.calendar, hostile.stores, hostile.products)
+@pytest.mark.parametrize(
+    ("feed", "screen"), [("sales", screen_sales), ("inventory", screen_inventory)]
+)
+def test_clean_and_rejected_rows_are_the_input_also_after_a_rerun(
+    spark, hostile, tmp_path, feed, screen
+):
+    rows, clean = getattr(hostile, feed), str(tmp_path / "verdict=clean")
+    screened = screen(rows, hostile.calendar, hostile.stores, hostile.products)
     for _ in range(2):
-        rejected = split_sales(screened, str(tmp_path))
-    clean = spark.read.parquet(str(tmp_path / "clean"))
-    assert_same_rows(clean.unionByName(rejected.drop("reasons")), hostile.sales)
+        rejected = split_screened(screened, str(tmp_path))
+    assert_same_rows(spark.read.parquet(clean).unionByName(rejected).drop("reasons"), rows)
+    assert split_screened(screened.where("reasons = ''"), str(tmp_path)).isEmpty()
+
+
+def test_runs_compare_alike_in_reverse_and_an_unpublished_one_is_an_error(spark, hostile, tmp_path):
+    output = FactOutput(spark, str(tmp_path))
+    publish_as_known(hostile, output, date(2020, 12, 31))
+    publish_as_known(hostile, output, RUN_DATE, screened=True)
+    forth = published.run_changes(output, "20201231", "20210201")
+    back = published.run_changes(output, "20210201", "20201231")
+    swapped = back.replace({"added": "removed", "removed": "added"}, subset="change_kind")
+    same = forth.columns[:6]
+    assert bag(forth, *same, "old_total_sales_amt") == bag(swapped, *same, "new_total_sales_amt")
+    assert set(bag(forth, "change_kind")) == {("added",), ("changed",), ("removed",)}
+    with pytest.raises(FileNotFoundError, match="20210101"):
+        published.run_changes(output, "20210101", "20210201")
+
+
+def test_delivered_files_give_both_facts_of_their_records(spark, hostile_dir, tmp_path):
+    folder = str(shutil.copytree(hostile_dir, tmp_path / "warehouse"))
+    # The piece that lacks a first line is left out, as no file can be like that.
+    lines = pq.read_table(f"{hostile_dir}/landing_lines.parquet").filter(pc.field("piece_id") != 1)
+    pq.write_table(lines, f"{folder}/landing_lines.parquet")
+    result = queries.delivered_files_run(spark, folder, [date(2020, 11, 18), date(2020, 11, 19)])
+    found = {row.output_name: row for row in result.collect()}
+
+    assert found.pop("none") == (20201119, "none", "inventory_20201119.csv", *[None] * 6)
+    with connect(folder) as connection:
+        for name, table in {"sales": "pos_sales", "inventory": "store_inventory"}.items():
+            loaded = connection.sql(definition(f"load_{name}_files")).to_arrow_table()
+            tonight = loaded.filter(pc.field("file_name") == f"{name}_20201118.csv")
+            pq.write_table(tonight, f"{folder}/{table}.parquet")
+    sums = ", ".join(f"sum({name})" for name in published.REPORTED_MEASURES)
+    with connect(folder) as connection:
+        for name in ("fact", "fact_as_coded"):
+            fact = definition(f"weekly_{name}")
+            figures = connection.sql(f"SELECT count(*), {sums} FROM ({fact})")
+            assert found.pop(name)[3:] == pytest.approx(figures.fetchall()[0])
+    for name, table in {"store": "stores", "product": "products"}.items():
+        assert found[name].row_count == pq.read_metadata(f"{folder}/{table}.parquet").num_rows

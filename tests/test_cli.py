@@ -72,13 +72,32 @@ def test_build_fact_keeps_keys_as_text_and_compares_measures_as_numbers(spark, t
     assert copy.read_text().strip() == texts["calendar"]
 
 
-def test_an_unloaded_night_is_audited_and_caught_up_on(hostile_dir, landing, tmp_path):
+def test_an_unloaded_night_is_audited_and_caught_up_on(spark, hostile_dir, landing, tmp_path):
     assert [f"{landing}/{name}" for name in names_in(landing)] == list(
         night_paths(landing, "20201130").values()
     )
     assert run("audit-landing", landing=landing, quarantine=tmp_path / "quarantine") == 0
     assert run("catch-up", landing=landing, warehouse=hostile_dir, fact_folder=tmp_path) == 0
     assert names_in(tmp_path) == ["date=20201130", "quarantine"]
+    (stored_audit,) = tmp_path.glob("quarantine/*/pieces")
+    assert set(bag(spark.read.parquet(str(stored_audit)), "file_name", "sound")) == {
+        ("sales_20201130.csv", True),
+        ("inventory_20201130.csv", True),
+    }
+
+
+def test_delivered_files_are_checked_published_and_registered(spark, landing, tmp_path, capsys):
+    night = {"landing": landing, "output": tmp_path, "layout": "as-coded", "table_prefix": "sent_"}
+    assert run("run-delivered", run_date="2020-12-01", **night) == 1
+    assert "store_20201201.csv" in capsys.readouterr().err
+    assert names_in(tmp_path) == ["journal", "notices"]
+
+    assert run("run-delivered", run_date="2020-11-30", stop_after="fact", **night) == 0
+    fact_files = set(tmp_path.glob("fact_as_coded/date=20201130/*.parquet"))
+    assert run("run-delivered", run_date="2020-11-30", **night) == 0
+    assert fact_files == set(tmp_path.glob("fact*/*/*.parquet"))
+    assert "low_stock_flg" in spark.table("sent_fact_as_coded").columns
+    assert set(bag(spark.table("sent_calendar"), "date")) == {(20201130,)}
 
 
 def test_the_arrival_check_fails_for_a_night_on_which_nothing_landed(spark, tmp_path, capsys):
@@ -106,6 +125,11 @@ def test_facts_are_published_from_tables_and_backfilled(spark, hostile, tmp_path
     assert run("backfill", warehouse=hostile.folder, **past, **folders) == 0
     assert set(bag(spark.table("backfilled_fact"), "date")) == {(20201201,), (20210105,)}
 
+    runs = {"fact_folder": tmp_path / "fact", "old": "2020-12-01"}
+    assert run("compare-runs", new="2021-01-05", output=tmp_path / "changes", **runs) == 0
+    assert ("added",) in bag(spark.read.parquet(str(tmp_path / "changes")), "change_kind")
+    assert run("compare-runs", new="2021-01-06", **runs) == 1
+
 
 def test_nightly_stops_where_it_is_told_to(hostile_dir, tmp_path):
     folders = {"warehouse": hostile_dir, "landing": tmp_path / "landing", "output": tmp_path}
@@ -113,11 +137,14 @@ def test_nightly_stops_where_it_is_told_to(hostile_dir, tmp_path):
     assert names_in(tmp_path) == ["journal", "landing"]
 
 
-def test_stored_tables_are_kept_current(spark, hostile, tmp_path):
+def test_stored_tables_are_kept_current_and_compacted(spark, hostile, tmp_path, capsys):
     fact, counts, products = (str(tmp_path / name) for name in ("fact", "counts", "products"))
     run("refresh-fact", warehouse=hostile.folder, folder=fact, loaded_before="2030-01-01")
-    run("merge-inventory", delivery=hostile.path("store_inventory"), folder=counts)
+    run("merge-inventory", delivery=hostile.path("store_inventory"), folder=counts, buckets=3)
     run("merge-products", delivery=hostile.path("product_snapshots"), folder=products)
+    assert run("compact", folder=fact, max_file_rows=100) == 0
+    assert run("list-superseded", folder=fact) == 0
+    assert f"{fact}/ledger/data/" in capsys.readouterr().out
 
     stored = {
         "weekly_fact": IncrementalFact(spark, fact, hostile.calendar).read().drop("last_batch"),
@@ -128,9 +155,10 @@ def test_stored_tables_are_kept_current(spark, hostile, tmp_path):
         assert_as_defined(rows, name, hostile.folder)
 
 
-def test_screen_sales_writes_both_halves(hostile_dir, tmp_path):
-    assert run("screen-sales", warehouse=hostile_dir, folder=tmp_path) == 0
-    assert names_in(tmp_path) == ["clean", "quarantine"]
+@pytest.mark.parametrize("command", ["screen-sales", "screen-inventory"])
+def test_screening_writes_both_halves(hostile_dir, tmp_path, command):
+    assert run(command, warehouse=hostile_dir, folder=tmp_path) == 0
+    assert names_in(tmp_path) == ["verdict=clean", "verdict=quarantine"]
 
 
 def test_stream_needs_its_feeds_and_then_catches_up(spark, hostile, tmp_path):

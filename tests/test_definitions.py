@@ -1,5 +1,6 @@
 """Every query with an exact result against its SQL definition, on three kinds of warehouse."""
 
+import os
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
@@ -26,6 +27,7 @@ def results(request, spark):
     yield {
         (name, warehouse): pool.submit(run, name, request.getfixturevalue(warehouse))
         for name, warehouse in cases
+        if warehouse != "sample_dir" or "TEST_DATA_DIR" in os.environ
     }
     pool.shutdown(cancel_futures=True)
 
@@ -33,4 +35,5 @@ def results(request, spark):
 @pytest.mark.parametrize("name", sorted(defined_names().intersection(QUERIES)))
 @pytest.mark.parametrize("warehouse", ["hostile_dir", "sample_dir", "empty_dir"])
 def test_query_matches_its_definition(request, results, name, warehouse):
-    assert_as_defined(results[name, warehouse].result(), name, request.getfixturevalue(warehouse))
+    folder = request.getfixturevalue(warehouse)
+    assert_as_defined(results[name, warehouse].result(), name, folder)

@@ -6,17 +6,22 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
-from tests.comparison import bag
+from tests.comparison import assert_as_defined, bag
+from tests.shuffles import shuffled_records
 from tests.tables import calendar_rows, days_from
 from tillstock.catalog import named_queries
 from tillstock.fact import flags, metrics, pairs
 from tillstock.fact.weekly import quantities_sold, weekly_fact
 from tillstock.operators import joins
 from tillstock.operators.partitioning import on_all_cores
+from tillstock.plans.merges import CurrentInventory
 from tillstock.products.baskets import product_pair_affinity
+from tillstock.quality.checks import split_screened
 from tillstock.schemas import CALENDAR, INVENTORY, SALES
 from tillstock.sources.scratch import stage
 from tillstock.sources.warehouse import Warehouse
+from tillstock.streaming.lines import LowStockAlerts, SalesDedup
+from tillstock.streaming.weekly import WeeklyFact, WeeklySales
 
 MONDAY = date(2021, 1, 4)
 HOT_ROWS = 100_000
@@ -51,6 +56,29 @@ def hot_feeds(spark, frame):
     )
 
 
+@pytest.fixture(scope="module")
+def daily_feeds(spark):
+    """Make a sale and a count for each day of some products, a product's days side by side."""
+
+    def make(products, days):
+        day = F.date_add(F.lit(MONDAY), (F.col("id") % days).cast("int"))
+        values = {"prod_key": F.col("id") / days, "trans_dt": day, "cal_dt": day, "loaded_at": day}
+        values |= {"trans_id": F.col("id"), "store_key": 1, "sales_qty": 2}
+        values |= {"inventory_on_hand_qty": 1}
+        rows = spark.range(products * days, numPartitions=2)
+        return {
+            feed: rows.select(*(F.lit(values.get(n)).cast(k).alias(n) for n, k in columns.items()))
+            for feed, columns in {"sales": SALES, "inventory": INVENTORY}.items()
+        }
+
+    return make
+
+
+@pytest.fixture(scope="module")
+def long_calendar(frame):
+    return F.broadcast(frame(calendar_rows(days_from(MONDAY, 140)), CALENDAR))
+
+
 def test_the_fact_reads_each_feed_once_and_only_the_columns_it_needs(spark, sample_dir, plan_of):
     tables = Warehouse(spark, sample_dir)
     plan = plan_of(weekly_fact(tables.sales, tables.inventory, tables.calendar))
@@ -102,6 +130,63 @@ def test_ten_billion_pairs_of_one_day_are_summed_without_being_formed(hot_feeds)
     assert low.first().potential_low_stock_impact == pytest.approx(expected, rel=1e-12)
 
 
+def test_a_busy_shelf_is_compared_in_many_tasks(daily_feeds, hot_feeds, long_calendar, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    many_weeks = pairs.compared_quantities(*daily_feeds(1, 140).values(), long_calendar)
+    assert many_weeks.select(F.spark_partition_id()).distinct().count() > 4
+
+    one_day = pairs.compared_quantities(*hot_feeds).where("prod_key = 0")
+    assert one_day.count() < pairs.BAND_UNITS + 3 * HOT_ROWS / pairs.BAND_UNITS
+
+
+@pytest.mark.parametrize("name", ["potential_low_stock_impact", "weekly_fact_as_coded"])
+def test_the_width_of_the_bands_changes_no_result(spark, hostile_dir, monkeypatch, name):
+    monkeypatch.setattr(pairs, "BAND_UNITS", 2)
+    assert_as_defined(named_queries()[name](spark, hostile_dir), name, hostile_dir)
+
+
+def test_only_closing_candidates_are_shuffled(spark, daily_feeds, long_calendar, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    inventory = daily_feeds(100, 140)["inventory"]
+    closing = metrics.end_of_week_stock(inventory, long_calendar)
+    assert shuffled_records(spark, closing.toArrow) < 0.6 * inventory.count()
+
+
+@pytest.mark.parametrize(
+    "job", [WeeklyFact, WeeklySales, LowStockAlerts, SalesDedup, CurrentInventory]
+)
+def test_a_batch_for_one_shelf_shuffles_no_more_among_many_shelves(
+    spark, daily_feeds, long_calendar, configure, tmp_path, job
+):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+
+    def take_in(table, feeds, batch):
+        if job is CurrentInventory:
+            return table.merge(feeds["inventory"])
+        return table.store(table.changes(*(feeds[name] for name in table.feeds)), batch)
+
+    def cost_among(shelves):
+        calendar = [long_calendar] if job in (WeeklyFact, WeeklySales) else []
+        table = job(spark, str(tmp_path / str(shelves)), *calendar)
+        take_in(table, daily_feeds(shelves, 7), 0)
+        return shuffled_records(spark, lambda: take_in(table, daily_feeds(1, 1), 1))
+
+    assert 0 < cost_among(2000) <= cost_among(2)
+
+
+def test_screened_rows_are_read_once_for_both_halves(spark, tmp_path):
+    reads = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            reads.add(len(batch))
+            yield batch
+
+    screened = spark.range(10).selectExpr("id", "if(id < 3, 'store', '') AS reasons")
+    split_screened(screened.mapInArrow(counted, screened.schema), str(tmp_path))
+    assert reads.value == 10
+
+
 def test_a_receipt_with_every_product_on_it_is_not_paired_up(spark):
     everything = spark.range(HOT_ROWS).selectExpr("0L AS trans_id", "id AS prod_key")
     ordinary = spark.range(8).selectExpr("1 + id DIV 2 AS trans_id", "id % 2 AS prod_key")
@@ -116,6 +201,9 @@ def test_a_lookup_is_broadcast_only_while_it_is_small(spark, configure, monkeypa
     for size in (10, 11):
         joined = spark.range(99).join(joins.broadcast_if_small(spark.range(size)), "id")
         assert ("Broadcast" in plan_of(joined)) == (size == 10)
+    one_long_text = spark.range(1).withColumn("text", F.repeat(F.lit("x"), 999))
+    joined = spark.range(99).join(joins.broadcast_if_small(one_long_text, 1), "id")
+    assert "Broadcast" not in plan_of(joined)
 
 
 def test_a_scan_with_enough_splits_is_not_shuffled(spark, plan_of):

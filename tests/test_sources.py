@@ -14,8 +14,10 @@ from tests.comparison import assert_same_rows, bag
 from tests.hostile import AWKWARD_TEXTS
 from tillstock.functions.parsing import parse_as
 from tillstock.schemas import MEASURE, SALES
+from tillstock.sources import stored_table
 from tillstock.sources.csv_files import as_written, read_csv, typed, write_csv
 from tillstock.sources.dated import DimensionOutput, FactOutput
+from tillstock.sources.filesystem import Location
 from tillstock.sources.scratch import scratch_folder
 from tillstock.sources.stored_table import StoredTable
 
@@ -103,6 +105,24 @@ def test_a_rerun_replaces_its_own_date_and_shows_in_the_table(spark, pairs, tmp_
     assert codecs == {"GZIP"}
 
 
+def test_a_rerun_without_rows_leaves_its_date_empty(spark, pairs, tmp_path):
+    output, runs = FactOutput(spark, str(tmp_path)), ["20210101", "20210102"]
+    rows = pairs((1, 10), (2, 20)).withColumn("run", F.expr("string(20210100 + key)"))
+    output.write_runs(rows, runs)
+    output.write_runs(rows.where("key = 2"), runs)
+    assert output.runs() == runs
+    assert bag(output.read(*runs)) == {(2, 20, 20210102): 1}
+
+
+def test_a_dimension_keeps_its_own_date_columns(spark, pairs, tmp_path):
+    output = DimensionOutput(spark, str(tmp_path), "calendar")
+    output.write(pairs((1, 10)).toDF("date", "run_date"), "20210101")
+    output.register("own_dates")
+    copy, table = output.read("20210101").first(), spark.table("own_dates").first()
+    assert copy.asDict() == {"date": "1", "source_run_date": "10", "run_date": 20210101}
+    assert table.asDict() == {"source_date": "1", "run_date": "10", "date": 20210101}
+
+
 def test_a_run_that_was_cut_off_is_not_published(spark, pairs, tmp_path):
     output = FactOutput(spark, str(tmp_path))
     output.write(pairs((1, 10)), "20210101")
@@ -146,13 +166,62 @@ def test_a_failed_merge_leaves_the_previous_state_readable(spark, pairs, tmp_pat
     table = StoredTable(spark, str(tmp_path))
     table.append(pairs((1, 10)), batch=1)
     with pytest.raises(JOB_FAILURES):
-        table.merge(pairs((2, 20)), failing, batch=2)
+        table.merge(pairs((2, 20)), ["key"], failing, batch=2)
 
     reopened = StoredTable(spark, str(tmp_path))
     assert bag(reopened.read()) == {(1, 10): 1}
     assert reopened.progress == {"batch": 1}
 
 
+def test_a_table_keeps_the_buckets_it_was_first_written_with(spark, tmp_path):
+    shelves = spark.range(99).selectExpr("1 AS store_key", "id AS prod_key")
+    StoredTable(spark, str(tmp_path), buckets=5).upsert(shelves, shelves.columns)
+    reopened = StoredTable(spark, str(tmp_path), buckets=2)
+    assert len(reopened.last_written_partitions()) == 5
+    reopened.upsert(shelves.where("prod_key = 7"), shelves.columns)
+    assert len(reopened.last_written_partitions()) == 1
+    assert_same_rows(reopened.read(), shelves)
+
+
+def test_compaction_leaves_the_fewest_files_and_changes_nothing_else(
+    spark, pairs, tmp_path, monkeypatch
+):
+    table = StoredTable(spark, str(tmp_path), F.col("key"))
+    table.append(pairs((2, 0)), batch=0)
+    for batch in range(1, 4):
+        table.append(pairs((1, batch), (1, batch), (1, 0), (None, batch)), batch=batch)
+    rows, untouched = bag(table.read()), table.read(["2"]).inputFiles()
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(Location, "create_atomically", lambda *_: 1 / 0)
+        table.compact(4)
+    assert bag(StoredTable(spark, str(tmp_path)).read()) == rows
+
+    assert len(table.compact(4)) == 2 and table.compact(4) == []
+    table.retire()
+    sizes = [pq.read_metadata(file).num_rows for file in tmp_path.rglob("*.parquet")]
+    assert sorted(sizes) == [1, 1, 3, 4, 4] and table.unused_folders() == []
+    assert bag(table.read()) == rows and table.read(["2"]).inputFiles() == untouched
+    assert StoredTable(spark, str(tmp_path)).has_batch(3)
+
+
+def test_retiring_spares_what_an_earlier_run_wrote(spark, pairs, tmp_path):
+    StoredTable(spark, str(tmp_path)).append(pairs((1, 10)))
+    table = StoredTable(spark, str(tmp_path))
+    for value in (20, 30):
+        table.overwrite(pairs((1, value)))
+    table.retire()
+    assert bag(spark.read.parquet(*table.unused_folders())) == {(1, 10): 1}
+
+
+def test_many_appends_keep_the_list_of_folders_short(spark, pairs, tmp_path, monkeypatch):
+    monkeypatch.setattr(stored_table, "MAX_FOLDERS", 3)
+    table = StoredTable(spark, str(tmp_path))
+    for batch in range(8):
+        table.append(pairs((batch, 0)), batch=batch)
+        assert len(table.read().inputFiles()) <= 3
+    assert table.read().count() == 8
+
+
 def test_a_second_writer_cannot_overwrite_a_change_it_has_not_seen(spark, pairs, tmp_path):
     first, second = (StoredTable(spark, str(tmp_path)) for _ in range(2))
     first.append(pairs((1, 10)))

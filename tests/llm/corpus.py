@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 
 _LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 
-# Names that the operators use for their own intermediate and result columns.
+# Names that the operators use for their own intermediate and result columns, and a dotted one.
 CLASHING_NAMES = (
     "row kept score count size lines dropped digest text_hash component bucket pool tile label "
-    "ids tokens shard slot n_tokens n_docs tokenizer batch vector cell block rank word spans"
+    "ids tokens shard slot n_tokens n_docs tokenizer batch vector cell block rank word spans a.b"
 ).split()
 
 
@@ -74,4 +74,4 @@ def documents_of(spark: SparkSession, texts: Sequence, ids: Iterable | None = No
 
 
 def with_clashes(rows: DataFrame) -> DataFrame:
-    return rows.withColumns({name: F.lit(name) for name in CLASHING_NAMES})
+    return rows.select("*", *(F.lit(name).alias(name) for name in CLASHING_NAMES))

@@ -78,7 +78,10 @@ def filter_batches(rows: DataFrame, keep: Callable[[pa.RecordBatch], np.ndarray]
     def run(batches):
         return (batch.filter(pa.array(keep(batch))) for batch in _resized(batches, BATCH_BYTES))
 
-    return rows.mapInArrow(run, rows.schema)
+    # Other columns travel under plain names, since a dot in one would be read as a path.
+    names = ("text" if name == "text" else f"_{place}" for place, name in enumerate(rows.columns))
+    plain = rows.toDF(*names)
+    return plain.mapInArrow(run, plain.schema).toDF(*rows.columns)
 
 
 def map_groups(

@@ -7,7 +7,7 @@ the context, and a word takes its share of the symbol by its exact count:
     P(word | context) = P(class | context) * P(symbol | class, context) * P(word | symbol)
 
 Each word's count is smoothed by ``SMOOTHING``, and each shared symbol keeps that much for unknown
-words. Training is iterative parameter mixing (McDonald et al., 2010): in each round, tasks run
+words. Training is iterative parameter mixing (McDonald et al., 2010): in each turn, tasks run
 gradient steps on their share of the documents, and Spark averages their changes row by row.
 
 The vocabulary grows with the corpus, and stays a table. Only words with a share of at least
@@ -139,10 +139,10 @@ def train_language_model(
     width: int = 32,
     hash_bits: int = 15,
     templates: Templates = TEMPLATES,
-    rounds: int = 2,
+    turns: int = 2,
     common_words: int = COMMON_WORDS,
 ) -> LanguageModel:
-    """Count and learn from every row once, in ``rounds`` shares. With no rows, no word is known.
+    """Count and learn from every row once, in ``turns`` shares. With no rows, no word is known.
 
     The model has ``width`` squared symbols, and ``2 ** hash_bits`` rows of weights per template.
     """
@@ -159,9 +159,9 @@ def train_language_model(
     masses = _symbol_masses(lexicon, openings, width)
     maxent = MaxEnt.untrained(masses, hash_bits, templates)
     # A task reads at least about as many tokens as it may have to send back weights.
-    tasks = max(1, math.ceil(tokens / rounds / maxent.weights.size))
-    for turn in range(rounds):
-        share = documents.where(F.pmod(F.xxhash64("doc_id"), F.lit(rounds)) == turn).select("text")
+    tasks = max(1, math.ceil(tokens / turns / maxent.weights.size))
+    for turn in range(turns):
+        share = documents.where(F.pmod(F.xxhash64("doc_id"), F.lit(turns)) == turn).select("text")
         maxent = _mixed_pass(share.coalesce(tasks), lexicon.for_symbols_only(), maxent)
     return LanguageModel(counts, tokens, words, lexicon, masses, maxent)
 

@@ -1,5 +1,6 @@
 """Lists of different lengths, held as one flat array and the offsets at which the lists start."""
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -53,6 +54,9 @@ class Ragged:
     def __getitem__(self, index: int) -> np.ndarray:
         return self.values[self.offsets[index] : self.offsets[index + 1]]
 
+    def __iter__(self) -> Iterator[np.ndarray]:
+        return (self[index] for index in range(len(self)))
+
     @cached_property
     def sizes(self) -> np.ndarray:
         return self.offsets[1:] - self.offsets[:-1]

@@ -4,6 +4,7 @@ import pytest
 
 from tests.comparison import assert_as_defined
 from tillstock.llm import queries
+from tillstock.llm.__main__ import main
 
 
 @pytest.mark.parametrize("name", ["near_duplicates", "deduplicated_lines", "quality_verdicts"])
@@ -26,3 +27,9 @@ def test_query_matches_its_definition(request, spark, name, corpus):
 )
 def test_empty_tables_give_no_rows(spark, empty_corpus, query):
     assert query(spark, empty_corpus).collect() == []
+
+
+def test_the_command_line_writes_a_result(spark, odd_corpus, tmp_path):
+    main(["quality_verdicts", odd_corpus, str(tmp_path / "verdicts")])
+    written = spark.read.parquet(str(tmp_path / "verdicts"))
+    assert_as_defined(written, "quality_verdicts", odd_corpus)

@@ -47,9 +47,7 @@ def near_duplicate_groups(
     alike = [F.any_value(name).alias(name) for name in ("n_shingles", "signature")]
     originals = stage(usable.groupBy(*_SET).agg(F.min("doc_id").alias("doc_id"), *alike), "sets")
     members = stage(_shared_buckets(originals, minhash), "buckets")
-    wanted = stage_and_count(members.select("doc_id").distinct(), "candidates")
-    candidates = stage(texts.join(broadcast_if_small(*wanted), "doc_id", "semi"), "candidate_texts")
-    verifier = Verifier(originals.select("doc_id", "signature"), candidates, minhash, slice_load)
+    verifier = Verifier(*_candidates(members, originals, texts), minhash, slice_load)
 
     known = components_of(verifier.links_within(_around_pivots(members)))
     copies = usable.select(*_SET, F.col("doc_id").alias("high")).join(originals, _SET)
@@ -109,8 +107,21 @@ def _shared_buckets(originals: DataFrame, minhash: MinHash) -> DataFrame:
     """The members of each bucket that has several, with its size and smallest id: the ``pivot``."""
     buckets = F.posexplode(_hashed_runs(minhash.bands, minhash.band_width)).alias("band", "bucket")
     members = originals.select("doc_id", "n_shingles", buckets)
-    sizes = per_key(members, ["bucket"], F.min("doc_id").alias("pivot"), F.count("*").alias("size"))
-    return members.join(sizes.where("size > 1"), "bucket")
+    pivot, size = F.min("doc_id").alias("pivot"), F.count("*").alias("size")
+    sizes = members.groupBy("bucket").agg(pivot, size)
+    shared = stage_and_count(sizes.where("size > 1"), "bucket_sizes")
+    return members.join(broadcast_if_small(*shared), "bucket")
+
+
+def _candidates(
+    members: DataFrame, originals: DataFrame, texts: DataFrame
+) -> tuple[DataFrame, DataFrame]:
+    """The signatures and the distinct texts of just the documents that share a bucket."""
+    ids, id_count = stage_and_count(members.select("doc_id").distinct(), "candidates")
+    wanted = broadcast_if_small(ids, id_count)
+    signatures = originals.select("doc_id", "signature").join(wanted, "doc_id", "semi")
+    found, row_count = stage_and_count(texts.join(wanted, "doc_id", "semi"), "candidate_texts")
+    return stage(signatures, "signatures"), found.distinct() if row_count > id_count else found
 
 
 def _around_pivots(members: DataFrame) -> DataFrame:

@@ -94,13 +94,15 @@ class SpanTagger:
     def fit(cls, texts: Sequence[pa.Array], labels: Sequence[np.ndarray]) -> "SpanTagger":
         """Maximise the penalised likelihood of the labels by Adagrad, one batch of texts a step.
 
-        ``labels`` has those of each batch's ``Tokens``. Unlabelled tokens are summed out.
+        ``labels`` has those of each batch's ``Tokens``. Unlabelled tokens are summed out, given
+        that their text holds a span somewhere.
         """
         keys = [pd.unique(Tokens(batch).feature_keys()[1].ravel()) for batch in texts]
         tagged, clean = (sum(int((part == tag).sum()) for part in labels) for tag in (1, 0))
-        bias = np.log(tagged / (clean + 1)) if tagged else -CERTAIN
+        has_spans = any(part.any() for part in labels)
+        bias = np.log((tagged + 1) / (clean + 1)) if has_spans else -CERTAIN
         tagger = cls(pd.unique(np.concatenate([np.empty(0, np.uint64), *keys])), bias)
-        if tagged:
+        if has_spans:
             tagger._train([(tagger._features(Tokens(t)), part) for t, part in zip(texts, labels)])
         return tagger
 
@@ -123,7 +125,8 @@ class SpanTagger:
         scores, follows = self._scores(features), features.follows
         held = np.where(labels == UNLABELLED, scores, (2 * labels - 1) * CERTAIN)
         free, fixed = (Chain.solve(these, follows, self.cohesion) for these in (scores, held))
-        error = features.words.holding(fixed.tagged() - free.tagged())
+        given_a_span = _given_a_span(fixed, features.words.holding(labels == UNLABELLED))
+        error = features.words.holding(given_a_span * fixed.tagged() - free.tagged())
         own, as_previous, as_next = (
             np.bincount(features.words.values, errors)
             for errors in (error.values, error.shifted(-1, 0), error.shifted(1, 0))
@@ -132,7 +135,7 @@ class SpanTagger:
         gradient = np.zeros((3, len(slots)))
         gradient[0] = np.bincount(local, np.tile(own, len(features.slots)))
         gradient[1:, local[: len(own)]] = as_previous, as_next
-        pairs = fixed.tagged_pairs().sum() - free.tagged_pairs().sum()
+        pairs = given_a_span @ fixed.tagged_pairs() - free.tagged_pairs().sum()
         return slots, gradient, np.array([error.values.sum(), pairs])
 
     def _features(self, tokens: Tokens) -> _Features:
@@ -146,3 +149,9 @@ class SpanTagger:
         as_previous, as_next = (self.weights[role][slots[0]][words.values] for role in (1, 2))
         around = words.holding(as_previous).shifted(1, 0) + words.holding(as_next).shifted(-1, 0)
         return self.bias + own + around
+
+
+def _given_a_span(chain: Chain, is_unlabelled: Ragged) -> np.ndarray:
+    """The factor on each token's marginals if texts with unlabelled tokens must hold a span."""
+    any_span = -np.expm1(-is_unlabelled.holding(np.log1p(chain.backward)).sums())
+    return 1 / np.where(is_unlabelled.sums() > 0, any_span, 1).repeat(is_unlabelled.sizes)

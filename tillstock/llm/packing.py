@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from tillstock.llm.batches import map_groups, whole
 from tillstock.llm.byte_pairs import BytePairTokenizer
 from tillstock.llm.ragged import Ragged, offsets_of, ranges
+from tillstock.operators.partitioning import shuffle_partitions
 
 POOL_BYTES = 1 << 21
 
@@ -82,8 +83,10 @@ def pack_documents(
         return _sequence_columns(sequences, first_id, whole(pool["doc_id"]), ended, cost)
 
     identity = F.coalesce("doc_id", F.xxhash64("text"))
-    pooled = texts.withColumn("pool", F.pmod(F.xxhash64(identity), F.lit(pools)))
-    return map_groups(pooled, "pool", pack_pool, _SEQUENCES)
+    pooled = texts.withColumn("pool", F.pmod(F.xxhash64(identity), F.lit(pools)).cast("int"))
+    # Dealt out in turn, since a hash would give some tasks several times the pools of others.
+    dealt = pooled.repartitionById(min(pools, shuffle_partitions(pooled)), "pool")
+    return map_groups(dealt, "pool", pack_pool, _SEQUENCES)
 
 
 def balance(lengths: Sequence[int], capacity: int, cost: AttentionCost) -> list[list[Piece]]:

@@ -40,6 +40,7 @@ _END = np.uint64(0)
 
 _TOKENS_PER_COUNT = 1 << 22
 _ROWS_PER_BLOCK = 256
+_TASKS_PER_CORE = 8
 
 
 def _tokens(texts: pa.Array) -> Ragged:
@@ -158,8 +159,9 @@ def train_language_model(
     lexicon = _Lexicon(pd.Index(common["word"].to_numpy()), common["count"].to_numpy(), own)
     masses = _symbol_masses(lexicon, openings, width)
     maxent = MaxEnt.untrained(masses, hash_bits, templates)
-    # A task reads at least about as many tokens as it may have to send back weights.
-    tasks = max(1, math.ceil(tokens / turns / maxent.weights.size))
+    # A task may send back all weights. So it reads at least as many tokens, and tasks are few.
+    most_tasks = _TASKS_PER_CORE * documents.sparkSession.sparkContext.defaultParallelism
+    tasks = min(max(1, math.ceil(tokens / turns / maxent.weights.size)), most_tasks)
     for turn in range(turns):
         share = documents.where(F.pmod(F.xxhash64("doc_id"), F.lit(turns)) == turn).select("text")
         maxent = _mixed_pass(share.coalesce(tasks), lexicon.for_symbols_only(), maxent)

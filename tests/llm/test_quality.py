@@ -37,7 +37,8 @@ def measures_of(texts):
 
 
 def test_each_rule_rejects_beyond_its_border_and_is_named(documents):
-    verdicts = judge_quality(documents([text for pair in CASES.values() for text in pair]))
+    rows = documents([text for pair in CASES.values() for text in pair])
+    verdicts = judge_quality(rows, sample_from=rows.limit(3))
     expected = [verdict for name in CASES for verdict in ((False, name), (True, None))]
     assert [row[1:] for row in verdicts.orderBy("doc_id").collect()] == expected
 

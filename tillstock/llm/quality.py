@@ -177,14 +177,18 @@ def first_rejections(measures: Measures, cascade: Sequence[Rule]) -> np.ndarray:
 
 
 def judge_quality(
-    documents: DataFrame, rules: Sequence[Rule] = RULES, reported: Sequence[str] = ()
+    documents: DataFrame,
+    rules: Sequence[Rule] = RULES,
+    reported: Sequence[str] = (),
+    sample_from: DataFrame | None = None,
 ) -> DataFrame:
     """Per row: ``doc_id``, the ``reported`` measures, ``kept`` and the rule it was ``rejected_by``.
 
     Reported measures are counted for every document, others only for those that get to a rule
-    which needs them. Other columns are ignored.
+    which needs them. Other columns are ignored. Drawing the sample takes a scan of the documents,
+    which a smaller frame to ``sample_from`` spares.
     """
-    cascade = cheapest_order(profile_rules(documents, rules, reported))
+    cascade = cheapest_order(profile_rules(sample_from or documents, rules, reported))
     names = np.array([*(rule.name for rule in cascade), None])
 
     def judge(batch: pa.RecordBatch) -> dict:
@@ -198,9 +202,11 @@ def judge_quality(
     return map_batches(documents.select("doc_id", "text"), judge, schema)
 
 
-def drop_low_quality(documents: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
-    """The rows that no rule rejects, with all their columns unchanged."""
-    cascade = cheapest_order(profile_rules(documents, rules))
+def drop_low_quality(
+    documents: DataFrame, rules: Sequence[Rule] = RULES, sample_from: DataFrame | None = None
+) -> DataFrame:
+    """The rows that ``judge_quality`` keeps, with all their columns unchanged."""
+    cascade = cheapest_order(profile_rules(sample_from or documents, rules))
 
     def passes(batch: pa.RecordBatch) -> np.ndarray:
         return first_rejections(Measures(byte_strings(batch["text"])), cascade) < 0

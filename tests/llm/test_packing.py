@@ -14,7 +14,7 @@ from tokenizers import Tokenizer
 
 from tests.comparison import bag
 from tests.llm.corpus import prose, with_clashes
-from tillstock.llm import queries
+from tillstock.llm import queries, segments
 from tillstock.llm.byte_pairs import BytePairTokenizer
 from tillstock.llm.packing import AttentionCost, balance, pack_documents, piece_manifest
 from tillstock.llm.segments import tokenizer_file
@@ -40,6 +40,13 @@ def test_any_text_gets_the_ids_of_the_library(tokenizer, library, texts):
     assert [ids.tolist() for ids in encoded] == expected
 
 
+def test_forgotten_segments_are_encoded_again(tokenizer, library, monkeypatch):
+    monkeypatch.setattr(segments, "CACHED_SEGMENTS", 5)
+    for seed in range(6):
+        text = " ".join(prose(seed, 12, 20))
+        assert tokenizer.encode(pa.array([text]))[0].tolist() == library.encode(text).ids
+
+
 def test_a_special_token_can_be_read_as_text():
     plain = BytePairTokenizer(tokenizer_file(queries.BYTE_PAIR_MODEL), special_as_text=True)
     assert len(plain.encode(pa.array(["<|endoftext|>"]))[0]) > 1

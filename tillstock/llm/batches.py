@@ -133,6 +133,8 @@ def _resized(batches: Iterator[pa.RecordBatch], batch_bytes: int) -> Iterator[pa
             sizes = np.full(len(batch), batch.nbytes // len(batch))
         for start, end in spans_of(sizes, batch_bytes):
             yield batch.slice(start, end - start)
+    # The worker lives on, and would carry Arrow's free memory into the next operator.
+    pa.default_memory_pool().release_unused()
 
 
 def spans_of(sizes: np.ndarray, limit: int) -> Iterator[tuple[int, int]]:

@@ -7,7 +7,6 @@ of them are new to a worker, and only those go through the tokenizer's merges.
 import os
 from array import array
 from collections.abc import Callable, Iterable
-from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
@@ -15,8 +14,8 @@ import pyarrow as pa
 
 from tillstock.llm.ragged import Ragged
 
-# About 130 MB in each Python worker.
-CACHED_SEGMENTS = 1 << 19
+# In each of two generations, which together take about 60 MB of a Python worker.
+CACHED_SEGMENTS = 340_000
 LONGEST_CACHED_BYTES = 64
 
 # Larger batches repeat more of their segments.
@@ -28,24 +27,37 @@ def tokenizer_file(name: str, folder: str | None = None) -> Path:
     return Path(folder or os.environ["TOKENIZER_DIR"]) / name
 
 
+class _RecentSegments(dict):
+    """The packed ids of segments. One that a whole generation has not asked for is forgotten."""
+
+    def __init__(self, encode_segment: Callable[[bytes], Iterable[int]]):
+        self._encode_segment = encode_segment
+        self._older: dict[bytes, bytes] = {}
+
+    def __missing__(self, segment: bytes) -> bytes:
+        ids = self._older.pop(segment, None) or array("I", self._encode_segment(segment)).tobytes()
+        if len(self) >= CACHED_SEGMENTS:
+            self._older = dict(self)
+            self.clear()
+        if len(segment) <= LONGEST_CACHED_BYTES:
+            self[segment] = ids
+        return ids
+
+
 class SegmentEncoder:
     """``may_cut[a, b]`` says whether a text may be cut between the bytes ``a`` and ``b``."""
 
     def __init__(self, may_cut: np.ndarray, encode_segment: Callable[[bytes], Iterable[int]]):
         self._may_cut = may_cut.ravel(order="F")
-        self._pack = lambda segment: array("I", encode_segment(segment)).tobytes()
-        self._recall = lru_cache(CACHED_SEGMENTS)(self._pack)
+        self._recent = _RecentSegments(encode_segment)
 
     def encode(self, texts: pa.Array | pa.ChunkedArray) -> Ragged:
         """The ids of each text; a null text has none."""
         content = Ragged.from_binary(texts)
         cuts = self._cuts(content)
         segments = Ragged(content.values, cuts).to_binary().dictionary_encode()
-        recall, pack = self._recall, self._pack
-        packed = [
-            recall(segment) if len(segment) <= LONGEST_CACHED_BYTES else pack(segment)
-            for segment in segments.dictionary.to_numpy(zero_copy_only=False)
-        ]
+        words = segments.dictionary.to_numpy(zero_copy_only=False)
+        packed = list(map(self._recent.__getitem__, words))
         ids = Ragged.from_binary(pa.array(packed, pa.large_binary()).take(segments.indices), "u4")
         return Ragged(ids.values, ids.offsets[np.searchsorted(cuts, content.offsets)])
 

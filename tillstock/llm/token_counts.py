@@ -16,8 +16,8 @@ from tillstock.llm.batches import byte_strings, map_batches
 from tillstock.llm.ragged import Ragged
 from tillstock.llm.segments import ENCODING_BATCH_BYTES
 from tillstock.llm.text import WORD_BYTES, Texts
-from tillstock.operators.joins import broadcast_if_small, null_safe_join
-from tillstock.sources.scratch import stage, stage_and_count
+from tillstock.operators.joins import null_safe_join
+from tillstock.sources.scratch import stage
 from tillstock.sources.stored_table import StoredTable
 
 ROLLUP_KEY = ("source", "lang", "tokenizer")
@@ -58,7 +58,7 @@ class TokenRollup:
     """The ledger and the totals under one folder, which has one writer at a time."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self._ledger = StoredTable(spark, f"{folder}/ledger", F.col("batch"))
+        self._ledger = StoredTable(spark, f"{folder}/ledger")
         self._totals = StoredTable(spark, f"{folder}/totals")
         self._no_entries = spark.read.schema(f"{_COUNTS}, n_docs bigint").parquet().limit(0)
 
@@ -91,18 +91,19 @@ class TokenRollup:
 
     def _superseded(self, new: DataFrame, deleted: DataFrame) -> DataFrame:
         """The ledger's entries that a batch takes back. A small batch leaves the rest in place."""
-        ledger, version = self._ledger.read().drop("batch"), ["doc_id", "tokenizer"]
-        ids = stage_and_count(deleted.select(F.col("doc_id").cast("bigint")), "deleted")
-        gone, recounted = broadcast_if_small(*ids), broadcast_if_small(new.select(*version))
-        staying = null_safe_join(ledger, gone, ["doc_id"], "anti")
-        revised = null_safe_join(staying, recounted, version, "semi")
-        return null_safe_join(ledger, gone, ["doc_id"], "semi").union(revised)
+        gone, version = deleted.select(F.col("doc_id").cast("bigint")), ["doc_id", "tokenizer"]
+        touched = self._ledger.touched_by(new.select("doc_id").union(gone), ["doc_id"])
+        known = stage(_net(self._ledger.rows_of(touched), "doc_id", *ROLLUP_KEY), "known_counts")
+        staying = null_safe_join(known, gone, ["doc_id"], "anti")
+        revised = null_safe_join(staying, new.select(*version), version, "semi")
+        return null_safe_join(known, gone, ["doc_id"], "semi").union(revised)
 
     def _follow_ledger(self) -> None:
         """Add the ledger's last batch to the totals, unless they have it."""
         batch = self._ledger.progress.get("batch")
         if batch is not None and not self._totals.has_batch(batch):
-            deltas = self._ledger.read([str(batch)]).select(*ROLLUP_KEY, *_AMOUNTS)
+            entries = self._ledger.read().where(F.col("batch") == batch)
+            deltas = entries.select(*ROLLUP_KEY, *_AMOUNTS)
             self._totals.overwrite(_net(self.totals().union(deltas), *ROLLUP_KEY), batch=batch)
 
 

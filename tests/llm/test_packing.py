@@ -100,3 +100,19 @@ def test_null_ids_repeats_and_clashing_columns_pack_alike_in_any_order(documents
     assert pieces == packed(rows.orderBy("text"))
     openings = Counter(key for key, start, *_ in pieces.elements() if start == 0)
     assert openings == Counter([*range(50), 50, 50, None, None])
+
+
+@pytest.mark.parametrize("key, variants", [(7, 1), (7, 600), (None, 1)])
+def test_a_crowd_under_one_id_is_dealt_over_the_pools(documents, tokenizer, key, variants):
+    seeds = [*(n % variants for n in range(600)), *range(1000, 1600)]
+    ids = [*[key] * 600, *range(1000, 1600)]
+    rows = documents([" ".join(prose(seed, 9)) for seed in seeds], ids)
+
+    def packed(corpus):
+        return bag(piece_manifest(pack_documents(corpus, tokenizer, 32, 0, pool_bytes=6000)))
+
+    pieces = packed(rows)
+    assert pieces == packed(rows.orderBy("text"))
+    openings = [(doc_id, at) for doc_id, start, *_, at, _ in pieces.elements() if start == 0]
+    assert Counter(doc_id for doc_id, _ in openings) == Counter(ids)
+    assert max(Counter(sequence_id >> 32 for _, sequence_id in openings).values()) < 150

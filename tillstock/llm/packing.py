@@ -5,7 +5,8 @@ layers and a term in n squared for attention. Full sequences of one long piece a
 ones therefore differ in cost, and a training step waits for the dearest.
 
 Documents are dealt by a hash of their id into pools of a few megabytes, and each pool is packed
-on its own. So the result depends on the rows alone, not on their order or partitioning.
+on its own. So the result depends on the rows alone, not on their order or partitioning. Rows that
+share an id and would overfill a pool are dealt out one by one, even if they are all equal.
 """
 
 import heapq
@@ -22,7 +23,10 @@ from pyspark.sql import functions as F
 from tillstock.llm.batches import map_groups, whole
 from tillstock.llm.byte_pairs import BytePairTokenizer
 from tillstock.llm.ragged import Ragged, offsets_of, ranges
+from tillstock.operators.joins import broadcast_if_small
 from tillstock.operators.partitioning import shuffle_partitions
+from tillstock.operators.repeat import repeat_rows
+from tillstock.sources.scratch import stage_and_count
 
 POOL_BYTES = 1 << 21
 
@@ -70,8 +74,6 @@ def pack_documents(
     if capacity < 1:
         raise ValueError("capacity must be at least 1")
     texts = documents.select(F.col("doc_id").cast("bigint"), "text")
-    size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("bigint") + _ROW_BYTES
-    pools = math.ceil((texts.agg(F.sum(size)).first()[0] or 1) / pool_bytes)
     shared = documents.sparkSession.sparkContext.broadcast(tokenizer)
 
     def pack_pool(pool: pa.Table) -> dict:
@@ -82,11 +84,31 @@ def pack_documents(
         first_id = pool["pool"][0].as_py() << _SEQUENCE_BITS
         return _sequence_columns(sequences, first_id, whole(pool["doc_id"]), ended, cost)
 
-    identity = F.coalesce("doc_id", F.xxhash64("text"))
-    pooled = texts.withColumn("pool", F.pmod(F.xxhash64(identity), F.lit(pools)).cast("int"))
+    return map_groups(_pooled(texts, pool_bytes), "pool", pack_pool, _SEQUENCES)
+
+
+def _pooled(texts: DataFrame, pool_bytes: int) -> DataFrame:
+    """The rows with the number of their ``pool``, and partitioned by it."""
+    drawn = texts.withColumn("draw", F.xxhash64(F.coalesce("doc_id", F.xxhash64("text"))))
+    size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("bigint") + _ROW_BYTES
+    is_crowded = (F.count("*") > 1) & (F.sum(size) > pool_bytes)
+    loads = drawn.groupBy("draw").agg(F.sum(size).alias("size"), is_crowded.alias("is_crowded"))
+    total, crowded = loads.agg(F.sum("size"), F.count_if("is_crowded")).first()
+    if crowded:
+        drawn = _redrawn(drawn, loads.where("is_crowded").select("draw"))
+    pools = math.ceil((total or 1) / pool_bytes)
+    pooled = drawn.select("doc_id", "text", F.pmod("draw", F.lit(pools)).cast("int").alias("pool"))
     # Dealt out in turn, since a hash would give some tasks several times the pools of others.
-    dealt = pooled.repartitionById(min(pools, shuffle_partitions(pooled)), "pool")
-    return map_groups(dealt, "pool", pack_pool, _SEQUENCES)
+    return pooled.repartitionById(min(pools, shuffle_partitions(pooled)), "pool")
+
+
+def _redrawn(drawn: DataFrame, crowded: DataFrame) -> DataFrame:
+    """Give each row of a crowded draw its own. Equal rows are counted, and told apart by number."""
+    crowds, row = broadcast_if_small(*stage_and_count(crowded, "crowded_draws")), ["doc_id", "text"]
+    counted = drawn.join(crowds, "draw", "semi").groupBy(*row).count()
+    own_draw = F.xxhash64(*row, "copy_no").alias("draw")
+    apart = repeat_rows(counted, "count", row).select(*row, own_draw)
+    return drawn.join(crowds, "draw", "anti").unionByName(apart)
 
 
 def balance(lengths: Sequence[int], capacity: int, cost: AttentionCost) -> list[list[Piece]]:

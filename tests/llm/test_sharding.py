@@ -105,3 +105,11 @@ def test_written_shards_hold_their_rows_in_slot_order(spark, documents, tmp_path
 def test_exactly_one_positive_limit_is_needed(documents, limits):
     with pytest.raises(ValueError, match="either"):
         assign_shards(documents([]), **limits)
+
+
+def test_very_many_equal_rows_get_their_slots_in_several_tasks(spark):
+    numbers = spark.range(201_000).selectExpr("if(id < 1000, id, NULL) AS doc_id")
+    placed = assign_shards(numbers.selectExpr("doc_id", "string(doc_id) AS text"), shards=1)
+    slots = placed.selectExpr("doc_id", "slot", "spark_partition_id() AS task").toPandas()
+    assert sorted(slots.slot) == list(range(201_000))
+    assert slots[slots.doc_id.isna()].task.nunique() > 2

@@ -17,6 +17,7 @@ from tillstock.llm.best_fit import Placement, best_fit_decreasing, fit_into
 from tillstock.llm.ragged import offsets_of
 from tillstock.operators.joins import null_safe_join, per_key
 from tillstock.operators.partitioning import shuffle_partitions
+from tillstock.operators.repeat import repeat_rows
 from tillstock.sources.scratch import stage
 
 # What a stored record takes besides its text: the length in front of it.
@@ -24,6 +25,7 @@ RECORD_BYTES = 8
 SIZE_BITS = 14
 
 _SALTS_PER_PARTITION = 4
+_RECORD = ["doc_id", "size", "text_crc32"]
 
 
 def assign_shards(
@@ -50,9 +52,12 @@ def assign_shards(
     groups = stage(sizes.withColumn("size", _rounded_up(F.col("size"))), "groups")
     counts = dict(groups.groupBy("size").count().collect())
     plan = fit_into(counts, shards) if shards else best_fit_decreasing(counts, capacity)
-    placed = _follow_plan(_numbered(groups, "size", ["digest"], "rank"), plan)
-    sharded = stage(records.join(placed, "digest").drop("digest"), "sharded")
-    return _numbered(sharded, "shard", ["doc_id", "size", "text_crc32"], "slot")
+    placed = _follow_plan(_numbered(groups, "size", ["digest"], F.lit(1), "rank"), plan)
+    # No salt tells equal rows apart, so they take their slots as one counted row.
+    sharded = stage(records.join(placed, "digest").groupBy(*_RECORD, "shard").count(), "sharded")
+    firsts = _numbered(sharded, "shard", _RECORD, F.col("count"), "slot")
+    slot = (F.col("slot") + F.col("copy_no")).alias("slot")
+    return repeat_rows(firsts, "count", _RECORD).select(*_RECORD, "shard", slot)
 
 
 def write_shards(documents: DataFrame, assignment: DataFrame, folder: str) -> None:
@@ -60,10 +65,9 @@ def write_shards(documents: DataFrame, assignment: DataFrame, folder: str) -> No
 
     A column of their own that is called ``shard`` is replaced.
     """
-    key = ["doc_id", "size", "text_crc32"]
-    places = per_key(assignment, key, F.min(F.struct("shard", "slot")).alias("place"))
+    places = per_key(assignment, _RECORD, F.min(F.struct("shard", "slot")).alias("place"))
     content = documents.drop("shard").select(*_record(), F.struct("*").alias("row"))
-    rows = null_safe_join(content, places, key).select("row", "place.*")
+    rows = null_safe_join(content, places, _RECORD).select("row", "place.*")
     ordered = rows.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
     ordered.select("row.*", "shard").write.parquet(folder, partitionBy="shard")
 
@@ -79,16 +83,20 @@ def _rounded_up(size: Column) -> Column:
     return size + F.pmod(-size, F.pow(2, dropped_bits).cast("bigint"))
 
 
-def _numbered(rows: DataFrame, key: str, identity: list[str], name: str) -> DataFrame:
-    """Number each key's rows from 0. A key is salted over all tasks, and only counts meet."""
+def _numbered(rows: DataFrame, key: str, identity: list[str], span: Column, name: str) -> DataFrame:
+    """Number each key's distinct rows from 0, each taking up ``span`` numbers.
+
+    A key is salted over all tasks, and only counts meet.
+    """
     salts = _SALTS_PER_PARTITION * shuffle_partitions(rows)
     draw = F.pmod(F.xxhash64(*identity), F.lit(1 << 32))
     # Salts are ranges of the hash that orders the rows, so their number changes no result.
     salted = rows.withColumn("salt", F.shiftright(draw * salts, 32))
-    before = F.sum("count").over(Window.partitionBy(key).orderBy("salt")) - F.col("count")
-    starts = salted.groupBy(key, "salt").count().select(key, "salt", before.alias("before"))
-    within = F.row_number().over(Window.partitionBy(key, "salt").orderBy(draw, *identity))
-    number = F.col("before") + within - 1
+    spans = salted.groupBy(key, "salt").agg(F.sum(span).alias("span"))
+    before = F.sum("span").over(Window.partitionBy(key).orderBy("salt")) - F.col("span")
+    starts = spans.select(key, "salt", before.alias("before"))
+    within = F.sum(span).over(Window.partitionBy(key, "salt").orderBy(draw, *identity))
+    number = F.col("before") + within - span
     return salted.join(starts, [key, "salt"]).select(*rows.columns, number.alias(name))
 
 

@@ -91,6 +91,14 @@ def test_the_sample_keeps_to_its_bytes_and_without_toxic_texts_all_is_clean(spar
     assert score_toxicity(rows, tagger).agg(F.max("score")).first()[0] < 1e-9
 
 
+def test_rare_toxic_documents_get_their_places_in_the_sample(spark, documents):
+    marks = [(n, int(n < 20)) for n in range(20_000)]
+    rows = documents([" ".join(prose(n, 8, 300) + ["zorblat"] * toxic) for n, toxic in marks])
+    tagger = fit_to_labels(rows, labels_of(spark, marks), sample_size=200)
+    scores = score_toxicity(documents(["what a zorblat", " ".join(prose("new", 8, 300))]), tagger)
+    assert [row.score >= 0.3 for row in scores.orderBy("doc_id").collect()] == [True, False]
+
+
 def test_held_out_documents_of_the_sample_are_told_apart(spark, large_sample_dir):
     labels = spark.read.parquet(f"{large_sample_dir}/labels.parquet")
     scores = queries.toxicity_scores(spark, large_sample_dir).where("held_out")

@@ -3,7 +3,8 @@
 The tagger learns from labelled tokens. Where annotators marked spans, ``fit_to_spans`` takes those.
 Where they only marked documents, ``fit_to_labels`` first works out which words explain the marks.
 Both learn from a sample of at most ``sample_size`` documents and ``sample_bytes`` of text, drawn
-by hashes. Scoring reads every whole text, and nothing else, without a shuffle.
+by hashes. Where toxic documents are rare, they still get ``LEAST_TOXIC_SHARE`` of its places.
+Scoring reads every whole text, and nothing else, without a shuffle.
 
 A null or empty text scores 0. Each row is scored on its own, so repeated rows repeat and ids may
 be null. Rows with a null id or label teach nothing. Without any toxic example, all score 0.
@@ -14,7 +15,7 @@ from collections.abc import Sequence
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstock.llm.batches import filter_batches, map_batches, spans_of
@@ -26,6 +27,7 @@ from tillstock.sources.scratch import stage
 
 SAMPLE_SIZE = 8000
 SAMPLE_BYTES = 16 << 20
+LEAST_TOXIC_SHARE = 0.1
 THRESHOLD = 0.3
 
 # Tokens below this chance are left out of a document's score, lest mere length add up to one.
@@ -93,7 +95,8 @@ def fit_to_spans(
 ) -> SpanTagger:
     """Learn from ``doc_id``, ``text`` and toxic ``spans`` in the form of ``score_toxicity``."""
     marks = annotated.select("doc_id", F.col("spans").alias("label"))
-    batches = _training_batches(annotated, marks, sample_size, sample_bytes)
+    chosen = _sample_marks(marks, F.array_size("label") > 0, sample_size)
+    batches = _training_batches(annotated, chosen, sample_bytes)
     labels = []
     for batch in batches:
         tokens = Tokens(batch["text"])
@@ -118,7 +121,8 @@ def fit_to_labels(
     labelled toxic, those found mostly in clean documents are clean, and the rest stay open.
     """
     marks = labels.select("doc_id", (F.col("toxic").cast("int") == 1).alias("label"))
-    batches = _training_batches(documents, marks, sample_size, sample_bytes)
+    chosen = _sample_marks(marks, F.col("label"), sample_size)
+    batches = _training_batches(documents, chosen, sample_bytes)
     texts = [batch["text"] for batch in batches]
     is_toxic = [batch["label"].to_numpy() for batch in batches]
     return SpanTagger.fit(texts, _label_tokens(texts, is_toxic))
@@ -170,13 +174,19 @@ def _blame(suspects: Ragged, uses: np.ndarray) -> np.ndarray:
     return np.bincount(keys, credit, len(uses)) / trials
 
 
-def _training_batches(
-    documents: DataFrame, marks: DataFrame, sample_size: int, sample_bytes: int
-) -> list[pa.Table]:
-    """The sample's distinct whole ``text``s with their ``label``, in batches for one step each."""
+def _sample_marks(marks: DataFrame, is_toxic: Column, size: int) -> DataFrame:
+    """At most ``size`` marks, drawn apart from the toxic and the clean ones."""
     marks = marks.dropna()
-    chosen = F.broadcast(hash_sample(marks, "doc_id", sample_size, marks.count()))
-    labelled = documents.select("doc_id", "text").join(chosen, "doc_id")
+    toxic, clean = marks.agg(F.count_if(is_toxic), F.count_if(~is_toxic)).first()
+    share = max(toxic / max(toxic + clean, 1), LEAST_TOXIC_SHARE)
+    places = min(toxic, round(share * size))
+    offending = hash_sample(marks.where(is_toxic), "doc_id", places, toxic)
+    return offending.union(hash_sample(marks.where(~is_toxic), "doc_id", size - places, clean))
+
+
+def _training_batches(documents: DataFrame, chosen: DataFrame, sample_bytes: int) -> list[pa.Table]:
+    """The sample's distinct whole ``text``s with their ``label``, in batches for one step each."""
+    labelled = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
     size = F.octet_length("text")
     unique = labelled.where(size.between(1, sample_bytes)).groupBy("text")
     measures = {"draw": F.xxhash64("text"), "size": size}

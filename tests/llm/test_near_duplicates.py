@@ -62,6 +62,19 @@ def test_documents_that_only_share_a_passage_are_not_compared_in_pairs(documents
     assert compared[1].count() < len(texts)
 
 
+def test_many_similar_texts_under_one_id_cost_linear_work_and_lose_no_link(documents, compared):
+    base, endings = prose("base", 104), [prose(seed, 10) for seed in range(600)]
+    versions = [" ".join(base + ending) for ending in endings]
+    # Each of these shares 110 of its 137 shingles with one version, and only 100 with the others.
+    longer = [" ".join([versions[n], *prose(f"more {n}", 27)]) for n in (17, 300, 599)]
+    rows = documents([*versions, *longer, "unrelated"], [1] * len(versions) + [2, 3, 4, 5])
+    groups = near_duplicate_groups(rows, slice_load=50 * MEMBER_LOAD)
+
+    assert dict(groups.select("doc_id", "component_id").collect()) == {1: 1, 2: 1, 3: 1, 4: 1, 5: 5}
+    sizes = [size for tiles in compared for size in bag(tiles, "tile").values()]
+    assert max(sizes) < 100 and sum(sizes) < MinHash.bands * len(versions)
+
+
 def test_the_threshold_is_met_exactly(documents):
     first, second = prose(1, 104), prose(2, 104)
     texts = [" ".join(words) for words in (first, first[:84], second, second[:83])]

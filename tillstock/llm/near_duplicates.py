@@ -1,8 +1,8 @@
 """Groups of near-duplicate documents: the connected components of similar shingle sets.
 
 1. Documents with equal sets are linked at once, and one of them stands for the others.
-2. Bands of the signatures sort these into buckets. Each member is compared with its bucket's
-   smallest id only, which connects a group of close copies in linear time.
+2. Bands of the signatures sort these into buckets. Each member is compared with one text of its
+   bucket's smallest id only, which connects a group of close copies in linear time.
 3. In buckets that still hold several components, the members outside the largest are compared
    with all others. So no candidate is capped, yet pairs within a component are never formed.
 
@@ -23,12 +23,15 @@ from tillstock.llm.components import components_of
 from tillstock.llm.minhash import VALUE_BYTES, MinHash
 from tillstock.llm.ragged import Ragged
 from tillstock.llm.text import mix
-from tillstock.llm.verification import SLICE_LOAD, Verifier, load
+from tillstock.llm.verification import MEMBER, SLICE_LOAD, Verifier, load
 from tillstock.operators.joins import broadcast_if_small, per_key
 from tillstock.sources.scratch import stage, stage_and_count
 
 _SET = ["set_sum", "set_check"]
-_SKETCHES = "doc_id bigint, n_shingles bigint, set_sum bigint, set_check bigint, signature binary"
+_SKETCHES = (
+    "doc_id bigint, row_hash bigint, n_shingles bigint, set_sum bigint, set_check bigint, "
+    "signature binary"
+)
 # Small enough for a batch's shingles to stay in the processor's cache over all hash functions.
 _SKETCH_BATCH_BYTES = 1 << 18
 
@@ -42,10 +45,12 @@ def near_duplicate_groups(
     is the one kept. ``slice_load`` bounds the memory of a task, and changes no result.
     """
     texts = documents.select(F.col("doc_id").cast("bigint"), "text")
+    texts = texts.withColumn("row_hash", F.xxhash64("doc_id", "text"))
     sketches = stage(_sketch(texts, minhash), "sketches")
     usable = sketches.where("doc_id IS NOT NULL AND n_shingles > 0")
     alike = [F.any_value(name).alias(name) for name in ("n_shingles", "signature")]
-    originals = stage(usable.groupBy(*_SET).agg(F.min("doc_id").alias("doc_id"), *alike), "sets")
+    first = [F.min_by(name, "doc_id").alias(name) for name in MEMBER]
+    originals = stage(usable.groupBy(*_SET).agg(*first, *alike), "sets")
     members = stage(_shared_buckets(originals, minhash), "buckets")
     verifier = Verifier(*_candidates(members, originals, texts), minhash, slice_load)
 
@@ -86,7 +91,7 @@ def _sketch(texts: DataFrame, minhash: MinHash) -> DataFrame:
         signatures = minhash.signatures(shingles)
         bounds = minhash.length * np.arange(len(batch) + 1)
         return {
-            "doc_id": batch["doc_id"],
+            **{name: batch[name] for name in MEMBER},
             "n_shingles": shingles.sizes,
             "set_sum": shingles.sums().view(np.int64),
             "set_check": shingles.holding(mix(shingles.values)).sums().view(np.int64),
@@ -104,10 +109,10 @@ def _hashed_runs(count: int, width: int) -> Column:
 
 
 def _shared_buckets(originals: DataFrame, minhash: MinHash) -> DataFrame:
-    """The members of each bucket that has several, with its size and smallest id: the ``pivot``."""
+    """The members of each bucket that has several, with its size and the hash of its ``pivot``."""
     buckets = F.posexplode(_hashed_runs(minhash.bands, minhash.band_width)).alias("band", "bucket")
-    members = originals.select("doc_id", "n_shingles", buckets)
-    pivot, size = F.min("doc_id").alias("pivot"), F.count("*").alias("size")
+    members = originals.select(*MEMBER, "n_shingles", buckets)
+    pivot, size = F.min_by("row_hash", "doc_id").alias("pivot"), F.count("*").alias("size")
     sizes = members.groupBy("bucket").agg(pivot, size)
     shared = stage_and_count(sizes.where("size > 1"), "bucket_sizes")
     return members.join(broadcast_if_small(*shared), "bucket")
@@ -117,17 +122,17 @@ def _candidates(
     members: DataFrame, originals: DataFrame, texts: DataFrame
 ) -> tuple[DataFrame, DataFrame]:
     """The signatures and the distinct texts of just the documents that share a bucket."""
-    ids, id_count = stage_and_count(members.select("doc_id").distinct(), "candidates")
-    wanted = broadcast_if_small(ids, id_count)
-    signatures = originals.select("doc_id", "signature").join(wanted, "doc_id", "semi")
-    found, row_count = stage_and_count(texts.join(wanted, "doc_id", "semi"), "candidate_texts")
-    return stage(signatures, "signatures"), found.distinct() if row_count > id_count else found
+    keys, key_count = stage_and_count(members.select(*MEMBER).distinct(), "candidates")
+    wanted = broadcast_if_small(keys, key_count)
+    signatures = originals.select(*MEMBER, "signature").join(wanted, MEMBER, "semi")
+    found, row_count = stage_and_count(texts.join(wanted, MEMBER, "semi"), "candidate_texts")
+    return stage(signatures, "signatures"), found.distinct() if row_count > key_count else found
 
 
 def _around_pivots(members: DataFrame) -> DataFrame:
     """One bucket per pivot, over all bands, in which only the pivot is open."""
-    once = members.select(F.col("pivot").alias("bucket"), "doc_id", "n_shingles").distinct()
-    is_pivot = F.col("doc_id") == F.col("bucket")
+    once = members.select(F.col("pivot").alias("bucket"), *MEMBER, "n_shingles").distinct()
+    is_pivot = F.col("row_hash") == F.col("bucket")
     roles = {"band": F.lit(0), "component": F.col("doc_id"), "is_open": is_pivot}
     return stage(once.withColumns(roles), "pivots")
 
@@ -135,7 +140,7 @@ def _around_pivots(members: DataFrame) -> DataFrame:
 def _unsettled(members: DataFrame, known: DataFrame, verifier: Verifier) -> DataFrame:
     """The buckets whose other members lie in several components. All but the largest are open."""
     others = (
-        members.where("size > 2 AND doc_id != pivot")
+        members.where("size > 2 AND row_hash != pivot")
         .join(known, "doc_id", "left")
         .withColumn("component", F.coalesce("component", "doc_id"))
         .drop("pivot", "size")
@@ -163,14 +168,10 @@ def _without_loners(members: DataFrame, verifier: Verifier) -> DataFrame:
     document's signature values occur in no other, it cannot agree well enough with any of them.
     """
     minhash = verifier.minhash
-    crowd = verifier.signatures.join(members.where("is_crowded"), "doc_id", "semi")
-    values = crowd.select(
-        "doc_id",
-        F.xxhash64("signature").alias("sketch"),
-        F.explode(_hashed_runs(minhash.length, 1)).alias("value"),
-    )
+    crowd = verifier.signatures.join(members.where("is_crowded"), MEMBER, "semi")
+    values = crowd.select(*MEMBER, F.explode(_hashed_runs(minhash.length, 1)).alias("value"))
     common = per_key(values, ["value"], F.count("*").alias("holders")).where("holders > 1")
-    agreements = values.join(common, "value", "semi").groupBy("doc_id", "sketch").count()
+    agreements = values.join(common, "value", "semi").groupBy(*MEMBER).count()
     hopeful = agreements.where(F.col("count") >= minhash.agreements_needed(minhash.length))
-    thinned = members.where("is_crowded").join(hopeful, "doc_id", "semi")
+    thinned = members.where("is_crowded").join(hopeful, MEMBER, "semi")
     return stage(members.where("NOT is_crowded").unionByName(thinned), "thinned")

@@ -26,12 +26,16 @@ from tillstock.schemas import ddl
 SLICE_LOAD = 1_000_000
 MEMBER_LOAD = 2_000
 
+# An id may have several texts, and each is a member of its own.
+MEMBER = ["doc_id", "row_hash"]
+
 _PAIRS_AT_ONCE = 1 << 13
 _MEMBERS = {
     "tile": "bigint",
     "band": "int",
     "side": "bigint",
     "doc_id": "bigint",
+    "row_hash": "bigint",
     "component": "bigint",
     "n_shingles": "bigint",
     "signature": "binary",
@@ -45,7 +49,7 @@ def load(where: Column) -> Column:
 
 @dataclass(frozen=True)
 class Verifier:
-    """``signatures`` and ``texts`` hold those of all bucket members, by ``doc_id``."""
+    """``signatures`` and ``texts`` hold those of all bucket members, one per ``MEMBER``."""
 
     signatures: DataFrame
     texts: DataFrame
@@ -55,7 +59,7 @@ class Verifier:
     def links_within(self, members: DataFrame) -> DataFrame:
         """``LINKS`` between the components of similar members of a bucket, one of which is open.
 
-        ``members`` has ``bucket``, ``band``, ``doc_id``, ``n_shingles``, ``component`` and
+        ``members`` has ``bucket``, ``band``, the ``MEMBER``, ``n_shingles``, ``component`` and
         ``is_open``. A pair that also shares an earlier band is left to that band's bucket.
         """
         minhash = self.minhash
@@ -68,7 +72,7 @@ class Verifier:
 
         tiles = spread(self.tiles(members), "tile")
         hopeful = map_groups(tiles, "tile", with_partners, ddl(_MEMBERS))
-        with_texts = spread(hopeful.join(self.texts, "doc_id"), "tile")
+        with_texts = spread(hopeful.join(self.texts, MEMBER), "tile")
         return map_groups(with_texts, "tile", confirmed, LINKS)
 
     def tiles(self, members: DataFrame) -> DataFrame:
@@ -80,12 +84,12 @@ class Verifier:
             F.ceil(load(is_open) / self.slice_load).alias("open_slices"),
             F.ceil(load(~is_open) / self.slice_load).alias("other_slices"),
         )
-        draw, met = F.xxhash64("doc_id"), F.col("met")
+        draw, met = F.col("row_hash"), F.col("met")
         own = F.when(is_open, F.pmod(draw, opened)).otherwise(opened + F.pmod(draw, others))
         reach = F.when(is_open, opened + others).otherwise(opened)
         return (
             members.join(slices.where(opened > 0), "bucket")
-            .join(self.signatures, "doc_id")
+            .join(self.signatures, MEMBER)
             .withColumn("met", F.explode(F.sequence(F.lit(0), reach - 1)))
             .withColumn("tile", F.xxhash64("bucket", F.least(own, met), F.greatest(own, met)))
             .withColumn("side", F.when(own == met, F.col("doc_id")).otherwise(own))

@@ -12,7 +12,7 @@ import math
 import operator
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillstock.fact import metrics, pairs
@@ -115,9 +115,11 @@ def _weeks(groups: DataFrame) -> DataFrame:
     def list_of(where: Column, *fields: str) -> Column:
         return F.collect_list(F.when(where, F.struct(*fields)))
 
-    flag, same_flag = F.col("flag"), same_shelf(*WEEK, "flag")
+    # Functions that share their order are worked out in one pass, whatever their frames.
+    flag, by_flag = F.col("flag"), same_shelf(*WEEK, "flag").orderBy("is_closing")
+    same_flag = by_flag.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     flag_totals = {
-        "is_first": F.row_number().over(same_flag.orderBy("is_closing")) == 1,
+        "is_first": F.row_number().over(by_flag) == 1,
         "flag_rows": F.sum("stock_rows").over(same_flag),
         "has_pairs": F.bool_or("has_pairs").over(same_flag),
         "no_stock_impact": pairs.impact_of(flag, exact(F.sum("paired_amt").over(same_flag))),

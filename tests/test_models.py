@@ -17,6 +17,7 @@ from tillstock.models.diagnosis import mismanaged_store_diagnosis
 from tillstock.models.forecast import weekly_demand_forecast
 from tillstock.models.linear import fitted_score
 from tillstock.models.risk import stockout_risk
+from tillstock.operators.periods import on_listed_dates
 from tillstock.schemas import CALENDAR, FACT_KEY, INVENTORY, SALES, SHELF, SHELF_DAY, STORES
 from tillstock.sources.warehouse import Warehouse, dated_through
 
@@ -25,6 +26,10 @@ HISTORY = days_from(RUN_DATE - timedelta(55), 56)
 # The key of each result, and what must hold in all of its rows.
 GUARANTEES = {
     "weekly_demand_forecast": (FACT_KEY, "forecast_qty BETWEEN 0 AND 1e9"),
+    "forecast_accuracy_by_horizon": (
+        ["cutoff_dt", "horizon", "category_name"],
+        "if(demand_qty = 0, isnull(error), error + 1e-9 >= abs(bias))",
+    ),
     "stockout_risk": (SHELF_DAY, "risk BETWEEN 0 AND 1"),
     "product_demand_segments": (["prod_key"], "segment BETWEEN 1 AND 4"),
     "mismanaged_store_diagnosis": (["store_key"], "NOT is_mismanaged OR findings <> ''"),
@@ -78,6 +83,30 @@ def test_forecast_covers_every_shelf_that_had_sold_with_its_true_quantities(spar
     )
 
 
+def test_accuracy_is_that_of_a_forecast_made_without_the_later_rows(spark, sample_dir):
+    report = queries.forecast_accuracy_by_horizon(spark, sample_dir, cutoffs=2).toPandas()
+    cutoff, tables = TRAINING_CUTOFF - timedelta(28), Warehouse(spark, sample_dir)
+    assert set(report.cutoff_dt) == {cutoff, TRAINING_CUTOFF}
+    assert ((report.naive_error - report.error) * report.demand_qty).sum() > 0
+
+    sales, inventory = known_through(tables, cutoff)
+    listed = on_listed_dates(sales, tables.calendar, "trans_dt", periods=())
+    blind = weekly_demand_forecast(listed, inventory, tables.calendar, cutoff).toPandas()
+    found = report[report.cutoff_dt == cutoff].groupby("horizon")
+    weeks = blind.groupby(["yr_num", "wk_num"])
+    assert list(found.shelves.sum()) == list(weeks.size())
+    assert list(found.forecast_qty.sum()) == pytest.approx(list(weeks.forecast_qty.sum()))
+
+
+def test_accuracy_of_a_first_forecast_which_can_only_repeat_the_first_week(spark, tmp_path):
+    sales = [sale(HISTORY[-2 - 7 * back], qty) for back, qty in enumerate([2, 0, 4, 16, 4])]
+    folder = write_warehouse(tmp_path, pos_sales=sales, fiscal_calendar=calendar_rows(HISTORY))
+    report = queries.forecast_accuracy_by_horizon(spark, folder, cutoffs=1).orderBy("horizon")
+    found = report.select("demand_qty", "error", "naive_error", "bias").collect()
+    expected = [(16, 0.75, 0.75, -0.75), (4, 0, 0, 0), (0, None, None, None), (2, 1, 1, 1)]
+    assert list(map(tuple, found)) == [pytest.approx(row, abs=1e-9) for row in expected]
+
+
 def test_risk_ranks_and_sizes_the_stockouts_of_later_weeks(spark, sample_dir):
     rows = queries.stockout_risk(spark, sample_dir).toPandas()
     hits, misses = rows.ran_out.sum(), (~rows.ran_out).sum()

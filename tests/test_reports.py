@@ -318,3 +318,13 @@ def test_promotion_lift_counts_stocked_days_without_sales(expect):
 def test_elasticity_compares_a_shelf_with_itself(expect):
     sales = [sale(DAY[0], 9, 9), sale(DAY[7], 1, 2), sale(DAY[0], 50, 5000, prod_key=2)]
     expect("price_elasticity", [("Tea", 3, -math.log2(9))], sales)
+
+
+def test_substitution_is_measured_within_a_store_weekday_and_promotion(expect):
+    # Product 2 is out on one Monday, which adds 3 units, and on busy days, which prove nothing.
+    units, gap_days, offer_day = {0: 2, 7: 5, 14: 2, 21: 90, 5: 40, 12: 40}, (7, 21, 5, 12), 21
+    counts = [stock(DAY[day], 9, promotion_flg=int(day == offer_day)) for day in units]
+    counts += [stock(DAY[day], 0, 1, prod_key=2) for day in gap_days * 2]
+    counts.append(stock(DAY[0], 0, 1, prod_key=2, store_key=2))
+    sales = [sale(DAY[day], qty) for day, qty in units.items()]
+    expect("substitution_on_stockout", [(1, "Tea", 6, 4, 3.0, 1.0)], sales, counts)

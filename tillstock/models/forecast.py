@@ -7,12 +7,13 @@ median, which is the forecast with the least absolute error.
 """
 
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillstock.fact.metrics import DAYS_PER_WEEK
-from tillstock.functions.measures import at_least, or_zero, total
+from tillstock.functions.measures import at_least, or_zero, ratio, total
 from tillstock.models.demand import demand_days
 from tillstock.models.linear import fitted_score
 from tillstock.operators.periods import (
@@ -45,14 +46,7 @@ def weekly_demand_forecast(
     For judging it, ``actual_qty`` is what the week sold and ``naive_qty`` what the cut-off's did.
     """
     horizon = F.col("horizon")
-    steps = (
-        stage(_weekly_history(sales, inventory, calendar, cutoff, weeks), "demand_history")
-        .withColumn("horizon", F.explode(F.sequence(F.lit(1), F.lit(weeks))))
-        .withColumn("outcome", F.element_at("later_roots", horizon))
-    )
-    examples, baseline = steps.dropna(subset="outcome"), F.col("month_root")
-    root = at_least(fitted_score(examples, "outcome", _features(), "gaussian", baseline), 0)
-
+    steps = _steps(sales, inventory, calendar, cutoff, weeks)
     coming = _weeks_from(calendar, cutoff).where(horizon <= weeks)
     by_horizon = F.array(*(total("sales_qty", horizon == ahead) for ahead in range(weeks + 1)))
     outcomes = (
@@ -62,18 +56,72 @@ def weekly_demand_forecast(
         .agg(by_horizon.alias("sold"))
     )
     return (
-        steps.where("week_no = 0 AND has_sold")
+        _forecast_from(steps, week_no=0)
         .join(coming, "horizon")
         .join(outcomes, list(SHELF), "left")
         .select(
             *FACT_KEY,
-            (root * root).alias("forecast_qty"),
+            "forecast_qty",
             or_zero(F.get("sold", horizon)).alias("actual_qty"),
             or_zero(F.get("sold", 0)).alias("naive_qty"),
         )
     )
 
 
+def forecast_accuracy_by_horizon(
+    sales: DataFrame,
+    inventory: DataFrame,
+    calendar: DataFrame,
+    products: DataFrame,
+    last_day: date,
+    weeks: int = 4,
+    cutoffs: int = 4,
+) -> DataFrame:
+    """Per earlier cut-off, horizon and category: how far that day's forecast would have been off.
+
+    The cut-offs lie ``weeks`` apart, so each week up to ``last_day`` is forecast once. Each has a
+    model of its own, which knows nothing later, but the feeds are read only once for all. Errors
+    and ``bias`` are shares of the demand, and null without any; a positive bias is too much.
+    A shelf takes part once it has sold on a date that the calendar lists.
+    """
+    steps = _steps(sales, inventory, calendar, last_day, weeks)
+    forecasts = (_forecast_from(steps, -weeks * back) for back in range(1, cutoffs + 1))
+    cutoff = F.date_add(F.lit(last_day), DAYS_PER_WEEK * F.col("week_no"))
+    forecast, actual, naive = F.col("forecast_qty"), F.col("outcome") ** 2, F.col("root") ** 2
+    return (
+        reduce(DataFrame.union, forecasts)
+        .join(products.select("prod_key", "category_name"), "prod_key", "left")
+        .groupBy(cutoff.alias("cutoff_dt"), "horizon", "category_name")
+        .agg(
+            F.count("*").alias("shelves"),
+            total(actual).alias("demand_qty"),
+            F.sum(forecast).alias("forecast_qty"),
+            ratio(F.sum(F.abs(forecast - actual)), total(actual)).alias("error"),
+            ratio(total(F.abs(naive - actual)), total(actual)).alias("naive_error"),
+            ratio(F.sum(forecast - actual), total(actual)).alias("bias"),
+        )
+    )
+
+
+def _steps(
+    sales: DataFrame, inventory: DataFrame, calendar: DataFrame, cutoff: date, weeks: int
+) -> DataFrame:
+    """The weekly history once per ``horizon``, with its ``outcome`` where that is known."""
+    return (
+        stage(_weekly_history(sales, inventory, calendar, cutoff, weeks), "demand_history")
+        .withColumn("horizon", F.explode(F.sequence(F.lit(1), F.lit(weeks))))
+        .withColumn("outcome", F.element_at("later_roots", F.col("horizon")))
+    )
+
+
+def _forecast_from(steps: DataFrame, week_no: int) -> DataFrame:
+    """A week's steps with ``forecast_qty``, learned from the outcomes known by its end."""
+    examples = steps.where(F.col("week_no") + F.col("horizon") <= week_no)
+    score = fitted_score(examples, "outcome", _features(), "gaussian", F.col("month_root"))
+    asked, root = steps.where((F.col("week_no") == week_no) & F.col("has_sold")), at_least(score, 0)
+    return asked.withColumn("forecast_qty", root * root)
+
+
 def _weeks_from(calendar: DataFrame, cutoff: date) -> DataFrame:
     """The cut-off's fiscal week as ``horizon`` 0, and those after it."""
     ahead = calendar.where(F.col("cal_dt") >= cutoff)

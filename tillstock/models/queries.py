@@ -26,6 +26,16 @@ def weekly_demand_forecast(
     return forecast.weekly_demand_forecast(tables.sales, tables.inventory, tables.calendar, cutoff)
 
 
+def forecast_accuracy_by_horizon(
+    spark: SparkSession, data_dir: str, run_date: date = RUN_DATE, cutoffs: int = 4
+) -> DataFrame:
+    """The demand forecast's error and bias at earlier cut-offs, per weeks ahead and category."""
+    tables, last_day = Warehouse(spark, data_dir), run_date - timedelta(1)
+    return forecast.forecast_accuracy_by_horizon(
+        tables.sales, tables.inventory, tables.calendar, tables.products, last_day, cutoffs=cutoffs
+    )
+
+
 def stockout_risk(
     spark: SparkSession, data_dir: str, cutoff: date = TRAINING_CUTOFF, days: int = 21
 ) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillstock.products import baskets, history, pricing
+from tillstock.products import baskets, history, pricing, substitution
 from tillstock.sources.warehouse import Warehouse
 
 
@@ -45,3 +45,9 @@ def price_elasticity(spark: SparkSession, data_dir: str) -> DataFrame:
     """How weekly quantity responds to the average selling price, per category."""
     tables = Warehouse(spark, data_dir)
     return pricing.price_elasticity(tables.sales, tables.calendar, tables.products)
+
+
+def substitution_on_stockout(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much more each product sells while others of its store and category are sold out."""
+    tables = Warehouse(spark, data_dir)
+    return substitution.substitution_on_stockout(tables.sales, tables.inventory, tables.products)

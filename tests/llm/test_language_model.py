@@ -73,6 +73,26 @@ def test_word_order_and_skips_are_learned_across_tasks(documents):
     assert rows[0].score > rows[1].score + 0.3
 
 
+@pytest.mark.parametrize("common_words", [1 << 22, 100], ids=["broadcast", "joined"])
+@pytest.mark.parametrize("phrase", ["{} {}", "{} and {}"], ids=["adjacent", "skipping"])
+def test_less_frequent_words_with_the_same_first_letters_keep_their_partners(
+    documents, phrase, common_words
+):
+    frequent = [" ".join(prose(seed, 200, 40)) for seed in range(50)]
+    pairs = [phrase.format("strong", "tea"), phrase.format("steel", "tent")]
+    model = train_language_model(documents(frequent + pairs * 40), 12, common_words=common_words)
+    swapped = [phrase.format("steel", "tea"), phrase.format("strong", "tent")]
+    rows = model.score(documents(pairs + swapped)).orderBy("doc_id").collect()
+    assert [row.base_score for row in rows] == pytest.approx([rows[0].base_score] * 4)
+    assert min(row.score for row in rows[:2]) > max(row.score for row in rows[2:]) + 0.3
+
+
+def test_the_weights_grow_with_the_vocabulary(documents):
+    texts = [" ".join(f"w{text}x{word}" for word in range(1000)) for text in range(400)]
+    model = train_language_model(documents(texts), width=12)
+    assert model.maxent.weights.size >= len(TEMPLATES) * model.vocabulary_size > 1_200_000
+
+
 def test_a_model_of_nothing_knows_no_word(documents):
     (row,) = train_language_model(documents([])).score(documents(["some words"])).collect()
     assert (row.n_tokens, row.n_known) == (3, 0) and row.score < 0

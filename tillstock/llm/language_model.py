@@ -1,31 +1,39 @@
 """Scoring documents with a maximum-entropy language model that is trained on the corpus itself.
 
-Tokens are the lower-cased words of a text, and one that marks its end. A frequent word is a symbol
-of its own; the others share symbols by their first letters. ``MaxEnt`` predicts the symbol from
-the context, and a word takes its share of the symbol by its exact count:
+Tokens are the lower-cased words of a text, and one that marks its end. Whole words are hashed into
+the n-gram and skip features, and every counted word is an outcome of its own. ``MaxEnt`` predicts
+each of these factors from the context:
 
-    P(word | context) = P(class | context) * P(symbol | class, context) * P(word | symbol)
+    P(word) = P(group) * P(common word, or "a rare one" | group) * P(rare word | group)
 
-Each word's count is smoothed by ``SMOOTHING``, and each shared symbol keeps that much for unknown
+The most frequent words are groups by themselves, and the others are grouped by their first letters.
+Within a group, classes are nested as deep as its counted words need. The first factor also sees the
+groups of the earlier words, which still tell something where the words themselves are new.
+
+Each word's count is smoothed by ``SMOOTHING``, and each shared group keeps that much for unknown
 words. Training is iterative parameter mixing (McDonald et al., 2010): in each turn, tasks run
 gradient steps on their share of the documents, and Spark averages their changes row by row.
 
 The vocabulary grows with the corpus, and stays a table. Only words with a share of at least
-``1 / common_words`` of the tokens are broadcast, so there are at most that many.
+``1 / common_words`` of the tokens are broadcast, so there are at most that many. Tokens of the rare
+words take their contexts along through a join with that table, in training and in scoring.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass, replace
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillstock.llm.batches import fold_groups, gathered, map_batches, map_stream
-from tillstock.llm.maxent import TEMPLATES, MaxEnt, Templates
+from tillstock.llm.class_trees import ClassTrees, singly
+from tillstock.llm.maxent import TEMPLATES, MaxEnt, Templates, contexts_of
 from tillstock.llm.ragged import Ragged, offsets_of
 from tillstock.llm.text import WORD_BYTES, Texts, mix
 from tillstock.sources.scratch import stage
@@ -40,7 +48,15 @@ _END = np.uint64(0)
 
 _TOKENS_PER_COUNT = 1 << 22
 _ROWS_PER_BLOCK = 256
+_ROWS_PER_BATCH = 1 << 15
 _TASKS_PER_CORE = 8
+_TOKENS_WORTH_A_CORE = 1 << 19
+_LEAST_HASH_BITS = 15
+_SLICES = 64
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+# Which of a batch's tokens have a certain factor, their symbols in it, and their contexts.
+_Factor = tuple[np.ndarray | slice, Ragged, np.ndarray]
 
 
 def _tokens(texts: pa.Array) -> Ragged:
@@ -53,36 +69,54 @@ def _tokens(texts: pa.Array) -> Ragged:
     return Ragged(tokens, offsets_of(spans.starts.sizes + 1))
 
 
+def _opening() -> Column:
+    return F.pmod("word", F.lit(_OPENINGS)).alias("opening")
+
+
 @dataclass(frozen=True)
 class _Lexicon:
-    """The common words by falling count. The first ``own_symbols`` have a symbol to themselves."""
+    """The common words by falling count. The first ``own_groups`` are groups by themselves.
+
+    The others have ``symbols`` in their groups' trees, where ``rare_symbols`` stand for the rest.
+    """
 
     words: pd.Index
     counts: np.ndarray
-    own_symbols: int
-
-    def look_up(self, tokens: Ragged) -> tuple[np.ndarray, Ragged]:
-        """Each token's rank among the common words, or -1, and its symbol."""
-        ranks = self.words.get_indexer(tokens.values)
-        has_own = (ranks >= 0) & (ranks < self.own_symbols)
-        symbols = np.where(has_own, _OPENINGS + ranks, tokens.values & (_OPENINGS - 1))
-        return ranks, tokens.holding(symbols)
-
-    def for_symbols_only(self) -> "_Lexicon":
-        own = self.own_symbols
-        return _Lexicon(self.words[:own], self.counts[:own], own)
+    own_groups: int
+    symbols: np.ndarray
+    rare_symbols: np.ndarray
+
+    def ranks(self, tokens: Ragged) -> np.ndarray:
+        """Each token's rank among the common words, or -1."""
+        return self.words.get_indexer(tokens.values)
+
+    def factors(
+        self, tokens: Ragged, ranks: np.ndarray, contexts: np.ndarray, templates: Templates
+    ) -> Iterator[_Factor]:
+        """The choice of each token's group, and the choice within it where the group is shared."""
+        openings = tokens.values & (_OPENINGS - 1)
+        shares = (ranks < 0) | (ranks >= self.own_groups)
+        groups = tokens.holding(np.where(shares, openings, _OPENINGS + ranks))
+        yield slice(None), groups, np.vstack([contexts, contexts_of(groups, templates)])
+        symbols, is_common = self.rare_symbols[openings], ranks >= 0
+        symbols[is_common] = self.symbols[ranks[is_common]]
+        yield shares, tokens.holding(symbols).where(shares), contexts.compress(shares, axis=1)
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """``counts`` has every ``word`` of the ``train_tokens``; ``vocabulary_size`` of them differ."""
+    """``counts`` has every ``word`` of the ``train_tokens``; ``vocabulary_size`` of them differ.
+
+    Those outside the ``lexicon`` are the ``rare_words``, each with a ``symbol`` of ``rare_maxent``.
+    """
 
     counts: DataFrame
     train_tokens: int
     vocabulary_size: int
     lexicon: _Lexicon
-    masses: np.ndarray
     maxent: MaxEnt
+    rare_words: DataFrame
+    rare_maxent: MaxEnt
 
     def score(self, documents: DataFrame) -> DataFrame:
         """Per row: ``doc_id``, ``n_tokens``, ``n_known``, ``base_score`` and ``score``.
@@ -94,78 +128,128 @@ class LanguageModel:
         total = self.train_tokens + SMOOTHING * (self.vocabulary_size + 1)
         partly = self._score_common_words(documents)
         rows = stage(partly.withColumn("row", F.monotonically_increasing_id()), "scores")
-        rare = rows.select("row", F.explode("rare_words").alias("word")).join(self.counts, "word")
-        gain = F.log10(F.col("count") / SMOOTHING + 1)
-        known = rare.groupBy("row").agg(F.count("*").alias("n_rare"), F.sum(gain).alias("gain"))
         log_counts = F.col("log_counts") + F.zeroifnull("gain")
-        return rows.join(known, "row", "left").select(
+        return rows.join(self._score_rare_words(rows), "row", "left").select(
             "doc_id",
             "n_tokens",
             (F.col("n_common") + F.zeroifnull("n_rare")).alias("n_known"),
             (log_counts - F.col("n_tokens") * math.log10(total)).alias("base_score"),
-            (log_counts + F.col("log_shares")).alias("score"),
+            ((F.col("log_common") + F.zeroifnull("log_rare")) / math.log(10)).alias("score"),
         )
 
     def _score_common_words(self, documents: DataFrame) -> DataFrame:
-        """Score each text as if its other words were unknown, and list those for the join."""
+        """Score each text up to the choice among its rare words, and list those for the join."""
         context = documents.sparkSession.sparkContext
         log_counts = np.log10(np.append(self.lexicon.counts, 0) + SMOOTHING)
         shared = context.broadcast((self.lexicon, log_counts, self.maxent))
-        log_masses = np.log10(self.masses.ravel())
 
         def score(batch: pa.RecordBatch) -> dict:
             lexicon, log_count_by_rank, maxent = shared.value
             tokens = _tokens(batch["text"])
-            ranks, symbols = lexicon.look_up(tokens)
-            shares = maxent.log_probabilities(symbols) / math.log(10) - log_masses[symbols.values]
+            ranks, contexts = lexicon.ranks(tokens), contexts_of(tokens, maxent.templates)
+            logs = np.zeros(len(ranks))
+            for places, symbols, seen in lexicon.factors(tokens, ranks, contexts, maxent.templates):
+                logs[places] += maxent.log_probabilities(symbols, seen)
             rare = tokens.where(ranks < 0)
+            packed = _packed(contexts[:, ranks < 0], maxent.hash_bits)
             return {
                 "doc_id": batch["doc_id"],
                 "n_tokens": tokens.sizes,
                 "n_common": tokens.sizes - rare.sizes,
                 "log_counts": tokens.holding(log_count_by_rank[ranks]).sums(),
-                "log_shares": tokens.holding(shares).sums(),
-                "rare_words": rare.to_lists(),
+                "log_common": tokens.holding(logs).sums(),
+                "word": rare.to_lists(),
+                "contexts": pa.LargeListArray.from_arrays(rare.offsets, packed),
             }
 
         schema = (
             "doc_id bigint, n_tokens bigint, n_common bigint, log_counts double, "
-            "log_shares double, rare_words array<bigint>"
+            "log_common double, word array<bigint>, contexts array<binary>"
         )
         return map_batches(documents.select("doc_id", "text"), score, schema)
 
+    def _score_rare_words(self, rows: DataFrame) -> DataFrame:
+        """Per ``row``: how many of its listed words are known, and what they add to both scores."""
+        shared = rows.sparkSession.sparkContext.broadcast(self.rare_maxent)
+
+        def score(batch: pa.RecordBatch) -> dict:
+            _, symbols, contexts = _rare_factor(batch, shared.value.templates)
+            logs = shared.value.log_probabilities(symbols, contexts)
+            return {"row": batch["row"], "count": batch["count"], "log_rare": logs}
+
+        unknown = F.lit((self.rare_maxent.trees.starts[1:] - 1).tolist())[_opening().cast("int")]
+        tokens = (
+            rows.select("row", F.inline(F.arrays_zip("word", "contexts")))
+            .join(self.rare_words, "word", "left")
+            .select("row", "count", "contexts", F.coalesce("symbol", unknown).alias("symbol"))
+        )
+        scored = map_batches(tokens, score, "row bigint, count bigint, log_rare double")
+        return scored.groupBy("row").agg(
+            F.count("count").alias("n_rare"),
+            F.sum(F.log10(F.col("count") / SMOOTHING + 1)).alias("gain"),
+            F.sum("log_rare").alias("log_rare"),
+        )
+
 
 def train_language_model(
     documents: DataFrame,
     width: int = 32,
-    hash_bits: int = 15,
+    hash_bits: int | None = None,
     templates: Templates = TEMPLATES,
     turns: int = 2,
     common_words: int = COMMON_WORDS,
 ) -> LanguageModel:
     """Count and learn from every row once, in ``turns`` shares. With no rows, no word is known.
 
-    The model has ``width`` squared symbols, and ``2 ** hash_bits`` rows of weights per template.
+    A class has ``width`` members, and a template ``2 ** hash_bits`` rows of that many weights.
+    Unless ``hash_bits`` is given, a template gets at least one weight per word of the vocabulary.
     """
     if width % 2 or width * width <= _OPENINGS:
         raise ValueError(f"width must be even, and its square above {_OPENINGS}")
     counts = stage(_count_words(documents), "word_counts")
-    opening = F.pmod("word", F.lit(_OPENINGS))
-    openings = counts.groupBy(opening).agg(F.sum("count"), F.count("*")).collect()
-    tokens, words = (sum(row[at] for row in openings) for at in (1, 2))
-    common = counts.where(F.col("count") >= tokens / common_words).toArrow()
-    common = common.sort_by([("count", "descending"), ("word", "ascending")])
-    own = min(len(common), width * width - _OPENINGS)
-    lexicon = _Lexicon(pd.Index(common["word"].to_numpy()), common["count"].to_numpy(), own)
-    masses = _symbol_masses(lexicon, openings, width)
-    maxent = MaxEnt.untrained(masses, hash_bits, templates)
-    # A task may send back all weights. So it reads at least as many tokens, and tasks are few.
-    most_tasks = _TASKS_PER_CORE * documents.sparkSession.sparkContext.defaultParallelism
-    tasks = min(max(1, math.ceil(tokens / turns / maxent.weights.size)), most_tasks)
+    tokens, words = counts.agg(F.zeroifnull(F.sum("count")), F.count("*")).first()
+    if hash_bits is None:
+        hash_bits = _hash_bits(words, width)
+    is_common = F.col("count") >= tokens / common_words
+    rare_words, runs = _number_rare_words(counts.where(~is_common))
+    lexicon, trees = _common_trees(counts.where(is_common).toArrow(), runs, width)
+    shared = documents.sparkSession.sparkContext.broadcast(lexicon)
+
+    def factors(batch: pa.RecordBatch) -> Iterator[_Factor]:
+        found = _tokens(batch["text"])
+        ranks, contexts = shared.value.ranks(found), contexts_of(found, templates)
+        return shared.value.factors(found, ranks, contexts, templates)
+
+    maxent = MaxEnt.untrained(trees, hash_bits, templates)
+    tasks = _task_count(documents, tokens / turns, maxent)
     for turn in range(turns):
         share = documents.where(F.pmod(F.xxhash64("doc_id"), F.lit(turns)) == turn).select("text")
-        maxent = _mixed_pass(share.coalesce(tasks), lexicon.for_symbols_only(), maxent)
-    return LanguageModel(counts, tokens, words, lexicon, masses, maxent)
+        maxent = _mixed_pass(share.coalesce(tasks), factors, maxent)
+
+    by_group = [(run.mass.to_numpy(), run.words.to_numpy()) for _, run in runs.groupby("opening")]
+    rare_maxent = MaxEnt.untrained(ClassTrees.of(by_group, width), hash_bits, templates)
+    if rare_tokens := int((runs["count"] * runs.words).sum()):
+        found = _rare_tokens(documents, shared, templates, hash_bits).join(rare_words, "word")
+        # The join leaves equal words together, but gradient steps need them mixed.
+        mixed = (
+            found.select("contexts", "symbol")
+            .repartition(_task_count(documents, rare_tokens, rare_maxent), "contexts", "symbol")
+            .sortWithinPartitions(F.xxhash64("contexts", "symbol"))
+        )
+        rare_maxent = _mixed_pass(mixed, lambda some: [_rare_factor(some, templates)], rare_maxent)
+    shared.unpersist()
+    return LanguageModel(counts, tokens, words, lexicon, maxent, rare_words, rare_maxent)
+
+
+def _hash_bits(words: int, width: int) -> int:
+    return max(_LEAST_HASH_BITS, (words // width).bit_length())
+
+
+def _task_count(rows: DataFrame, tokens: float, maxent: MaxEnt) -> int:
+    """A task may send back all weights. So beyond one per core, each reads as many tokens."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    least = min(cores, math.ceil(tokens / _TOKENS_WORTH_A_CORE))
+    return min(max(1, least, math.ceil(tokens / maxent.weights.size)), _TASKS_PER_CORE * cores)
 
 
 def _count_words(documents: DataFrame) -> DataFrame:
@@ -179,58 +263,137 @@ def _count_words(documents: DataFrame) -> DataFrame:
     return partial.groupBy("word").agg(F.sum("count").alias("count"))
 
 
-def _symbol_masses(lexicon: _Lexicon, openings: list, width: int) -> np.ndarray:
-    """The summed smoothed counts of each symbol's words, counting an unknown one where shared."""
-    masses = np.full(width * width, SMOOTHING)
-    for opening, tokens, words in openings:
-        masses[opening] += tokens + SMOOTHING * words
-    own = lexicon.for_symbols_only()
-    masses[_OPENINGS : _OPENINGS + len(own.counts)] += own.counts
-    np.subtract.at(masses, own.words.to_numpy() % _OPENINGS, own.counts + SMOOTHING)
-    return masses.reshape(width, width)
-
+def _number_rare_words(counts: DataFrame) -> tuple[DataFrame, pd.DataFrame]:
+    """Give each word a ``symbol``, by group and falling count; also return the runs of equal count.
 
-def _mixed_pass(texts: DataFrame, lexicon: _Lexicon, start: MaxEnt) -> MaxEnt:
+    Each group ends with a symbol of count zero, for unknown words. A run is numbered in slices, as
+    one of them may hold much of the vocabulary: all web addresses that were seen once, for example.
+    """
+    key = ["opening", "count"]
+    words = counts.select("*", _opening(), F.pmod(F.hash("word"), F.lit(_SLICES)).alias("slice"))
+    slices = words.groupBy(*key, "slice").agg(F.count("*").alias("words"))
+    counted = words.groupBy(key).agg(F.count("*").alias("words")).toArrow().to_pandas()
+    unknown = pd.DataFrame({"opening": np.arange(_OPENINGS), "count": 0, "words": 1})
+    runs = pd.concat([counted, unknown]).sort_values(key, ascending=[True, False])
+    runs = runs.assign(start=runs.words.cumsum() - runs.words, mass=runs["count"] + SMOOTHING)
+    starts = counts.sparkSession.createDataFrame(pa.table({n: runs[n] for n in [*key, "start"]}))
+    earlier = F.sum("words").over(Window.partitionBy(key).orderBy("slice")) - F.col("words")
+    slices = slices.join(F.broadcast(starts), key).withColumn("start", F.col("start") + earlier)
+    place = F.row_number().over(Window.partitionBy(*key, "slice").orderBy("word")) - 1
+    numbered = words.join(slices, [*key, "slice"]).withColumn("symbol", F.col("start") + place)
+    return stage(numbered.select("word", "count", "symbol"), "rare_words"), runs
+
+
+def _common_trees(common: pa.Table, runs: pd.DataFrame, width: int) -> tuple[_Lexicon, ClassTrees]:
+    """A tree of the groups, and one per shared group: its common words, then the rare as one."""
+    common = common.sort_by([("count", "descending"), ("word", "ascending")])
+    words, counts = common["word"].to_numpy(), common["count"].to_numpy()
+    own, openings = min(len(words), width * width - _OPENINGS), words % _OPENINGS
+    members = [own + np.flatnonzero(openings[own:] == opening) for opening in range(_OPENINGS)]
+    rare_masses = np.bincount(runs.opening, runs.mass * runs.words)
+    within = [np.append(counts[m] + SMOOTHING, rare) for m, rare in zip(members, rare_masses)]
+    groups = np.full(width * width, SMOOTHING)
+    groups[:_OPENINGS] = [masses.sum() for masses in within]
+    groups[_OPENINGS : _OPENINGS + own] += counts[:own]
+    trees = ClassTrees.of([singly(masses) for masses in (groups, *within)], width)
+    symbols = _OPENINGS + np.arange(len(words))
+    for start, ranks in zip(trees.starts[1:], members):
+        symbols[ranks] = start + np.arange(len(ranks))
+    return _Lexicon(pd.Index(words), counts, own, symbols, trees.starts[2:] - 1), trees
+
+
+def _rare_tokens(
+    documents: DataFrame, lexicon: Broadcast, templates: Templates, hash_bits: int
+) -> DataFrame:
+    def find(batch: pa.RecordBatch) -> dict:
+        tokens = _tokens(batch["text"])
+        is_rare = lexicon.value.ranks(tokens) < 0
+        contexts = contexts_of(tokens, templates)[:, is_rare]
+        return {"word": tokens.values[is_rare], "contexts": _packed(contexts, hash_bits)}
+
+    return map_batches(documents.select("text"), find, "word bigint, contexts binary")
+
+
+def _packed(contexts: np.ndarray, hash_bits: int) -> pa.Array:
+    """Each token's hashes as one value, made of the low bytes that pick a row of weights."""
+    size = math.ceil(hash_bits / 8)
+    content = contexts.T.astype("<i8", order="C").reshape(-1, 1).view("u1")[:, :size].flatten()
+    return Ragged(content, size * len(contexts) * np.arange(contexts.shape[1] + 1)).to_binary()
+
+
+def _rare_factor(batch: pa.RecordBatch, templates: Templates) -> _Factor:
+    content = Ragged.from_binary(batch["contexts"]).values.reshape(len(batch), len(templates), -1)
+    hashes = content @ 256 ** np.arange(content.shape[2])
+    symbols = Ragged(batch["symbol"].to_numpy(), np.arange(len(batch) + 1))
+    return slice(None), symbols, np.ascontiguousarray(hashes.T)
+
+
+@contextmanager
+def _transient_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free a query's shuffle files when it ends, not at a later garbage collection."""
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
+
+
+def _mixed_pass(
+    examples: DataFrame, factors: Callable[[pa.RecordBatch], Iterable[_Factor]], start: MaxEnt
+) -> MaxEnt:
     """Each row of weights moves by the mean of the tasks' changes, weighted by their uses of it."""
-    shared, width = texts.sparkSession.sparkContext.broadcast(start), start.width
+    spark, shape, width = examples.sparkSession, start.weights.shape, start.width
+    # One row of zeros stands for an untrained table.
+    sent = start if start.weights.any() else replace(start, weights=start.weights[:1])
+    shared = spark.sparkContext.broadcast(sent)
 
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-        model = replace(shared.value, weights=shared.value.weights.copy())
+        before = np.broadcast_to(shared.value.weights, shape)
+        model = replace(shared.value, weights=before.copy())
         uses = np.zeros(len(model.weights), np.int64)
         for batch in batches:
-            model.learn(lexicon.look_up(_tokens(batch["text"]))[1], uses)
-        rows = np.flatnonzero(uses)
-        changes = model.weights[rows] - shared.value.weights[rows]
-        yield _as_blocks(rows, np.c_[changes * uses[rows, None], uses[rows]])
+            for _, symbols, contexts in factors(batch):
+                model.learn(symbols, uses, contexts)
+        used = np.flatnonzero(uses)
+        for first in range(0, len(used), _ROWS_PER_BATCH):
+            rows = used[first : first + _ROWS_PER_BATCH]
+            yield _as_blocks(rows, uses[rows], model.weights[rows] - before[rows])
 
     def average(batches: Iterator[pa.RecordBatch]) -> dict:
-        total = np.zeros((_ROWS_PER_BLOCK, width + 1))
+        total, all_uses = np.zeros((_ROWS_PER_BLOCK, width)), np.zeros(_ROWS_PER_BLOCK)
         for batch in batches:
             first_row = batch["block"][0].as_py() * _ROWS_PER_BLOCK
-            for rows, sums in zip(*_from_blocks(batch)):
-                total[rows - first_row] += sums.reshape(len(rows), -1)
-        used = np.flatnonzero(total[:, -1])
-        return _as_blocks(first_row + used, total[used, :-1] / total[used, -1:])
-
-    schema = "block bigint, numbers binary, content binary"
-    changes = fold_groups(map_stream(texts, train, schema), "block", average, schema).toArrow()
-    shared.unpersist()
-    rows, means = _from_blocks(changes)
+            for rows, uses, changes in zip(*_from_blocks(batch)):
+                total[rows - first_row] += uses[:, None] * changes.reshape(-1, width)
+                all_uses[rows - first_row] += uses
+        used = np.flatnonzero(all_uses)
+        return _as_blocks(first_row + used, all_uses[used], total[used] / all_uses[used, None])
+
+    schema = "block bigint, numbers binary, uses binary, changes binary"
+    with _transient_shuffles(spark):
+        means = fold_groups(map_stream(examples, train, schema), "block", average, schema).toArrow()
+    shared.destroy()
     weights = start.weights.copy()
-    weights[rows.values] += means.values.reshape(-1, width)
+    for blocks in means.to_batches(_ROWS_PER_BATCH // _ROWS_PER_BLOCK):
+        rows, _, changes = _from_blocks(blocks)
+        weights[rows.values] += changes.values.reshape(-1, width)
     return replace(start, weights=weights)
 
 
-def _as_blocks(rows: np.ndarray, values: np.ndarray) -> dict:
-    """Rising rows of the weight table with some values each, packed into one record per block."""
+def _as_blocks(rows: np.ndarray, uses: np.ndarray, changes: np.ndarray) -> dict:
+    """Rising rows of the weight table, one record per block. Changes travel in half precision."""
     blocks, counts = np.unique(rows // _ROWS_PER_BLOCK, return_counts=True)
     bounds = offsets_of(counts)
+    halves = Ragged(changes.astype(np.float16).ravel(), bounds * changes.shape[1])
     return {
         "block": blocks,
         "numbers": Ragged(rows.astype(np.int32), bounds).to_binary(),
-        "content": Ragged(values.astype(np.float32).ravel(), bounds * values.shape[1]).to_binary(),
+        "uses": Ragged(uses.astype(np.float32), bounds).to_binary(),
+        "changes": halves.to_binary(),
     }
 
 
-def _from_blocks(blocks: pa.Table | pa.RecordBatch) -> tuple[Ragged, Ragged]:
-    return Ragged.from_binary(blocks["numbers"], "i4"), Ragged.from_binary(blocks["content"], "f4")
+def _from_blocks(blocks: pa.RecordBatch) -> list[Ragged]:
+    kinds = {"numbers": "i4", "uses": "f4", "changes": "f2"}
+    return [Ragged.from_binary(blocks[name], kind) for name, kind in kinds.items()]

@@ -1,7 +1,7 @@
 """A maximum-entropy model of sequences of symbols, with hashed features and a factored softmax.
 
-There are ``width`` classes of ``width`` symbols. The model predicts the class, and then the symbol
-within it, so a token costs two softmaxes of ``width`` outputs instead of one over all symbols.
+The symbols are the leaves of ``ClassTrees``. The model predicts each step from a root to a symbol,
+so a token costs one softmax of ``width`` outputs per level instead of one over all symbols.
 Each feature of the context hashes to a row of one table, which holds a weight per output. A batch
 reads and updates only the rows of its own features.
 """
@@ -11,6 +11,7 @@ from dataclasses import dataclass
 
 import numpy as np
 
+from tillstock.llm.class_trees import ClassTrees, singly
 from tillstock.llm.ragged import Ragged
 from tillstock.llm.text import mix, seeds
 
@@ -28,74 +29,95 @@ _LARGEST_LOGIT = 25.0
 
 @dataclass(frozen=True)
 class MaxEnt:
-    """``priors`` has a row of log shares for each class's symbols, and a last one for the classes.
+    """The priors of the ``trees`` are the unigram feature: all that zero ``weights`` predict.
 
-    They are the model's unigram feature. With all ``weights`` zero, it predicts just those.
+    A symbol's context is the symbols before it in its text, unless ``contexts`` are given: hashes
+    with a column per symbol and a row per template, or several such sets of rows.
     """
 
-    priors: np.ndarray
+    trees: ClassTrees
     weights: np.ndarray
     templates: Templates
 
     @classmethod
-    def untrained(cls, masses: np.ndarray, hash_bits: int, templates: Templates) -> "MaxEnt":
-        """``masses`` is a square of positive symbol frequencies, with one row per class."""
-        table = np.vstack([masses, masses.sum(axis=1)])
-        priors = np.log(table / table.sum(axis=1, keepdims=True)).astype(np.float32)
-        weights = np.zeros((len(templates) << hash_bits, len(masses)), np.float32)
-        return cls(priors, weights, templates)
+    def untrained(
+        cls, classes: ClassTrees | np.ndarray, hash_bits: int, templates: Templates
+    ) -> "MaxEnt":
+        """``classes`` may also be a square of positive symbol frequencies, with a row per class."""
+        if isinstance(classes, np.ndarray):
+            classes = ClassTrees.of([singly(classes)], len(classes))
+        weights = np.zeros((len(templates) << hash_bits, classes.width), np.float32)
+        return cls(classes, weights, templates)
 
     @property
     def width(self) -> int:
-        return self.priors.shape[1]
+        return self.trees.width
 
-    def log_probabilities(self, symbols: Ragged) -> np.ndarray:
-        """The natural log of each symbol's probability, given those before it in its text."""
+    @property
+    def hash_bits(self) -> int:
+        return (len(self.weights) // len(self.templates)).bit_length() - 1
+
+    def log_probabilities(self, symbols: Ragged, contexts: np.ndarray | None = None) -> np.ndarray:
+        """The natural log of each symbol's probability within its tree, given its context."""
         total = np.zeros(len(symbols.values))
-        for step, level, rows, targets in self._decisions(symbols):
-            odds, sums = self._softmax(level, rows)
-            total[step] += np.log(odds[np.arange(len(targets)), targets] / sums)
+        for places, classes, rows, targets in self._decisions(symbols, contexts):
+            odds, sums = self._softmax(classes, rows)
+            total[places] += np.log(odds[np.arange(len(targets)), targets] / sums)
         return total
 
-    def learn(self, symbols: Ragged, uses: np.ndarray) -> None:
+    def learn(self, symbols: Ragged, uses: np.ndarray, contexts: np.ndarray | None = None) -> None:
         """Take gradient steps on some texts. Rows slow down with their ``uses``, counted here."""
-        # Pairs of floats add like one complex number, which halves the scattered additions.
-        pairs, lanes = self.weights.view(np.complex64).ravel(), np.arange(self.width // 2)
-        for _, level, rows, targets in self._decisions(symbols):
-            error, sums = self._softmax(level, rows)
+        for _, classes, rows, targets in self._decisions(symbols, contexts):
+            error, sums = self._softmax(classes, rows)
             error[np.arange(len(targets)), targets] -= sums
             before = uses[rows]
             np.add.at(uses, rows.ravel(), 1)
             after = uses[rows]
             rates = np.minimum(_RATE / np.sqrt(after), _LARGEST_STEP / (after - before))
-            for used, rate in zip(rows, rates.astype(np.float32) / -sums):
-                change = (error * rate[:, None]).view(np.complex64)
-                np.add.at(pairs, np.add.outer(used * len(lanes), lanes).ravel(), change.ravel())
+            rates = rates.astype(np.float32) / -sums
+            for used, rate, repeats in zip(rows, rates, after - before > 1):
+                for add, chosen in (self._add_distinct, ~repeats), (self._add_repeated, repeats):
+                    places = np.flatnonzero(chosen)
+                    changes = error.take(places, axis=0)
+                    changes *= rate[places, None]
+                    add(used[places], changes)
+
+    def _add_distinct(self, rows: np.ndarray, changes: np.ndarray) -> None:
+        """Rows that occur once are written back whole, which beats scattered additions."""
+        whole_rows = self.weights.view(f"V{self.weights.strides[0]}")
+        changes += self.weights.take(rows, axis=0)
+        whole_rows.put(rows, changes.view(whole_rows.dtype))
+
+    def _add_repeated(self, rows: np.ndarray, changes: np.ndarray) -> None:
+        """Pairs of floats add like one complex number, which halves the scattered additions."""
+        pairs, lanes = self.weights.view(np.complex64).ravel(), np.arange(self.width // 2)
+        places = np.add.outer(rows * len(lanes), lanes).ravel()
+        np.add.at(pairs, places, changes.view(np.complex64).ravel())
 
-    def _softmax(self, level: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def _softmax(self, classes: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The unnormalised probabilities of all outputs, and their sums."""
-        logits = self.priors.take(level, axis=0)
+        logits = self.trees.priors_of(classes)
         for used in rows:
             logits += self.weights.take(used, axis=0)
         odds = np.exp(logits.clip(-_LARGEST_LOGIT, _LARGEST_LOGIT, out=logits), out=logits)
         return odds, np.einsum("ij->i", odds)
 
-    def _decisions(self, symbols: Ragged) -> Iterator[tuple]:
-        """For some tokens at a time and each factor: its rows of priors and weights; targets."""
-        classes, members = np.divmod(symbols.values, self.width)
-        contexts = self._contexts(symbols)
-        region = len(self.weights) // len(self.templates)
-        regions = region * np.arange(len(self.templates))[:, None]
-        for start in range(0, len(classes), _TOKENS_PER_STEP):
-            step = slice(start, start + _TOKENS_PER_STEP)
-            top = np.full(len(classes[step]), self.width)
-            for level, targets in (top, classes[step]), (classes[step], members[step]):
-                yield step, level, ((contexts[:, step] + level) & (region - 1)) + regions, targets
-
-    def _contexts(self, symbols: Ragged) -> np.ndarray:
-        """A hash of each template's symbols before each token. Before a text there are zeros."""
-        numbers = symbols.holding(symbols.values.astype(np.uint64) + np.uint64(1))
-        factors = enumerate(seeds(max(map(max, self.templates))), 1)
-        earlier = {back: numbers.shifted(back, 0) * factor for back, factor in factors}
-        hashes = [mix(sum(earlier[back] for back in template)) for template in self.templates]
-        return np.stack(hashes).view(np.int64)
+    def _decisions(self, symbols: Ragged, contexts: np.ndarray | None) -> Iterator[tuple]:
+        """For some tokens at a time and each level: places, classes, rows of weights, targets."""
+        contexts = contexts_of(symbols, self.templates) if contexts is None else contexts
+        region = 1 << self.hash_bits
+        regions = region * (np.arange(len(contexts)) % len(self.templates))[:, None]
+        for start in range(0, len(symbols.values), _TOKENS_PER_STEP):
+            step = symbols.values[start : start + _TOKENS_PER_STEP]
+            for places, classes, targets in self.trees.paths(step):
+                features = contexts.take(start + places, axis=1) + classes
+                yield start + places, classes, (features & (region - 1)) + regions, targets
+
+
+def contexts_of(symbols: Ragged, templates: Templates) -> np.ndarray:
+    """A hash of each template's symbols before each token. Before a text there are zeros."""
+    numbers = symbols.holding(symbols.values.astype(np.uint64) + np.uint64(1))
+    factors = enumerate(seeds(max(map(max, templates))), 1)
+    earlier = {back: numbers.shifted(back, 0) * factor for back, factor in factors}
+    hashes = [mix(sum(earlier[back] for back in template)) for template in templates]
+    return np.stack(hashes).view(np.int64)

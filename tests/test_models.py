@@ -12,7 +12,7 @@ from tests.comparison import assert_same_rows
 from tests.tables import calendar_rows, days_from, sale, stock, write_warehouse
 from tillstock.defaults import RUN_DATE, TRAINING_CUTOFF
 from tillstock.functions.measures import total
-from tillstock.models import queries
+from tillstock.models import backtest, queries
 from tillstock.models.diagnosis import mismanaged_store_diagnosis
 from tillstock.models.forecast import weekly_demand_forecast
 from tillstock.models.linear import fitted_score
@@ -332,3 +332,42 @@ def test_the_replay_follows_steady_demand_and_is_caught_out_by_what_it_could_not
     assert (steady.counted_days, steady.planned_out_days, steady.planned_orders) == (55, 0, 3)
     assert steady.planned_lost_qty == 0 and steady.planned_mean_stock < steady.actual_mean_stock
     assert informed.planned_lost_qty < uninformed.planned_lost_qty
+
+
+def test_a_store_whose_counts_always_land_late_is_replayed_with_its_own_waits(spark, tmp_path):
+    shelves = [shelf_history(1, lead_days=2), shelf_history(2, lead_days=9)]
+    counts = [count for _, some in shelves for count in some]
+    for count in counts:
+        count["loaded_at"] = datetime.combine(count["cal_dt"] + timedelta(1), time(6))
+    folder = write_warehouse(
+        tmp_path,
+        pos_sales=[line for sales, _ in shelves for line in sales],
+        store_inventory=counts,
+        fiscal_calendar=calendar_rows(HISTORY),
+    )
+    quick, slow = queries.replenishment_backtest(spark, folder).orderBy("store_key").collect()
+    # Ten units have to meet the demand of eight days before the slow store's first order is in.
+    assert slow.planned_lost_qty >= 8 * 4 - 10 > quick.planned_lost_qty
+
+
+def test_each_night_learns_the_waits_of_just_the_counts_known_by_then(frame):
+    dice, counts = random.Random(5), []
+    for day in dice.choices(HISTORY[:45], k=70):
+        loaded_at = datetime.combine(day + timedelta(dice.choice([0, 0, 0, 1, 4, 9])), time(23))
+        on_order = dice.choice([0, 0, 0, 50, 50, None])
+        counts.append(stock(day, 1, inventory_on_order_qty=on_order, loaded_at=loaded_at))
+    versions = backtest._day_versions(frame([], SALES), frame(counts, INVENTORY))
+    revisions = backtest._wait_revisions(versions).toPandas()
+    assert (revisions.orders < 0).any()
+
+    for night in HISTORY:
+        on_order, ordered, waits = Counter(), None, []
+        for count in counts:
+            if count["loaded_at"].date() <= night and count["inventory_on_order_qty"] is not None:
+                on_order[count["cal_dt"]] += count["inventory_on_order_qty"]
+        for day, qty in sorted(on_order.items()):
+            if ordered and not qty:
+                waits.append((day - ordered).days)
+            ordered = (ordered or day) if qty else None
+        known = revisions.loc[revisions.cal_dt <= night, ["orders", "waited", "waited_squares"]]
+        assert list(known.sum()) == [len(waits), sum(waits), sum(wait**2 for wait in waits)]

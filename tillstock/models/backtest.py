@@ -1,8 +1,8 @@
 """What would have happened had every shelf followed the replenishment plan, day by day.
 
 Each night's targets are learned from the rows that had reached the warehouse by that night's
-deadline; a late sale or recount revises its day from the night it arrived. The shelf then lives
-through its real demand, with the stock that its own orders leave it.
+deadline; a late sale or recount revises its day, and the orders recovered from it, from the night
+it arrived. The shelf then lives through its real demand, with the stock that its own orders leave.
 
 The replay has to assume three things. On a day that the real shelf sold out, customers wanted at
 least its mean on stocked days. Stock spoils at the shelf's real rate. An order takes as long as
@@ -44,9 +44,9 @@ def replenishment_backtest(
     sales = on_listed_dates(dated_through(sales, "trans_dt", run_date), calendar, "trans_dt", ())
     inventory = on_listed_dates(dated_through(inventory, "cal_dt", run_date), calendar, periods=())
     versions = stage(_day_versions(sales.dropna(subset=SHELF), inventory), "day_versions")
-    punctual = inventory.where(_known_dt() == F.col("cal_dt"))
-    orders = stage(delivery_delays(punctual).dropna(subset="arrived_dt"), "orders")
-    targets = _nightly_targets(versions, orders, products, run_date, policy)
+    orders = delivery_delays(inventory).dropna(subset="arrived_dt")
+    waits = stage(_wait_revisions(versions), "wait_revisions")
+    targets = _nightly_targets(versions, waits, products, run_date, policy)
     return _replay(_real_days(versions, orders).join(targets, list(SHELF_DAY), "full"))
 
 
@@ -72,16 +72,57 @@ def _day_versions(sales: DataFrame, inventory: DataFrame) -> DataFrame:
     return arrivals.withColumns(known).withColumn("demand", at_least("demand", 0))
 
 
+def _wait_revisions(versions: DataFrame) -> DataFrame:
+    """How each night's rows change a shelf's ``WAIT_SUMS``: they may add, move or merge orders.
+
+    No order ever spans a day that was known from its own night on to have nothing on order. Such
+    days end a stretch, and a night's rows need the orders recovered anew only in their stretches.
+    """
+    on_order, day, night = F.col("inventory_on_order_qty"), F.col("cal_dt"), F.col("night")
+    counted_dt, open_dt = F.col("counted_dt"), F.col("open_dt")
+    stretch = same_shelf("stretch")
+
+    def earlier_days(condition: Column, *also_same: str) -> Column:
+        by_date = same_shelf(*also_same).orderBy("cal_dt")
+        return F.count_if(condition).over(by_date.rowsBetween(Window.unboundedPreceding, -1))
+
+    nights = F.array_union(*(F.collect_set(known).over(stretch) for known in (counted_dt, open_dt)))
+    is_open = open_dt.isNotNull() & (open_dt <= night)
+    sums = (
+        versions.where(on_order.isNotNull())
+        .groupBy(*SHELF_DAY)
+        .agg(
+            F.min("known_dt").alias("counted_dt"),
+            F.min(F.when(on_order > 0, F.col("known_dt"))).alias("open_dt"),
+        )
+        .withColumn("stretch", earlier_days((counted_dt == day) & open_dt.isNull()))
+        .withColumn("nights", nights)
+        .withColumn("night", F.explode("nights"))
+        .where(counted_dt <= night)
+        .withColumn("order_no", earlier_days(~is_open, "stretch", "night"))
+        .groupBy(*SHELF, "stretch", "night", "order_no")
+        .agg(
+            F.min(F.when(is_open, day)).alias("ordered_dt"),
+            F.min(F.when(~is_open, day)).alias("arrived_dt"),
+        )
+        .groupBy(*SHELF, "stretch", "night")
+        .agg(*ordering.wait_sums())
+    )
+    earlier = stretch.orderBy("night")
+    changes = [(or_zero(n) - or_zero(F.lag(n).over(earlier))).alias(n) for n in WAIT_SUMS]
+    revisions = sums.select(*SHELF, night.alias("cal_dt"), *changes)
+    return revisions.where(F.greatest(*map(F.abs, WAIT_SUMS)) > 0)
+
+
 def _nightly_targets(
-    versions: DataFrame, orders: DataFrame, products: DataFrame, run_date: date, policy: Policy
+    versions: DataFrame, waits: DataFrame, products: DataFrame, run_date: date, policy: Policy
 ) -> DataFrame:
     """The plan's ``target`` for each shelf on every day that brought news of it."""
     terms = ordering.trading_terms(policy, run_date)
     earlier = same_shelf("cal_dt").orderBy("known_dt")
     revisions = [(term - or_zero(F.lag(term).over(earlier))).alias(n) for n, term in terms.items()]
-    arrived = orders.groupBy(*SHELF, F.col("arrived_dt").alias("cal_dt")).agg(*ordering.wait_sums())
     news = versions.select(*SHELF, F.col("known_dt").alias("cal_dt"), *revisions)
-    news = news.unionByName(arrived, allowMissingColumns=True)
+    news = news.unionByName(waits, allowMissingColumns=True)
 
     def running(level: str, key: list[str], *others: str) -> DataFrame:
         """These windows see one row per date."""

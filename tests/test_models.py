@@ -20,6 +20,7 @@ from tillstock.models.risk import stockout_risk
 from tillstock.operators.periods import on_listed_dates
 from tillstock.schemas import CALENDAR, FACT_KEY, INVENTORY, SALES, SHELF, SHELF_DAY, STORES
 from tillstock.sources.warehouse import Warehouse, dated_through
+from tillstock.stock.movements import delivery_delays
 
 HISTORY = days_from(RUN_DATE - timedelta(55), 56)
 
@@ -371,3 +372,47 @@ def test_each_night_learns_the_waits_of_just_the_counts_known_by_then(frame):
             ordered = (ordered or day) if qty else None
         known = revisions.loc[revisions.cal_dt <= night, ["orders", "waited", "waited_squares"]]
         assert list(known.sum()) == [len(waits), sum(waits), sum(wait**2 for wait in waits)]
+
+
+def test_a_larger_chain_is_replayed_in_more_tasks_with_the_same_result(
+    spark, tmp_path, configure, monkeypatch
+):
+    configure({"spark.sql.shuffle.partitions": "1"})
+    shelves = [shelf_history(n % 3, lead_days=1 + n % 9, product=n) for n in range(120)]
+    folder = write_warehouse(
+        tmp_path,
+        pos_sales=[line for sales, _ in shelves for line in sales],
+        store_inventory=[count for _, counts in shelves for count in counts],
+        fiscal_calendar=calendar_rows(HISTORY),
+    )
+    expected = queries.replenishment_backtest(spark, folder).toArrow()
+
+    monkeypatch.setattr(backtest, "DAYS_PER_TASK", 3 * len(HISTORY), raising=False)
+    result = queries.replenishment_backtest(spark, folder)
+    rows = result.withColumn("task", F.spark_partition_id()).toArrow()
+    assert max(Counter(rows["task"].to_pylist()).values()) <= 12
+    assert_same_rows(rows.drop_columns("task"), expected)
+
+
+@pytest.mark.parametrize("delays", [[2], [1, 1, 2, 3], [1, 2, 2, 2, 7]], ids=str)
+def test_counts_that_are_never_on_time_teach_the_same_waits_as_a_fresh_look(frame, delays):
+    dice, counts = random.Random(8), []
+    for day in [*HISTORY[:45], *dice.choices(HISTORY[:45], k=15)]:
+        loaded_at = datetime.combine(day + timedelta(dice.choice(delays)), time(23))
+        on_order = dice.choice([0, 0, 50, 50, None])
+        counts.append(stock(day, 1, inventory_on_order_qty=on_order, loaded_at=loaded_at))
+    versions = backtest._day_versions(frame([], SALES), frame(counts, INVENTORY))
+    revisions = backtest._wait_revisions(versions).toPandas()
+
+    each_night_as_a_product = [
+        count | {"prod_key": number}
+        for number, night in enumerate(HISTORY)
+        for count in counts
+        if count["loaded_at"].date() <= night
+    ]
+    orders = delivery_delays(frame(each_night_as_a_product, INVENTORY)).collect()
+    for number, night in enumerate(HISTORY):
+        arrived = [order for order in orders if order.prod_key == number and order.arrived_dt]
+        waits = [(order.arrived_dt - order.ordered_dt).days for order in arrived]
+        known = revisions.loc[revisions.cal_dt <= night, ["orders", "waited", "waited_squares"]]
+        assert list(known.sum()) == [len(waits), sum(waits), sum(wait**2 for wait in waits)]

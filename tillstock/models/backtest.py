@@ -7,8 +7,12 @@ it arrived. The shelf then lives through its real demand, with the stock that it
 The replay has to assume three things. On a day that the real shelf sold out, customers wanted at
 least its mean on stocked days. Stock spoils at the shelf's real rate. An order takes as long as
 the shelf's latest real one did. A product's status is known only as of today, so none is retired.
+
+The steps over a shelf's history take more tasks as the rows grow, about ``DAYS_PER_TASK`` shelf
+days each, so the memory of such a task does not grow with the chain.
 """
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
@@ -18,13 +22,17 @@ from tillstock.functions.measures import at_least, or_zero, positive_ratio, tota
 from tillstock.landing.arrivals import DEADLINE
 from tillstock.models import ordering
 from tillstock.models.ordering import WAIT_SUMS, Policy
+from tillstock.operators.joins import broadcast_if_small
+from tillstock.operators.partitioning import shuffle_partitions, tasks_for
 from tillstock.operators.periods import at_time, on_listed_dates
 from tillstock.operators.shelf_days import both_feeds, same_shelf, shelf_history
 from tillstock.schemas import SHELF, SHELF_DAY, STOCK_VALUES
-from tillstock.sources.scratch import stage
+from tillstock.sources.scratch import stage, stage_and_count
 from tillstock.sources.warehouse import dated_through
 from tillstock.stock.movements import delivery_delays
 
+DAYS_PER_TASK = 250_000
+
 _OUTCOMES = ("out_days", "waste_qty", "held_qty", "lost_qty", "orders")
 
 
@@ -43,11 +51,17 @@ def replenishment_backtest(
     """
     sales = on_listed_dates(dated_through(sales, "trans_dt", run_date), calendar, "trans_dt", ())
     inventory = on_listed_dates(dated_through(inventory, "cal_dt", run_date), calendar, periods=())
-    versions = stage(_day_versions(sales.dropna(subset=SHELF), inventory), "day_versions")
-    orders = delivery_delays(inventory).dropna(subset="arrived_dt")
-    waits = stage(_wait_revisions(versions), "wait_revisions")
-    targets = _nightly_targets(versions, waits, products, run_date, policy)
-    return _replay(_real_days(versions, orders).join(targets, list(SHELF_DAY), "full"))
+    versions = _day_versions(sales.dropna(subset=SHELF), inventory)
+    versions, count = stage_and_count(versions, "day_versions")
+    orders = delivery_delays(_dealt(inventory, count)).dropna(subset="arrived_dt")
+    waits = stage(_wait_revisions(_dealt(versions, count)), "wait_revisions")
+    targets = _nightly_targets(versions, count, waits, products, run_date, policy)
+    return _replay(_replayed_days(versions, count, orders, targets))
+
+
+def _dealt(rows: DataFrame, days: int, key: Sequence[str] = SHELF, least: int = 1) -> DataFrame:
+    """Partition the rows of so many shelf days, for all following steps that work within a key."""
+    return rows.repartition(max(least, tasks_for(rows.sparkSession, days, DAYS_PER_TASK)), *key)
 
 
 def _known_dt() -> Column:
@@ -60,10 +74,15 @@ def _known_dt() -> Column:
 def _day_versions(sales: DataFrame, inventory: DataFrame) -> DataFrame:
     """Each shelf's day as it looked on every ``known_dt`` that brought rows of it."""
     sold = {"demand": total("sales_qty"), **ordering.priced_sums()}
+    rows = with_doubles(both_feeds(sales, inventory)).withColumn("known_dt", _known_dt())
+    version = [*SHELF_DAY, "known_dt"]
+    # A day has many sale lines but about one count, so only sales are summed where they are read.
+    sums = rows.where("NOT is_stock").groupBy(version).agg(*(sold[n].alias(n) for n in sold))
+    counts = rows.where("is_stock").select(*version, *STOCK_VALUES)
     arrivals = (
-        with_doubles(both_feeds(sales, inventory))
-        .groupBy(*SHELF_DAY, _known_dt().alias("known_dt"))
-        .agg(*(F.max(n).alias(n) for n in STOCK_VALUES), *(sold[n].alias(n) for n in sold))
+        _dealt(sums.unionByName(counts, allowMissingColumns=True), rows.count())
+        .groupBy(version)
+        .agg(*(F.max(name).alias(name) for name in (*STOCK_VALUES, *sold)))
     )
     so_far = same_shelf("cal_dt").orderBy("known_dt")
     known = {name: F.max(name).over(so_far) for name in STOCK_VALUES}
@@ -75,18 +94,21 @@ def _day_versions(sales: DataFrame, inventory: DataFrame) -> DataFrame:
 def _wait_revisions(versions: DataFrame) -> DataFrame:
     """How each night's rows change a shelf's ``WAIT_SUMS``: they may add, move or merge orders.
 
-    No order ever spans a day that was known from its own night on to have nothing on order. Such
-    days end a stretch, and a night's rows need the orders recovered anew only in their stretches.
+    A day is counted *in turn* if no later day was known before it. No order ever spans such a day
+    with nothing on order. These days end a stretch, and a night's rows need the orders recovered
+    anew only in their stretches. Days counted in turn with units on order bring no arrival, so a
+    usual order is recovered just once, however late all counts of its shelf come.
     """
     on_order, day, night = F.col("inventory_on_order_qty"), F.col("cal_dt"), F.col("night")
     counted_dt, open_dt = F.col("counted_dt"), F.col("open_dt")
     stretch = same_shelf("stretch")
 
-    def earlier_days(condition: Column, *also_same: str) -> Column:
-        by_date = same_shelf(*also_same).orderBy("cal_dt")
-        return F.count_if(condition).over(by_date.rowsBetween(Window.unboundedPreceding, -1))
-
-    nights = F.array_union(*(F.collect_set(known).over(stretch) for known in (counted_dt, open_dt)))
+    from_then_on = same_shelf().orderBy(day.desc()).rowsBetween(Window.unboundedPreceding, 0)
+    that_night = same_shelf("stretch", "night").orderBy(day)
+    earlier_days = that_night.rowsBetween(Window.unboundedPreceding, -1)
+    in_turn = F.col("in_turn")
+    may_revise = ~(in_turn & open_dt.eqNullSafe(counted_dt))
+    nights = (F.collect_set(F.when(may_revise, dt)).over(stretch) for dt in (counted_dt, open_dt))
     is_open = open_dt.isNotNull() & (open_dt <= night)
     sums = (
         versions.where(on_order.isNotNull())
@@ -95,11 +117,12 @@ def _wait_revisions(versions: DataFrame) -> DataFrame:
             F.min("known_dt").alias("counted_dt"),
             F.min(F.when(on_order > 0, F.col("known_dt"))).alias("open_dt"),
         )
-        .withColumn("stretch", earlier_days((counted_dt == day) & open_dt.isNull()))
-        .withColumn("nights", nights)
+        .withColumn("in_turn", counted_dt == F.min(counted_dt).over(from_then_on))
+        .withColumn("stretch", F.count_if(in_turn & open_dt.isNull()).over(from_then_on))
+        .withColumn("nights", F.when(F.count(open_dt).over(stretch) > 0, F.array_union(*nights)))
         .withColumn("night", F.explode("nights"))
         .where(counted_dt <= night)
-        .withColumn("order_no", earlier_days(~is_open, "stretch", "night"))
+        .withColumn("order_no", F.count_if(~is_open).over(earlier_days))
         .groupBy(*SHELF, "stretch", "night", "order_no")
         .agg(
             F.min(F.when(is_open, day)).alias("ordered_dt"),
@@ -115,37 +138,60 @@ def _wait_revisions(versions: DataFrame) -> DataFrame:
 
 
 def _nightly_targets(
-    versions: DataFrame, waits: DataFrame, products: DataFrame, run_date: date, policy: Policy
+    versions: DataFrame,
+    count: int,
+    waits: DataFrame,
+    products: DataFrame,
+    run_date: date,
+    policy: Policy,
 ) -> DataFrame:
     """The plan's ``target`` for each shelf on every day that brought news of it."""
+    waits = waits.withColumnRenamed("cal_dt", "known_dt")
+    news = versions.unionByName(waits, allowMissingColumns=True)
+
+    def running(level: str, key: Sequence[str], *others: str) -> list[Column]:
+        """Aggregates per key and ``known_dt``, so these windows see one row per date."""
+        names = {**{name: name for name in others}, **{n: f"{level}_{n}" for n in WAIT_SUMS}}
+        so_far = Window.partitionBy(*key or [F.lit(level)]).orderBy("known_dt")
+        return [F.sum(F.sum(name)).over(so_far).alias(alias) for name, alias in names.items()]
+
+    store_night = ["store_key", "known_dt"]
+    stores = news.groupBy(store_night).agg(*running("store", ["store_key"]))
+    chain = news.groupBy("known_dt").agg(*running("chain", []))
+    # A join would shuffle again whatever comes in fewer parts than the session's number.
+    by_store = _dealt(news, count, store_night, least=shuffle_partitions(news))
+    # The weighted terms are several times as wide as a day, so they are made after its shuffles.
+    shelves = _dealt(by_store.join(stores, store_night), count)
     terms = ordering.trading_terms(policy, run_date)
     earlier = same_shelf("cal_dt").orderBy("known_dt")
     revisions = [(term - or_zero(F.lag(term).over(earlier))).alias(n) for n, term in terms.items()]
-    news = versions.select(*SHELF, F.col("known_dt").alias("cal_dt"), *revisions)
-    news = news.unionByName(waits, allowMissingColumns=True)
-
-    def running(level: str, key: list[str], *others: str) -> DataFrame:
-        """These windows see one row per date."""
-        names = {**{name: name for name in others}, **{n: f"{level}_{n}" for n in WAIT_SUMS}}
-        so_far = Window.partitionBy(F.lit(level), *key).orderBy("cal_dt")
-        sums = (F.sum(F.sum(name)).over(so_far).alias(alias) for name, alias in names.items())
-        return news.groupBy(*key, "cal_dt").agg(*sums)
-
+    of_store = [f"store_{name}" for name in WAIT_SUMS]
     sums = (
-        running("shelf", list(SHELF), *terms)
-        .join(running("store", ["store_key"]), ["store_key", "cal_dt"])
-        .join(running("chain", []), "cal_dt")
-        .join(products.select("prod_key", "list_price"), "prod_key", "left")
-        .withColumn("status_name", F.lit("active"))
+        shelves.select(*SHELF, "known_dt", *WAIT_SUMS, *of_store, *revisions)
+        .groupBy(*SHELF, "known_dt")
+        .agg(*running("shelf", SHELF[::-1], *terms), *(F.max(n).alias(n) for n in of_store))
+        .join(F.broadcast(chain), "known_dt")
+        .join(broadcast_if_small(products.select("prod_key", "list_price")), "prod_key", "left")
+        .withColumns({"cal_dt": F.col("known_dt"), "status_name": F.lit("active")})
     )
     target = F.struct("daily_demand", "reorder_point", "cycle_days", "lead_days").alias("target")
     return ordering.with_targets(sums, policy).select(*SHELF_DAY, target)
 
 
-def _real_days(versions: DataFrame, orders: DataFrame) -> DataFrame:
+def _replayed_days(
+    versions: DataFrame, count: int, orders: DataFrame, targets: DataFrame
+) -> DataFrame:
+    """Each shelf day as it really was, with the wait of its order and that night's ``target``.
+
+    Each of the three has a day once at most, so one aggregation does the work of two outer joins.
+    """
     waited = F.datediff("arrived_dt", "ordered_dt").alias("waited")
     placed = orders.select(*SHELF, F.col("ordered_dt").alias("cal_dt"), waited)
-    return versions.where("is_final").join(placed, list(SHELF_DAY), "left")
+    rows = versions.where("is_final").select(*SHELF_DAY, *STOCK_VALUES, "demand")
+    for others in (placed, targets):
+        rows = rows.unionByName(others, allowMissingColumns=True)
+    values = (F.first(name, True).alias(name) for name in rows.columns if name not in SHELF_DAY)
+    return _dealt(rows, count).groupBy("prod_key", "store_key", "cal_dt").agg(*values)
 
 
 def _replay(days: DataFrame) -> DataFrame:

@@ -1,6 +1,8 @@
 """Partitioning for steps whose work the size of their input does not show."""
 
-from pyspark.sql import DataFrame
+import math
+
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shuffle_partitions(rows: DataFrame) -> int:
@@ -15,6 +17,16 @@ def spread(rows: DataFrame, *columns: str) -> DataFrame:
     return rows.repartition(shuffle_partitions(rows), *columns)
 
 
+def tasks_for(spark: SparkSession, row_count: int, rows_per_task: int) -> int:
+    """So many tasks that each gets at most about ``rows_per_task``, and as many for every core.
+
+    For steps that sort or aggregate their rows several times over. Spark would size their tasks by
+    compressed bytes, and never make more of them than there are shuffle partitions.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    return cores * max(1, math.ceil(row_count / (rows_per_task * cores)))
+
+
 def on_all_cores(scan: DataFrame) -> DataFrame:
     """Deal out a scan that would leave most cores idle, before parsing its text.
 

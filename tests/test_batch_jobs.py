@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.comparison import assert_as_defined, assert_same_rows, bag, connect
+from tests.tables import calendar_rows, days_from, sale, stock, write_warehouse
 from tillstock.defaults import LOAD_CUTOFFS, RUN_DATE
 from tillstock.definitions import definition
 from tillstock.plans import published, queries
@@ -18,10 +19,11 @@ from tillstock.plans.incremental import IncrementalFact
 from tillstock.plans.merges import CurrentInventory, ProductDimension
 from tillstock.plans.nightly import MissingFilesError, Night
 from tillstock.plans.publish import backfill, outputs_under, publish_as_known
+from tillstock.plans.unload import unload
 from tillstock.quality.checks import screen_inventory, screen_sales, split_screened
 from tillstock.sources.dated import DimensionOutput, FactOutput, stamp
 from tillstock.sources.stored_table import StoredTable
-from tillstock.sources.warehouse import load_batches
+from tillstock.sources.warehouse import Warehouse, load_batches
 
 
 def stop(*_, **__):
@@ -165,3 +167,28 @@ def test_delivered_files_give_both_facts_of_their_records(spark, hostile_dir, tm
             assert found.pop(name)[3:] == pytest.approx(figures.fetchall()[0])
     for name, table in {"store": "stores", "product": "products"}.items():
         assert found[name].row_count == pq.read_metadata(f"{folder}/{table}.parquet").num_rows
+
+
+def test_the_as_coded_run_keeps_its_five_files_far_smaller_than_plain_text(
+    spark, tmp_path, monkeypatch
+):
+    days = days_from(date(2021, 1, 4), 21)
+    shelf_days = [(day, product) for day in days for product in range(50)]
+    folder = write_warehouse(
+        tmp_path / "tables",
+        pos_sales=[sale(day, day.day % 4, n + 0.25, prod_key=n) for day, n in shelf_days],
+        store_inventory=[stock(day, n % 5, prod_key=n) for day, n in shelf_days],
+        fiscal_calendar=calendar_rows(days),
+        stores=[{"store_key": 1, "store_name": 'The "Corner",\r\nNorth'}],
+    )
+    monkeypatch.setattr(queries, "scratch_folder", lambda *_: str(tmp_path / "run"))
+    assert_as_defined(queries.weekly_fact_as_coded(spark, folder), "weekly_fact_as_coded", folder)
+    stores = DimensionOutput(spark, str(tmp_path / "run/dimensions"), "store")
+    assert bag(stores.read(stamp(RUN_DATE)), "store_name") == {('The "Corner",\r\nNorth',): 1}
+    assert {piece.suffix for piece in (tmp_path / "run/dimensions").rglob("part-*")} == {".csv"}
+
+    def size(name):
+        return sum(piece.stat().st_size for piece in (tmp_path / name).rglob("part-*"))
+
+    unload(Warehouse(spark, folder), str(tmp_path / "plain"), RUN_DATE, all_dates=True)
+    assert 0 < size("run/landing") < size("plain") / 3

@@ -100,8 +100,10 @@ def weekly_fact_as_coded(
 ) -> DataFrame:
     """From five CSV files to the dimensions and the as-coded fact, with several rows per key."""
     folder = scratch_folder(spark, "as_coded")
-    unload(Warehouse(spark, data_dir), f"{folder}/landing", run_date, all_dates=True)
-    files = LandedFiles(spark, night_paths(f"{folder}/landing", stamp(run_date)), own_unload=True)
+    landing = f"{folder}/landing"
+    # As plain text, the five files would outweigh all that the job itself shuffles and writes.
+    unload(Warehouse(spark, data_dir), landing, run_date, all_dates=True, compression="gzip")
+    files = LandedFiles(spark, night_paths(landing, stamp(run_date)), own_unload=True)
     outputs = outputs_under(spark, f"{folder}/fact", f"{folder}/dimensions")
     publish_from_files(files, outputs, run_date, as_coded.weekly_fact_as_coded)
     return outputs["fact"].read(stamp(run_date)).drop("run_date")

@@ -39,13 +39,14 @@ def unload(
     names: Sequence[str] = tuple(EXTRACTS),
     all_dates: bool = False,
     max_piece_bytes: int = MAX_PIECE_BYTES,
+    compression: str = "none",
 ) -> dict[str, int]:
     """Write the run date's files, replacing those of that date only; returns the rows in each."""
     paths = night_paths(landing_folder, stamp(run_date))
 
     def write(name: str) -> int:
         rows = extract(warehouse, name, None if all_dates else run_date)
-        return write_csv(rows, paths[name], max_piece_bytes)
+        return write_csv(rows, paths[name], max_piece_bytes, compression)
 
     counts = run_together(warehouse.spark, [partial(write, name) for name in names])
     return dict(zip(names, counts))

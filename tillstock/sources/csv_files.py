@@ -61,9 +61,14 @@ def typed(text_rows: DataFrame, columns: Mapping[str, str], parse: Parser = pars
     )
 
 
-def write_csv(rows: DataFrame, path: str, max_piece_bytes: int | None = None) -> int:
-    """Write, or write anew, a folder of uncompressed pieces; returns the records written."""
-    options = dict(DIALECT)
+def write_csv(
+    rows: DataFrame, path: str, max_piece_bytes: int | None = None, compression: str = "none"
+) -> int:
+    """Write, or write anew, a folder of pieces; returns the records written.
+
+    ``max_piece_bytes`` bounds a piece before any ``compression``, and so the work of its reader.
+    """
+    options = {**DIALECT, "compression": compression}
     if max_piece_bytes is not None:
         options["maxRecordsPerFile"] = str(_records_per_piece(rows, max_piece_bytes))
     # Unlike the writer's own formats, a cast keeps every digit of a timestamp.

@@ -3,7 +3,10 @@
 The insults in these tests are made up.
 """
 
+import platform
+import re
 from itertools import product
+from pathlib import Path
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -13,6 +16,7 @@ from pyspark.sql import functions as F
 from tests.comparison import assert_same_rows, bag
 from tests.llm.corpus import CLASHING_NAMES, LONG_TEXT, ODD_TEXTS, prose, with_clashes
 from tillstock.llm import queries
+from tillstock.llm.batches import release_free_memory
 from tillstock.llm.crf import Chain
 from tillstock.llm.toxicity import drop_toxic, fit_to_labels, fit_to_spans, score_toxicity
 
@@ -115,3 +119,17 @@ def test_held_out_labels_change_no_score(spark, sample_dir, corpus_folder):
     flipped = [row | {"toxic": row["toxic"] ^ (row["doc_id"] in held_out)} for row in labels]
     folder = corpus_folder(documents=texts, labels=flipped)
     assert_same_rows(queries.toxicity_scores(spark, folder), scores)
+
+
+@pytest.mark.skipif(platform.libc_ver()[0] != "glibc", reason="Other allocators behave otherwise.")
+def test_a_fit_does_not_leave_its_working_memory_in_the_driver(spark, documents, tagger):
+    def resident_mb():
+        return int(re.search(r"RssAnon:\s+(\d+)", Path("/proc/self/status").read_text())[1]) / 1024
+
+    passage = filler("passage", 400)
+    texts = documents([f"{n} {passage} {INSULTS[0] * (n % 5 == 0)}" for n in range(6000)])
+    labels = labels_of(spark, [(n, int(n % 5 == 0)) for n in range(6000)])
+    release_free_memory()
+    before = resident_mb()
+    fitted = fit_to_labels(texts, labels)
+    assert fitted.weights.any() and resident_mb() - before < 15

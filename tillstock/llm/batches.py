@@ -1,6 +1,8 @@
 """Running numpy code in Spark's tasks, on Arrow batches of bounded size."""
 
+import ctypes
 import io
+import sys
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sized
 from itertools import pairwise
@@ -133,8 +135,18 @@ def _resized(batches: Iterator[pa.RecordBatch], batch_bytes: int) -> Iterator[pa
             sizes = np.full(len(batch), batch.nbytes // len(batch))
         for start, end in spans_of(sizes, batch_bytes):
             yield batch.slice(start, end - start)
-    # The worker lives on, and would carry Arrow's free memory into the next operator.
+    # The worker lives on, and would carry its free memory into the next operator.
+    release_free_memory()
+
+
+def release_free_memory() -> None:
+    """Give back to the system what this process has freed, but its allocators would hold on to.
+
+    Arrow has a pool of its own. Numpy uses the C library's, which glibc hardly shrinks unasked.
+    """
     pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(ctypes.c_size_t(0))
 
 
 def spans_of(sizes: np.ndarray, limit: int) -> Iterator[tuple[int, int]]:

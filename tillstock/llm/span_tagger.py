@@ -12,6 +12,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 
+from tillstock.llm.batches import release_free_memory
 from tillstock.llm.crf import CERTAIN, Chain
 from tillstock.llm.ragged import Ragged
 from tillstock.llm.text import CONTINUATION_BYTES, Texts, byte_class, mix
@@ -97,11 +98,10 @@ class SpanTagger:
         ``labels`` has those of each batch's ``Tokens``. Unlabelled tokens are summed out, given
         that their text holds a span somewhere.
         """
-        keys = [pd.unique(Tokens(batch).feature_keys()[1].ravel()) for batch in texts]
         tagged, clean = (sum(int((part == tag).sum()) for part in labels) for tag in (1, 0))
         has_spans = any(part.any() for part in labels)
         bias = np.log((tagged + 1) / (clean + 1)) if has_spans else -CERTAIN
-        tagger = cls(pd.unique(np.concatenate([np.empty(0, np.uint64), *keys])), bias)
+        tagger = cls(_distinct_keys(texts), bias)
         if has_spans:
             tagger._train([(tagger._features(Tokens(t)), part) for t, part in zip(texts, labels)])
         return tagger
@@ -109,8 +109,11 @@ class SpanTagger:
     def _train(self, batches: list[tuple[_Features, np.ndarray]]) -> None:
         squares, shared_squares = np.ones_like(self.weights), np.ones(2)
         # A weight is penalised once per pass, in shares over the batches that use it.
-        used = np.concatenate([pd.unique(features.slots.ravel()) for features, _ in batches])
-        penalty = _PENALTY / np.bincount(used)
+        users = np.zeros(len(self.keys))
+        for features, _ in batches:
+            users[pd.unique(features.slots.ravel())] += 1
+        penalty = _PENALTY / users
+        release_free_memory()
         for step in range(max(_PASSES * len(batches), _LEAST_STEPS)):
             slots, gradient, shared = self._gradient(*batches[step % len(batches)])
             gradient -= penalty[slots] * self.weights[:, slots]
@@ -151,6 +154,11 @@ class SpanTagger:
         return self.bias + own + around
 
 
+def _distinct_keys(texts: Sequence[pa.Array]) -> np.ndarray:
+    keys = (pd.unique(Tokens(batch).feature_keys()[1].ravel()) for batch in texts)
+    return pd.unique(np.concatenate([np.empty(0, np.uint64), *keys]))
+
+
 def _given_a_span(chain: Chain, is_unlabelled: Ragged) -> np.ndarray:
     """The factor on each token's marginals if texts with unlabelled tokens must hold a span."""
     any_span = -np.expm1(-is_unlabelled.holding(np.log1p(chain.backward)).sums())

@@ -10,7 +10,9 @@ A null or empty text scores 0. Each row is scored on its own, so repeated rows r
 be null. Rows with a null id or label teach nothing. Without any toxic example, all score 0.
 """
 
-from collections.abc import Sequence
+import gc
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 import numpy as np
 import pandas as pd
@@ -18,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillstock.llm.batches import filter_batches, map_batches, spans_of
+from tillstock.llm.batches import filter_batches, map_batches, release_free_memory, spans_of
 from tillstock.llm.ragged import Ragged, offsets_of
 from tillstock.llm.sampling import hash_sample
 from tillstock.llm.span_tagger import UNLABELLED, SpanTagger, Tokens
@@ -90,6 +92,17 @@ def _spans(tokens: Tokens, tagged: Ragged) -> pa.Array:
     return pa.LargeListArray.from_arrays(bounds, spans.to_struct_array())
 
 
+@contextmanager
+def _transient_memory() -> Iterator[None]:
+    """A fit takes many times the memory of its tagger, and the driver needs that for later jobs."""
+    try:
+        yield
+    finally:
+        gc.collect()
+        release_free_memory()
+
+
+@_transient_memory()
 def fit_to_spans(
     annotated: DataFrame, sample_size: int = SAMPLE_SIZE, sample_bytes: int = SAMPLE_BYTES
 ) -> SpanTagger:
@@ -109,6 +122,7 @@ def fit_to_spans(
     return SpanTagger.fit([batch["text"] for batch in batches], labels)
 
 
+@_transient_memory()
 def fit_to_labels(
     documents: DataFrame,
     labels: DataFrame,
@@ -196,5 +210,6 @@ def _training_batches(documents: DataFrame, chosen: DataFrame, sample_bytes: int
     if len(too_many):
         texts = texts.where(F.col("draw") < int(too_many[0]))
     sample = texts.toArrow().sort_by("draw")
+    release_free_memory()
     steps = spans_of(sample["size"].to_numpy(), _TRAINING_BATCH_BYTES)
     return [sample.slice(start, end - start) for start, end in steps]

@@ -1,6 +1,7 @@
 """The language model: exact counts, a proper distribution, and a gain on held-out texts."""
 
 import math
+import pickle
 import zlib
 from collections import Counter
 
@@ -10,6 +11,7 @@ import pytest
 
 from tests.llm.corpus import lower, prose, with_clashes, words_of
 from tillstock.llm import queries
+from tillstock.llm.class_trees import ClassTrees, singly
 from tillstock.llm.language_model import train_language_model
 from tillstock.llm.maxent import TEMPLATES, MaxEnt
 from tillstock.llm.ragged import Ragged
@@ -106,3 +108,32 @@ def test_the_probabilities_of_all_symbols_add_up_to_one_after_training():
     continuations = np.array([[2, 3, symbol] for symbol in range(16)])
     logs = model.log_probabilities(Ragged(continuations.ravel(), 3 * np.arange(17)))
     assert model.weights.any() and np.exp(logs[2::3]).sum() == pytest.approx(1, abs=1e-5)
+
+
+@pytest.mark.parametrize("hash_bits", [3, 10, 20])
+@pytest.mark.parametrize("tokens", [1, 2, 4000])
+def test_a_step_moves_each_row_by_the_summed_gradients_of_its_tokens(hash_bits, tokens):
+    dice, width = np.random.default_rng(4), 4
+    model = MaxEnt.untrained(ClassTrees.of([singly(np.ones(width))], width), hash_bits, TEMPLATES)
+    contexts, symbols = dice.zipf(1.2, (6, tokens)), dice.integers(0, width, tokens)
+    rows = contexts % (1 << hash_bits) + (np.arange(6)[:, None] % 3 << hash_bits)
+    model.weights[rows] = dice.normal(size=(*rows.shape, width))
+
+    expected, counts = model.weights.copy(), np.bincount(rows.ravel(), None, len(model.weights))
+    odds = np.exp(expected[rows].sum(axis=0))
+    errors = np.eye(width)[symbols] - odds / odds.sum(axis=1, keepdims=True)
+    rates = np.minimum(0.25 / np.sqrt(counts[rows] + 5), 2 / counts[rows])
+    np.add.at(expected, rows, rates[:, :, None] * errors)
+
+    uses = np.full(len(expected), 5)
+    model.learn(Ragged(symbols, np.array([0, tokens])), uses, contexts)
+    assert np.array_equal(uses, counts + 5) and np.abs(model.weights - expected).max() < 1e-4
+
+
+def test_rows_of_weights_start_on_cache_lines_also_after_they_were_sent_to_a_task():
+    for hash_bits in range(1, 13):
+        model = MaxEnt.untrained(np.ones((32, 32)), hash_bits, TEMPLATES)
+        model.weights[:] = np.arange(32)
+        received = pickle.loads(pickle.dumps(model))
+        assert model.weights.ctypes.data % 128 == received.weights.ctypes.data % 128 == 0
+        assert np.array_equal(received.weights, model.weights)

@@ -10,6 +10,7 @@ mass, and only those nodes are stored. So millions of words with few distinct co
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pandas as pd
@@ -56,17 +57,27 @@ class ClassTrees:
         return self.priors.shape[1]
 
     def priors_of(self, classes: np.ndarray) -> np.ndarray:
-        return self.priors.take(self.uneven.get_indexer(classes), axis=0)
+        all_stored = len(self.uneven) == self.first_classes[-1]
+        return self.priors.take(classes if all_stored else self.uneven.get_indexer(classes), axis=0)
 
     def paths(self, symbols: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         """Level by level upwards: the places of the symbols not yet at a root, class and child."""
-        trees = np.searchsorted(self.starts, symbols, "right") - 1
-        places, firsts = np.arange(len(symbols)), self.first_classes[trees]
-        nodes = self.first_classes[trees + 1] - firsts + symbols - self.starts[trees]
+        ends = symbols.min(initial=self.starts[-1]), symbols.max(initial=0)
+        first, last = np.searchsorted(self.starts, ends, "right") - 1
+        trees = first if first == last else np.searchsorted(self.starts, symbols, "right") - 1
+        places, firsts = np.arange(len(symbols)), np.full(len(symbols), self.first_classes[trees])
+        nodes = symbols + self._node_offsets[trees]
         while (below := nodes > 0).any():
-            places = places[below]
-            nodes, children = np.divmod(nodes[below] - 1, self.width)
-            yield places, firsts[places] + nodes, children
+            if not below.all():
+                places, firsts, nodes = (part.compress(below) for part in (places, firsts, nodes))
+            numbers = nodes - 1
+            nodes = numbers // self.width
+            yield places, firsts + nodes, numbers - nodes * self.width
+
+    @cached_property
+    def _node_offsets(self) -> np.ndarray:
+        """For each tree, what turns the number of a symbol into that of its node."""
+        return np.diff(self.first_classes) - self.starts[:-1]
 
 
 def _uneven_nodes(runs: Runs, inner: int, width: int) -> np.ndarray:

@@ -6,8 +6,10 @@ Each feature of the context hashes to a row of one table, which holds a weight p
 reads and updates only the rows of its own features.
 """
 
+import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 
@@ -26,6 +28,12 @@ _RATE = 0.25
 _LARGEST_STEP = 2.0
 _LARGEST_LOGIT = 25.0
 
+# Few enough rows to stay in the processor's cache from one array operation to the next. A token
+# takes two for its outputs, and in training also those of its features.
+_ROWS_AT_ONCE = 4096
+# Processors fetch memory in aligned blocks of up to this many bytes.
+_ALIGNMENT = 128
+
 
 @dataclass(frozen=True)
 class MaxEnt:
@@ -46,8 +54,18 @@ class MaxEnt:
         """``classes`` may also be a square of positive symbol frequencies, with a row per class."""
         if isinstance(classes, np.ndarray):
             classes = ClassTrees.of([singly(classes)], len(classes))
-        weights = np.zeros((len(templates) << hash_bits, classes.width), np.float32)
-        return cls(classes, weights, templates)
+        return cls(classes, _zero_rows(len(templates) << hash_bits, classes.width), templates)
+
+    @classmethod
+    def copy_of(cls, trees: ClassTrees, weights: np.ndarray, templates: Templates) -> "MaxEnt":
+        """A model with weights of its own, which start as the given ones."""
+        own = _zero_rows(*weights.shape)
+        own[:] = weights
+        return cls(trees, own, templates)
+
+    def __reduce__(self) -> tuple:
+        """Unpickled arrays may start at any address, so a task lays out the weights anew."""
+        return self.copy_of, (self.trees, self.weights, self.templates)
 
     @property
     def width(self) -> int:
@@ -61,45 +79,73 @@ class MaxEnt:
         """The natural log of each symbol's probability within its tree, given its context."""
         total = np.zeros(len(symbols.values))
         for places, classes, rows, targets in self._decisions(symbols, contexts):
-            odds, sums = self._softmax(classes, rows)
-            total[places] += np.log(odds[np.arange(len(targets)), targets] / sums)
+            chances = np.empty(len(targets), np.float32)
+            for some in _blocks(len(targets), _ROWS_AT_ONCE // 2):
+                odds, sums = self._softmax(classes[some], rows[:, some])
+                np.divide(odds.take(self._cells(targets[some])), sums, out=chances[some])
+            total[places] += np.log(chances)
         return total
 
     def learn(self, symbols: Ragged, uses: np.ndarray, contexts: np.ndarray | None = None) -> None:
         """Take gradient steps on some texts. Rows slow down with their ``uses``, counted here."""
         for _, classes, rows, targets in self._decisions(symbols, contexts):
-            error, sums = self._softmax(classes, rows)
-            error[np.arange(len(targets)), targets] -= sums
-            before = uses[rows]
-            np.add.at(uses, rows.ravel(), 1)
-            after = uses[rows]
-            rates = np.minimum(_RATE / np.sqrt(after), _LARGEST_STEP / (after - before))
-            rates = rates.astype(np.float32) / -sums
-            for used, rate, repeats in zip(rows, rates, after - before > 1):
-                for add, chosen in (self._add_distinct, ~repeats), (self._add_repeated, repeats):
-                    places = np.flatnonzero(chosen)
-                    changes = error.take(places, axis=0)
-                    changes *= rate[places, None]
-                    add(used[places], changes)
-
-    def _add_distinct(self, rows: np.ndarray, changes: np.ndarray) -> None:
-        """Rows that occur once are written back whole, which beats scattered additions."""
-        whole_rows = self.weights.view(f"V{self.weights.strides[0]}")
-        changes += self.weights.take(rows, axis=0)
-        whole_rows.put(rows, changes.view(whole_rows.dtype))
-
-    def _add_repeated(self, rows: np.ndarray, changes: np.ndarray) -> None:
-        """Pairs of floats add like one complex number, which halves the scattered additions."""
-        pairs, lanes = self.weights.view(np.complex64).ravel(), np.arange(self.width // 2)
-        places = np.add.outer(rows * len(lanes), lanes).ravel()
-        np.add.at(pairs, places, changes.view(np.complex64).ravel())
+            self._step(classes, rows, targets, uses)
+
+    def _step(
+        self, classes: np.ndarray, rows: np.ndarray, targets: np.ndarray, uses: np.ndarray
+    ) -> None:
+        """Move each row by the summed gradients of its tokens, all taken at the old weights.
+
+        Fetching a row costs more than all arithmetic on it. So a row that only one token uses moves
+        at once, while it is at hand. The others move at the end, each with one more fetch.
+        """
+        used, users = _users_by_row(rows)
+        uses[used] = all_uses = uses.take(used) + users.sizes
+        rates = -_RATE / np.sqrt(all_uses.astype(np.float32))
+        np.maximum(rates, -_LARGEST_STEP / users.sizes.astype(np.float32), out=rates)
+
+        blocks = _blocks(len(targets), math.ceil(_ROWS_AT_ONCE / (len(rows) + 2)))
+        alone = np.flatnonzero(users.sizes == 1)
+        tokens, order = _sorted_with_places(users.values.take(users.offsets.take(alone)))
+        alone = alone.take(order)
+        own_rows, own_rates, tokens = used.take(alone), rates.take(alone), tokens.astype(np.int64)
+        bounds = np.searchsorted(tokens, [0, *(some.stop for some in blocks)]).tolist()
+        errors = np.empty((len(targets) + 1, self.width), np.float32)
+        errors[-1] = 0
+        for some, own in zip(blocks, map(slice, bounds, bounds[1:])):
+            odds, sums = self._softmax(classes[some], rows[:, some])
+            odds.ravel()[self._cells(targets[some])] -= sums
+            np.multiply(odds, np.reciprocal(sums)[:, None], out=errors[some])
+            self._move(own_rows[own], own_rates[own], errors.take(tokens[own], axis=0))
+        for shared, gradients in _longer_sums(errors, users):
+            self._move(used.take(shared), rates.take(shared), gradients)
+
+    def _move(self, rows: np.ndarray, rates: np.ndarray, gradients: np.ndarray) -> None:
+        """Distinct rows are written back whole, which beats scattered additions."""
+        gradients *= rates[:, None]
+        gradients += self.weights.take(rows, axis=0)
+        self._whole_rows[rows] = gradients.view(self._whole_rows.dtype).ravel()
+
+    @cached_property
+    def _whole_rows(self) -> np.ndarray:
+        return self.weights.view(f"V{self.weights.strides[0]}")[:, 0]
+
+    def _cells(self, targets: np.ndarray) -> np.ndarray:
+        """Where each token's target lies among the flattened outputs of all tokens."""
+        return self._first_cells[: len(targets)] + targets
+
+    @cached_property
+    def _first_cells(self) -> np.ndarray:
+        return self.width * np.arange(_ROWS_AT_ONCE)
 
     def _softmax(self, classes: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The unnormalised probabilities of all outputs, and their sums."""
         logits = self.trees.priors_of(classes)
         for used in rows:
             logits += self.weights.take(used, axis=0)
-        odds = np.exp(logits.clip(-_LARGEST_LOGIT, _LARGEST_LOGIT, out=logits), out=logits)
+        if logits.max() > _LARGEST_LOGIT or logits.min() < -_LARGEST_LOGIT:
+            logits.clip(-_LARGEST_LOGIT, _LARGEST_LOGIT, out=logits)
+        odds = np.exp(logits, out=logits)
         return odds, np.einsum("ij->i", odds)
 
     def _decisions(self, symbols: Ragged, contexts: np.ndarray | None) -> Iterator[tuple]:
@@ -110,8 +156,61 @@ class MaxEnt:
         for start in range(0, len(symbols.values), _TOKENS_PER_STEP):
             step = symbols.values[start : start + _TOKENS_PER_STEP]
             for places, classes, targets in self.trees.paths(step):
-                features = contexts.take(start + places, axis=1) + classes
-                yield start + places, classes, (features & (region - 1)) + regions, targets
+                rows = contexts.take(start + places, axis=1)
+                rows += classes
+                rows &= region - 1
+                rows += regions
+                yield start + places, classes, rows, targets
+
+
+def _blocks(tokens: int, size: int) -> list[slice]:
+    return [slice(start, min(start + size, tokens)) for start in range(0, tokens, size)]
+
+
+def _sorted_with_places(numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Natural numbers in rising order, and where each stood on the last axis.
+
+    Both are packed into keys as narrow as possible, which sort much faster than by ``argsort``.
+    """
+    length = numbers.shape[-1]
+    bits = (length - 1).bit_length()
+    keys = numbers.astype(np.uint32 if numbers.max(initial=0) < 1 << (32 - bits) else np.int64)
+    keys <<= bits
+    keys |= np.arange(length, dtype=keys.dtype)
+    keys = np.sort(keys, axis=None)
+    return keys >> bits, keys & ((1 << bits) - 1)
+
+
+def _users_by_row(rows: np.ndarray) -> tuple[np.ndarray, Ragged]:
+    """The distinct ones of ``rows``, which has a column per token, and the tokens that use each."""
+    ordered, tokens = _sorted_with_places(rows)
+    bounds = np.flatnonzero(np.concatenate([[True], ordered[1:] != ordered[:-1], [True]]))
+    return ordered.take(bounds[:-1]).astype(np.int64), Ragged(tokens, bounds)
+
+
+def _longer_sums(table: np.ndarray, lists: Ragged) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Lists of two or more rows of ``table``, some at a time: their numbers, and their rows' sums.
+
+    Lists of similar size are summed in one operation. They are padded with the table's last row,
+    which must be zeros.
+    """
+    longer, limit = np.flatnonzero(lists.sizes > 1), 2
+    while len(longer):
+        fits = lists.sizes.take(longer) <= limit
+        some, longer, limit = longer.compress(fits), longer.compress(~fits), 2 * limit
+        if len(some):
+            sizes = lists.sizes.take(some)
+            places = np.arange(sizes.max())[:, None]
+            picks = lists.values.take(lists.offsets.take(some) + places, mode="clip")
+            np.putmask(picks, places >= sizes, len(table) - 1)
+            yield some, np.add.reduce(table.take(picks, axis=0))
+
+
+def _zero_rows(count: int, width: int) -> np.ndarray:
+    """A table of weights, aligned so that reading a row fetches no more memory than it has to."""
+    spare = np.zeros(count * width + _ALIGNMENT, np.float32)
+    start = -spare.ctypes.data % _ALIGNMENT // spare.itemsize
+    return spare[start : start + count * width].reshape(count, width)
 
 
 def contexts_of(symbols: Ragged, templates: Templates) -> np.ndarray:

@@ -24,6 +24,8 @@ def spark(tmp_path_factory):
         .config("spark.driver.defaultJavaOptions", "-XX:ReservedCodeCacheSize=512m")
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("catalog")))
         .config("spark.ui.showConsoleProgress", "false")
+        # Shuffles are counted by stage, and a long session would forget its skipped stages at once.
+        .config("spark.ui.retainedStages", "1000000")
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
